@@ -1,5 +1,7 @@
 """Small helpers shared by the column expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body refers to it.
+
+    The parsers use this for a second effect: Spark compiles a projection that holds a lambda into one
+    small method per column. Fused into one, the parsing of a whole leg exceeds the 8,000 bytes above
+    which the JVM leaves a method uncompiled, and takes more than twice as long.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, with null read as 0."""
     return F.coalesce(value, F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.functions.columns import ColumnOrName, as_column
+from offblock.functions.columns import ColumnOrName, as_column, let
 
 # The spellings of "no value" that exports and spreadsheets leave behind.
 MISSING_TOKENS = (
@@ -15,8 +15,8 @@ MISSING_TOKENS = (
 SPACE = r"\p{IsWhite_Space}"
 _INK = r"\P{IsWhite_Space}"
 
-_DECIMAL = rf"^{SPACE}*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?{SPACE}*+\z"
-_PLAIN_INTEGER = r"^[+-]?\d++\z"
+_DECIMAL = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DIGITS = r"^\d{1,18}\z"
 
 
 def is_missing_token(text: ColumnOrName) -> Column:
@@ -49,16 +49,24 @@ def number(text: ColumnOrName) -> Column:
 
     A plain cast would read the delay code ``31D`` as 31 and ``NAN`` as a value above every threshold.
     """
-    value = trimmed(text).try_cast("double")
-    return F.when(as_column(text).rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+
+    def finite(digits: Column) -> Column:
+        value = digits.try_cast("double")
+        return F.when(digits.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+
+    text = as_column(text)
+    return F.when(text.rlike(_DIGITS), text.try_cast("double")).when(text.isNotNull(), let(trimmed(text), finite))
 
 
 def whole_number(text: ColumnOrName) -> Column:
     """The text as a 64-bit integer if it is a whole number (``031``, ``32.0``), else null."""
+
+    def whole(digits: Column) -> Column:
+        is_whole = digits.rlike(_DECIMAL) & (digits.try_cast("double") % 1 == 0)
+        return F.when(is_whole, digits.try_cast("decimal(19)").try_cast("long"))
+
     text = as_column(text)
-    value = trimmed(text).try_cast("double")
-    is_whole = text.rlike(_DECIMAL) & (value % 1 == 0)
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long")).when(is_whole, value.try_cast("long"))
+    return F.when(text.rlike(_DIGITS), text.try_cast("long")).when(text.isNotNull(), let(trimmed(text), whole))
 
 
 def first_integer(text: ColumnOrName) -> Column:

@@ -8,39 +8,51 @@ would move times that fall in a daylight-saving gap and are not used.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.functions.columns import ColumnOrName, as_column
-from offblock.functions.text import SPACE, trimmed
+from offblock.functions.columns import ColumnOrName, as_column, let
+from offblock.functions.text import SPACE, present, trimmed
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 MINUTES_PER_DAY = 1440
 
-# Parsing times is the dearest step of a scan, so one match both checks the text and reorders it to
-# year-month-day. The prefix lends two-digit years their century, and makes text that does not
-# match unreadable to the cast that follows.
-_PREFIX = "c20"
-_YEAR = r"((?!0000)\d{4})"
-_DAY_MONTH = r"(\d\d?)[/.-](\d\d?)[/.-]"
-_TIME = (
-    rf"^c(?:20{SPACE}*+{_DAY_MONTH}{_YEAR}"
-    rf"|(20){SPACE}*+{_DAY_MONTH}(\d\d)"
-    rf"|20{SPACE}*+{_YEAR}-(\d\d?)-(\d\d?))"
-    rf"( \d\d?:\d\d(?::\d\d)?)?{SPACE}*+\z"
-)
-_YEAR_MONTH_DAY_CLOCK = "$3$4$7$8-$2$6$9-$1$5$10$11"
+# The accepted ways to write a time. The first is the commonest case of the second.
+_DAY_MONTH = r"^(\d\d?)[/.-](\d\d?)[/.-]"
+_OPTIONAL_CLOCK = r"( \d\d?:\d\d(?::\d\d)?)?\z"
+_ZERO_PADDED = r"^\d\d[/.-]\d\d[/.-]20\d\d \d\d:\d\d(?::\d\d)?\z"
+_LONG_YEAR = rf"{_DAY_MONTH}(?!0000)(\d\d\d\d){_OPTIONAL_CLOCK}"
+_SHORT_YEAR = rf"{_DAY_MONTH}(\d\d){_OPTIONAL_CLOCK}"
+_YEAR_FIRST = rf"^(?!0000)\d\d\d\d-\d\d?-\d\d?{_OPTIONAL_CLOCK}"
 
 _CLOCK = rf"^{SPACE}*+([01]?\d|2[0-3]):([0-5]\d){SPACE}*+\z"
 
 
+def _year_first(text: Column) -> Column:
+    """Unpadded text in an accepted style, reordered to what Spark can cast; null for other text."""
+    day, month, year, clock = (F.substring(text, *part) for part in ((1, 2), (4, 2), (7, 4), (11, 9)))
+    zero_padded = F.octet_length(text).isin(16, 19) & text.rlike(_ZERO_PADDED)
+    return (
+        F.when(zero_padded, F.concat(year, F.lit("-"), month, F.lit("-"), day, clock))
+        .when(text.rlike(_LONG_YEAR), F.regexp_replace(text, _LONG_YEAR, "$3-$2-$1$4"))
+        .when(text.rlike(_SHORT_YEAR), F.regexp_replace(text, _SHORT_YEAR, "20$3-$2-$1$4"))
+        .when(text.rlike(_YEAR_FIRST), text)
+    )
+
+
+def _parse(as_written: Column, tidied: Column) -> Column:
+    """Reading times is the dearest step of a scan, so text is trimmed only if it fails as written."""
+    return F.coalesce(_year_first(as_written), let(tidied, _year_first)).try_cast("timestamp_ntz")
+
+
 def parse_time(text: ColumnOrName) -> Column:
     """A day-first or ISO date with an optional clock time; null for anything else or impossible values."""
-    reordered = F.regexp_replace(F.concat(F.lit(_PREFIX), text), _TIME, _YEAR_MONTH_DAY_CLOCK)
-    return reordered.try_cast("timestamp_ntz")
+    return _parse(as_column(text), trimmed(text))
 
 
 def scheduled_time(date_text: ColumnOrName, clock_text: ColumnOrName) -> Column:
-    """The time given by a date field and a clock field; null if either is."""
-    return parse_time(F.concat(trimmed(date_text), F.lit(" "), trimmed(clock_text)))
+    """The time given by a date field and a clock field; null if either is missing."""
+    space = F.lit(" ")
+    tidied = trimmed(F.concat(trimmed(present(date_text)), space, trimmed(present(clock_text))))
+    return _parse(F.concat(date_text, space, clock_text), tidied)
 
 
 def taxi_minutes(left_stand: ColumnOrName, take_off_text: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import ColumnOrName
-from offblock.functions.text import cleaned
+from offblock.functions.text import cleaned, present
 
 ARRIVAL = "A"
 DEPARTURE = "D"
@@ -34,5 +34,6 @@ def translated(text: ColumnOrName, vocabulary: dict[str, tuple[str, ...]]) -> Co
     """Our term for the cleaned text. Words that the vocabulary lacks pass through cleaned."""
     entries = [(spelling, term) for term, others in vocabulary.items() for spelling in (term, *others)]
     terms = F.create_map(*[F.lit(word) for entry in entries for word in entry])
-    word = cleaned(text)
-    return F.coalesce(F.try_element_at(terms, word), word)
+    word = cleaned(present(text))
+    # Most values need no cleaning, so they are first looked up as they are.
+    return F.coalesce(F.try_element_at(terms, text), F.try_element_at(terms, word), word)

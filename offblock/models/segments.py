@@ -28,11 +28,13 @@ def flight_profiles(flown: DataFrame, min_departures: int = 4) -> DataFrame:
 def with_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Add each profile's k-means ``cluster``, numbered from the least troubled one."""
     profiles = checkpointed(profiles)
-    if profiles.isEmpty():
+    # Shares of a few departures repeat a lot, so each distinct point is fitted once, with a weight.
+    distinct = checkpointed(profiles.groupBy(*_SHARES).count())
+    clusters = min(clusters, distinct.count())
+    if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     point = array_to_vector(F.array(*_SHARES)).alias("features")
-    # Shares of a few departures repeat a lot, so each distinct point is fitted once, with a weight.
-    points = profiles.groupBy(*_SHARES).count().select(point, "count")
+    points = distinct.select(point, "count")
     model = KMeans(k=clusters, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points)
 
     trouble = [centre.sum() for centre in model.clusterCenters()]

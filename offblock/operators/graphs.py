@@ -4,14 +4,17 @@ Every pass is checkpointed in the shared folder, which keeps plans short and let
 executors. Each loop runs until its answer is settled; none stops at a fixed number of passes.
 """
 
+import math
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.columns import or_zero
 from offblock.functions.times import plus_seconds
-from offblock.operators.skew import Lookup
+from offblock.operators.skew import HOT_KEY_ROWS, Lookup, setting
 from offblock.sources.workspace import checkpointed
 
 
@@ -55,40 +58,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return Lookup(groups, on=["leader"]).join(roots.table, spread_by="node").drop("leader")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each ``node``, for directed edges with a ``weight``.
 
     A node splits its score over its outgoing edges by weight, or evenly over all nodes if it has none.
     The scores sum to 1, and their errors add up to at most `tolerance`.
+
+    They are proportional to the solution of ``score = 1 + damping * inflow``, which is found by block
+    Jacobi iteration: the nodes are dealt into blocks of bounded size, and in each pass a task settles
+    one block against the others' last scores. The fewer the blocks, the fewer the passes.
     """
-    edges = checkpointed(edges)
     ends = edges.select("node", "weight").unionByName(edges.selectExpr("other AS node", "0 AS weight"))
-    nodes = Lookup(ends.groupBy("node").agg(F.sum("weight").alias("outflow")), on=["node"])
+    degrees = ends.groupBy("node").agg(F.sum("weight").alias("outflow"), F.count("*").alias("degree"))
+    nodes = Lookup(degrees, on=["node"], size=F.sum("degree"))
     if not nodes.count:
-        return nodes.table.select("node", F.lit(0.0).alias("score"))
+        return nodes.table.selectExpr("node", "0D AS score")
 
-    # A loop of no weight on every node keeps it in each pass, and hands on its previous score.
+    # A loop of no weight keeps every node in its block, even one that nothing flows into.
     shares = nodes.join(edges, spread_by="other").selectExpr("node", "other", "weight / outflow AS share")
-    loops = nodes.table.selectExpr("node", "node AS other", "0D AS share", "outflow = 0 AS dead_end")
-    links = checkpointed(shares.unionByName(loops, allowMissingColumns=True))
-
-    def measured(scores: DataFrame) -> Lookup:
-        stranded = or_zero(F.sum(F.when(F.col("dead_end"), F.col("score"))))
-        return Lookup(scores, on=["node"], stranded=stranded, change=F.sum("change"))
-
-    start = F.lit(1 / nodes.count)
-    scores = measured(loops.select("node", "dead_end", start.alias("score"), (2 * start).alias("change")))
-    while scores.measured["change"] * damping / (1 - damping) > tolerance:
-        base = (1 - damping + damping * scores.measured["stranded"]) / nodes.count
-        score = base + damping * F.sum(F.col("score") * F.col("share"))
-        previous = F.max(F.when(F.col("loop").isNotNull(), F.col("score")))
-        flows = scores.join(links.withColumnRenamed("dead_end", "loop"), spread_by="other")
-        scores = measured(
-            flows.groupBy(F.col("other").alias("node")).agg(
-                F.max("loop").alias("dead_end"), score.alias("score"), F.abs(score - previous).alias("change")
-            )
-        )
-    return scores.table.select("node", "score")
+    blocks = math.ceil(nodes.measured["size"] / setting(edges, HOT_KEY_ROWS))
+    links = shares.union(nodes.table.selectExpr("node", "node", "0D"))
+    links = checkpointed(links.withColumn("block", F.pmod(F.hash("other"), F.lit(blocks))))
+
+    def settle(block: pa.Table) -> pa.Table:
+        members = pc.unique(block["other"])
+        source, target = (pc.index_in(block[end], members).fill_null(-1).to_numpy() for end in ("node", "other"))
+        share, sent, inside = block["share"].to_numpy(), block["score"].to_numpy().copy(), source >= 0
+        before = np.empty(len(members))
+        before[source[inside]] = sent[inside]
+        score, moved = before, math.inf
+        while moved > tolerance / 100 * score.sum():
+            last, score = score, 1 + damping * np.bincount(target, share * sent)
+            sent[inside], moved = score[source[inside]], np.abs(score - last).sum()
+        return pa.table({"node": members, "score": score, "change": np.abs(score - before)})
+
+    schema = nodes.table.select("node").schema.add("score", "double").add("change", "double")
+    flows = links.withColumn("score", F.lit(1.0))
+    while True:
+        settled = flows.groupBy("block").applyInArrow(settle, schema)
+        scores = Lookup(settled, on=["node"], total=F.sum("score"), change=F.sum("change"))
+        total, change = scores.measured["total"], scores.measured["change"]
+        if 2 * change * damping / (1 - damping) <= tolerance * total:
+            return scores.table.select("node", (F.col("score") / total).alias("score"))
+        flows = scores.join(links, spread_by="other")
 
 
 def earliest_reach(edges: DataFrame, sources: DataFrame, wait_seconds: int) -> DataFrame:

@@ -16,7 +16,7 @@ from offblock.functions.columns import or_zero
 from offblock.functions.text import cleaned, number, present, whole_number
 from offblock.functions.vocabulary import ARRIVAL, DEPARTURE, VOCABULARIES, translated
 from offblock.operators.ranking import first_per_key
-from offblock.sources.tables import FIELDS, read_table
+from offblock.sources.tables import FIELDS, read_movements
 
 # The id that stations enter when they do not know the real one.
 PLACEHOLDER_ID = "0"
@@ -32,7 +32,8 @@ def _present_fields() -> dict[str, Column]:
 @cache
 def _typed_fields() -> dict[str, Column]:
     words = {name: translated(name, vocabulary) for name, vocabulary in VOCABULARIES.items()}
-    return words | {"std": times.scheduled_time("std_1", "std_2"), "atd": times.parse_time("atd")}
+    parsed = {"std": times.scheduled_time("std_1", "std_2"), "atd": times.parse_time("atd")}
+    return _present_fields() | words | parsed
 
 
 @cache
@@ -74,6 +75,11 @@ def without_missing_tokens(movements: DataFrame) -> DataFrame:
     return movements.withColumns(_present_fields())
 
 
+def leg_field(name: str) -> Column:
+    """One field of a raw movement as its leg would have it, to choose rows before parsing the rest."""
+    return _typed_fields()[name]
+
+
 def with_measures(typed: DataFrame, handling_codes: Collection[int] = delays.HANDLING_CODES) -> DataFrame:
     """Add carrier, station, month, the slots as numbers, and delay, earliness and net delay."""
     return typed.withColumns(_measures()).withColumn("dly_wo_hndlg", _net_delay(tuple(handling_codes)))
@@ -81,12 +87,12 @@ def with_measures(typed: DataFrame, handling_codes: Collection[int] = delays.HAN
 
 def to_legs(movements: DataFrame, handling_codes: Collection[int] = delays.HANDLING_CODES) -> DataFrame:
     """Read the raw fields of each row as a leg. No row is dropped, and other columns pass through."""
-    return with_measures(without_missing_tokens(movements).withColumns(_typed_fields()), handling_codes)
+    return with_measures(movements.withColumns(_typed_fields()), handling_codes)
 
 
 def read_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs of the ``movements`` table."""
-    return to_legs(read_table(spark, data_dir, "movements"))
+    return to_legs(read_movements(spark, data_dir))
 
 
 def with_carrier(table: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.legs import is_arrival, is_departure
+from offblock.functions.vocabulary import ARRIVAL, DEPARTURE
+from offblock.operators.legs import leg_field, to_legs
 from offblock.operators.skew import Lookup
 from offblock.sources.report_store import MONTH
 
@@ -23,28 +24,32 @@ def check_months(months: Sequence[int]) -> None:
         raise ValueError(f"a month is a number from 1 to 12, got {list(months)}")
 
 
-def departs_in(months: Sequence[int]) -> Column:
-    """Whether a leg is a departure scheduled in one of the months, of any year."""
+def _own_month(months: Sequence[int]) -> Column:
+    """For a raw departure, an array of its month if that is among `months`; null for other movements."""
     check_months(months)
-    return is_departure() & F.month("std").isin(list(months))
+    scheduled = F.array(F.month(leg_field("std")))
+    return F.when(leg_field("ad") == DEPARTURE, F.array_intersect(scheduled, F.lit(list(months))))
 
 
-def months_of_ids(legs: DataFrame, months: Sequence[int]) -> DataFrame:
-    """Each id that departs in the months, with those of the ``months`` in which it does."""
-    departures = legs.where(F.col("id").isNotNull() & departs_in(months))
-    return departures.groupBy("id").agg(F.collect_set(F.month("std")).alias("months"))
+def months_of_ids(movements: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Each id that departs in the months, of any year, with those of the ``months`` in which it does."""
+    departures = movements.select(leg_field("id").alias("id"), F.explode(_own_month(months)).alias(MONTH))
+    return departures.dropna(subset="id").groupBy("id").agg(F.collect_set(MONTH).alias("months"))
 
 
-def masters(legs: DataFrame, months: Sequence[int]) -> DataFrame:
+def masters(movements: DataFrame, months: Sequence[int]) -> DataFrame:
     """The masters of the given month numbers, told apart by ``month_no``. Repeated legs stay.
 
     An arrival belongs to the month of its departure, whatever its own date, and so can be in several
-    masters. ``src_order`` is kept beside the master's columns to tell which of two legs is later.
+    masters. Only the movements that are kept get parsed in full. ``src_order`` stays beside the
+    master's columns to tell which of two legs is later.
     """
-    candidates = legs.where(is_arrival() | departs_in(months))
-    linked = Lookup(months_of_ids(legs, months), on=["id"]).join(candidates, spread_by="src_order", how="left")
-    months_of_leg = F.when(is_arrival(), F.col("months")).otherwise(F.array(F.month("std")))
-    return linked.select(*MASTER_COLUMNS, "src_order", F.explode(months_of_leg).alias(MONTH))
+    departing = Lookup(months_of_ids(movements, months), on=["id"])
+    linked = departing.join(movements, spread_by="src_order", how="left")
+    months_of_leg = F.when(leg_field("ad") == ARRIVAL, F.col("months")).otherwise(_own_month(months))
+    # A movement with an id that departs in none of the months is not worth reading any further.
+    candidates = linked.where(F.col("months").isNotNull() | leg_field("id").isNull())
+    return to_legs(candidates.withColumn(MONTH, F.explode(months_of_leg))).select(*MASTER_COLUMNS, "src_order", MONTH)
 
 
 def master_order() -> list[Column]:

@@ -17,7 +17,7 @@ from offblock.operators.sequences import numbered
 from offblock.operators.skew import Lookup
 from offblock.sources.exports import Exports, read_exports
 from offblock.sources.sinks import store, store_split
-from offblock.sources.tables import read_table
+from offblock.sources.tables import read_movements
 from offblock.sources.workspace import output_folder
 
 
@@ -37,7 +37,7 @@ def in_schedule_order(movements: DataFrame) -> DataFrame:
 
 def chronological_movements(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Number all movements by scheduled time, and store them so that the files read in that order."""
-    movements = without_missing_tokens(read_table(spark, data_dir, "movements"))
+    movements = without_missing_tokens(read_movements(spark, data_dir))
     ordered = in_schedule_order(movements.select("src_order", "id", "std_1", "std_2"))
     timeline = ordered.select("src_order", "seq_no", "id", "std_1", "std_2", "std")
     return store(timeline, f"{output_folder(spark, out, 'history')}/chronological_movements")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,15 @@ from pyspark.sql.types import StructType
 from offblock.functions import flags
 from offblock.functions.tariffs import DL_DAYTIME
 from offblock.operators.layout import require_columns
-from offblock.operators.legs import read_legs, to_legs
 from offblock.operators.master import ALL_MONTHS, DEFAULT_MONTH, MASTER_COLUMNS, check_months, master_order, masters
 from offblock.plans import reports
-from offblock.plans.publishing import inventory, publish, write_master, write_reports
+from offblock.plans.publishing import inventory, publish, report_outputs, write_master
 from offblock.plans.reports import SUITE, Report
 from offblock.sources import files
 from offblock.sources.exports import RefusedFile, read_exports
 from offblock.sources.report_store import MONTH, OUTPUT, ReportStore
 from offblock.sources.sinks import store_delimited
-from offblock.sources.tables import table_path
+from offblock.sources.tables import read_movements, table_path
 from offblock.sources.workspace import checkpointed, output_folder
 
 # The columns by which the rows of different reports can be compared.
@@ -54,7 +54,7 @@ def run_month(
     run_key = files.fingerprint(spark, exports)
     loaded = read_exports(spark, exports, encoding=encoding)
     store = ReportStore(spark, out, [month])
-    publish(to_legs(loaded.rows), store, suite, f"{run_key}:{encoding}")
+    publish(loaded.rows, store, suite, f"{run_key}:{encoding}")
     return RunResult(inventory(store, suite).drop(MONTH), loaded.refused)
 
 
@@ -63,13 +63,14 @@ def publish_history(
 ) -> ReportStore:
     """Like `run_month`, but from the ``movements`` table and for any number of months in one job."""
     store = ReportStore(spark, out, months)
-    publish(read_legs(spark, data_dir), store, suite, files.fingerprint(spark, table_path(data_dir, "movements")))
+    run_key = files.fingerprint(spark, table_path(data_dir, "movements"))
+    publish(read_movements(spark, data_dir), store, suite, run_key)
     return store
 
 
 def read_master(spark: SparkSession, data_dir: str, month: int = DEFAULT_MONTH) -> DataFrame:
     """A month's master, made from the ``movements`` table without storing it."""
-    return masters(read_legs(spark, data_dir), [month])
+    return masters(read_movements(spark, data_dir), [month])
 
 
 def monthly_movements(
@@ -77,55 +78,66 @@ def monthly_movements(
 ) -> DataFrame:
     """Store a month's master table: its departures and their arrivals, normalised, with their delay."""
     store = ReportStore(spark, output_folder(spark, out, "reports"), [month])
-    return write_master(read_legs(spark, data_dir), store).select(*MASTER_COLUMNS)
+    return write_master(read_movements(spark, data_dir), store).select(*MASTER_COLUMNS)
 
 
-def _stored_reports(
-    spark: SparkSession, data_dir: str, alike: Sequence[Report], month: int, out: str | None
+def store_reports(
+    spark: SparkSession, data_dir: str, alike: Sequence[Report], month: int, out: str | None = None
 ) -> DataFrame:
+    """Store one report, or several of one kind, without storing the master. Returns the stored rows."""
     legs = reports.report_legs(require_columns(read_master(spark, data_dir, month), alike[0].required))
     store = ReportStore(spark, output_folder(spark, out, "reports"), [month])
-    return write_reports(checkpointed(reports.pair(legs, alike)), alike, store).select(*alike[0].layout)
+    return store.replace(report_outputs(checkpointed(reports.pair(legs, alike)), alike)).select(*alike[0].layout)
 
 
 def dl_surcharges(
     spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH, out: str | None = None
 ) -> DataFrame:
     """Report which complete DL rotations owe the surcharge for leaving by day, over three hours late."""
-    return _stored_reports(spark, data_dir, [reports.daytime_report()], month, out)
+    return store_reports(spark, data_dir, [reports.daytime_report()], month, out)
 
 
 def ey_delays(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH, out: str | None = None) -> DataFrame:
     """Report every EY departure, under all the carrier's spellings, flagging a delay of an hour or more."""
-    return _stored_reports(spark, data_dir, [reports.gross_delay_report()], month, out)
+    return store_reports(spark, data_dir, [reports.gross_delay_report()], month, out)
 
 
 def ua_turn_rates(
     spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH, out: str | None = None
 ) -> DataFrame:
     """Rate complete UA rotations for early arrival and net delay, and mark delays that don't add up."""
-    return _stored_reports(spark, data_dir, [reports.turn_rate_report()], month, out)
+    return store_reports(spark, data_dir, [reports.turn_rate_report()], month, out)
 
 
 def iz_surcharges(
     spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH, out: str | None = None
 ) -> DataFrame:
     """Price IZ departures in steps of their delay net of handling."""
-    return _stored_reports(spark, data_dir, [reports.tiered_report()], month, out)
+    return store_reports(spark, data_dir, [reports.tiered_report()], month, out)
 
 
 def carrier_delays(
-    spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: Sequence[tuple] = reports.DELAY_THRESHOLDS,
+    month: int = DEFAULT_MONTH,
+    out: str | None = None,
 ) -> DataFrame:
-    """Report the departures of 3U, CZ and MU, flagging net delay at each carrier's threshold."""
-    return _stored_reports(spark, data_dir, reports.DELAY_REPORTS, month, out)
+    """For each ``(carrier, minutes, report name)``, report its departures and flag that much net delay."""
+    return store_reports(spark, data_dir, [reports.LATE_DEPARTURES.report(*terms) for terms in thresholds], month, out)
 
 
 def carrier_early_arrivals(
-    spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: Sequence[tuple] = reports.EARLY_THRESHOLDS,
+    month: int = DEFAULT_MONTH,
+    out: str | None = None,
 ) -> DataFrame:
-    """Report the arrivals of AR and CI, flagging earliness at each carrier's threshold."""
-    return _stored_reports(spark, data_dir, reports.EARLY_REPORTS, month, out)
+    """For each ``(carrier, minutes, report name)``, report its arrivals and flag that much earliness."""
+    return store_reports(spark, data_dir, [reports.EARLY_ARRIVALS.report(*terms) for terms in thresholds], month, out)
 
 
 def findings(store: ReportStore, suite: Sequence[Report] = SUITE) -> DataFrame:
@@ -159,6 +171,14 @@ def report_text_export(
     return store_delimited(master, f"{output_folder(spark, out, 'text')}/master_{month:02}")
 
 
+def report_sink(
+    spark: SparkSession, data_dir: str, *, report: Report = SUITE[0], month: int = DEFAULT_MONTH, out: str | None = None
+) -> DataFrame:
+    """Deliver a carrier report, by default DL's, as comma-separated text that the carrier can open."""
+    rows = report.build(read_master(spark, data_dir, month))
+    return store_delimited(rows, f"{output_folder(spark, out, 'text')}/{quote(report.name, safe='')}_{month:02}")
+
+
 def station_flags() -> dict[str, Column]:
     """The exceptions that station managers look for first."""
     return {

@@ -71,6 +71,11 @@ def _reports(master: str) -> dict[str, str]:
     }
 
 
+def _as_text(query: str, *times: str) -> str:
+    day_first = ", ".join(f"strftime({name}, '%d-%m-%Y %H:%M') AS {name}" for name in times)
+    return rf"SELECT nullif(COLUMNS(*)::VARCHAR, '') AS '\0' FROM (SELECT * REPLACE ({day_first}) FROM ({query}))"
+
+
 def output_counts(master: str = "master") -> str:
     """The rows and flagged rows of the master and of each report."""
     outputs = {"output": f"SELECT false AS flagged FROM {master}"} | _reports(master)
@@ -104,10 +109,8 @@ ALL_MONTHS_BACKFILL = statement(
     )
 )
 
-REPORT_TEXT_EXPORT = statement(f"""
-    SELECT * REPLACE (strftime(std, '%d-%m-%Y %H:%M') AS std, strftime(atd, '%d-%m-%Y %H:%M') AS atd,
-        dly_real::VARCHAR AS dly_real)
-    FROM (SELECT {_MASTER} FROM master)""")
+REPORT_TEXT_EXPORT = statement(_as_text(f"SELECT {_MASTER} FROM master", "std", "atd"))
+REPORT_SINK = statement(_as_text(_dl("master"), "sta", "ata", "std", "atd"))
 
 CUSTOM_FLAGS = statement(f"""
     SELECT src_order, id, mtow, dly_1_t, dly_2, atd,

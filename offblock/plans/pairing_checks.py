@@ -22,7 +22,7 @@ from offblock.operators.legs import (
 )
 from offblock.operators.rotations import rotations
 from offblock.operators.skew import Lookup
-from offblock.sources.tables import FIELDS, read_table
+from offblock.sources.tables import FIELDS, read_movements
 from offblock.sources.workspace import checkpointed
 
 
@@ -52,7 +52,7 @@ def discarded_legs(movements: DataFrame) -> DataFrame:
 
 def superseded_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which duplicate legs keeping only the latest discards, and whether the net delay changed."""
-    return discarded_legs(read_table(spark, data_dir, "movements"))
+    return discarded_legs(read_movements(spark, data_dir))
 
 
 def legs_without_partner(legs: DataFrame) -> DataFrame:

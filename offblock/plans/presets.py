@@ -13,7 +13,7 @@ from offblock.operators.legs import with_carrier
 from offblock.operators.master import DEFAULT_MONTH
 from offblock.plans.monthly import read_master
 from offblock.plans.reports import EARLY_ARRIVALS, LATE_DEPARTURES, report_legs
-from offblock.sources.report_store import MONTH, OUTPUT, ReportStore
+from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore
 from offblock.sources.tables import read_table
 from offblock.sources.workspace import checkpointed, output_folder
 
@@ -59,7 +59,7 @@ def publish_presets(master: DataFrame, presets: DataFrame, store: ReportStore) -
         # One name per folder to be written: a list that grows with the configuration, not the flights.
         names = [row[OUTPUT] for row in distinct.select(OUTPUT).collect()]
         order = [F.asc_nulls_last(column) for column in kind.sort_by]
-        store.replace(preset_rows(master, distinct, report_kind), names, kind.layout, order)
+        store.replace(Outputs.sorted_by(preset_rows(master, distinct, report_kind), names, kind.layout, order))
         published += names
     return store.inventory(published, ["flagged"])
 

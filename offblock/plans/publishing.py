@@ -2,21 +2,26 @@
 
 import logging
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import groupby
+from operator import attrgetter
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.legs import to_legs
 from offblock.operators.master import MASTER_COLUMNS, check_months, master_order, masters
 from offblock.plans.reports import SUITE, Report, pair, report_legs
-from offblock.sources.report_store import OUTPUT, ReportStore, RunLog
+from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore, RunLog
 
 logger = logging.getLogger(__name__)
 
 MASTER_NAME = "output"
 _STORED_MASTER = (*MASTER_COLUMNS, "src_order")
+_SIDE_BY_SIDE = 8
 
 
 @contextmanager
@@ -28,24 +33,42 @@ def _kept(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_master(legs: DataFrame, store: ReportStore) -> DataFrame:
+def write_master(movements: DataFrame, store: ReportStore) -> DataFrame:
     """Replace the master of each of the store's months, and return the stored rows."""
     # Sorting samples its input before it reads it, which would parse the whole history twice.
-    with _kept(masters(legs, store.months).withColumn(OUTPUT, F.lit(MASTER_NAME))) as master:
-        return store.replace(master, [MASTER_NAME], _STORED_MASTER, master_order()).drop(OUTPUT)
+    with _kept(masters(movements, store.months).withColumn(OUTPUT, F.lit(MASTER_NAME))) as master:
+        return store.replace(Outputs.sorted_by(master, [MASTER_NAME], _STORED_MASTER, master_order())).drop(OUTPUT)
 
 
-def write_reports(paired: DataFrame, reports: Sequence[Report], store: ReportStore) -> DataFrame:
-    """Replace reports of one layout in a single write, given their pairing. Returns the stored rows."""
-    rows = [report.assess(paired).withColumn(OUTPUT, F.lit(report.name)) for report in reports]
-    names = [report.name for report in reports]
-    return store.replace(reduce(DataFrame.unionByName, rows), names, reports[0].layout, reports[0].order())
+def report_outputs(paired: DataFrame, alike: Sequence[Report]) -> Outputs:
+    """Reports with the same pairing, layout and order, ready to be stored in a single write."""
+    first = alike[0]
+    needed = dict.fromkeys([*first.layout, *first.sort_by, MONTH])
+    rows = [report.assess(paired).select(*needed, F.lit(report.name).alias(OUTPUT)) for report in alike]
+    return Outputs.sorted_by(reduce(DataFrame.union, rows), [report.name for report in alike], first.layout, first.order())
 
 
-def _writes(reports: Sequence[Report]) -> list[list[Report]]:
-    """The reports in order, with neighbours that fit in one write grouped."""
-    alike = groupby(reports, key=lambda report: (report.pairing, report.layout, report.sort_by))
-    return [list(group) for _, group in alike]
+@contextmanager
+def _computing(legs: DataFrame, reports: Sequence[Report]) -> Iterator[Iterator[Outputs]]:
+    """Compute the reports side by side and hand them over in order; an error is raised in its turn.
+
+    Reports that pair their legs in the same way share that work.
+    """
+    groups = [list(alike) for _, alike in groupby(reports, key=attrgetter("pairing", "layout", "sort_by"))]
+    with ExitStack() as in_use:
+        pairings = {
+            pairing: in_use.enter_context(_kept(pair(legs, [r for r in reports if r.pairing is pairing])))
+            for pairing in {report.pairing for report in reports}
+        }
+
+        def compute(alike: list[Report]) -> Outputs:
+            return report_outputs(pairings[alike[0].pairing], alike).computed()
+
+        pool = ThreadPoolExecutor(_SIDE_BY_SIDE)
+        in_use.callback(pool.shutdown, cancel_futures=True)
+        # Each thread gets its own copy of the caller's job group and other local properties.
+        futures = [pool.submit(inheritable_thread_target(legs.sparkSession)(compute), alike) for alike in groups]
+        yield (future.result() for future in futures)
 
 
 def inventory(store: ReportStore, reports: Sequence[Report] = SUITE) -> DataFrame:
@@ -55,7 +78,7 @@ def inventory(store: ReportStore, reports: Sequence[Report] = SUITE) -> DataFram
 
 
 def publish(
-    legs: DataFrame, store: ReportStore, reports: Sequence[Report] = SUITE, run_key: str | None = None
+    movements: DataFrame, store: ReportStore, reports: Sequence[Report] = SUITE, run_key: str | None = None
 ) -> None:
     """Write the master and then the reports, in order, for all of the store's months at once.
 
@@ -72,24 +95,18 @@ def publish(
     completed = log.resumable(run_key)
     log.record(run_key, completed)
 
-    def complete(outputs: list[str]) -> None:
+    def complete(outputs: Sequence[str]) -> None:
         completed.extend(outputs)
         log.record(run_key, completed)
         logger.info("completed %s for months %s under %s", outputs, store.months, store.root)
 
     if MASTER_NAME not in completed:
-        write_master(legs, store)
+        write_master(movements, store)
         complete([MASTER_NAME])
-    master = report_legs(store.read([MASTER_NAME], legs.select(*_STORED_MASTER).schema).drop(OUTPUT))
+    master = report_legs(store.read([MASTER_NAME], to_legs(movements).select(*_STORED_MASTER).schema).drop(OUTPUT))
 
-    pending = [report for report in reports if report.name not in completed]
-    with ExitStack() as in_use:
-        pairings = {}
-        for together in _writes(pending):
-            pairing = together[0].pairing
-            if pairing not in pairings:
-                sharing = [report for report in pending if report.pairing is pairing]
-                pairings[pairing] = in_use.enter_context(_kept(pair(master, sharing)))
-            write_reports(pairings[pairing], together, store)
-            complete([report.name for report in together])
+    with _computing(master, [report for report in reports if report.name not in completed]) as pending:
+        for outputs in pending:
+            store.replace(outputs)
+            complete(outputs.names)
     log.record(run_key, completed, finished=True)

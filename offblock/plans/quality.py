@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from offblock.functions.columns import names_that_apply, or_false, or_zero
 from offblock.functions.text import cleaned, is_blank, is_missing_token, number, present
-from offblock.functions.times import parse_time, scheduled_time
-from offblock.functions.vocabulary import VOCABULARIES, translated
-from offblock.operators.legs import read_legs
+from offblock.functions.vocabulary import VOCABULARIES
+from offblock.operators.legs import leg_field, read_legs
 from offblock.operators.skew import Lookup
 from offblock.sources.exports import REQUIRED_FIELDS, field_count
 from offblock.sources.sinks import store
-from offblock.sources.tables import FIELDS, read_table
+from offblock.sources.tables import FIELDS, read_movements, read_table
 from offblock.sources.workspace import output_folder
 
 _AIRCRAFT_FIELDS = ("model", "mtow", "seats")
@@ -70,10 +69,10 @@ def with_faults(movements: DataFrame) -> DataFrame:
 
     faults = {
         "no_id": present("id").isNull(),
-        "bad_direction": ~or_false(translated("ad", VOCABULARIES["ad"]).isin(*VOCABULARIES["ad"])),
+        "bad_direction": ~or_false(leg_field("ad").isin(*VOCABULARIES["ad"])),
         "no_carrier": present("iata").isNull() | is_blank("iata"),
-        "bad_std": scheduled_time(present("std_1"), present("std_2")).isNull(),
-        "bad_atd": present("atd").isNotNull() & parse_time("atd").isNull(),
+        "bad_std": leg_field("std").isNull(),
+        "bad_atd": present("atd").isNotNull() & leg_field("atd").isNull(),
         "bad_minutes": bad_minutes("dly_1_t") | bad_minutes("dly_2_t"),
     }
     return movements.withColumn("reasons", names_that_apply(faults))
@@ -84,7 +83,7 @@ def movement_quarantine(spark: SparkSession, data_dir: str, *, out: str | None =
 
     One pass writes both, ``table=accepted`` and ``table=quarantine``, so each row is in exactly one.
     """
-    screened = with_faults(read_table(spark, data_dir, "movements"))
+    screened = with_faults(read_movements(spark, data_dir))
     screened = screened.withColumn("table", F.when(F.size("reasons") > 0, "quarantine").otherwise("accepted"))
     stored = store(screened, f"{output_folder(spark, out, 'quality')}/screened_movements", split_by="table")
     return stored.where(F.col("table") == "quarantine").select("src_order", present("id").alias("id"), "reasons")
@@ -113,7 +112,7 @@ def profile_fields(movements: DataFrame) -> DataFrame:
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each export field: how often it is missing, how varied and long it is, its usual value."""
-    return profile_fields(read_table(spark, data_dir, "movements"))
+    return profile_fields(read_movements(spark, data_dir))
 
 
 def unknown_terms(legs: DataFrame) -> DataFrame:

@@ -194,13 +194,20 @@ EARLY_ARRIVALS = ThresholdKind("Early", arrivals_with_any_departure, "adv_in", E
 
 # The reports of the monthly run, in the order in which they are made. The names are those that the
 # carriers already receive, spelling included.
-DELAY_REPORTS = (
-    LATE_DEPARTURES.report("3U", 60, "Delays_SICHUAN"),
-    LATE_DEPARTURES.report("CZ", 120, "Delays_CHINA_SOUTHERN"),
-    LATE_DEPARTURES.report("MU", 120, "Delays_CHINA_EASTERN"),
+DELAY_THRESHOLDS = (
+    ("3U", 60, "Delays_SICHUAN"),
+    ("CZ", 120, "Delays_CHINA_SOUTHERN"),
+    ("MU", 120, "Delays_CHINA_EASTERN"),
 )
-EARLY_REPORTS = (
-    EARLY_ARRIVALS.report("AR", 120, "Advance_AEROLINAS_ARGENTINAS"),
-    EARLY_ARRIVALS.report("CI", 60, "Advance_CHINA_AIRLINES"),
+EARLY_THRESHOLDS = (
+    ("AR", 120, "Advance_AEROLINAS_ARGENTINAS"),
+    ("CI", 60, "Advance_CHINA_AIRLINES"),
+)
+SUITE = (
+    daytime_report(),
+    gross_delay_report(),
+    turn_rate_report(),
+    tiered_report(),
+    *[LATE_DEPARTURES.report(*terms) for terms in DELAY_THRESHOLDS],
+    *[EARLY_ARRIVALS.report(*terms) for terms in EARLY_THRESHOLDS],
 )
-SUITE = (daytime_report(), gross_delay_report(), turn_rate_report(), tiered_report(), *DELAY_REPORTS, *EARLY_REPORTS)

@@ -20,17 +20,17 @@ from offblock.operators.legs import (
     read_legs,
     without_missing_tokens,
 )
-from offblock.operators.master import DEFAULT_MONTH, departs_in, months_of_ids
+from offblock.operators.master import DEFAULT_MONTH, months_of_ids
 from offblock.operators.rotations import as_arrivals, as_departures, rotations
 from offblock.plans.monthly import read_master
 from offblock.plans.reports import DELAY_LAYOUT, REQUIRED_COLUMNS, SUITE
-from offblock.sources.tables import read_table
+from offblock.sources.tables import read_movements
 
 # Reading the raw fields
 
 
 def _raw_trace(spark: SparkSession, data_dir: str, fields: list[str], **results: Column) -> DataFrame:
-    movements = without_missing_tokens(read_table(spark, data_dir, "movements"))
+    movements = without_missing_tokens(read_movements(spark, data_dir))
     return movements.select("src_order", *fields).withColumns(results)
 
 
@@ -81,12 +81,12 @@ _LEG = ("src_order", "id", "ad", "std")
 
 def month_departures(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH) -> DataFrame:
     """List the departures scheduled in a month of any year."""
-    return read_legs(spark, data_dir).where(departs_in([month])).select(*_LEG)
+    return month_scope(spark, data_dir, month=month).where(is_departure())
 
 
 def distinct_rotation_ids(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH) -> DataFrame:
     """List the rotation ids of a month's departures."""
-    return months_of_ids(read_legs(spark, data_dir), [month]).select("id")
+    return months_of_ids(read_movements(spark, data_dir), [month]).select("id")
 
 
 def linked_arrivals(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH) -> DataFrame:

@@ -7,6 +7,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Let Spark drop a checkpoint's files once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A monthly run generates several hundred classes; with the default of 100 they are compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Parsing costs far more than reading, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

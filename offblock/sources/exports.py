@@ -23,7 +23,11 @@ POSITIONS = tuple(FIELD_POSITIONS.values())
 REQUIRED_FIELDS = max(POSITIONS) + 1
 
 _TAB_SEPARATED = {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# The column in which the reader leaves the text of a line that has more or fewer fields than asked for.
+_RAGGED_LINE = "_ragged_line"
 _QUOTED_FIELD = r'(?<![^\t])"(?:[^"]++|"")*+"'
+# What Spark's reader takes for a sign that a line is not blank.
+_ASCII_INK = r"[^\x00-\x20]"
 # A file's delivery number: that of its folder `export_id=7`, or else the last number in its name.
 _FOLDER_NUMBER = r".*/export_id=(-?\d+)/"
 _NAME_NUMBER = r"(\d+)[^/\d]*$"
@@ -79,17 +83,17 @@ def _export_id(path: str) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a header, from rows of ``path``, ``place`` and ``line``."""
     ink = ~is_blank("line")
-    first = lines.where(F.col("line").rlike(r"[^\x00-\x20]")).groupBy("path").agg(
+    first = lines.where(F.col("line").rlike(_ASCII_INK)).groupBy("path").agg(
         F.min(F.when(ink, F.struct("place", "line"))).alias("header"),
-        F.min("place").alias("first_place"),
+        F.min(F.when(~ink, F.col("place"))).alias("blank_place"),
     )
     return first.where(F.col("header").isNotNull()).select(
         "path",
         _export_id("path").alias("export_id"),
         field_count("header.line").alias("header_fields"),
         F.col("header.place").alias("header_place"),
-        # Spark's reader takes a line of no-break spaces for the header, and the real one for data.
-        F.when(F.col("first_place") != F.col("header.place"), F.col("header.line")).alias("stray_header"),
+        F.col("blank_place").isNotNull().alias("has_unicode_blank"),
+        F.when(F.col("blank_place") < F.col("header.place"), F.col("header.line")).alias("stray_header"),
     )
 
 
@@ -121,12 +125,14 @@ def _refused_files(headers: DataFrame, positions: Sequence[int], width: int) ->
 
 
 def _is_data_line(width: int) -> Column:
-    """False for the two kinds of row that Spark's reader lets through for knowing only ASCII blanks."""
+    """False for the rows that Spark's reader lets through because it knows only ASCII white space.
+
+    These are lines of no-break spaces and the like, and the real header where such a line precedes it.
+    """
     fields = [f"_c{position}" for position in range(width)]
-    text = F.concat_ws("", *fields)
-    unicode_blank = is_blank(text) & text.rlike(r"[^\x00-\x20]")
+    text = F.coalesce(_RAGGED_LINE, F.concat_ws("", *fields))
     header = F.from_csv("stray_header", _text_schema(width), _TAB_SEPARATED)
-    return ~unicode_blank & (F.col("stray_header").isNull() | (header != F.struct(*fields)))
+    return ~(is_blank(text) & text.rlike(_ASCII_INK)) & ~header.eqNullSafe(F.struct(*fields))
 
 
 def read_exports(
@@ -146,7 +152,7 @@ def read_exports(
     _check_selection(positions, names)
     width = max(positions, default=0) + 1
     lines = spark.read.text(path, recursiveFileLookup=True).select(*_origin(), F.col("value").alias("line"))
-    headers = Lookup(file_headers(lines), on=["path"])
+    headers = Lookup(file_headers(lines), on=["path"], unicode_blanks=F.bool_or("has_unicode_blank"))
 
     refused = _refused_files(headers.table, positions, width)
     if refused and strict:
@@ -154,11 +160,11 @@ def read_exports(
     for file in refused:
         logger.warning("refused: %s", file)
 
-    reader = spark.read.schema(_text_schema(width)).options(**_TAB_SEPARATED)
-    fields = reader.csv(path, header=True, encoding=encoding, recursiveFileLookup=True).select("*", *_origin())
-    rows = (
-        headers.join(fields, spread_by="place")
-        .where((F.col("header_fields") >= width) & _is_data_line(width))
-        .select("export_id", F.struct("export_id", "path", "place").alias("src_order"), *_picked(positions, names))
-    )
-    return Exports(rows, refused)
+    reader = spark.read.schema(f"{_text_schema(width)}, {_RAGGED_LINE} string")
+    reader = reader.options(**_TAB_SEPARATED, encoding=encoding, columnNameOfCorruptRecord=_RAGGED_LINE)
+    fields = reader.csv(path, header=True, recursiveFileLookup=True).select("*", *_origin())
+    rows = headers.join(fields, spread_by="place").where(F.col("header_fields") >= width)
+    if headers.measured["unicode_blanks"]:
+        rows = rows.where(_is_data_line(width))
+    src_order = F.struct("export_id", "path", "place").alias("src_order")
+    return Exports(rows.select("export_id", src_order, *_picked(positions, names)), refused)

@@ -11,10 +11,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths, relative to the folder, that match a glob pattern. None do if there is no folder."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
     return sorted("/".join(path.split("/")[-depth:]) for path in found)

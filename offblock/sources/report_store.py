@@ -8,6 +8,7 @@ there before, and an output without rows gets no folder.
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
@@ -20,6 +21,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from offblock.functions.columns import or_zero
 from offblock.sources import files
 from offblock.sources.sinks import overwrite_folders
+from offblock.sources.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +31,28 @@ OUTPUT = "output_name"
 _EXPECTED = pa.schema([(MONTH, pa.int32()), (OUTPUT, pa.string()), ("path", pa.string())])
 
 
+@dataclass(frozen=True)
+class Outputs:
+    """The rows of some outputs with the same columns. A row's ``month_no`` and ``output_name`` place it."""
+
+    rows: DataFrame
+    names: Sequence[str]
+    columns: Sequence[str]
+    order: Sequence[Column]
+
+    @classmethod
+    def sorted_by(
+        cls, rows: DataFrame, names: Sequence[str], columns: Sequence[str], order: Sequence[Column]
+    ) -> "Outputs":
+        """Outputs whose files, taken by name, will hold the rows in `order`."""
+        order = [F.asc(MONTH), F.asc(OUTPUT), *order]
+        return cls(rows.repartitionByRange(*order), names, columns, order)
+
+    def computed(self) -> "Outputs":
+        """The same outputs with all work done but the writing."""
+        return replace(self, rows=checkpointed(self.rows))
+
+
 class ReportStore:
     """The published outputs of some months. Other months under the same root are never touched."""
 
@@ -47,28 +71,24 @@ class ReportStore:
                 found[int(month), name] = f"{self.root}/{folder}"
         return found
 
-    def replace(
-        self, rows: DataFrame, names: Sequence[str], columns: Sequence[str], order: Sequence[Column]
-    ) -> DataFrame:
-        """Make `rows` the whole content of the named outputs, and return them as stored.
+    def replace(self, outputs: Outputs) -> DataFrame:
+        """Store the outputs in place of earlier ones, and return their rows as stored.
 
-        The ``month_no`` and ``output_name`` of a row say where it goes. Taken by name, the files of an
-        output hold its rows in `order`. An output that had rows earlier and has none now becomes an
-        empty table, so that no stale row survives a rerun.
+        An output that had rows earlier and has none now becomes an empty table, so that no stale row
+        survives a rerun.
         """
-        laid_out = rows.orderBy(MONTH, OUTPUT, *order).select(*columns, MONTH, OUTPUT)
-        overwrite_folders(laid_out, self.root, [MONTH, OUTPUT], self.folders(names).values())
-        for folder in self.folders(names).values():
+        rows = outputs.rows.sortWithinPartitions(*outputs.order).select(*outputs.columns, MONTH, OUTPUT)
+        overwrite_folders(rows, self.root, [MONTH, OUTPUT], self.folders(outputs.names).values())
+        for folder in self.folders(outputs.names).values():
             logger.info("wrote %s", folder)
-        return self.read(names, rows.select(*columns).schema)
+        return self.read(outputs.names, rows.drop(MONTH, OUTPUT).schema)
 
     def read(self, names: Sequence[str], schema: StructType) -> DataFrame:
         """The stored rows of the named outputs. Columns of `schema` that an output lacks are null."""
         schema = StructType(list(schema)).add(MONTH, "integer").add(OUTPUT, "string")
-        months = {folder.rpartition("/")[0] for folder in self.folders(names).values()}
+        folders = [files.literal(folder) for folder in self.folders(names).values()]
         reader = self.spark.read.schema(schema)
-        stored = reader.option("basePath", self.root).parquet(*sorted(months)) if months else reader.parquet()
-        return stored.where(F.col(OUTPUT).isin(list(names)))
+        return reader.option("basePath", self.root).parquet(*folders) if folders else reader.parquet()
 
     def inventory(self, names: Sequence[str], flags: Sequence[str]) -> DataFrame:
         """For every month and name: the rows stored, those with any of `flags` true, and the path."""

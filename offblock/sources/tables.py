@@ -47,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded arrivals and departures, as raw text."""
+    return read_table(spark, data_dir, "movements")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:

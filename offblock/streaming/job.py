@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Jobs that start at the same time must not undo each other's settings.
+_STARTING = Lock()
 
 
 @contextmanager
@@ -61,7 +64,7 @@ class StreamJob(ABC):
         """Run at an interval such as ``"1 minute"``, or without one until the input so far is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        with _STARTING, _defaults(stream.sparkSession, _STATE_SETTINGS):
             return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
