@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offblock.models.features import LEARN_BEFORE, fit_and_store, is_history, size_class, slack_class
 from offblock.operators.legs import read_legs
 from offblock.operators.rotations import rotations
-from offblock.plans.causes import read_cause_groups
+from offblock.plans.causes import read_cause_groups, with_first_cause
 from offblock.sources.workspace import checkpointed, output_folder
 
 
@@ -28,7 +28,7 @@ def _features() -> dict[str, Column]:
 def cause_examples(legs: DataFrame, groups: DataFrame) -> DataFrame:
     """The delayed departures with their features and the ``recorded_group`` of their first code."""
     delayed = rotations(legs, how="left").where("dly_real > 0")
-    coded = delayed.withColumns(_features()).join(groups, F.col("code_1") == F.col("code"), "left")
+    coded = with_first_cause(delayed, groups, how="left").withColumns(_features())
     return coded.select("id", "std", F.col("cause_group").alias("recorded_group"), *_features())
 
 

@@ -7,7 +7,7 @@ therefore needs no special care, and no dictionary of values has to be gathered
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +36,12 @@ def is_history(before: date) -> Column:
     return date_of("std") < F.lit(before)
 
 
-def fit_and_store(examples: DataFrame, features: Sequence[str], stages: list[Estimator | Transformer], path: str) -> None:
+def fit_and_store(
+    examples: DataFrame, features: Sequence[str], stages: Sequence[Estimator | Transformer], path: str
+) -> None:
     """Fit the stages on the hashed features, and store the whole pipeline."""
     hasher = FeatureHasher(
         inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS
     )
-    model: PipelineModel = Pipeline(stages=[hasher, *stages]).fit(examples)
+    model = Pipeline(stages=[hasher, *stages]).fit(examples)
     model.write().overwrite().save(path)

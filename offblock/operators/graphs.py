@@ -1,6 +1,6 @@
 """Graph computations as repeated joins. Edges have the columns ``node`` and ``other``.
 
-Every pass is checkpointed in the shared folder, which keeps plans short and lets a job outlive its
+Every pass is stored in the shared folder, which keeps plans short and lets a job outlive its
 executors. Each loop runs until its answer is settled; none stops at a fixed number of passes.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from offblock.functions.times import plus_seconds
 from offblock.operators.skew import HOT_KEY_ROWS, Lookup, setting
-from offblock.sources.workspace import checkpointed
+from offblock.sources.sinks import store
+from offblock.sources.workspace import checkpointed, output_folder
 
 
 def _flipped(edges: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself, that a fresh hash ranks first. The graph shrinks by a constant factor per pass whatever its
     shape, so long chains take logarithmically many passes.
     """
-    merges = []
+    merges, scratch = [], output_folder(edges.sparkSession, None, "components")
     edges = checkpointed(edges.select("node", "other").distinct())
     for seed in count():
         rank = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in edges.columns])
@@ -44,10 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         contracted = _renamed(_flipped(_renamed(edges, leaders)), leaders).where("node <> other")
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-        remaining = Lookup(contracted.select(*ends).distinct(), on=["node"])
-        if not remaining.count:
+        # A table, because a checkpoint inherits Spark's size estimate, which the joins above cube in
+        # every pass until planning takes longer than the work.
+        edges = store(contracted.select(*ends).distinct(), f"{scratch}/pass-{seed}")
+        if edges.isEmpty():
             break
-        edges = remaining.table
 
     # Compose the passes from the last, which is the smallest, back to the first.
     roots = merges.pop()

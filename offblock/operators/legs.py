@@ -95,6 +95,15 @@ def read_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_legs(read_movements(spark, data_dir))
 
 
+def where_parsed(legs: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on times or delays that many rows meet.
+
+    Spark pushes a filter below the projection that feeds it, and would then parse each time once per
+    mention and once more for the output. It does not push a generator down.
+    """
+    return legs.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def with_carrier(table: DataFrame) -> DataFrame:
     """Replace the hand-typed ``iata`` of invoices, presets or tiers by a ``carrier`` like a leg's."""
     return table.withColumn("carrier", cleaned(present("iata"))).drop("iata")

@@ -104,7 +104,7 @@ def legs_of(table: str) -> str:
 
 def side_by_side(arrivals: str, departures: str, join: str, on: str = "true", lead: str = "d") -> str:
     return f"""(
-    SELECT {lead}.id, {lead}.carrier, {lead}.carrier AS iata, {lead} AS leading_leg,
+    SELECT {lead}.id, {lead}.carrier, {lead}.carrier AS iata,
         a.carrier AS carrier_in, a.transport AS transport_a, a.flt_type AS flt_type_a, a.flt_n AS flt_n_in,
         a.reg AS reg_in, a.dest AS dest_in, a.std AS sta, a.atd AS ata, a.adv_in, a.dly_real AS dly_in,
         d.carrier AS carrier_out, d.transport AS transport_d, d.flt_type AS flt_type_d, d.flt_n AS flt_n_out,
@@ -174,9 +174,10 @@ def priced(pairs: str) -> str:
     FROM {pairs})"""
 
 
-def ledger_of(rows: str) -> str:
+def ledger_of(rows: str, shift: int = 0) -> str:
     billable = "carrier IN ('DL', 'UA', 'IZ') AND id IS NOT NULL AND (ad = 'A' OR std IS NOT NULL)"
-    return priced(own_pairs(f"(SELECT * FROM {rows} WHERE {billable})", "LEFT"))
+    shifted = ", ".join(f"{name} + {shift} AS {name}" for name in ("dly_real", "dly_wo_hndlg", "adv_in"))
+    return priced(own_pairs(f"(SELECT * REPLACE ({shifted}) FROM {rows} WHERE {billable})", "LEFT"))
 
 
 def export_fields(lines: str = "export_lines") -> str:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.vocabulary import ARRIVAL, DEPARTURE
-from offblock.operators.legs import leg_field, to_legs
+from offblock.functions.vocabulary import ARRIVAL
+from offblock.operators.legs import is_arrival, is_departure, leg_field, to_legs, where_parsed
 from offblock.operators.skew import Lookup
 from offblock.sources.report_store import MONTH
 
@@ -24,17 +24,15 @@ def check_months(months: Sequence[int]) -> None:
         raise ValueError(f"a month is a number from 1 to 12, got {list(months)}")
 
 
-def _own_month(months: Sequence[int]) -> Column:
-    """For a raw departure, an array of its month if that is among `months`; null for other movements."""
-    check_months(months)
-    scheduled = F.array(F.month(leg_field("std")))
-    return F.when(leg_field("ad") == DEPARTURE, F.array_intersect(scheduled, F.lit(list(months))))
-
-
 def months_of_ids(movements: DataFrame, months: Sequence[int]) -> DataFrame:
     """Each id that departs in the months, of any year, with those of the ``months`` in which it does."""
-    departures = movements.select(leg_field("id").alias("id"), F.explode(_own_month(months)).alias(MONTH))
-    return departures.dropna(subset="id").groupBy("id").agg(F.collect_set(MONTH).alias("months"))
+    check_months(months)
+    departures = to_legs(movements).where(is_departure() & F.col("id").isNotNull())
+    chosen = where_parsed(departures, F.month("std").isin(list(months)))
+    # One bit per month keeps the aggregate at a fixed width, which Spark hashes instead of sorting.
+    masks = chosen.groupBy("id").agg(F.expr("bit_or(shiftleft(1, month(std))) AS mask"))
+    unpacked = F.filter(F.lit(list(months)), lambda month: F.bit_get("mask", month) == 1)
+    return masks.select("id", unpacked.alias("months"))
 
 
 def masters(movements: DataFrame, months: Sequence[int]) -> DataFrame:
@@ -45,11 +43,16 @@ def masters(movements: DataFrame, months: Sequence[int]) -> DataFrame:
     master's columns to tell which of two legs is later.
     """
     departing = Lookup(months_of_ids(movements, months), on=["id"])
+    if not departing.is_small:
+        # The join will shuffle, so it pays to parse each schedule once more and leave other months behind.
+        movements = movements.where((leg_field("ad") == ARRIVAL) | F.month(leg_field("std")).isin(list(months)))
     linked = departing.join(movements, spread_by="src_order", how="left")
-    months_of_leg = F.when(leg_field("ad") == ARRIVAL, F.col("months")).otherwise(_own_month(months))
-    # A movement with an id that departs in none of the months is not worth reading any further.
-    candidates = linked.where(F.col("months").isNotNull() | leg_field("id").isNull())
-    return to_legs(candidates.withColumn(MONTH, F.explode(months_of_leg))).select(*MASTER_COLUMNS, "src_order", MONTH)
+    legs = to_legs(linked).where(F.col("months").isNotNull() | F.col("id").isNull())
+    own_month = F.month("std")
+    months_of_leg = F.when(is_arrival(), F.col("months")).when(
+        is_departure() & own_month.isin(list(months)), F.array(own_month)
+    )
+    return legs.select(*MASTER_COLUMNS, "src_order", F.explode(months_of_leg).alias(MONTH))
 
 
 def master_order() -> list[Column]:

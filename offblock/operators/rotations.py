@@ -2,8 +2,8 @@
 
 Each side is cut down to its latest leg before the join, so an id with very many legs never
 multiplies rows. Contracts differ in whose legs may pair, and the carrier is always chosen *before*
-the latest leg is; one shared table of pairs would give other answers. Legs without an id count as
-one id of their own. `scope` names further columns, such as the month, that partners must share.
+the latest leg is; one shared table of pairs would give other answers. `scope` names further
+columns, such as the month, that partners must share.
 """
 
 from collections.abc import Sequence
@@ -38,10 +38,6 @@ DEPARTURE_NAMES = {
     "flt_n": "flt_n_out",
 }
 
-# An empty id is read as missing, so it is free to stand for null in a plain equi-join. A null-safe
-# join could not reuse the partitioning that picking the latest legs has just made.
-_NO_ID = ""
-
 
 def as_arrivals(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys, and the legs' fields under the names they have in a rotation's arrival."""
@@ -57,33 +53,45 @@ def _pair(
     arrivals: DataFrame, arrival_keys: list[str], departures: DataFrame, departure_keys: list[str], how: str
 ) -> DataFrame:
     """Join the latest departure (left) and the latest arrival (right) on the keys that both have."""
-    inbound = as_arrivals(latest(arrivals.where(is_arrival()).fillna({"id": _NO_ID}), arrival_keys), arrival_keys)
-    outbound = as_departures(latest(departures.where(is_departure()).fillna({"id": _NO_ID}), departure_keys))
+    inbound = as_arrivals(latest(arrivals.where(is_arrival()), arrival_keys), arrival_keys)
+    outbound = as_departures(latest(departures.where(is_departure()), departure_keys))
     shared = [key for key in arrival_keys if key in departure_keys]
     arrival_only = [key for key in arrival_keys if key not in shared]
-    return outbound.drop(*arrival_only).join(inbound, shared, how).replace(_NO_ID, None, "id")
+    return outbound.drop(*arrival_only).join(inbound, shared, how)
+
+
+def _pair_null_ids_too(
+    arrivals: DataFrame, arrival_keys: list[str], departures: DataFrame, departure_keys: list[str], how: str
+) -> DataFrame:
+    """Like `_pair`, with the legs that have no id counting as one id of their own.
+
+    An empty id is read as missing, so it is free to stand for null in a plain equi-join. A null-safe
+    join could not reuse the partitioning that picking the latest legs has just made.
+    """
+    paired = _pair(arrivals.fillna({"id": ""}), arrival_keys, departures.fillna({"id": ""}), departure_keys, how)
+    return paired.replace("", None, "id")
 
 
-def rotations(legs: DataFrame, how: str = "inner") -> DataFrame:
+def rotations(legs: DataFrame, how: str = "inner", scope: Sequence[str] = ()) -> DataFrame:
     """The current departure and arrival of each non-null id. With ``left``, the arrival may be absent."""
-    with_id = legs.where(F.col("id").isNotNull())
-    return _pair(with_id, ["id"], with_id, ["id"], how)
+    with_id, keys = legs.where(F.col("id").isNotNull()), ["id", *scope]
+    return _pair(with_id, keys, with_id, keys, how)
 
 
-def own_rotations(legs: DataFrame, chosen: Column, scope: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def own_rotations(legs: DataFrame, chosen: Column, scope: Sequence[str] = ()) -> DataFrame:
     """Each chosen carrier's latest departure per id, with that same carrier's latest arrival."""
     keys = ["id", "carrier", *scope]
-    return _pair(legs.where(chosen), keys, legs.where(chosen), keys, how)
+    return _pair_null_ids_too(legs.where(chosen), keys, legs.where(chosen), keys, "inner")
 
 
 def departures_with_any_arrival(legs: DataFrame, chosen: Column, scope: Sequence[str] = ()) -> DataFrame:
     """Each chosen carrier's latest departure per id, with the id's latest arrival if there is one."""
-    return _pair(legs, ["id", *scope], legs.where(chosen), ["id", "carrier", *scope], "left")
+    return _pair_null_ids_too(legs, ["id", *scope], legs.where(chosen), ["id", "carrier", *scope], "left")
 
 
 def arrivals_with_any_departure(legs: DataFrame, chosen: Column, scope: Sequence[str] = ()) -> DataFrame:
     """Each chosen carrier's latest arrival per id, with the id's latest departure if there is one."""
-    return _pair(legs.where(chosen), ["id", "carrier", *scope], legs, ["id", *scope], "right")
+    return _pair_null_ids_too(legs.where(chosen), ["id", "carrier", *scope], legs, ["id", *scope], "right")
 
 
 def has_arrival() -> Column:

@@ -73,17 +73,25 @@ class Lookup:
         """The number of rows in the table."""
         return self.measured["rows"]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table's measured size allows a copy on every executor."""
+        return self.measured["bytes"] <= setting(self.table, BROADCAST_BYTES)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def join(self, rows: DataFrame, spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         A small table is broadcast. Otherwise the rows of each hot key are dealt over all tasks by
         `spread_by`, a value that differs among them, and that key's few table rows are copied to each.
         """
-        if self.measured["bytes"] <= setting(rows, BROADCAST_BYTES):
-            return rows.join(F.broadcast(self.table), self.on, how)
-        hot = hot_keys(rows, self.on)
+        hot = [] if self.is_small or rows.isStreaming else hot_keys(rows, self.on)
         if not hot:
-            return rows.join(self.table, self.on, how)
+            return rows.join(self.hinted, self.on, how)
 
         is_hot, salts = F.xxhash64(*self.on).isin(hot), 4 * shuffle_partitions(rows)
         dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))

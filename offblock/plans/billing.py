@@ -1,17 +1,17 @@
 """From surcharges due to money: the ledger, the monthly statement, invoice checks and dispute files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import or_zero
 from offblock.functions.tariffs import SURCHARGED_CARRIERS, percentages_due
 from offblock.functions.text import present
 from offblock.functions.times import date_of, month_start
-from offblock.operators.legs import PLACEHOLDER_ID, is_arrival, read_legs, with_carrier
-from offblock.operators.rotations import has_arrival, own_rotations
+from offblock.operators.legs import PLACEHOLDER_ID, is_arrival, read_legs, to_legs, where_parsed, with_carrier
+from offblock.operators.rotations import has_arrival, rotations
 from offblock.operators.skew import Lookup
 from offblock.sources.sinks import store_split
-from offblock.sources.tables import read_table
+from offblock.sources.tables import read_movements, read_table
 from offblock.sources.workspace import output_folder
 
 LEDGER_KEY = ["carrier", "id"]
@@ -21,16 +21,20 @@ FRESH_DAYS = 30
 OVERDUE_DAYS = 90
 
 
-def is_billable() -> Column:
-    """Whether a leg counts for the ledger: it has an id and a contract, and a date if it departs."""
-    under_contract = F.col("carrier").isin(*SURCHARGED_CARRIERS) & F.col("id").isNotNull()
-    return under_contract & (is_arrival() | F.col("std").isNotNull())
+def billable(legs: DataFrame) -> DataFrame:
+    """The arrivals and dated departures that have an id and belong to a carrier that pays surcharges."""
+    under_contract = legs.where(F.col("carrier").isin(*SURCHARGED_CARRIERS) & F.col("id").isNotNull())
+    return where_parsed(under_contract, is_arrival() | F.col("std").isNotNull())
+
+
+def _billable_rotations(legs: DataFrame) -> DataFrame:
+    return rotations(billable(legs), how="left", scope=["carrier"])
 
 
 def ledger(legs: DataFrame) -> DataFrame:
-    """The percentages ``pct_in`` and ``pct_out`` due for each rotation of a carrier under contract."""
-    paired = own_rotations(legs, is_billable(), how="left")
-    return paired.withColumns(percentages_due(has_arrival())).select(*LEDGER_KEY, "std", "pct_in", "pct_out")
+    """The percentages ``pct_in`` and ``pct_out`` due for each id that a carrier under contract departs with."""
+    priced = _billable_rotations(legs).withColumns(percentages_due(has_arrival()))
+    return priced.select(*LEDGER_KEY, "std", "pct_in", "pct_out")
 
 
 def total_due(entries: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def surcharge_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _invoiced(invoices: DataFrame) -> DataFrame:
     """Totals per carrier and id, so that credit notes offset and double billing adds up."""
-    return with_carrier(invoices).groupBy("carrier", present("id").alias("id")).agg(
+    return with_carrier(invoices).groupBy(present("id").alias("id"), "carrier").agg(
         F.count("*").alias("invoice_lines"),
         or_zero(F.sum("base_fee")).cast(MONEY).alias("base_fee"),
         or_zero(F.sum("surcharge_fee")).cast(MONEY).alias("billed"),
@@ -116,19 +120,45 @@ def unbilled_surcharge_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return unbilled(ledger(read_legs(spark, data_dir)), read_table(spark, data_dir, "handling_invoices"))
 
 
-def dossiers(legs: DataFrame) -> DataFrame:
+def near_a_step(legs: DataFrame, margin: int = 5) -> DataFrame:
+    """The ledger entries whose surcharge would differ if delay and earliness were `margin` minutes off."""
+    due = percentages_due(has_arrival())
+    shifted = {name: F.col(name) + F.col("shift") for name in ("dly_real", "dly_wo_hndlg", "adv_in")}
+    shifts = {"pct_due": 0, "pct_if_less": -margin, "pct_if_more": margin}
+    return (
+        _billable_rotations(legs)
+        .withColumn("shift", F.explode(F.lit(list(shifts.values()))))
+        .withColumns(shifted)
+        .withColumn("pct", due["pct_in"] + due["pct_out"])
+        .groupBy(*LEDGER_KEY, "std")
+        .agg(*[F.max(F.when(F.col("shift") == shift, F.col("pct"))).alias(name) for name, shift in shifts.items()])
+        .where("pct_if_less <> pct_if_more")
+    )
+
+
+def borderline_surcharges(spark: SparkSession, data_dir: str, *, margin: int = 5) -> DataFrame:
+    """List the rotations whose surcharge hangs on a few minutes, to check their times before billing."""
+    return near_a_step(read_legs(spark, data_dir), margin)
+
+
+def dossiers(movements: DataFrame) -> DataFrame:
     """Each surcharged rotation with the ``evidence``: every row recorded under its id, oldest first.
 
     The placeholder id is left out, as its rows belong to countless unrelated visits.
     """
-    legs = legs.where(F.col("id") != PLACEHOLDER_ID)
-    surcharged = Lookup(total_due(ledger(legs)).where("pct_due > 0"), on=["id"])
+    movements = movements.where(F.col("id") != PLACEHOLDER_ID)
+    entries = total_due(ledger(to_legs(movements))).where("pct_due > 0")
+    surcharged = Lookup(entries.select("id", F.struct("*").alias("entry")), on=["id"])
     record = F.struct("src_order", "ad", "std", "atd", "dly_1", "dly_1_t", "dly_2", "dly_2_t")
-    records = surcharged.join(legs.select("id", record.alias("record")), spread_by="record.src_order")
-    return records.groupBy(*LEDGER_KEY, "std", "pct_due").agg(F.sort_array(F.collect_list("record")).alias("evidence"))
+    return (
+        to_legs(surcharged.join(movements, spread_by="src_order"))
+        .groupBy("entry")
+        .agg(F.sort_array(F.collect_list(record)).alias("evidence"))
+        .select("entry.*", "evidence")
+    )
 
 
 def dispute_dossiers(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store an audit record for each surcharged rotation, in one folder per carrier."""
     path = f"{output_folder(spark, out, 'billing')}/dispute_dossiers"
-    return store_split(dossiers(read_legs(spark, data_dir)), path, "carrier")
+    return store_split(dossiers(read_movements(spark, data_dir)), path, "carrier")

@@ -34,6 +34,11 @@ UNBILLED_SURCHARGE_AGEING = statement(f"""
           FROM {_DUE} LEFT JOIN {_INVOICED} USING (carrier, id)
           WHERE pct_due > 0 AND coalesce(billed, 0) <= 0)""")
 
+BORDERLINE_SURCHARGES = statement(f"""
+    SELECT carrier, id, due.std, pct_due, l.pct_in + l.pct_out AS pct_if_less, m.pct_in + m.pct_out AS pct_if_more
+    FROM {_DUE} due JOIN {ledger_of('legs', -5)} l USING (carrier, id) JOIN {ledger_of('legs', 5)} m USING (carrier, id)
+    WHERE pct_if_less <> pct_if_more""")
+
 DISPUTE_DOSSIERS = statement(f"""
     SELECT due.carrier, due.id, due.std, pct_due,
         list(struct_pack(src_order, ad, std := legs.std, atd, dly_1, dly_1_t, dly_2, dly_2_t) ORDER BY src_order)

@@ -9,6 +9,7 @@ from offblock.functions.delays import HANDLING_CODES, CodeSet, is_one_of
 from offblock.functions.flags import looks_like_handling
 from offblock.functions.text import cleaned, first_integer, number
 from offblock.operators.legs import SLOTS, current_departures, flown_departures, is_departure, per_slot, read_legs
+from offblock.operators.skew import Lookup
 from offblock.sources.tables import read_table
 from offblock.sources.workspace import checkpointed
 
@@ -21,8 +22,15 @@ def read_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delay_codes").select("code", "cause_group")
 
 
+def with_first_cause(departures: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``cause_group`` of the first slot's code. With ``left``, departures without one stay."""
+    return Lookup(groups.withColumnRenamed("code", "code_1"), on=["code_1"]).join(departures, "id", how)
+
+
 def net_delay_under(legs: DataFrame, codes: CodeSet) -> DataFrame:
     """Each departure's net delay if `codes` were the handling codes, beside the standard one."""
+    if isinstance(codes, DataFrame):
+        codes = Lookup(codes, on=codes.columns).hinted
     first, second = (delays.minutes_under(f"code_{slot}", f"minutes_{slot}", codes) for slot in SLOTS)
     return (
         legs.where(is_departure())
@@ -138,7 +146,8 @@ def minutes_by_group(flown: DataFrame, groups: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("column") == name, F.col("minutes")).otherwise(0.0)).alias(name)
         for name in (*map(str.lower, CAUSE_GROUPS), "unlisted")
     ]
-    return by_code.join(groups, "code", "left").withColumn("column", column).groupBy("station", "month_start").agg(*sums)
+    placed = by_code.join(groups, "code", "left").withColumn("column", column)
+    return placed.groupBy("station", "month_start").agg(*sums)
 
 
 def delay_group_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +164,7 @@ def cause_rules(
     combination first, so only those counts are expanded to the wider conditions.
     """
     cases = (
-        flown.where("dly_real > 0")
-        .join(groups, F.col("code_1") == F.col("code"))
+        with_first_cause(flown.where("dly_real > 0"), groups)
         .withColumn("model", cleaned("model"))
         .groupBy(*_CONDITION_FIELDS, "cause_group")
         .count()

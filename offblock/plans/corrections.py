@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import or_zero
-from offblock.operators.legs import current_departures, current_legs, is_departure, latest, read_legs
+from offblock.operators.legs import current_departures, current_legs, is_departure, latest, read_legs, to_legs
 from offblock.operators.master import MASTER_COLUMNS
 from offblock.operators.messages import LEG_KEY, is_set, message_order, newest_messages, read_messages
 from offblock.operators.ranking import first_per_key
+from offblock.operators.rotations import ARRIVAL_NAMES
 from offblock.operators.sequences import Sequences
 from offblock.operators.skew import Lookup, hot_keys
-from offblock.plans.billing import LEDGER_KEY, is_billable, ledger, total_due
+from offblock.plans.billing import LEDGER_KEY, billable, ledger, total_due
 from offblock.sources.sinks import replace_splits, store, store_split
+from offblock.sources.tables import read_movements
 from offblock.sources.versioned import KeyedTable
 from offblock.sources.workspace import checkpointed, output_folder
 
 _LEG_STATE = (*MASTER_COLUMNS, "carrier", "dly_wo_hndlg")
 _CANCELLED = "cancelled"
+# The columns that pairing and pricing a leg need, and those that the monthly totals do.
+_PRICED = (*LEG_KEY, *ARRIVAL_NAMES, "dly_wo_hndlg")
+_TOTALLED = ("id", "month_start", "carrier", "dly_real", "dly_wo_hndlg")
 
 
 class LegTable:
@@ -87,15 +92,14 @@ def leg_version_history(spark: SparkSession, data_dir: str, *, out: str | None =
     return store(leg_versions(read_messages(spark, data_dir)), path)
 
 
-def restate(legs: DataFrame, messages: DataFrame) -> DataFrame:
+def restate(movements: DataFrame, messages: DataFrame) -> DataFrame:
     """The surcharge before and after the corrections, for the ledger entries whose id got any."""
-    columns = [name for name in legs.columns if name in messages.columns]
-    newest = newest_messages(messages).select(*columns, F.col("msg_id").alias("src_order"), "msg_type")
-    corrections = Lookup(newest, on=["id"])
-    affected = corrections.join(legs.where(is_billable()), spread_by="src_order", how="left_semi")
-    before = checkpointed(latest(affected, ["carrier", *LEG_KEY]))
-    after = before.join(corrections.table, LEG_KEY, "left_anti").unionByName(
-        corrections.table.where(is_set()).drop("msg_type")
+    newest = newest_messages(messages).withColumnRenamed("msg_id", "src_order")
+    corrections = Lookup(newest.select(*_PRICED, "msg_type"), on=["id"])
+    affected = corrections.join(movements, spread_by="src_order", how="left_semi")
+    before = checkpointed(latest(billable(to_legs(affected)), ["carrier", *LEG_KEY]).select(*_PRICED))
+    after = before.join(corrections.hinted, LEG_KEY, "left_anti").unionByName(
+        corrections.table.where(is_set()).select(*_PRICED)
     )
 
     old, new = F.col("pct_before"), F.col("pct_after")
@@ -110,10 +114,7 @@ def restate(legs: DataFrame, messages: DataFrame) -> DataFrame:
 
 def surcharge_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how later corrections and cancellations change surcharges that were already reported."""
-    return restate(read_legs(spark, data_dir), read_messages(spark, data_dir))
-
-
-_TOTALLED = ("id", "month_start", "carrier", "dly_real", "dly_wo_hndlg")
+    return restate(read_movements(spark, data_dir), read_messages(spark, data_dir))
 
 
 def monthly_totals(departures: DataFrame) -> DataFrame:

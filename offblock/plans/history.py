@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from offblock.functions.times import month_index
 from offblock.operators.layout import with_schedule
-from offblock.operators.legs import is_arrival, is_departure, read_legs, without_missing_tokens
+from offblock.operators.legs import current_legs, is_arrival, is_departure, read_legs, without_missing_tokens
+from offblock.operators.master import MASTER_COLUMNS
 from offblock.operators.rotations import (
     arrivals_with_any_departure,
     departures_with_any_arrival,
@@ -53,6 +54,20 @@ def normalized_movements(spark: SparkSession, data_dir: str, *, out: str | None
     return store_split(typed, path, "month_start").drop("month_start")
 
 
+def current_leg_table(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Store the current legs with all their measures, so that many jobs can share one parse and shuffle.
+
+    The table is split by month and sorted by direction and carrier, so filters on those skip data.
+    Any transformation that takes current legs or flown departures can read it.
+    """
+    legs = current_legs(read_legs(spark, data_dir)).select(
+        "src_order", *MASTER_COLUMNS, "carrier", "station", "month_start", "adv_in", "dly_wo_hndlg",
+        "code_1", "minutes_1", "code_2", "minutes_2",
+    )
+    clustered = legs.hint("rebalance", "month_start").sortWithinPartitions("month_start", "ad", "carrier")
+    return store(clustered, f"{output_folder(spark, out, 'history')}/current_leg_table", split_by="month_start")
+
+
 def arrivals_reported_elsewhere(legs: DataFrame) -> DataFrame:
     """Each arrival, once for every other calendar month in which its id departs."""
     legs = legs.where(F.col("id").isNotNull())

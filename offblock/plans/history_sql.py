@@ -10,6 +10,12 @@ NORMALIZED_MOVEMENTS = statement("""
     SELECT src_order, id, ad, carrier, transport, flt_type, std, atd, code_1, minutes_1, code_2, minutes_2
     FROM legs""")
 
+CURRENT_LEG_TABLE = statement("""
+    SELECT src_order, id, ad, transport, flt_type, reg, model, mtow, seats, stand, iata, flt_n, origin, dest,
+        std, atd, dly_real, dly_1, dly_1_t, dly_2, dly_2_t, atot, carrier, station, month_start, adv_in,
+        dly_wo_hndlg, code_1, minutes_1, code_2, minutes_2
+    FROM current_legs""")
+
 CROSS_MONTH_ARRIVALS = statement("""
     SELECT src_order, report_month, id, carrier, std AS sta,
         date_diff('month', month_start, report_month)::INT AS months_apart

@@ -87,8 +87,8 @@ def spread_from_busiest(flown: DataFrame, start: datetime = DISRUPTION_START, ga
         )
     )
     ready = F.lit(start.isoformat()).cast("timestamp_ntz")
-    busiest = flights.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
-    reached = earliest_reach(flights.where(F.col("time") >= ready), busiest.withColumn("ready", ready), gap_minutes * 60)
+    busiest = flights.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1).withColumn("ready", ready)
+    reached = earliest_reach(flights.where(F.col("time") >= ready), busiest, gap_minutes * 60)
     return reached.toDF("airport", "earliest_atd", "fewest_flights")
 
 

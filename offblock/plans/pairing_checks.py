@@ -29,11 +29,12 @@ from offblock.sources.workspace import checkpointed
 def discarded_legs(movements: DataFrame) -> DataFrame:
     """Each leg that is not the current one of its id and direction, compared with the one that is."""
     key = ["id", "ad"]
-    legs = identified(to_legs(without_missing_tokens(movements).withColumn("written", F.struct(*FIELDS))))
-    # Few legs have a rival, so they are found on the key alone before any wide row is moved.
-    repeated = Lookup(legs.groupBy(*key).count().where("count > 1").select(*key), on=key)
+    # Few legs have a rival, so their ids are found on the key alone before any row is read in full.
+    repeats = identified(to_legs(movements)).groupBy(*key).count().where("count > 1")
+    contested = Lookup(repeats.select("id"), on=["id"]).join(movements, spread_by="src_order", how="left_semi")
+    legs = identified(to_legs(without_missing_tokens(contested).withColumn("written", F.struct(*FIELDS))))
     state = ["src_order", "std", "dly_wo_hndlg", "written"]
-    rivals = checkpointed(repeated.join(legs, spread_by="src_order").select(*key, *state))
+    rivals = checkpointed(legs.select(*key, *state))
     winners = Lookup(latest(rivals, key).select(*key, F.struct(*state).alias("kept")), on=key)
     return (
         winners.join(rivals, spread_by="src_order")
@@ -161,8 +162,8 @@ def same_visit_groups(legs: DataFrame) -> DataFrame:
         identified(legs).where(F.col("id") != PLACEHOLDER_ID).select("id", "ad", cleaned("reg").alias("reg"), "std")
     ).dropna()
     # Linking each id of a flight to its first id connects them all without forming every pair.
-    shared = sightings.groupBy(*flight).agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other <> last")
-    links = Lookup(shared, on=flight).join(sightings, spread_by="id").where("id <> other")
+    ids = sightings.groupBy(*flight).agg(F.min("id").alias("other"), F.max("id").alias("last"))
+    links = Lookup(ids.where("other <> last"), on=flight).join(sightings, spread_by="id").where("id <> other")
     groups = connected_components(links.withColumnRenamed("id", "node"))
     return groups.selectExpr("node AS id", "component AS group_id", "size AS group_size")
 

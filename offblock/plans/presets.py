@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from offblock.functions.flags import reaches
 from offblock.operators.legs import with_carrier
 from offblock.operators.master import DEFAULT_MONTH
+from offblock.operators.skew import Lookup
 from offblock.plans.monthly import read_master
 from offblock.plans.reports import EARLY_ARRIVALS, LATE_DEPARTURES, report_legs
 from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore
@@ -30,7 +31,8 @@ def preset_rows(master: DataFrame, presets: DataFrame, report_kind: str) -> Data
     """One paired row per preset of that kind and leg of its carrier, with ``minutes`` and ``flagged``."""
     kind = KINDS[report_kind]
     paired = kind.pairing(report_legs(master), F.col("carrier").isNotNull(), [MONTH])
-    return paired.join(presets.where(F.col("report_kind") == report_kind), "carrier").withColumns(
+    thresholds = Lookup(presets.where(F.col("report_kind") == report_kind), on=["carrier"])
+    return thresholds.join(paired, spread_by="id").withColumns(
         {
             "iata": F.col("carrier"),
             "minutes": F.col(kind.measure),

@@ -16,6 +16,7 @@ from offblock.operators.legs import to_legs
 from offblock.operators.master import MASTER_COLUMNS, check_months, master_order, masters
 from offblock.plans.reports import SUITE, Report, pair, report_legs
 from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore, RunLog
+from offblock.sources.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -36,8 +37,8 @@ def _kept(rows: DataFrame) -> Iterator[DataFrame]:
 def write_master(movements: DataFrame, store: ReportStore) -> DataFrame:
     """Replace the master of each of the store's months, and return the stored rows."""
     # Sorting samples its input before it reads it, which would parse the whole history twice.
-    with _kept(masters(movements, store.months).withColumn(OUTPUT, F.lit(MASTER_NAME))) as master:
-        return store.replace(Outputs.sorted_by(master, [MASTER_NAME], _STORED_MASTER, master_order())).drop(OUTPUT)
+    master = checkpointed(masters(movements, store.months)).withColumn(OUTPUT, F.lit(MASTER_NAME))
+    return store.replace(Outputs.sorted_by(master, [MASTER_NAME], _STORED_MASTER, master_order())).drop(OUTPUT)
 
 
 def report_outputs(paired: DataFrame, alike: Sequence[Report]) -> Outputs:
@@ -45,7 +46,8 @@ def report_outputs(paired: DataFrame, alike: Sequence[Report]) -> Outputs:
     first = alike[0]
     needed = dict.fromkeys([*first.layout, *first.sort_by, MONTH])
     rows = [report.assess(paired).select(*needed, F.lit(report.name).alias(OUTPUT)) for report in alike]
-    return Outputs.sorted_by(reduce(DataFrame.union, rows), [report.name for report in alike], first.layout, first.order())
+    names = [report.name for report in alike]
+    return Outputs.sorted_by(reduce(DataFrame.union, rows), names, first.layout, first.order())
 
 
 @contextmanager

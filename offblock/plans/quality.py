@@ -141,7 +141,8 @@ def unusual_aircraft_data(legs: DataFrame) -> DataFrame:
     """One row per leg and field whose value is not the commonest one for that aircraft."""
     aircraft = F.replace(cleaned("reg"), F.lit("-")).alias("aircraft")
     entries = [F.struct(F.lit(name).alias("field"), cleaned(name).alias("found")) for name in _AIRCRAFT_FIELDS]
-    values = legs.select("src_order", aircraft, F.inline(F.array(*entries))).where("aircraft <> '' AND found IS NOT NULL")
+    values = legs.select("src_order", aircraft, F.inline(F.array(*entries)))
+    values = values.where("aircraft <> '' AND found IS NOT NULL")
     key = ["aircraft", "field"]
     usual = (
         values.groupBy(*key, "found")

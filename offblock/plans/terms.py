@@ -7,6 +7,7 @@ from offblock.functions.columns import or_zero
 from offblock.functions.tariffs import IZ_SURCHARGES, UA_TURN_RATES
 from offblock.functions.times import date_of
 from offblock.operators.legs import current_legs, flown_departures, is_arrival, is_departure, read_legs, with_carrier
+from offblock.operators.skew import Lookup
 from offblock.sources.tables import read_table
 
 # The contracts that charge by net delay.
@@ -30,7 +31,8 @@ def rate_legs(legs: DataFrame, tiers: DataFrame) -> DataFrame:
     day = date_of("std")
     in_force = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     return (
-        measured.join(with_carrier(tiers), ["carrier", "metric"])
+        Lookup(with_carrier(tiers), on=["carrier", "metric"])
+        .join(measured, spread_by="id")
         .where(in_force & (F.col("minutes") > F.col("above_minutes")))
         .groupBy("id", "metric", "carrier", "std", "minutes")
         .agg(F.max(F.struct("valid_from", "above_minutes", "tier_id", "pct")).alias("tier"))

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Parsing costs far more than reading, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # The streams never forget a key, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

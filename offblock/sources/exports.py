@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 POSITIONS = tuple(FIELD_POSITIONS.values())
 REQUIRED_FIELDS = max(POSITIONS) + 1
+_FIELD_AT = dict(zip(POSITIONS, FIELDS))
 
 _TAB_SEPARATED = {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 # The column in which the reader leaves the text of a line that has more or fewer fields than asked for.
@@ -139,16 +140,19 @@ def read_exports(
     spark: SparkSession,
     path: str,
     positions: Sequence[int] = POSITIONS,
-    names: Sequence[str] = FIELDS,
+    names: Sequence[str] | None = None,
     encoding: str = "UTF-8",
     strict: bool = False,
 ) -> Exports:
     """Read the fields at `positions` under `names` from one export file or a folder of them.
 
+    Without `names`, a movement's fields get their usual names and the others are called like ``c45``.
     Values stay text as written, except that missing tokens become null. Files whose header lacks a
     position are logged and left out, or raise `IndexError` if `strict`. Large files are split among
     tasks, and their lines are not shuffled.
     """
+    if names is None:
+        names = [_FIELD_AT.get(position, f"c{position}") for position in positions]
     _check_selection(positions, names)
     width = max(positions, default=0) + 1
     lines = spark.read.text(path, recursiveFileLookup=True).select(*_origin(), F.col("value").alias("line"))

@@ -2,5 +2,5 @@
 
 Legs are recorded weeks late and still have to be billed, so these jobs set no watermark: no row is
 dropped for being late, and a result does not depend on how the input was ordered or batched. The
-price is state that grows with the number of keys, which is why it is kept on disk in RocksDB.
+price is state that grows with the number of keys, which is why `offblock.session` keeps it in RocksDB.
 """

@@ -82,7 +82,8 @@ class OverdueDepartures(StreamJob):
                 F.min(F.when(~unflown, F.col("sent_at"))).alias("resolved_at"),
                 F.max("sent_at").alias("last_sent"),
             )
-            .select("id", "plan.*", plus_seconds("plan.std", GRACE_SECONDS).alias("deadline"), "resolved_at", "last_sent")
+            .select("id", "plan.*", "resolved_at", "last_sent")
+            .withColumn("deadline", plus_seconds("std", GRACE_SECONDS))
         )
 
     def store(self, batch: DataFrame, version: int) -> None:

@@ -97,7 +97,7 @@ class RotationPairs(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        reports = usable_messages(stream).where(is_set() & F.col("atd").isNotNull() & (F.col("id") != PLACEHOLDER_ID))
+        reports = usable_messages(stream).where(is_set() & (F.col("id") != PLACEHOLDER_ID)).dropna(subset="atd")
         # A partner lies in the same 48-hour period or the next, so an id in long use is not one group.
         period = F.floor(epoch_seconds("atd") / LONGEST_STAY_SECONDS)
         arrivals = (

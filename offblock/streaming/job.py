@@ -1,37 +1,22 @@
 """What all streaming jobs share: starting, resuming, and storing each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.sources.workspace import output_folder
 
-# Used unless the session has made its own choice.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# Jobs that start at the same time must not undo each other's settings.
-_STARTING = Lock()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a query starts. The query keeps its own copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first holds it. Needs the ``update`` output mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregation folds them before the
+    shuffle. A row is new if the first and the last batch to see it have the same start time.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
 
 
 class StreamJob(ABC):
@@ -64,8 +49,7 @@ class StreamJob(ABC):
         """Run at an interval such as ``"1 minute"``, or without one until the input so far is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _STARTING, _defaults(stream.sparkSession, _STATE_SETTINGS):
-            return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/_checkpoint")
+        return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/_checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process the input that has arrived since the last run, stop, and return the result."""

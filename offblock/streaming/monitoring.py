@@ -1,16 +1,18 @@
 """Watching movements as they are recorded: threshold breaches, sliding totals and disruptions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import or_zero
-from offblock.functions.delays import delay, is_late
+from offblock.functions.delays import is_late
+from offblock.functions.flags import reaches
 from offblock.operators.episodes import episodes, spans
-from offblock.operators.legs import is_arrival, is_departure, to_legs
+from offblock.operators.legs import is_arrival, is_departure, to_legs, where_parsed
+from offblock.operators.skew import Lookup
 from offblock.plans.presets import read_presets
 from offblock.sources.tables import stream_table
 from offblock.sources.versioned import AppendTable, KeyedTable
-from offblock.streaming.job import StreamJob
+from offblock.streaming.job import StreamJob, first_sightings
 
 # A disruption is a run of departures this late, each less than the pause after the one before.
 DISRUPTION_MINUTES = 60
@@ -24,7 +26,7 @@ class PresetBreaches(StreamJob):
 
     def __init__(self, spark: SparkSession, presets: DataFrame, out: str | None = None):
         super().__init__(spark, out)
-        self.presets = presets
+        self.presets = Lookup(presets, on=["carrier", "report_kind"])
         self.breaches = AppendTable(
             spark,
             f"{self.folder}/breaches",
@@ -39,7 +41,7 @@ class PresetBreaches(StreamJob):
                 "minutes": F.when(is_departure(), F.col("dly_wo_hndlg")).otherwise(F.col("adv_in")),
             }
         )
-        breaches = measured.join(self.presets, ["carrier", "report_kind"]).where("minutes >= min_minutes")
+        breaches = self.presets.join(measured, "src_order").where(reaches("minutes", F.col("min_minutes")))
         return breaches.select(*self.breaches.schema.names)
 
     def store(self, batch: DataFrame, version: int) -> None:
@@ -56,12 +58,21 @@ def stream_preset_breaches(spark: SparkSession, data_dir: str, *, out: str | Non
 
 
 def _departures_once(movements: DataFrame, min_minutes: int = 0) -> DataFrame:
-    """Timed departures from a known station, however often recorded, with their ``minutes`` of delay."""
-    identity = ["station", "id", "std", "atd"]
-    minutes = or_zero(delay("std", "atd"))
-    departures = to_legs(movements).where(is_departure()).select(*identity)
-    timed = departures.dropna(subset=["station", "std", "atd"]).where(minutes >= min_minutes)
-    return timed.dropDuplicates().withColumn("minutes", minutes)
+    """Timed departures from a known station, however often recorded, each as a tally of one."""
+    departures = to_legs(movements).where(is_departure() & F.col("station").isNotNull())
+    departures = departures.select("station", "id", "std", "atd", or_zero("dly_real").alias("minutes"))
+    timed = F.col("std").isNotNull() & F.col("atd").isNotNull()
+    once = first_sightings(where_parsed(departures, timed & (F.col("minutes") >= min_minutes)))
+    return once.selectExpr("station", "atd", "1L AS departures", "minutes AS delay_minutes", "minutes AS max_delay")
+
+
+def _totals() -> list[Column]:
+    """Tallies add up in the same way whether they stand for one departure or for a stored total."""
+    return [
+        F.sum("departures").alias("departures"),
+        F.sum("delay_minutes").alias("delay_minutes"),
+        F.max("max_delay").alias("max_delay"),
+    ]
 
 
 class SlidingDelays(StreamJob):
@@ -81,19 +92,14 @@ class SlidingDelays(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            _departures_once(stream)
-            .groupBy("station", F.window("atd", "3 hours", "1 hour")["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("departures"),
-                F.count_if(is_late("minutes")).alias("late"),
-                F.sum("minutes").alias("delay_minutes"),
-                F.max("minutes").alias("max_delay"),
-            )
-        )
+        return _departures_once(stream).withColumn("late", is_late("max_delay").cast("long"))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.windows.merge(batch, version)
+        keys, totals = self.windows.keys, [*_totals(), F.sum("late").alias("late")]
+        windowed = batch.withColumn("window_start", F.window("atd", "3 hours", "1 hour")["start"])
+        fresh = windowed.select(*self.windows.schema.names)
+        stored = self.windows.read(before=version).join(fresh.select(*keys).distinct(), keys, "left_semi")
+        self.windows.merge(stored.unionByName(fresh).groupBy(*keys).agg(*totals), version)
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -112,6 +118,7 @@ class DisruptionSessions(StreamJob):
     """
 
     name = "disruption_sessions"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, out: str | None = None):
         super().__init__(spark, out)
@@ -124,16 +131,10 @@ class DisruptionSessions(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _departures_once(stream, DISRUPTION_MINUTES).selectExpr(
-            "station", "atd", "1L AS departures", "minutes AS delay_minutes", "minutes AS max_delay"
-        )
+        return _departures_once(stream, DISRUPTION_MINUTES)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        totals = [
-            F.sum("departures").alias("departures"),
-            F.sum("delay_minutes").alias("delay_minutes"),
-            F.max("max_delay").alias("max_delay"),
-        ]
+        totals = _totals()
         fresh = spans(batch, ["station"], "atd", DISRUPTION_PAUSE_SECONDS, *totals)
         stored = self.episodes.read(before=version).join(fresh, "station", "left_semi")
         merged = episodes(stored.toDF(*fresh.columns).union(fresh), ["station"], DISRUPTION_PAUSE_SECONDS, *totals)

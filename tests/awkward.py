@@ -18,8 +18,8 @@ _DAYS = [datetime(2024, 3, 30), datetime(2024, 3, 31)] * 3 + [
 _CARRIERS = ["DL", "DL", " dl", "UA", "UA", "ua\t", "IZ", "IZ\xa0", "EY", "ethiad", "3U", "CZ", "MU", "AR", "CI", "A/B"]
 _LATE = [None, -241, -120, -60.5, -15, 0, 0, 0.5, 15, 16, 60, 60.5, 61.5, 90, 91, 120, 180, 181, 241, 1500]
 _CODES = [None, None, "93", "93", "31", "031", "32.0", "3.3e1", "31D", "31.5", "RC012", " 41 ", "22", "7", "9" * 25]
-_MINUTES = [None, "0", "0.4", "15", "30,5", "60", "7.5", "+90", "-5", "0:20", "1e2", "inf", " 16"]
-_JUNK = [None, "", "NA", "null", "#N/A N/A", " ", "\xa0", " NA", "é", '"x", y', "\U0001d4b3", "～"]
+_MINUTES = [None, "0", "0.4", "15", "30,5", "60", "7.5", "+90", "-5", "0:20", "1e2", "inf", "\u200316"]
+_JUNK = [None, "", "NA", "null", "#N/A N/A", " ", "\xa0", " NA", "é", '"x", y', "\U0001d4b3", "\uff5e"]
 _DATE_STYLES = ["%d/%m/%Y", "%d/%m/%Y", "%d.%m.%y", "%Y-%m-%d", " %d-%m/%Y\t"]
 
 

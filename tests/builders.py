@@ -59,7 +59,8 @@ def recorded(legs) -> list[dict]:
 def arrow_table(rows, schema: str) -> pa.Table:
     """A table from dictionaries or tuples."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:

@@ -29,8 +29,9 @@ def test_quantile_estimates_are_delays_of_nearly_the_right_rank(spark, any_dir):
         assert row.delayed == len(delays)
         slack = 0.001 * len(delays) + 1
         for fraction, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            lowest_rank, highest_rank = bisect_left(delays, value) + 1, bisect_right(delays, value)
             assert value in delays
-            assert bisect_left(delays, value) + 1 - slack <= fraction * len(delays) <= bisect_right(delays, value) + slack
+            assert lowest_rank - slack <= fraction * len(delays) <= highest_rank + slack
 
 
 def test_distinct_counts_are_within_five_percent(spark, any_dir):

@@ -13,7 +13,7 @@ from offblock.operators.rotations import rotations
 from tests.builders import NOON, arrival, departure, frame, minutes, movements, values
 from tests.compare import assert_matches_sql, run_sql
 
-TIMED = "sta IS NOT NULL AND ata IS NOT NULL AND std IS NOT NULL AND atd IS NOT NULL"
+TIMED = "rotations WHERE sta IS NOT NULL AND ata IS NOT NULL AND std IS NOT NULL AND atd IS NOT NULL"
 CODED = "flown LEFT JOIN delay_codes ON code = code_1 WHERE dly_real > 0"
 
 
@@ -27,14 +27,14 @@ def paired(spark, *legs):
 
 def test_every_later_rotation_gets_a_risk(spark, any_dir):
     scored = delay_risk.long_delay_risk_model(spark, any_dir)
-    subjects = f"SELECT id, carrier, std, dly_wo_hndlg >= 60 AS label FROM rotations WHERE {TIMED} AND year(std) >= 2024"
+    subjects = f"SELECT id, carrier, std, dly_wo_hndlg >= 60 AS label FROM {TIMED} AND year(std) >= 2024"
     assert_matches_sql(scored.drop("risk"), statement(subjects), any_dir)
     assert all(0 <= risk <= 1 for risk in values(scored, "risk"))
 
 
 def test_risk_beats_the_base_rate_on_later_flights(spark, sample_dir):
     label, risk = map(np.array, zip(*values(delay_risk.long_delay_risk_model(spark, sample_dir), "label", "risk")))
-    [(base,)] = rows_of(f"SELECT avg((dly_wo_hndlg >= 60)::INT) FROM rotations WHERE {TIMED} AND year(std) < 2024", sample_dir)
+    [(base,)] = rows_of(f"SELECT avg((dly_wo_hndlg >= 60)::INT) FROM {TIMED} AND year(std) < 2024", sample_dir)
     assert (risk[label][:, None] > risk[~label]).mean() >= 0.78
     assert ((risk - label) ** 2).mean() < 0.8 * ((base - label) ** 2).mean()
 
@@ -55,7 +55,8 @@ def test_every_later_delay_gets_a_group_seen_in_training(spark, any_dir):
 
 
 def test_suggestions_beat_the_commonest_group_on_later_flights(spark, sample_dir):
-    seen = Counter(group for group, in rows_of(f"SELECT cause_group FROM {CODED} AND year(std) < 2024", sample_dir) if group)
+    earlier = rows_of(f"SELECT cause_group FROM {CODED} AND year(std) < 2024", sample_dir)
+    seen = Counter(group for group, in earlier if group)
     coded = cause_suggestion.delay_cause_suggestion(spark, sample_dir).dropna()
     recorded, suggested = map(np.array, zip(*values(coded, "recorded_group", "suggested_group")))
     assert (recorded == suggested).mean() >= (recorded == max(seen, key=seen.get)).mean() + 0.1
@@ -64,7 +65,7 @@ def test_suggestions_beat_the_commonest_group_on_later_flights(spark, sample_dir
 def test_regression_matches_least_squares(spark, any_dir):
     samples = defaultdict(list)
     query = f"""SELECT carrier, coalesce(dly_real, 0), 1, coalesce(dly_in, 0), {seconds('sta', 'std')} / 60
-        FROM rotations WHERE {TIMED} AND carrier IS NOT NULL"""
+        FROM {TIMED} AND carrier IS NOT NULL"""
     for carrier, *numbers in rows_of(query, any_dir):
         if all(0 <= number <= 1440 for number in numbers):
             samples[carrier].append(numbers)

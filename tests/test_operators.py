@@ -27,7 +27,8 @@ def pick():
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_joins_like_a_plain_join(session, pick, how):
-    rows = frame(session, [(n, pick.choice(["hot", "unlisted", None, str(n % 9)])) for n in range(300)], "n int, key string")
+    keys = [pick.choice(["hot", "unlisted", None, str(n % 9)]) for n in range(300)]
+    rows = frame(session, enumerate(keys), "n int, key string")
     table = frame(session, [("hot", 1), ("hot", 2), ("3", 3), (None, 4)], "key string, value int")
     joined, plain = Lookup(table, on=["key"]).join(rows, "n", how), rows.join(table, "key", how)
     assert values(joined, *joined.columns) == values(plain, *plain.columns)
@@ -62,7 +63,8 @@ def test_sequences_carry_over_between_slices(large_scale, pick, split):
 def test_quantiles_from_counts_are_exact(spark, pick):
     groups = {size: [pick.randrange(12) ** 2 for _ in range(size)] for size in (1, 2, 11, 200)}
     rows = frame(spark, [(key, n) for key, numbers in groups.items() for n in numbers], "key int, n int")
-    for row in quantiles(value_counts(rows, ["key"], F.col("n")), ["key"], {"low": 0, "mid": 0.5, "high": 0.99}).collect():
+    counts = value_counts(rows, ["key"], F.col("n"))
+    for row in quantiles(counts, ["key"], {"low": 0, "mid": 0.5, "high": 0.99}).collect():
         assert [row.low, row.mid, row.high] == pytest.approx(np.quantile(groups[row.key], [0, 0.5, 0.99]))
 
 
@@ -73,7 +75,11 @@ def test_overlaps_are_counted_once_across_days_and_tiles(session, pick):
     def plan():
         return pick.choice([None, *[moment()] * 9])
 
-    rows = [(n, pick.choice("aaab"), at := moment(), at + minutes(180 * pick.randint(1, 16)), plan(), plan()) for n in range(250)]
+    def period():
+        start = moment()
+        return start, start + minutes(180 * pick.randint(1, 16))
+
+    rows = [(n, pick.choice("aaab"), *period(), plan(), plan()) for n in range(250)]
     schema = "n int, place string, " + ", ".join(f"{name} timestamp_ntz" for name in "abcd")
     expected = []
     for n, place, a, b, c, d in rows:
@@ -86,7 +92,8 @@ def test_overlaps_are_counted_once_across_days_and_tiles(session, pick):
 def test_overlaps_of_a_crowded_place_need_no_pairs(spark):
     count = 60_000
     start = "TIMESTAMP_NTZ '2024-03-01 00:00:00' + INTERVAL '1' SECOND * (id DIV 2)"
-    periods = spark.range(count).selectExpr("id", "id % 2 AS place", f"{start} AS a", f"{start} + INTERVAL '20' HOUR AS b")
+    periods = spark.range(count).selectExpr("id", "id % 2 AS place", f"{start} AS a")
+    periods = periods.withColumn("b", F.expr("a + INTERVAL '20' HOUR"))
     found = count_overlaps(periods, "id", ["place"], ("a", "b"), ("a", "b"))
     assert values(found.groupBy("overlaps", "planned_overlaps").count(), "overlaps", "planned_overlaps", "count") == [
         (count // 2 - 1, count // 2 - 1, count)
@@ -96,14 +103,16 @@ def test_overlaps_of_a_crowded_place_need_no_pairs(spark):
 def test_components_follow_long_chains_and_wide_stars(session, pick):
     chain = pick.sample(range(1000, 1100), 100)
     edges = [*zip(chain, chain[1:]), *[(500, n) for n in range(100, 160)], (1, 2), (2, 1), (1, 2)]
-    expected = [(1, 1, 2), (2, 1, 2), *[(n, 100, 61) for n in (*range(100, 160), 500)], *[(n, 1000, 100) for n in sorted(chain)]]
+    expected = [(1, 1, 2), (2, 1, 2), *[(n, 100, 61) for n in (*range(100, 160), 500)]]
+    expected += [(n, 1000, 100) for n in sorted(chain)]
     found = connected_components(frame(session, edges, "node int, other int"))
     assert sorted(values(found, "node", "component", "size")) == expected
 
 
 def test_page_rank_solves_its_equation_with_dead_ends_and_several_blocks(session, pick):
     size, damping = 12, 0.5
-    weights = np.array([[pick.choice([0, 0, 1, 5]) * (a != b and a > 1 and b < 11) for b in range(size)] for a in range(size)])
+    weights = np.array([pick.choices([0, 0, 1, 5], k=size) for _ in range(size)])
+    weights[:2, :] = weights[:, -1] = 0
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
     weights[weights.sum(axis=1) == 0] = 1
     flow = (weights / weights.sum(axis=1, keepdims=True)).T
@@ -115,7 +124,8 @@ def test_page_rank_solves_its_equation_with_dead_ends_and_several_blocks(session
 def test_the_earliest_path_need_not_be_the_shortest(session):
     timed = [("s", "c", 900), ("s", "a", 0), ("a", "b", 60), ("b", "c", 120), ("c", "d", 180), ("a", "x", 59),
              ("s", "y", -1), ("b", "s", 120)]
-    edges = frame(session, [(a, b, NOON + minutes(at)) for a, b, at in timed], "node string, other string, time timestamp_ntz")
+    schema = "node string, other string, time timestamp_ntz"
+    edges = frame(session, [(a, b, NOON + minutes(at)) for a, b, at in timed], schema)
     found = earliest_reach(edges, frame(session, [("s", NOON)], "node string, ready timestamp_ntz"), 3600)
-    expected = [("a", 0, 1), ("b", 60, 2), ("c", 120, 1), ("d", 180, 4)]
-    assert values(found, "node", "earliest", "fewest") == [(node, NOON + minutes(at), hops) for node, at, hops in expected]
+    reached = [(node, (at - NOON) / minutes(1), hops) for node, at, hops in values(found, "node", "earliest", "fewest")]
+    assert reached == [("a", 0, 1), ("b", 60, 2), ("c", 120, 1), ("d", 180, 4)]

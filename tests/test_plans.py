@@ -5,8 +5,10 @@ import re
 import pytest
 
 from offblock.catalog import jobs
-from offblock.operators.legs import read_legs
+from offblock.operators.legs import flown_departures, read_legs
 from offblock.operators.rotations import rotations
+from offblock.plans.causes import handling_shares
+from offblock.plans.history import current_leg_table
 
 
 @pytest.fixture
@@ -43,6 +45,17 @@ def test_a_job_reads_only_the_fields_it_needs(spark, awkward_dir, plan_of):
     assert re.findall(r"(\w+):", schema) == ["src_order", "id", "ad", "iata", "std_1", "std_2", "atd"]
 
 
+def test_the_stored_current_legs_spare_a_job_its_parsing(spark, awkward_dir, plan_of):
+    def march_shares(flown):
+        return handling_shares(flown.where("month_start = '2024-03-01' AND carrier = 'DL'"))
+
+    stored = march_shares(current_leg_table(spark, awkward_dir).where("ad = 'D'").dropna(subset=["std", "atd"]))
+    plan = plan_of(stored, "formatted")
+    assert re.search(r"PartitionFilters: .*2024-03-01", plan) and "EqualTo(carrier,DL)" in plan
+    assert "regexp" not in plan and "Window" not in plan
+    assert set(stored.collect()) == set(march_shares(flown_departures(read_legs(spark, awkward_dir))).collect())
+
+
 def test_generated_methods_stay_small_enough_for_the_jit(spark, awkward_dir, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -54,7 +54,8 @@ def test_a_rotation_across_a_month_end_is_measured_and_priced(spark):
 def test_only_threshold_reports_accept_a_foreign_or_missing_arrival(spark):
     master = march(spark, departure("alone"), departure("foreign"), arrival("foreign", iata="AZ", flt_n="9"))
     assert reports.daytime_report().build(master).isEmpty()
-    assert values(LATE_DEPARTURES.report(" dl", 60).build(master), "id", "flt_n_in") == [("alone", None), ("foreign", "9")]
+    report = LATE_DEPARTURES.report(" dl", 60).build(master)
+    assert values(report, "id", "flt_n_in") == [("alone", None), ("foreign", "9")]
 
 
 def test_the_latest_leg_is_undated_then_last_scheduled_then_last_recorded(spark):

@@ -84,7 +84,8 @@ def test_daytime_surcharge(spark):
 
 
 def test_flags_on_text_are_never_null(spark):
-    cases = {"30,5": (True, True), "30.4": (False, True), "99 t": (False, True), "\xa0": (False, False), None: (False, False)}
+    cases = {"30,5": (True, True), "30.4": (False, True), "99 t": (False, True)}
+    cases |= {"\xa0": (False, False), None: (False, False)}
     tests = flags.text_reaches("value", 30.5), flags.is_filled("value")
     assert evaluate(spark, [(case,) for case in cases], "value string", *tests) == list(cases.values())
 

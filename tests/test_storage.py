@@ -75,7 +75,8 @@ def test_a_refresh_rewrites_only_touched_months_and_empties_a_vacated_one(spark,
     feed = messages(spark, message(1, NOON, departure("moves", at=datetime(2024, 4, 1), late=9)))
     for _ in range(2):
         totals = refresh_totals(out, current_departures(legs), feed).withColumn("month", F.month("month_start"))
-        assert values(totals, "month", "departures", "delay_minutes", "rewritten") == [(1, 1, 0, False), (4, 1, 9, True)]
+        found = values(totals, "month", "departures", "delay_minutes", "rewritten")
+        assert found == [(1, 1, 0, False), (4, 1, 9, True)]
     assert sorted(Path(out, "month_start=2024-01-01").iterdir()) == january
 
 
@@ -86,14 +87,16 @@ def test_the_timeline_is_stored_in_order(large_scale, awkward_dir, out):
 
 def test_every_movement_is_either_accepted_or_quarantined_untouched(spark, awkward_dir, out):
     movement_quarantine(spark, awkward_dir, out=out)
-    accepted, faulty = (stored_rows(Path(out, "screened_movements", f"table={name}")) for name in ("accepted", "quarantine"))
+    screened = Path(out, "screened_movements")
+    accepted, faulty = stored_rows(screened / "table=accepted"), stored_rows(screened / "table=quarantine")
     assert not any(row.pop("reasons") for row in accepted) and all(row.pop("reasons") for row in faulty)
     original = read_movements(spark, awkward_dir).toArrow().to_pylist()
     assert sorted(accepted + faulty, key=lambda row: row["src_order"]) == original
 
 
 def test_delimited_text_round_trips(spark, out):
-    texts = [" padded\t", "a,b", 'say "x"', '"', "\\", '\\"', "two\nlines", "cr\r\nlf", "#1", "007", "è" * 50_000, "value"]
+    texts = [" padded\t", "a,b", 'say "x"', '"', "\\", '\\"', "two\nlines", "cr\r\nlf"]
+    texts += ["#1", "007", "è" * 50_000, "value"]
     stored = store_delimited(frame(spark, enumerate([*texts, "", None]), "n int, value string"), out)
     assert [row.value for row in sorted(stored.collect(), key=lambda row: int(row.n))] == [*texts, None, None]
 

@@ -120,5 +120,6 @@ def test_exports_are_ingested_once_and_narrow_files_recorded(spark, tmp_path, ou
     write_export(inbox / "4.tsv", header(5))
     job = ExportIngest(spark, out)
     legs = job.catch_up(stream_exports(spark, str(inbox)))
-    assert values(legs, "export_id", "id", "carrier", "dly_real") == [(1, "twice", "DL", 5)] * 2 + [(3, "short", "DL", None)]
+    found = values(legs, "export_id", "id", "carrier", "dly_real")
+    assert found == [(1, "twice", "DL", 5)] * 2 + [(3, "short", "DL", None)]
     assert values(job.refused.read(), "export_id", "header_fields") == [(2, 63), (4, 5)]
