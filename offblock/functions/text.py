@@ -16,6 +16,8 @@ SPACE = r"\p{IsWhite_Space}"
 _INK = r"\P{IsWhite_Space}"
 
 _DECIMAL = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+_INTEGER = r"^[+-]?\d++\z"
+# The usual case, which needs neither trimming nor a check of its range.
 _DIGITS = r"^\d{1,18}\z"
 
 
@@ -62,8 +64,9 @@ def whole_number(text: ColumnOrName) -> Column:
     """The text as a 64-bit integer if it is a whole number (``031``, ``32.0``), else null."""
 
     def whole(digits: Column) -> Column:
-        is_whole = digits.rlike(_DECIMAL) & (digits.try_cast("double") % 1 == 0)
-        return F.when(is_whole, digits.try_cast("decimal(19)").try_cast("long"))
+        value = digits.try_cast("double")
+        exact = F.when(digits.rlike(_INTEGER), digits.try_cast("long"))
+        return exact.when(digits.rlike(_DECIMAL) & (value % 1 == 0), value.try_cast("long"))
 
     text = as_column(text)
     return F.when(text.rlike(_DIGITS), text.try_cast("long")).when(text.isNotNull(), let(trimmed(text), whole))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from offblock.functions import times
 from offblock.functions.columns import or_zero
-from offblock.functions.delays import coded_minutes
 from offblock.functions.text import cleaned, number
 from offblock.models.features import size_class
 from offblock.operators.legs import read_legs
@@ -32,7 +31,6 @@ def _measurements() -> dict[str, tuple[Column, Column]]:
         "actual_ground_minutes": (times.minutes_between("ata", "atd"), model),
         "arrival_offset_minutes": (times.minutes_between("sta", "ata"), carrier),
         "departure_offset_minutes": (times.minutes_between("std", "atd"), carrier),
-        "overcoded_minutes": (F.greatest(coded_minutes() - or_zero("dly_real"), F.lit(0)), station),
         "taxi_minutes": (times.taxi_minutes("atd", "atot"), station),
         "mtow": (number("mtow"), model),
         "seats": (number("seats"), model),

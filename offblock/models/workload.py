@@ -12,7 +12,9 @@ from offblock.sources.workspace import checkpointed
 
 FORECAST_FROM = date(2024, 4, 1)
 # Each week back counts this much of the one after it.
-_DECAY = 0.93
+_DECAY = 0.96
+# Timetables last for some weeks, so the very last week gets this share of the forecast on top.
+_LAST_WEEK_SHARE = 0.3
 # A station's own weekday pattern counts as much as the network's once it rests on this many departures.
 _PATTERN_EVIDENCE = 500
 
@@ -21,7 +23,8 @@ def forecast_departures(departures: DataFrame, start: date = FORECAST_FROM, days
     """The ``forecast`` for each station and day from `start`, learned only from the days before it.
 
     A station's smoothed weekly volume is spread over the weekdays by its own pattern, blended with the
-    network's where it has few flights. ``actual`` and the last week's ``baseline`` are there to compare.
+    network's where it has few flights, and then pulled toward the last week. ``actual`` and that last
+    week's ``baseline`` are there to compare.
     """
     day, weekday = F.col("day"), F.pmod("day", F.lit(7)).alias("weekday")
     daily = checkpointed(
@@ -53,7 +56,7 @@ def forecast_departures(departures: DataFrame, start: date = FORECAST_FROM, days
             F.date_add(F.lit(start), day).alias("flight_date"),
             or_zero("count").alias("actual"),
             or_zero("baseline").alias("baseline"),
-            (per_week * share).alias("forecast"),
+            ((1 - _LAST_WEEK_SHARE) * per_week * share + _LAST_WEEK_SHARE * or_zero("baseline")).alias("forecast"),
         )
     )
 

@@ -24,11 +24,15 @@ def check_months(months: Sequence[int]) -> None:
         raise ValueError(f"a month is a number from 1 to 12, got {list(months)}")
 
 
+def departures_in(movements: DataFrame, months: Sequence[int]) -> DataFrame:
+    """The departures scheduled in the given months of any year, as legs."""
+    check_months(months)
+    return where_parsed(to_legs(movements).where(is_departure()), F.month("std").isin(list(months)))
+
+
 def months_of_ids(movements: DataFrame, months: Sequence[int]) -> DataFrame:
     """Each id that departs in the months, of any year, with those of the ``months`` in which it does."""
-    check_months(months)
-    departures = to_legs(movements).where(is_departure() & F.col("id").isNotNull())
-    chosen = where_parsed(departures, F.month("std").isin(list(months)))
+    chosen = departures_in(movements, months).where(F.col("id").isNotNull())
     # One bit per month keeps the aggregate at a fixed width, which Spark hashes instead of sorting.
     masks = chosen.groupBy("id").agg(F.expr("bit_or(shiftleft(1, month(std))) AS mask"))
     unpacked = F.filter(F.lit(list(months)), lambda month: F.bit_get("mask", month) == 1)
@@ -43,10 +47,10 @@ def masters(movements: DataFrame, months: Sequence[int]) -> DataFrame:
     master's columns to tell which of two legs is later.
     """
     departing = Lookup(months_of_ids(movements, months), on=["id"])
-    if not departing.is_small:
-        # The join will shuffle, so it pays to parse each schedule once more and leave other months behind.
-        movements = movements.where((leg_field("ad") == ARRIVAL) | F.month(leg_field("std")).isin(list(months)))
     linked = departing.join(movements, spread_by="src_order", how="left")
+    if not departing.is_small:
+        # The join shuffles, so it pays to parse each schedule once more and leave other months behind.
+        linked = linked.where((leg_field("ad") == ARRIVAL) | F.month(leg_field("std")).isin(list(months)))
     legs = to_legs(linked).where(F.col("months").isNotNull() | F.col("id").isNull())
     own_month = F.month("std")
     months_of_leg = F.when(is_arrival(), F.col("months")).when(

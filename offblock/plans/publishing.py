@@ -1,9 +1,9 @@
 """Storing the master and the reports of one or more months, so that a failed run can be resumed."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 from operator import attrgetter
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.legs import to_legs
 from offblock.operators.master import MASTER_COLUMNS, check_months, master_order, masters
-from offblock.plans.reports import SUITE, Report, pair, report_legs
+from offblock.plans.reports import SUITE, Pairing, Report, pair, report_legs
 from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore, RunLog
 from offblock.sources.workspace import checkpointed
 
@@ -25,15 +25,6 @@ _STORED_MASTER = (*MASTER_COLUMNS, "src_order")
 _SIDE_BY_SIDE = 8
 
 
-@contextmanager
-def _kept(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for several writes. Spark recomputes any part that an executor loses."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def write_master(movements: DataFrame, store: ReportStore) -> DataFrame:
     """Replace the master of each of the store's months, and return the stored rows."""
     # Sorting samples its input before it reads it, which would parse the whole history twice.
@@ -57,20 +48,24 @@ def _computing(legs: DataFrame, reports: Sequence[Report]) -> Iterator[Iterator[
     Reports that pair their legs in the same way share that work.
     """
     groups = [list(alike) for _, alike in groupby(reports, key=attrgetter("pairing", "layout", "sort_by"))]
-    with ExitStack() as in_use:
-        pairings = {
-            pairing: in_use.enter_context(_kept(pair(legs, [r for r in reports if r.pairing is pairing])))
-            for pairing in {report.pairing for report in reports}
-        }
-
-        def compute(alike: list[Report]) -> Outputs:
-            return report_outputs(pairings[alike[0].pairing], alike).computed()
+    pool = ThreadPoolExecutor(_SIDE_BY_SIDE)
 
-        pool = ThreadPoolExecutor(_SIDE_BY_SIDE)
-        in_use.callback(pool.shutdown, cancel_futures=True)
+    def submit(work: Callable, *arguments) -> Future:
         # Each thread gets its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(legs.sparkSession)(compute), alike) for alike in groups]
-        yield (future.result() for future in futures)
+        return pool.submit(inheritable_thread_target(legs.sparkSession)(work), *arguments)
+
+    def pair_once(pairing: Pairing) -> DataFrame:
+        return checkpointed(pair(legs, [report for report in reports if report.pairing is pairing]))
+
+    def compute(paired: Future, alike: list[Report]) -> Outputs:
+        return report_outputs(paired.result(), alike).computed()
+
+    try:
+        paired = {pairing: submit(pair_once, pairing) for pairing in dict.fromkeys(r.pairing for r in reports)}
+        outputs = [submit(compute, paired[alike[0].pairing], alike) for alike in groups]
+        yield map(Future.result, outputs)
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def inventory(store: ReportStore, reports: Sequence[Report] = SUITE) -> DataFrame:
@@ -85,7 +80,7 @@ def publish(
     """Write the master and then the reports, in order, for all of the store's months at once.
 
     An error stops the run and reaches the caller; what was complete stays in place. `run_key`
-    identifies the input and terms. If the last run had the same key and did not finish, its complete
+    identifies the input. If the last run had the same key and did not finish, its complete
     outputs are not redone. In every other case all outputs are replaced.
     """
     check_months(store.months)
@@ -105,7 +100,8 @@ def publish(
     if MASTER_NAME not in completed:
         write_master(movements, store)
         complete([MASTER_NAME])
-    master = report_legs(store.read([MASTER_NAME], to_legs(movements).select(*_STORED_MASTER).schema).drop(OUTPUT))
+    schema = to_legs(movements).select(*_STORED_MASTER).schema
+    master = report_legs(store.read([MASTER_NAME], schema).drop(OUTPUT))
 
     with _computing(master, [report for report in reports if report.name not in completed]) as pending:
         for outputs in pending:

@@ -20,7 +20,7 @@ from offblock.operators.legs import (
     read_legs,
     without_missing_tokens,
 )
-from offblock.operators.master import DEFAULT_MONTH, months_of_ids
+from offblock.operators.master import DEFAULT_MONTH, departures_in, months_of_ids
 from offblock.operators.rotations import as_arrivals, as_departures, rotations
 from offblock.plans.monthly import read_master
 from offblock.plans.reports import DELAY_LAYOUT, REQUIRED_COLUMNS, SUITE
@@ -81,7 +81,7 @@ _LEG = ("src_order", "id", "ad", "std")
 
 def month_departures(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH) -> DataFrame:
     """List the departures scheduled in a month of any year."""
-    return month_scope(spark, data_dir, month=month).where(is_departure())
+    return departures_in(read_movements(spark, data_dir), [month]).select(*_LEG)
 
 
 def distinct_rotation_ids(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH) -> DataFrame:

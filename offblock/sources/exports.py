@@ -23,7 +23,16 @@ POSITIONS = tuple(FIELD_POSITIONS.values())
 REQUIRED_FIELDS = max(POSITIONS) + 1
 _FIELD_AT = dict(zip(POSITIONS, FIELDS))
 
-_TAB_SEPARATED = {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+_TAB_SEPARATED = {
+    "sep": "\t",
+    "quote": '"',
+    "escape": '"',
+    # The default is NUL, which would get lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    # When the parser skips an unwanted "" that is followed by a quoted tab, it shifts the rest of the line.
+    "columnPruning": "false",
+    "mode": "PERMISSIVE",
+}
 # The column in which the reader leaves the text of a line that has more or fewer fields than asked for.
 _RAGGED_LINE = "_ragged_line"
 _QUOTED_FIELD = r'(?<![^\t])"(?:[^"]++|"")*+"'

@@ -16,6 +16,7 @@ DATE_FORMAT = "dd-MM-yyyy"
 _DELIMITED = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The fields of a movement, each with its zero-based position in a line of an export file.
 FIELD_POSITIONS = {
@@ -52,10 +53,15 @@ def read_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movements")
 
 
+def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip those stamped over a week before the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream with its declared schema: the files it has now, then those added later."""
     # A file stream takes a folder or a pattern but not one file. This pattern matches either.
     pattern = re.sub(r"parquet$", "{parquet}", table_path(data_dir, name))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return file_stream(spark, bytes_per_batch).schema(SCHEMAS[name]).parquet(pattern)

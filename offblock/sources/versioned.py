@@ -62,7 +62,7 @@ class KeyedTable(_VersionedTable):
 
     A merge writes only the rows that change, so its cost does not depend on the size of the table.
     Readers lay the changes over the last snapshot, and every `compact_after` merges are folded into
-    a new one.
+    a new one. Nothing is deleted; folders older than the second-newest snapshot are never read again.
     """
 
     def __init__(

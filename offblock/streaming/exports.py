@@ -1,4 +1,8 @@
-"""Taking in export files as they land in a folder."""
+"""Taking in export files as they land in a folder.
+
+The stream carries whole lines, so that each micro-batch can check its files' headers before it splits
+the data lines into their tab-separated text fields.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +11,14 @@ from offblock.functions.text import is_blank
 from offblock.operators.legs import to_legs
 from offblock.operators.skew import Lookup
 from offblock.sources.exports import REQUIRED_FIELDS, file_headers, split_lines
-from offblock.sources.tables import BYTES_PER_BATCH
+from offblock.sources.tables import BYTES_PER_BATCH, file_stream
 from offblock.sources.versioned import AppendTable
 from offblock.streaming.job import StreamJob
 
 
 def stream_exports(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The lines of the files that appear under a folder. A file must be complete when it appears."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = file_stream(spark, bytes_per_batch).schema("value string")
     return reader.text(folder, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line"
     )

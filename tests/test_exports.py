@@ -1,11 +1,13 @@
 """Loading export files. Their ragged and badly quoted lines are made up for the tests."""
 
+import random
+
 import pytest
 
 from offblock.plans.history import load_exports
-from offblock.sources.exports import field_count, read_exports
+from offblock.sources.exports import POSITIONS, field_count, read_exports, split_lines
 from offblock.sources.tables import FIELDS
-from tests.builders import departure, evaluate, export_line, header, values, write_export
+from tests.builders import departure, evaluate, export_line, frame, header, values, write_export
 
 
 def in_file_order(exports, *columns):
@@ -29,6 +31,28 @@ def test_ragged_repeated_and_quoted_lines_all_stay(spark, tmp_path):
     ]
 
 
+def test_any_well_quoted_text_round_trips(spark, tmp_path):
+    pick = random.Random(3)
+
+    def text():
+        return "".join(pick.choices('""\t\t \\\\,#\'a1è\0\xa0\u2028', k=pick.choice([0, 1, 1, 2, 3, 6])))
+
+    def written(value):
+        must_quote = "\t" in value or value.startswith('"')
+        return '"' + value.replace('"', '""') + '"' if must_quote or pick.random() < 0.3 else value
+
+    rows = [[text() for _ in range(5)] + ["ink"] + [text() for _ in range(58)] for _ in range(500)]
+    lines = ["\t".join(map(written, row)) for row in rows]
+    expected = [tuple(row[position] or None for position in POSITIONS) for row in rows]
+
+    exports = read_exports(spark, write_export(tmp_path / "x.tsv", header(), *lines))
+    assert in_file_order(exports, *FIELDS) == expected
+    as_table = frame(spark, [(line,) for line in lines], "line string")
+    assert [tuple(row) for row in split_lines(as_table).collect()] == expected
+    assert values(split_lines(as_table.repartition(2)), "id") == sorted((row[0] for row in expected), key=repr)
+    assert set(values(as_table.select(field_count("line").alias("fields")), "fields")) == {64}
+
+
 def test_an_unclosed_quote_does_not_swallow_the_next_line(spark, tmp_path):
     path = write_export(tmp_path / "x.tsv", header(2), 'a\t"open', "b\tshut")
     assert in_file_order(read_exports(spark, path, [0], ["x"]), "x") == [("a",), ("b",)]

@@ -94,7 +94,8 @@ def test_every_style_reads_back_the_time_it_was_written_from(spark, moments):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text() | st.text("0123456789eE+-.,/: "), min_size=40, max_size=80))
 def test_no_text_stops_a_job(spark, texts):
-    rows = [dict.fromkeys(FIELDS, value) | {"dly_1": "31"} for value in [*texts, "-1e308", "1e308", "0e99999999999"]]
+    extremes = ["-1e308", "1e308", "0e99999999999", "1e-999999999", "9" * 100_000 + "x", " " * 100_000]
+    rows = [dict.fromkeys(FIELDS, value) | {"dly_1": "31"} for value in texts + extremes]
     legs = to_legs(movements(spark, *rows)).collect()
     assert len(legs) == len(rows)
     assert all(leg.dly_wo_hndlg >= 0 for leg in legs)

@@ -8,7 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from offblock.plans.monthly import monthly_movements, report_text_export, run_month
+from offblock.plans.monthly import (
+    carrier_early_arrivals,
+    dl_surcharges,
+    monthly_movements,
+    monthly_suite,
+    report_text_export,
+    run_month,
+)
 from offblock.plans.presets import preset_report_folders
 from offblock.plans.publishing import inventory, publish
 from offblock.plans.reports import SUITE
@@ -108,6 +115,17 @@ def test_files_hold_the_master_in_order(large_scale, awkward_dir, out):
     assert order == sorted(order)
 
 
+@pytest.mark.parametrize("job", [dl_surcharges, carrier_early_arrivals, monthly_suite])
+def test_files_hold_each_report_in_order(large_scale, awkward_dir, out, job):
+    job(large_scale, awkward_dir, out=out)
+    reports = [name for name in folders(out) if name != "output"]
+    assert reports
+    for name in reports:
+        column = "sta" if name.startswith("Advance") else "std"
+        order = [row[column] or datetime.max for row in stored_rows(Path(out, "month_no=3", f"output_name={name}"))]
+        assert len(order) > 10 and order == sorted(order)
+
+
 def test_text_files_have_headers_and_keep_the_order(large_scale, awkward_dir, out):
     rows = report_text_export(large_scale, awkward_dir, out=out)
     assert all(file.read_text().startswith("id,ad,transport,") for file in data_files(out))

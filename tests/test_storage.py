@@ -1,6 +1,7 @@
 """Stored tables: versions, merges, partial rewrites and scratch space."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -96,7 +97,7 @@ def test_every_movement_is_either_accepted_or_quarantined_untouched(spark, awkwa
 
 def test_delimited_text_round_trips(spark, out):
     texts = [" padded\t", "a,b", 'say "x"', '"', "\\", '\\"', "two\nlines", "cr\r\nlf"]
-    texts += ["#1", "007", "è" * 50_000, "value"]
+    texts += ["#1", "007", "è" * 50_000, "value", *map("".join, product('", \n\r\0\\', repeat=3)), '""']
     stored = store_delimited(frame(spark, enumerate([*texts, "", None]), "n int, value string"), out)
     assert [row.value for row in sorted(stored.collect(), key=lambda row: int(row.n))] == [*texts, None, None]
 

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, and survive stops and crashes."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -116,7 +117,8 @@ def test_exports_are_ingested_once_and_narrow_files_recorded(spark, tmp_path, ou
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         crash_after_storing(ExportIngest(spark, out)).catch_up(stream_exports(spark, str(inbox)))
 
-    write_export(inbox / "3.tsv", header(), export_line(departure("short"), 27))
+    stamped_long_ago = write_export(inbox / "3.tsv", header(), export_line(departure("short"), 27))
+    os.utime(stamped_long_ago, (10**9, 10**9))
     write_export(inbox / "4.tsv", header(5))
     job = ExportIngest(spark, out)
     legs = job.catch_up(stream_exports(spark, str(inbox)))
