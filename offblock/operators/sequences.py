@@ -26,6 +26,7 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     # Range boundaries come from a sample, so both readers below must see the same stored slices.
     sliced = checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(position))
     sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    # This window is not partitioned, but sees only one row per slice.
     through_slice = F.sum("size").over(Window.orderBy(_SLICE))
     shifts = sizes.select(_SLICE, (through_slice - F.col("size") - F.col("first") + 1).alias(_CARRIED))
     shifted = sliced.join(F.broadcast(shifts), _SLICE).withColumn(name, F.col(name) + F.col(_CARRIED))

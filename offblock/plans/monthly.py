@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +82,12 @@ def monthly_movements(
     return write_master(read_movements(spark, data_dir), store).select(*MASTER_COLUMNS)
 
 
+def master_sink(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Store the masters of all twelve months in one write, without any report."""
+    store = ReportStore(spark, output_folder(spark, out, "reports"), ALL_MONTHS)
+    return write_master(read_movements(spark, data_dir), store).select(MONTH, *MASTER_COLUMNS)
+
+
 def store_reports(
     spark: SparkSession, data_dir: str, alike: Sequence[Report], month: int, out: str | None = None
 ) -> DataFrame:
@@ -163,6 +170,23 @@ def all_months_backfill(spark: SparkSession, data_dir: str, *, out: str | None =
     return inventory(store).where("written").select(MONTH, OUTPUT, "row_count", "flagged_rows")
 
 
+def skip_empty_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    suite: Sequence[Report] = SUITE,
+    month: int = DEFAULT_MONTH,
+) -> DataFrame:
+    """Tell, without writing anything, which of a month's reports would be skipped for having no rows."""
+    keys = checkpointed(read_master(spark, data_dir, month).select("src_order", "id", "ad", "iata", "std"))
+    legs = reports.report_legs(reports.conformed(keys))
+    counts = [
+        reports.pair(legs, [report]).agg(F.lit(report.name).alias(OUTPUT), F.count("*").alias("row_count"))
+        for report in suite
+    ]
+    return reduce(DataFrame.union, counts).withColumn("skipped", F.col("row_count") == 0)
+
+
 def report_text_export(
     spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH, out: str | None = None
 ) -> DataFrame:

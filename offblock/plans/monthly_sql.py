@@ -1,4 +1,4 @@
-"""What the monthly jobs and the preset reports return, in DuckDB SQL."""
+"""What the monthly jobs, the preset reports and the contract reviews return, in DuckDB SQL."""
 
 from offblock.operators import legs_sql as sql
 from offblock.operators.legs_sql import count_where, statement
@@ -109,6 +109,18 @@ ALL_MONTHS_BACKFILL = statement(
     )
 )
 
+MASTER_SINK = statement(
+    " UNION ALL ".join(f"SELECT {month} AS month_no, {_MASTER} FROM {sql.master_of(month)}" for month in range(1, 13))
+)
+SKIP_EMPTY_REPORT = statement(
+    f"SELECT output_name, row_count, row_count = 0 AS skipped FROM ({output_counts()}) WHERE output_name <> 'output'"
+)
+
+DELTA_SURCHARGES = statement(_dl("legs"))
+ETIHAD_DELAYS = statement(_ey("legs"))
+UNITED_TURN_RATES = statement(_ua("legs"))
+ARKIA_SURCHARGES = statement(_iz("legs"))
+
 REPORT_TEXT_EXPORT = statement(_as_text(f"SELECT {_MASTER} FROM master", "std", "atd"))
 REPORT_SINK = statement(_as_text(_dl("master"), "sta", "ata", "std", "atd"))
 
