@@ -12,8 +12,9 @@ from offblock.operators.master import ALL_MONTHS
 from offblock.plans.history import load_exports
 from offblock.plans.monthly import publish_history, run_month, store_reports
 from offblock.plans.presets import KINDS
-from offblock.plans.publishing import inventory
+from offblock.plans.publishing import deliver_as_text, inventory
 from offblock.session import build_session
+from offblock.sources.report_store import ReportStore
 from offblock.sources.sinks import store
 from offblock.streaming.exports import ExportIngest, stream_exports
 
@@ -26,6 +27,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result.outputs.orderBy("output_name").show(_LISTED_OUTPUTS, truncate=False)
     for file in result.refused:
         print(f"refused: {file}")
+    if args.csv:
+        print("\n".join(deliver_as_text(ReportStore(spark, args.out, [args.month]), args.csv)))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "exports", "make a month's master and nine reports from export files")
     run.add_argument("--month", type=int, choices=ALL_MONTHS, required=True)
     run.add_argument("--encoding", default="UTF-8")
+    run.add_argument("--csv", metavar="FOLDER", help="also write each output there as CSV, for spreadsheets")
 
     publish = command("publish", _publish, "data_dir", "make the masters and reports of several months")
     publish.add_argument("--months", type=int, choices=ALL_MONTHS, nargs="+", default=ALL_MONTHS)

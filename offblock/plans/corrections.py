@@ -133,8 +133,8 @@ def monthly_totals(departures: DataFrame) -> DataFrame:
 def refresh_totals(path: str, departures: DataFrame, messages: DataFrame) -> DataFrame:
     """Rewrite the months of the stored totals that the messages touch, and return the whole table.
 
-    `departures` are the current ones that the totals were first made from. The touched months are
-    recomputed from them rather than adjusted, so a refresh that is repeated does no harm.
+    `departures` are those that the stored totals stand for, earlier corrections included. The touched
+    months are recomputed from them rather than adjusted, so a refresh that is repeated does no harm.
     """
     departures = departures.select(*_TOTALLED)
     changes = checkpointed(newest_messages(messages.where(is_departure())).select(*_TOTALLED, "msg_type"))

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from offblock.functions.tariffs import DL_DAYTIME
 from offblock.operators.layout import require_columns
 from offblock.operators.master import ALL_MONTHS, DEFAULT_MONTH, MASTER_COLUMNS, check_months, master_order, masters
 from offblock.plans import reports
-from offblock.plans.publishing import inventory, publish, report_outputs, write_master
+from offblock.plans.publishing import MASTER_NAME, inventory, publish, report_outputs, text_folder, write_master
 from offblock.plans.reports import SUITE, Report
 from offblock.sources import files
 from offblock.sources.exports import RefusedFile, read_exports
@@ -192,7 +191,7 @@ def report_text_export(
 ) -> DataFrame:
     """Deliver a month's master as comma-separated text with day-first times, for spreadsheet users."""
     master = checkpointed(read_master(spark, data_dir, month)).orderBy(*master_order()).select(*MASTER_COLUMNS)
-    return store_delimited(master, f"{output_folder(spark, out, 'text')}/master_{month:02}")
+    return store_delimited(master, text_folder(output_folder(spark, out, "text"), month, MASTER_NAME))
 
 
 def report_sink(
@@ -200,7 +199,7 @@ def report_sink(
 ) -> DataFrame:
     """Deliver a carrier report, by default DL's, as comma-separated text that the carrier can open."""
     rows = report.build(read_master(spark, data_dir, month))
-    return store_delimited(rows, f"{output_folder(spark, out, 'text')}/{quote(report.name, safe='')}_{month:02}")
+    return store_delimited(rows, text_folder(output_folder(spark, out, "text"), month, report.name))
 
 
 def station_flags() -> dict[str, Column]:

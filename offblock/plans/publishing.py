@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 from operator import attrgetter
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from offblock.operators.legs import to_legs
 from offblock.operators.master import MASTER_COLUMNS, check_months, master_order, masters
 from offblock.plans.reports import SUITE, Pairing, Report, pair, report_legs
+from offblock.sources import files
 from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore, RunLog
+from offblock.sources.sinks import store_delimited
 from offblock.sources.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -74,6 +77,23 @@ def inventory(store: ReportStore, reports: Sequence[Report] = SUITE) -> DataFram
     return store.inventory([MASTER_NAME, *[report.name for report in reports]], flags)
 
 
+def text_folder(folder: str, month: int, name: str) -> str:
+    """Where the CSV files of a month's output go."""
+    return f"{folder}/{quote(name, safe='')}_{month:02}"
+
+
+def deliver_as_text(store: ReportStore, folder: str, reports: Sequence[Report] = SUITE) -> list[str]:
+    """Copy the stored outputs to `folder` as CSV for spreadsheets, and return the paths written."""
+    layouts = {MASTER_NAME: (MASTER_COLUMNS, master_order())}
+    layouts |= {report.name: (report.layout, report.order()) for report in reports}
+    paths = []
+    for (month, name), stored in store.folders(list(layouts)).items():
+        columns, order = layouts[name]
+        paths.append(text_folder(folder, month, name))
+        store_delimited(store.spark.read.parquet(files.literal(stored)).orderBy(*order).select(*columns), paths[-1])
+    return paths
+
+
 def publish(
     movements: DataFrame, store: ReportStore, reports: Sequence[Report] = SUITE, run_key: str | None = None
 ) -> None:

@@ -13,10 +13,12 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_run_prints_the_paths_written_and_the_files_refused(tmp_path, out, capsys):
     write_export(tmp_path / "in" / "1.txt", header(), export_line(arrival()), export_line(departure()))
     write_export(tmp_path / "in" / "2.txt", header(3))
-    main(["run", str(tmp_path / "in"), "--month", "3", "--out", out])
+    main(["run", str(tmp_path / "in"), "--month", "3", "--out", out, "--csv", str(tmp_path / "text")])
     printed = capsys.readouterr().out
     assert f"{out}/month_no=3/output_name=Delays_DELTA" in printed
     assert "2.txt has 3 header fields" in printed
+    (report,) = (tmp_path / "text" / "Delays_DELTA_03").glob("*.csv")
+    assert ",10-03-2024 12:00," in report.read_text()
 
 
 def test_report_uses_the_default_name(awkward_dir, out):

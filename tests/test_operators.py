@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offblock.operators.graphs import connected_components, earliest_reach, page_rank
 from offblock.operators.overlaps import count_overlaps
 from offblock.operators.quantiles import quantiles, value_counts
-from offblock.operators.sequences import Sequences
+from offblock.operators.sequences import Sequences, numbered
 from offblock.operators.skew import Lookup
 from tests.builders import NOON, frame, minutes, values
 
@@ -60,6 +60,15 @@ def test_sequences_carry_over_between_slices(large_scale, pick, split):
     assert values(found.rows, "n", "marks", "last_mark", "before.n", "after.n") == sorted(expected, key=repr)
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(large_scale):
+    scrambled = large_scale.range(0, 5000, 1, 7).selectExpr("id * 37 % 5000 + 1 AS n")
+    rows = numbered(scrambled, [F.asc("n")], "place")
+    large_scale._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnHost(
+        large_scale.conf.get("spark.driver.host")
+    )
+    assert [tuple(row) for row in rows.collect()] == [(n, n) for n in range(1, 5001)]
+
+
 def test_quantiles_from_counts_are_exact(spark, pick):
     groups = {size: [pick.randrange(12) ** 2 for _ in range(size)] for size in (1, 2, 11, 200)}
     rows = frame(spark, [(key, n) for key, numbers in groups.items() for n in numbers], "key int, n int")
