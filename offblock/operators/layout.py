@@ -17,10 +17,11 @@ def require_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table
 
 
-def laid_out(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Exactly the named columns in that order, as null text where the table has none."""
+def laid_out(table: DataFrame, names: Sequence[str], **types: str) -> DataFrame:
+    """Exactly the named columns in that order. Absent ones are null, and text unless `types` says otherwise."""
     available = set(table.columns)
-    return table.select(*[name if name in available else F.lit(None).cast("string").alias(name) for name in names])
+    absent = {name: F.lit(None).cast(types.get(name, "string")) for name in names if name not in available}
+    return table.withColumns(absent).select(*names)
 
 
 def with_times(table: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ carried table has at most one row per slice and is safe to broadcast.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,10 +26,11 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     position = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     # Range boundaries come from a sample, so both readers below must see the same stored slices.
     sliced = checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(position))
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
-    # This window is not partitioned, but sees only one row per slice.
-    through_slice = F.sum("size").over(Window.orderBy(_SLICE))
-    shifts = sizes.select(_SLICE, (through_slice - F.col("size") - F.col("first") + 1).alias(_CARRIED))
+    # One row per slice, so no more than there are shuffle partitions.
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first")).toArrow().sort_by(_SLICE)
+    size, first = sizes["size"].to_numpy(), sizes["first"].to_numpy()
+    shift = size.cumsum() - size + 1 - first
+    shifts = rows.sparkSession.createDataFrame(pa.table({_SLICE: sizes[_SLICE], _CARRIED: shift}))
     shifted = sliced.join(F.broadcast(shifts), _SLICE).withColumn(name, F.col(name) + F.col(_CARRIED))
     return shifted.drop(_SLICE, _CARRIED)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.delays import is_late
 from offblock.functions.text import cleaned
-from offblock.operators.legs import flown_departures, is_departure, read_legs
+from offblock.operators.legs import flown_departures, is_departure, read_legs, where_parsed
 from offblock.operators.ranking import top_per_key
 from offblock.operators.skew import Lookup
 from offblock.sources.sinks import store
@@ -25,10 +25,9 @@ def sketched_quantiles(legs: DataFrame) -> DataFrame:
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("dly_real", list(fractions.values()), _QUANTILE_ACCURACY)
     return (
-        legs.where(is_departure() & F.col("carrier").isNotNull())
+        where_parsed(legs.where(is_departure() & F.col("carrier").isNotNull()), F.col("dly_real").isNotNull())
         .groupingSets([["carrier", "month_start"], ["carrier"]], "carrier", "month_start")
-        .agg(F.count("dly_real").alias("delayed"), estimates.alias("estimates"))
-        .where("delayed > 0")
+        .agg(F.count("*").alias("delayed"), estimates.alias("estimates"))
         .select(
             "carrier",
             "month_start",
@@ -50,14 +49,9 @@ def traffic_summaries(legs: DataFrame) -> DataFrame:
         # The prefix keeps the sketch from skipping empty text.
         return F.hll_sketch_agg(F.concat(F.lit(":"), value), _SKETCH_BITS)
 
-    return (
-        legs.groupBy("station", "month_start")
-        .agg(
-            F.count("month_start").alias("legs"),
-            sketch(F.col("id")).alias("rotations"),
-            sketch(cleaned("reg")).alias("aircraft"),
-        )
-        .where("station IS NOT NULL AND legs > 0")
+    placed = where_parsed(legs, F.col("station").isNotNull() & F.col("std").isNotNull())
+    return placed.groupBy("station", "month_start").agg(
+        F.count("*").alias("legs"), sketch(F.col("id")).alias("rotations"), sketch(cleaned("reg")).alias("aircraft")
     )
 
 
@@ -80,8 +74,8 @@ def heavy_late_routes(legs: DataFrame, one_in: int = 500) -> DataFrame:
     Routes are few enough to count exactly inside the scanning tasks, so the estimate has no error.
     """
     route = ["carrier", "origin", "dest"]
-    departures = legs.where(is_departure()).dropna(subset=route)
-    late = departures.groupBy(*route).agg(F.count_if(is_late()).alias("late_estimate")).where("late_estimate > 0")
+    departures = where_parsed(legs.where(is_departure()).dropna(subset=route), is_late())
+    late = departures.groupBy(*route).agg(F.count("*").alias("late_estimate"))
     counts = Lookup(late, on=route, total=F.sum("late_estimate"))
     total = F.lit(counts.measured["total"]).cast("long")
     return counts.table.where(F.col("late_estimate") * one_in >= total).withColumn("total_late", total)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from offblock.functions.times import month_index
 from offblock.operators.layout import with_schedule
-from offblock.operators.legs import current_legs, is_arrival, is_departure, read_legs, without_missing_tokens
+from offblock.operators.legs import (
+    current_legs,
+    is_arrival,
+    is_departure,
+    read_legs,
+    where_parsed,
+    without_missing_tokens,
+)
 from offblock.operators.master import MASTER_COLUMNS
 from offblock.operators.rotations import (
     arrivals_with_any_departure,
@@ -71,11 +78,10 @@ def current_leg_table(spark: SparkSession, data_dir: str, *, out: str | None = N
 def arrivals_reported_elsewhere(legs: DataFrame) -> DataFrame:
     """Each arrival, once for every other calendar month in which its id departs."""
     legs = legs.where(F.col("id").isNotNull())
-    months = legs.where(is_departure()).groupBy("id").agg(F.collect_set("month_start").alias("months"))
+    dated = where_parsed(legs.where(is_departure()), F.col("std").isNotNull())
     return (
-        Lookup(months, on=["id"])
+        Lookup(dated.select("id", F.col("month_start").alias("report_month")).distinct(), on=["id"])
         .join(legs.where(is_arrival()), spread_by="src_order")
-        .withColumn("report_month", F.explode("months"))
         .withColumn("months_apart", month_index("report_month") - month_index("std"))
         .where(~F.col("months_apart").eqNullSafe(0))
         .select("src_order", "report_month", "id", "carrier", F.col("std").alias("sta"), "months_apart")

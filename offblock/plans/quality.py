@@ -120,7 +120,8 @@ def unknown_terms(legs: DataFrame) -> DataFrame:
     unknown = {name: F.when(~F.col(name).isin(*terms), F.col(name)) for name, terms in VOCABULARIES.items()}
     entries = [F.struct(F.lit(name).alias("field"), term.alias("term")) for name, term in unknown.items()]
     return (
-        legs.select("carrier", "std", F.inline(F.array(*entries)))
+        legs.where(F.coalesce(*unknown.values()).isNotNull())
+        .select("carrier", "std", F.inline(F.array(*entries)))
         .where(F.col("term").isNotNull())
         .groupBy("field", "term")
         .agg(

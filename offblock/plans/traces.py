@@ -122,8 +122,8 @@ def leg_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each departure in the columns of a delay report, blank where pairing would add to it."""
-    departures = read_legs(spark, data_dir).where(is_departure())
-    return layout.laid_out(as_departures(departures), [name for name in DELAY_LAYOUT if name != "flagged"])
+    departures = as_departures(read_legs(spark, data_dir).where(is_departure()))
+    return layout.laid_out(departures, DELAY_LAYOUT, sta="timestamp_ntz", ata="timestamp_ntz").drop("flagged")
 
 
 def report_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ LEG_PROJECTION = statement("""
 REPORT_LAYOUT = statement("""
     SELECT id, NULL::VARCHAR AS transport_a, transport AS transport_d, NULL::VARCHAR AS flt_type_a,
         flt_type AS flt_type_d, reg, model, mtow, stand, iata, origin, dest,
-        NULL::VARCHAR AS flt_n_in, NULL::VARCHAR AS sta, NULL::VARCHAR AS ata, flt_n AS flt_n_out, std, atd,
+        NULL::VARCHAR AS flt_n_in, NULL::TIMESTAMP AS sta, NULL::TIMESTAMP AS ata, flt_n AS flt_n_out, std, atd,
         dly_real, dly_1, dly_1_t, dly_2, dly_2_t, dly_wo_hndlg
     FROM legs WHERE ad = 'D'""")
 REPORT_ORDER = statement(f"SELECT {_LEG} FROM legs ORDER BY std NULLS LAST, id NULLS LAST, src_order")

@@ -1,9 +1,11 @@
-"""Listing folders and keeping small notes in them, on any file system that Spark can use."""
+"""Listing and reading folders, and keeping small notes in them, on any file system that Spark can use."""
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,6 +26,14 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def read_folders(spark: SparkSession, root: str, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """Some of the ``column=value`` folders of a Parquet table. Reading none gives no rows."""
+    patterns = [literal(folder) for folder in folders]
+    if not patterns:
+        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.read.schema(schema).option("basePath", root).parquet(*patterns)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

@@ -86,9 +86,7 @@ class ReportStore:
     def read(self, names: Sequence[str], schema: StructType) -> DataFrame:
         """The stored rows of the named outputs. Columns of `schema` that an output lacks are null."""
         schema = StructType(list(schema)).add(MONTH, "integer").add(OUTPUT, "string")
-        folders = [files.literal(folder) for folder in self.folders(names).values()]
-        reader = self.spark.read.schema(schema)
-        return reader.option("basePath", self.root).parquet(*folders) if folders else reader.parquet()
+        return files.read_folders(self.spark, self.root, self.folders(names).values(), schema)
 
     def inventory(self, names: Sequence[str], flags: Sequence[str]) -> DataFrame:
         """For every month and name: the rows stored, those with any of `flags` true, and the path."""

@@ -38,11 +38,8 @@ class _VersionedTable:
 
     def _read(self, kind: str, versions: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add("version", "long")
-        reader = self.spark.read.schema(schema)
-        if not versions:
-            return reader.parquet()
-        folder = f"{self.path}/{kind}"
-        return reader.option("basePath", folder).parquet(*[f"{folder}/version={number}" for number in versions])
+        root = f"{self.path}/{kind}"
+        return files.read_folders(self.spark, root, [f"{root}/version={number}" for number in versions], schema)
 
 
 class AppendTable(_VersionedTable):

@@ -9,6 +9,7 @@ from offblock.functions.tariffs import Ladder
 from offblock.operators.legs import to_legs
 from offblock.operators.master import masters
 from offblock.plans import reports
+from offblock.plans.monthly import read_master
 from offblock.plans.reports import EARLY_ARRIVALS, LATE_DEPARTURES, SUITE
 from tests.builders import NOON, arrival, departure, minutes, movements, values
 
@@ -96,6 +97,14 @@ def test_a_master_from_elsewhere_may_hold_text_times_and_its_own_delay(spark):
     assert values(report.build(as_text.withColumn("ad", F.lit(" d"))), "std", "dly_real") == [(NOON, 5)]
 
 
+@pytest.mark.parametrize("kind", [LATE_DEPARTURES, EARLY_ARRIVALS], ids=lambda kind: kind.prefix)
+def test_a_threshold_changes_flags_but_not_rows(spark, awkward_dir, kind):
+    master = read_master(spark, awkward_dir)
+    strict, lax = (dict(values(kind.report("DL", limit).build(master), "id", "flagged")) for limit in (1, 200))
+    assert strict.keys() == lax.keys()
+    assert {id for id in lax if lax[id]} < {id for id in strict if strict[id]}
+
+
 def test_reports_are_sorted_with_undated_rows_last(spark):
     legs = [arrival("a", std_1=None), arrival("b", at=NOON), arrival("c"), *map(departure, "abc")]
     report = EARLY_ARRIVALS.report("DL", 60)

@@ -3,6 +3,8 @@
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from offblock.functions import delays, flags, tariffs
@@ -65,6 +67,15 @@ def test_ladders_step_above_their_bounds_and_thresholds_at_theirs(spark):
     assert evaluate(spark, [(case,) for case in cases], "minutes bigint", *results) == list(cases.values())
 
 
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.dictionaries(st.integers(-5, 50), st.integers(0, 100), max_size=6))
+def test_any_ladder_gives_its_highest_step_exceeded(spark, steps):
+    delays_to_rate = range(-6, 52)
+    expected = [steps.get(max((above for above in steps if above < late), default=None), 0) for late in delays_to_rate]
+    percent = tariffs.Ladder(tuple(steps.items())).percent("minutes")
+    assert evaluate(spark, [(late,) for late in delays_to_rate], "minutes bigint", percent) == expected
+
+
 def test_daytime_surcharge(spark):
     cases = {
         (180, "12:00", "SCHEDULE", "SCHEDULE"): 0,
