@@ -9,7 +9,7 @@ from offblock.operators.messages import LEG_KEY, is_set, is_usable, message_orde
 from offblock.operators.rotations import LONGEST_STAY_SECONDS
 from offblock.sources.tables import SCHEMAS, stream_table
 from offblock.sources.versioned import AppendTable, KeyedTable
-from offblock.streaming.job import StreamJob
+from offblock.streaming.job import StreamJob, once_per_key
 
 # A message that took longer than this to arrive is marked late, but kept.
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
@@ -30,7 +30,7 @@ class FeedIntake(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         lag = seconds_between("sent_at", "received_at")
         status = F.when(~is_usable(), "rejected").when(lag > LATE_AFTER_SECONDS, "late").otherwise("accepted")
-        messages = to_legs(stream.dropDuplicates(["msg_id"]).withColumn("message", F.struct(*stream.columns)))
+        messages = to_legs(once_per_key(stream, "msg_id").withColumn("message", F.struct(*stream.columns)))
         return messages.select("msg_id", *LEG_KEY, lag.alias("lag_seconds"), status.alias("status"), "message")
 
     def store(self, batch: DataFrame, version: int) -> None:
@@ -103,14 +103,14 @@ class RotationPairs(StreamJob):
         arrivals = (
             reports.where(is_arrival())
             .select("msg_id", "id", "atd", "adv_in")
-            .dropDuplicates(["msg_id"])
+            .transform(once_per_key, "msg_id")
             .withColumn("period", F.explode(F.array(period, period + 1)))
             .withColumnsRenamed({"msg_id": "arrival_msg_id", "atd": "ata"})
         )
         departures = (
             reports.where(is_departure())
             .select("msg_id", "id", "carrier", "atd", "dly_real")
-            .dropDuplicates(["msg_id"])
+            .transform(once_per_key, "msg_id")
             .withColumn("period", period)
             .withColumnRenamed("msg_id", "departure_msg_id")
         )

@@ -9,11 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.sources.workspace import output_folder
 
 
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key, with only the keys held as state.
+
+    The copies that each task reads are folded first, so a flood of one key is not all sent to one task.
+    """
+    per_task = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([key, "_task"])
+    return per_task.drop("_task").dropDuplicates([key])
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first holds it. Needs the ``update`` output mode.
 
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregation folds them before the
-    shuffle. A row is new if the first and the last batch to see it have the same start time.
+    For narrow rows this is cheaper than `once_per_key`, as an aggregation folds the copies before its
+    only shuffle. A row is new if the first and the last batch to see it have the same start time.
     """
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")

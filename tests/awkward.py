@@ -99,7 +99,7 @@ def tables() -> dict[str, list]:
         "report_presets": [
             (1, "CZ", "delay", 120), (2, " cz", "delay", 120), (3, "CZ", "delay", 0), (4, "AR", "early", 60),
             (5, "NA", "delay", 5), (6, "DL", "Delay", 5), (7, "0Z", "early", 5), (8, "a/b", "delay", -1),
-            (9, " ", "early", 0),
+            (9, " ", "early", 0), (10, '"x", y', "delay", 15), (11, "é", "early", 15), (12, " NA", "delay", 15),
         ],
         "contract_tiers": [
             (tier, pick.choice(_CARRIERS), pick.choice(["gross", "net", "early", "NET"]), pick.choice([-1, 60, 90]),

@@ -47,11 +47,11 @@ def deliver(spark, tmp_path):
     """Adds rows to a growing table, and returns the table as a stream."""
     numbers = count()
 
-    def add(table, rows):
+    def add(table, rows, **options):
         folder = tmp_path / "data" / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / f"{next(numbers)}.parquet")
-        return stream_table(spark, str(folder.parent), table)
+        return stream_table(spark, str(folder.parent), table, **options)
 
     return add
 
@@ -80,6 +80,26 @@ def test_three_deliveries_and_a_crash_give_the_batch_answer(spark, awkward_dir,
     assert_matches_sql(job().catch_up(deliver(table, rows[2::3])), sql, awkward_dir)
 
 
+@pytest.mark.parametrize("every", [None, "1 second"])
+def test_a_backlog_is_worked_off_in_several_batches(spark, deliver, out, every):
+    for late in (10, 20, 30):
+        backlog = deliver("movements", recorded([departure(), departure(late=late)]), bytes_per_batch=1)
+    job = SlidingDelays(spark, out)
+    query = job.start(backlog, every)
+    query.processAllAvailable()
+    query.stop()
+    assert max(progress.batchId for progress in query.recentProgress) >= 2
+    assert values(job.read(), "departures", "late", "delay_minutes") == [(4, 2, 60)] * 3
+
+
+def test_copies_in_different_files_of_one_batch_are_stored_once(spark, deliver, out):
+    for _ in range(4):
+        feed = deliver("movement_feed", [message(1, NOON, departure())] * 50 + [message(2, None, departure())])
+    job = FeedIntake(spark, out)
+    assert values(job.catch_up(feed), "msg_id", "status") == [(1, "accepted"), (2, "rejected")]
+    assert values(job.quarantine.read(), "message.ad") == ["P"]
+
+
 def test_a_surcharge_alert_is_raised_revised_and_withdrawn(spark, deliver, out):
     def after(*messages):
         return values(SurchargeAlerts(spark, out).catch_up(deliver("movement_feed", messages)), "pct_out")
