@@ -143,7 +143,8 @@ def refresh_totals(path: str, departures: DataFrame, messages: DataFrame) -> Dat
     # One value per calendar month.
     months = [row.month_start for row in moved.select("month_start").dropna().distinct().collect()]
 
-    touched = F.col("month_start").isin(months)
+    # As text, because PySpark cannot pass on a date whose year was mistyped as 0024.
+    touched = F.col("month_start").cast("string").isin([month.isoformat() for month in months])
     corrected = departures.join(changes, "id", "left_anti").unionByName(added)
     refreshed = replace_splits(monthly_totals(corrected.where(touched)), path, "month_start", months)
     return refreshed.withColumn("rewritten", touched)

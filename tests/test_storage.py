@@ -69,8 +69,9 @@ def test_a_repeated_or_older_message_does_not_change_stored_legs(spark, out):
         assert values(table.read(), "id", "outcome") == [("changed", "updated"), ("kept", "kept"), ("new", "inserted")]
 
 
-def test_a_refresh_rewrites_only_touched_months_and_empties_a_vacated_one(spark, out):
-    legs = to_legs(movements(spark, departure("stays", at=datetime(2024, 1, 5)), departure("moves")))
+@pytest.mark.parametrize("day", ["10/03/2024", "10/03/0024"])
+def test_a_refresh_rewrites_only_touched_months_and_empties_a_vacated_one(spark, out, day):
+    legs = to_legs(movements(spark, departure("stays", at=datetime(2024, 1, 5)), departure("moves", std_1=day)))
     store_split(monthly_totals(current_departures(legs)), out, "month_start")
     january = sorted(Path(out, "month_start=2024-01-01").iterdir())
     feed = messages(spark, message(1, NOON, departure("moves", at=datetime(2024, 4, 1), late=9)))
