@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offblock.functions.times import plus_seconds
 from offblock.operators.skew import HOT_KEY_ROWS, Lookup, setting
 from offblock.sources.sinks import store
-from offblock.sources.workspace import checkpointed, output_folder
+from offblock.sources.workspace import checkpointed, scratch_folder
 
 
 def _flipped(edges: DataFrame) -> DataFrame:
@@ -34,12 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into the neighbour, or
     itself, that a fresh hash ranks first. The graph shrinks by a constant factor per pass whatever its
-    shape, so long chains take logarithmically many passes.
+    shape, so long chains take logarithmically many passes. Every other pass ranks the nodes by name
+    instead, which folds a star around its least node at once where a hash would only halve it.
     """
-    merges, scratch = [], output_folder(edges.sparkSession, None, "components")
+    merges, scratch = [], scratch_folder(edges.sparkSession, "components")
     edges = checkpointed(edges.select("node", "other").distinct())
     for seed in count():
-        rank = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in edges.columns])
+        lots = {end: F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0) for end in edges.columns}
+        rank = F.least(*[F.struct(lot.alias("lot"), F.col(end).alias("name")) for end, lot in lots.items()])
         neighbours = edges.unionByName(_flipped(edges))
         leaders = Lookup(neighbours.groupBy("node").agg(F.min(rank)["name"].alias("leader")), on=["node"])
         merges.append(leaders)

@@ -47,6 +47,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
     return [row.key for row in hottest.collect()]
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int], spread_by: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `table` with few rows per key, given the `hot` keys from `hot_keys`.
+
+    The rows of each hot key are dealt over all tasks by `spread_by`, a value that differs among them,
+    and that key's table rows are copied to each.
+    """
+    if not hot:
+        return rows.join(table, list(on), how)
+    is_hot, salts = F.xxhash64(*on).isin(hot), 4 * shuffle_partitions(rows)
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(8 * (len(schema) + 1)).cast("long")
     for field in schema:
@@ -86,15 +103,8 @@ class Lookup:
     def join(self, rows: DataFrame, spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        A small table is broadcast. Otherwise the rows of each hot key are dealt over all tasks by
-        `spread_by`, a value that differs among them, and that key's few table rows are copied to each.
+        A small table is broadcast, and a large one goes through `salted_join`.
         """
-        hot = [] if self.is_small or rows.isStreaming else hot_keys(rows, self.on)
-        if not hot:
+        if self.is_small or rows.isStreaming:
             return rows.join(self.hinted, self.on, how)
-
-        is_hot, salts = F.xxhash64(*self.on).isin(hot), 4 * shuffle_partitions(rows)
-        dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return dealt.join(copied, [*self.on, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.on, hot_keys(rows, self.on), spread_by, how)

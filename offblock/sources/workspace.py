@@ -1,4 +1,4 @@
-"""Scratch space that every executor can reach, so that jobs survive the loss of one."""
+"""Where jobs write: scratch space that every executor can reach, and the root of lasting results."""
 
 import tempfile
 import uuid
@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.offblock.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,9 +22,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder, for data that only this run needs."""
+    return f"{shared_folder(spark)}/offblock/{label}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out: str | None, label: str) -> str:
-    """The caller's output folder, or else a new one in the shared folder."""
-    return out or f"{shared_folder(spark)}/offblock/{label}-{uuid.uuid4().hex}"
+    """The caller's output folder, or else the job's own under ``spark.offblock.outputDir``.
+
+    With neither, the job is a trial run whose results go to scratch space.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return out or (f"{root.rstrip('/')}/{label}" if root else scratch_folder(spark, label))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
