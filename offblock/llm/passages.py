@@ -90,3 +90,10 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     idf = np.log((counts[-1] + 2) / (counts[:-1] + 1)).astype(np.float32)
     idf[0] = 0
     return idf, int(counts[-1])
+
+
+def typical_square(idf: np.ndarray) -> float:
+    """The squared weight of an average word of the corpus."""
+    frequencies = np.exp(-idf[1:].astype(float))
+    seen = frequencies - frequencies.min()
+    return float(seen @ idf[1:] ** 2 / seen.sum()) if seen.any() else 0.0

@@ -118,7 +118,8 @@ def find_pii(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstra
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``confidence`` of the personal data in each whole text.
 
     Offsets count code points, and the end is exclusive. Spans are ordered by start, then kind. Those of the
-    rules are all kept and may overlap each other; those of the kind ``learned`` overlap nothing.
+    rules are all kept and may overlap each other. Discoveries and the caller's `seeds` have the kind ``learned``,
+    and overlap nothing.
 
     A null or empty text has no spans. Repeated rows each get theirs, but add no evidence for a pattern. Ids may
     be null or repeated. A column ``spans`` is replaced and all others are kept. No rows give no rows.
