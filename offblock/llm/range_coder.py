@@ -2,7 +2,8 @@
 
 Three models predict the next id. Order 0 counts the ids seen so far in the block. Orders 1 and 2 each name
 the id that followed the last time the previous one or two ids occurred. Their distributions are mixed
-linearly, with weights that follow how well each has predicted, and the mixture drives a range coder.
+linearly, with weights that follow how well each has predicted, and the mixture drives a range coder. Orders 1
+and 2 adapt after every id, and the counts and weights at growing intervals.
 
 Every block starts from a fresh model, so it can be decoded alone. Coding is sequential inside a block, so
 many blocks advance in step, one per NumPy lane. A block's bytes do not depend on the other lanes.
@@ -29,19 +30,21 @@ from offblock.llm.batches import offsets_of
 
 MAX_BLOCK_IDS = 2**16
 
-# At most this many ids and blocks advance in step. More would be faster, at about ten bytes of memory per id.
-_STEPPED_IDS, _STEPPED_BLOCKS = 12 * 2**20, 4096
+# At most this many ids and blocks advance in step. More would be faster, at 10 to 20 bytes of memory per id.
+_ENCODED_IDS, _DECODED_IDS, _STEPPED_BLOCKS = 6_000_000, 16_000_000, 4096
+_MODELLED_BLOCKS = 24
 
 _MAGIC = b"OBR1"
 _FRAME, _HEADER = "<4sI", "<III"
 _FRAME_BYTES, _HEADER_BYTES = struct.calcsize(_FRAME), struct.calcsize(_HEADER)
 
-# A range that falls below 2 ** _LOW_BITS is widened by one word, so it stays within 62 bits.
-_LOW_BITS, _WORD_BITS = 30, 32
+# A range that falls below 2 ** _LOW_BITS is widened by one word. It stays within 52 bits, so doubles hold the
+# coder's integers exactly, and they divide many times faster.
+_LOW_BITS, _WORD_BITS = 20, 32
 
-_ORDER2_SLOTS, _ORDER2_MULTIPLIER = 2**12, 2531
-_RECOUNT_STEPS = frozenset([64, 256, 1024, 2048, *range(4096, MAX_BLOCK_IDS, 4096)])
-_LEARNING_RATE, _MAX_WEIGHT = 1 / 64, 2**21
+_ORDER2_SLOTS, _ORDER2_MULTIPLIER = 2**11, 1267
+# This keeps the sum of all frequencies below the narrowest range.
+_MAX_WEIGHT = 2**18
 
 
 class CorruptBlock(ValueError):
@@ -49,79 +52,92 @@ class CorruptBlock(ValueError):
 
 
 class _Mixer:
-    """The models of many blocks. A symbol is an id's place in its block's alphabet.
+    """The mixed model of many blocks, which lie along the last axis. A symbol is an id's place in its alphabet.
 
-    A symbol's frequency is its order-0 count plus the weight of each higher order that predicts it.
+    A symbol's frequency is its order-0 count, plus a boost from each higher order whose guess it is. `guesses`
+    and `boosts` hold orders 1 and 2 along their first axis. All is integer, so every machine agrees.
     """
 
-    def __init__(self, alphabet_sizes: Sequence[int], symbols: np.ndarray):
-        lanes = np.arange(len(alphabet_sizes))
-        self._symbols, self._sizes = symbols, np.asarray(alphabet_sizes)
-        self._first = offsets_of(self._sizes)[:-1]
-        self._counts, self._counted = np.ones(self._sizes.sum(), np.int32), 0
-        self._order0_total = self._sizes.astype(np.int32)
-        # One table holds the last successor of every order-1 context, then of every hashed order-2 context.
-        self._successors = np.zeros(len(self._counts) + len(lanes) * _ORDER2_SLOTS, np.uint16)
-        self._order2_first = len(self._counts) + lanes * _ORDER2_SLOTS
-        self._contexts = np.stack([self._first, self._order2_first])
-        self._previous = np.zeros(len(lanes), np.uint16)
-        # Each order has four weights per block, chosen by whether order 2 has a prediction and the two agree.
-        self._weight_sets = 4 * np.stack([lanes, lanes + len(lanes)])
-        self._weights = np.tile(np.repeat(self._sizes / 16 + 1, 4), 2).astype(np.float32)
-        self._recount(0)
-
-    def _recount(self, step: int) -> None:
-        """Bring order 0 up to date. Doing so at growing intervals keeps its cumulative table cheap."""
-        for lane, (first, size) in enumerate(zip(self._first, self._sizes)):
-            seen = np.bincount(self._symbols[self._counted : step, lane], minlength=size)
-            self._counts[first : first + size] += 2 * seen
-        total = (self._sizes + 2 * step).astype(np.int32)
-        self._weights *= np.tile(np.repeat(total / self._order0_total, 4), 2).astype(np.float32)
-        self._order0_total, self._counted, self._origin = total, step, offsets_of(total)[:-1]
-        self._below = (offsets_of(self._counts)[:-1] - np.repeat(self._origin, self._sizes)).astype(np.int32)
-        self._symbol_at = None
-
-    def predict(self, step: int) -> np.ndarray:
-        """Mix the predictions for a step; returns the sum of all frequencies."""
-        if step in _RECOUNT_STEPS:
-            self._recount(step)
-        self._guesses = order1, order2 = self._successors.take(self._contexts)
-        self._chosen = self._weight_sets + ((order1 == order2) + (order2 == 0) * np.uint8(2))
-        self._weight = self._weights.take(self._chosen)
-        self._boosts = self._weight.astype(np.int32)
-        self._total = self._order0_total + self._boosts[0] + self._boosts[1]
-        return self._total
-
-    def locate(self, target: np.ndarray) -> np.ndarray:
+    def __init__(self, alphabet_sizes: Sequence[int]):
+        self._sizes = np.array(alphabet_sizes, np.int32)
+        self.first = offsets_of(self._sizes)[:-1]
+        # Each symbol's count beside the sum of the counts before it, so that one memory access finds both.
+        self._order0 = np.ones((self._sizes.sum(), 2), np.int32)
+        # Per block, and for guesses that differ or agree: how often order 1, order 2 and neither were right.
+        self._outcomes = np.zeros((3, 2, len(self._sizes)), np.int64)
+        self._reweigh()
+
+    def _reweigh(self) -> None:
+        counts = self._order0[:, 0]
+        self._total = np.add.reduceat(counts, self.first, dtype=np.int32)
+        self._origin, self._symbol_at = offsets_of(self._total)[:-1], None
+        self._order0[:, 1] = offsets_of(counts)[:-1] - np.repeat(self._origin, self._sizes)
+        # Two orders that agree together earn their odds of being right. Alone, each earns half of its own.
+        earned = self._total * (self._outcomes[:2] + 1) // (2 * self._outcomes[2] + 16)
+        self._weights = np.diff(np.minimum(earned, _MAX_WEIGHT), axis=1, prepend=0).astype(np.int32)
+
+    def learn(self, symbols: np.ndarray, guesses: np.ndarray) -> None:
+        """Adapt the counts and the weights to a run of steps."""
+        places = (self.first + symbols).ravel(order="F")
+        self._order0[:, 0] += 2 * np.bincount(places, minlength=len(self._order0))
+        hits, agree = guesses == symbols, guesses[0] == guesses[1]
+        for tally, outcome in zip(self._outcomes, [*hits, ~(hits[0] | hits[1])]):
+            tally += [(outcome & case).sum(axis=0, dtype=np.uint16) for case in (~agree, agree)]
+        self._reweigh()
+
+    def mix(self, guesses: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The boosts of the guesses, and the sum of all frequencies."""
+        agree = guesses[0] == guesses[1]
+        boosts = [alone + bonus * agree for alone, bonus in self._weights]
+        return boosts, self._total + boosts[0] + boosts[1]
+
+    def interval(self, symbols: np.ndarray, guesses: np.ndarray, boosts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The start and the width of each symbol's share of the frequencies."""
+        own = self._order0.take(self.first + symbols, axis=0)
+        is_lower, is_hit = guesses < symbols, guesses == symbols
+        start = own[..., 1] + boosts[0] * is_lower[0] + boosts[1] * is_lower[1]
+        return start, own[..., 0] + boosts[0] * is_hit[0] + boosts[1] * is_hit[1]
+
+    def locate(self, target: np.ndarray, guesses: np.ndarray, boosts: list[np.ndarray]) -> np.ndarray:
         """The symbol whose interval holds the target."""
         if self._symbol_at is None:
-            places = np.arange(len(self._counts)) - np.repeat(self._first, self._sizes)
-            self._symbol_at = np.repeat(places.astype(np.uint16), self._counts)
-        into = target - self._below.take(self._first + self._guesses)
-        order2_is_lower = self._guesses[1] < self._guesses[0]
-        into[0] -= self._boosts[1] * order2_is_lower
-        into[1] -= self._boosts[0] * ~order2_is_lower
-        passed = np.minimum(np.maximum(into, 0), self._boosts)
-        return self._symbol_at.take(self._origin + (target - passed[0] - passed[1]))
-
-    def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from the symbol that came; returns the start and width of the interval it had."""
-        place = self._first + symbol
-        won, passed = self._boosts * (self._guesses == symbol), self._boosts * (self._guesses < symbol)
-        width = self._counts.take(place) + won[0] + won[1]
-        start = self._below.take(place) + passed[0] + passed[1]
-
-        # Online expectation-maximisation: a weight moves towards its order's share in the symbol's frequency.
-        reward = won.astype(np.float32) * (self._total.astype(np.float32) / width.astype(np.float32))
-        weight = self._weight + _LEARNING_RATE * (reward + 1 - self._weight)
-        self._weights[self._chosen] = np.minimum(weight, _MAX_WEIGHT)
-
-        self._successors.put(self._contexts, symbol)
-        self._contexts[0] = place
-        pair = (self._previous * _ORDER2_MULTIPLIER + symbol) & (_ORDER2_SLOTS - 1)
-        np.add(self._order2_first, pair, out=self._contexts[1])
-        self._previous = symbol
-        return start, width
+            symbols = np.arange(len(self._order0)) - np.repeat(self.first, self._sizes)
+            self._symbol_at = np.repeat(symbols.astype(np.uint16), self._order0[:, 0])
+        # Taking out the part of each boost that lies before the target leaves a position among the plain counts.
+        into = target - self._order0.take(self.first + guesses, axis=0)[..., 1]
+        order2_is_lower = guesses[1] < guesses[0]
+        into[0] -= boosts[1] * order2_is_lower
+        into[1] -= boosts[0] * ~order2_is_lower
+        np.maximum(into, 0, out=into)
+        position = target - np.minimum(into[0], boosts[0]) - np.minimum(into[1], boosts[1])
+        return self._symbol_at.take(self._origin + position)
+
+
+def _epochs(steps: int) -> list[slice]:
+    """The runs of steps after which the mixer learns. They grow, which keeps its tables cheap to maintain."""
+    starts = [start for start in (0, 32, 128, 512, 1024, 2048, *range(4096, steps, 4096)) if start < steps]
+    return list(map(slice, starts, [*starts[1:], steps]))
+
+
+def _pair_slot(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The order-2 context of two symbols."""
+    return (earlier * _ORDER2_MULTIPLIER + later) & (_ORDER2_SLOTS - 1)
+
+
+def _known_guesses(symbols: np.ndarray) -> np.ndarray:
+    """What orders 1 and 2 guess at each step of a known block: the last successor of the same context, else 0."""
+    padded, guesses = np.concatenate([np.zeros(2, np.uint16), symbols]), np.zeros((2, len(symbols)), np.uint16)
+    for own, contexts in zip(guesses, (padded[1:-1], _pair_slot(padded[:-2], padded[1:-1]))):
+        ordered, steps = _sorted_with_steps(contexts)
+        own[steps[1:]] = symbols.take(steps[:-1]) * (ordered[1:] == ordered[:-1])
+    return guesses
+
+
+def _sorted_with_steps(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's values in stable order, and where each came from."""
+    kind = np.uint32 if values.itemsize <= 2 else np.uint64
+    keyed = np.sort(values.astype(kind) << 16 | np.arange(len(values), dtype=kind))
+    return keyed >> 16, (keyed & 0xFFFF).astype(np.intp)
 
 
 def _number(words: np.ndarray) -> int:
@@ -134,11 +150,10 @@ def _checksum(ids: np.ndarray) -> int:
 
 def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, and each id's place among them."""
-    keyed = np.sort(ids.astype(np.int64) << 16 | np.arange(len(ids)))
-    ordered = keyed >> 16
+    ordered, steps = _sorted_with_steps(ids)
     is_new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     symbols = np.empty(len(ids), np.uint16)
-    symbols[keyed & 0xFFFF] = np.cumsum(is_new) - 1
+    symbols[steps] = np.cumsum(is_new, dtype=np.uint16) - 1
     return ordered[is_new], symbols
 
 
@@ -166,37 +181,50 @@ def _unframed(block: bytes) -> _Unframed:
     return _Unframed(checksum, count, alphabet, np.frombuffer(body[_HEADER_BYTES + size :], ">u4"))
 
 
-def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    lengths = np.array([len(ids) for ids in blocks])
-    if not 1 <= lengths.min() <= lengths.max() <= MAX_BLOCK_IDS:
-        raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
-    symbols, alphabets = np.zeros((len(blocks), lengths.max()), np.uint16), []
+def _intervals(blocks: Sequence[np.ndarray], intervals: np.ndarray) -> list[np.ndarray]:
+    """Fill in the start, width and total of the frequencies for each step of some blocks; returns their alphabets."""
+    # The symbols, then the guesses of both orders.
+    known, alphabets = np.zeros((3, intervals.shape[1], len(blocks)), np.uint16), []
     for lane, ids in enumerate(blocks):
-        alphabet, symbols[lane, : len(ids)] = _alphabet(ids)
+        alphabet, symbols = _alphabet(ids)
+        known[0, : len(ids), lane], known[1:, : len(ids), lane] = symbols, _known_guesses(symbols)
         alphabets.append(alphabet)
-    symbols = np.ascontiguousarray(symbols.T)
-
-    mixer, last_steps = _Mixer([len(alphabet) for alphabet in alphabets], symbols), set(lengths - 1)
-    low, span = np.zeros(len(blocks), np.int64), np.full(len(blocks), 1 << _LOW_BITS)
-    last_low, emitters, emitted = low.copy(), [], []
-    for step, symbol in enumerate(symbols):
-        unit = span // mixer.predict(step)
-        start, width = mixer.observe(symbol)
-        low += unit * start
-        span = unit * width
-        (narrow,) = (span < 1 << _LOW_BITS).nonzero()
-        settled, running = low[narrow], lengths[narrow] > step
-        emitters.append(narrow[running].astype(np.min_scalar_type(len(blocks))))
-        emitted.append(settled[running] >> _LOW_BITS)
-        low[narrow] = (settled & (1 << _LOW_BITS) - 1) << _WORD_BITS
-        span[narrow] <<= _WORD_BITS
-        if step in last_steps:
-            np.copyto(last_low, low, where=lengths == step + 1)
-
-    emitters, emitted = np.concatenate(emitters), np.concatenate(emitted)
+    mixer = _Mixer([len(alphabet) for alphabet in alphabets])
+    for epoch in _epochs(intervals.shape[1]):
+        symbols, guesses = known[0, epoch], known[1:, epoch]
+        boosts, intervals[2, epoch] = mixer.mix(guesses)
+        intervals[0, epoch], intervals[1, epoch] = mixer.interval(symbols, guesses, boosts)
+        if epoch.stop < intervals.shape[1]:
+            mixer.learn(symbols, guesses)
+    for lane, ids in enumerate(blocks):
+        # Past its end, a block codes a certain event, which changes nothing.
+        intervals[:, len(ids) :, lane] = [[0], [1], [1]]
+    return alphabets
+
+
+def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
+    if not all(1 <= len(ids) <= MAX_BLOCK_IDS for ids in blocks):
+        raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
+    # The encoder knows all ids, so it models a few blocks at a time, whose tables fit in the processor's cache.
+    intervals, alphabets = np.empty((3, max(map(len, blocks)), len(blocks)), np.int32), []
+    for lanes in (slice(first, first + _MODELLED_BLOCKS) for first in range(0, len(blocks), _MODELLED_BLOCKS)):
+        alphabets += _intervals(blocks[lanes], intervals[:, :, lanes])
+
+    low, span, emitters, emitted = np.zeros(len(blocks)), np.full(len(blocks), 2.0**_LOW_BITS), [], []
+    for start, width, total in zip(*intervals):
+        span = np.floor(span / total)
+        low += span * start
+        span *= width
+        (narrow,) = (span < 2**_LOW_BITS).nonzero()
+        emitters.append(narrow)
+        emitted.append(low[narrow].astype(np.int64))
+        low[narrow] = (emitted[-1] & (1 << _LOW_BITS) - 1) << _WORD_BITS
+        span[narrow] *= 2**_WORD_BITS
+
+    emitters, emitted = np.concatenate(emitters).astype(np.uint16), np.concatenate(emitted) >> _LOW_BITS
     emitted, ends = emitted[np.argsort(emitters, kind="stable")], np.bincount(emitters, minlength=len(blocks)).cumsum()
     coded = []
-    for ids, alphabet, words, rest in zip(blocks, alphabets, np.split(emitted, ends), last_low.tolist()):
+    for ids, alphabet, words, rest in zip(blocks, alphabets, np.split(emitted, ends), map(int, low)):
         # A word may have a 33rd bit, which is a carry into the words before it.
         number = _number(words) + (_number(words >> _WORD_BITS) << _WORD_BITS)
         payload = ((number << _LOW_BITS + _WORD_BITS) + rest).to_bytes(4 * len(words) + 4)
@@ -206,23 +234,38 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
 
 def _decode(blocks: Sequence[_Unframed]) -> Iterator[np.ndarray]:
     checksums, lengths, alphabets, payloads = zip(*blocks)
-    symbols = np.zeros((max(lengths), len(blocks)), np.uint16)
-    mixer = _Mixer([len(alphabet) for alphabet in alphabets], symbols)
+    mixer, symbols = _Mixer([len(alphabet) for alphabet in alphabets]), np.empty((max(lengths), len(blocks)), np.uint16)
     words, cursor = np.concatenate(payloads, dtype=np.uint32), offsets_of([len(words) for words in payloads])[:-1]
-    code, span = words[cursor].astype(np.int64), np.full(len(blocks), 1 << _LOW_BITS)
-    for step in range(len(symbols)):
-        total = mixer.predict(step)
-        unit = span // total
-        # A lane that has passed the end of its block decodes noise, which must stay inside the tables.
-        target = np.minimum((code // unit).astype(np.uint32), total.view(np.uint32) - 1)
-        symbols[step] = symbol = mixer.locate(target.view(np.int32))
-        start, width = mixer.observe(symbol)
-        code -= unit * start
-        span = unit * width
-        (narrow,) = (span < 1 << _LOW_BITS).nonzero()
-        cursor[narrow] = following = cursor[narrow] + 1
-        code[narrow] = code[narrow] << _WORD_BITS | words.take(following, mode="clip")
-        span[narrow] <<= _WORD_BITS
+    code, span = words[cursor].astype(float), np.full(len(blocks), 2.0**_LOW_BITS)
+    # One table holds the last successor of every order-1 context, and then of every order-2 context.
+    order2_first = sum(map(len, alphabets)) + np.arange(len(blocks)) * _ORDER2_SLOTS
+    successors = np.zeros(order2_first[-1] + _ORDER2_SLOTS, np.uint16)
+    contexts, previous = np.stack([mixer.first, order2_first]), np.zeros(len(blocks), np.uint16)
+
+    for epoch in _epochs(len(symbols)):
+        learns, guessed = epoch.stop < len(symbols), []
+        for symbol in symbols[epoch]:
+            guesses = successors.take(contexts)
+            guessed += [guesses] * learns
+            boosts, total = mixer.mix(guesses)
+            span = np.floor(span / total)
+            # A lane that has passed the end of its block decodes noise, which must stay inside the tables.
+            code = np.minimum(code, span * total - 1)
+            symbol[:] = mixer.locate((code / span).astype(np.int32), guesses, boosts)
+            start, width = mixer.interval(symbol, guesses, boosts)
+            code -= span * start
+            span *= width
+            (narrow,) = (span < 2**_LOW_BITS).nonzero()
+            cursor[narrow] = following = cursor[narrow] + 1
+            code[narrow] = code[narrow] * 2**_WORD_BITS + words.take(following, mode="clip")
+            span[narrow] *= 2**_WORD_BITS
+
+            successors[contexts[0]] = successors[contexts[1]] = symbol
+            np.add(mixer.first, symbol, out=contexts[0])
+            np.add(order2_first, _pair_slot(previous, symbol), out=contexts[1])
+            previous = symbol
+        if learns:
+            mixer.learn(symbols[epoch], np.stack(guessed, axis=1))
 
     for lane, checksum, length, alphabet in zip(np.ascontiguousarray(symbols.T), checksums, lengths, alphabets):
         ids = alphabet.take(lane[:length])
@@ -231,12 +274,12 @@ def _decode(blocks: Sequence[_Unframed]) -> Iterator[np.ndarray]:
         yield ids
 
 
-def _in_step(blocks: Iterable, length: Callable, code: Callable) -> Iterator:
+def _in_step(blocks: Iterable, length: Callable, code: Callable, limit: int) -> Iterator:
     lanes, longest = [], 0
     for block in blocks:
         lanes.append(block)
         longest = max(longest, length(block))
-        if len(lanes) * longest >= _STEPPED_IDS or len(lanes) == _STEPPED_BLOCKS:
+        if len(lanes) * longest >= limit or len(lanes) == _STEPPED_BLOCKS:
             yield from code(lanes)
             lanes, longest = [], 0
     if lanes:
@@ -245,9 +288,9 @@ def _in_step(blocks: Iterable, length: Callable, code: Callable) -> Iterator:
 
 def encode_blocks(blocks: Iterable[np.ndarray]) -> Iterator[bytes]:
     """Compress a stream of blocks, each of 1 to `MAX_BLOCK_IDS` unsigned 32-bit ids."""
-    return _in_step(blocks, len, _encode)
+    return _in_step(blocks, len, _encode, _ENCODED_IDS)
 
 
 def decode_blocks(blocks: Iterable[bytes]) -> Iterator[np.ndarray]:
     """The ids of each block in a stream. Raises `CorruptBlock` if one is damaged."""
-    return _in_step(map(_unframed, blocks), lambda block: block.length, _decode)
+    return _in_step(map(_unframed, blocks), lambda block: block.length, _decode, _DECODED_IDS)

@@ -67,6 +67,10 @@ def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Word boundaries that show in UTF-8 without decoding it. Missing some only makes words longer."""
     cut = np.zeros(len(data) + 1, bool)
@@ -78,7 +82,7 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     cut[1:-1] = ends_visible[:-1] & ((after == ord(" ")) | (after == ord("\n")))
     cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(",")) | (after == ord(".")))
     cut[text_offsets] = True
-    return np.flatnonzero(cut).astype(np.int32)
+    return np.flatnonzero(cut)
 
 
 class Encoder:
@@ -94,11 +98,15 @@ class Encoder:
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, from the tokenizer itself."""
-        _, offsets = _utf8(words)
+        data, offsets = _utf8(words)
         found = [np.empty(0, np.int32)]
         for run in runs(np.diff(offsets), _CALL_BYTES):
+            edges = offsets[run.start : run.stop + 1] - offsets[run.start]
+            joined = data[offsets[run.start] : offsets[run.stop]]
+            # The tokenizer is faster on long strings, so words stay joined wherever it would cut them apart itself.
+            needed = np.setdiff1d(edges, _word_offsets(joined, edges[:0]))
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [words[run].to_pylist()], is_pretokenized=True, add_special_tokens=False
+                [_strings(joined, needed).to_pylist()], is_pretokenized=True, add_special_tokens=False
             )
             found.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(found)
@@ -111,9 +119,8 @@ class Encoder:
             self._words, self._word_ids = self._words[: _CACHED_WORDS // 2], self._word_ids[: _CACHED_WORDS // 2]
         data, text_offsets = _utf8(texts)
         cuts, known = _word_offsets(data, text_offsets), len(self._words)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        numbered = pa.concat_arrays([self._words, _strings(data, cuts)]).dictionary_encode()
         self._words = numbered.dictionary
         self._word_ids = pa.concat_arrays([self._word_ids, self.encode_words(self._words[known:])])
         ids = self._word_ids.take(numbered.indices[known:])
-        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets.astype(np.int32))])
+        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
