@@ -1,10 +1,13 @@
 """Working on Arrow batches with NumPy inside tasks, in pieces of bounded size."""
 
+import io
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
@@ -31,17 +34,25 @@ def text_runs(texts: pa.Array, limit: int, max_rows: int = 4096) -> Iterator[sli
     return runs(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), limit // max_rows), limit)
 
 
-def gathered[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
-    """Consecutive items in lists, each closed as soon as its sizes reach `limit`."""
-    held, total = [], 0
-    for item in items:
-        held.append(item)
-        total += size(item)
-        if total >= limit:
-            yield held
-            held, total = [], 0
-    if held:
-        yield held
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of non-negative integers, compressed byte plane by byte plane."""
+    fields = []
+    for array in arrays:
+        width = np.min_scalar_type(array.max(initial=0)).itemsize
+        planes = array.astype(f"<u{width}").view(np.uint8).reshape(-1, width)
+        frame = zstandard.compress(b"".join(plane.copy() for plane in planes.T), 1)
+        fields += [struct.pack("<BI", width, len(frame)), frame]
+    return b"".join(fields)
+
+
+def unpacked(payload: bytes) -> list[np.ndarray]:
+    """The inverse of `packed`."""
+    arrays, stream = [], io.BytesIO(payload)
+    while header := stream.read(struct.calcsize("<BI")):
+        width, size = struct.unpack("<BI", header)
+        planes = np.frombuffer(zstandard.decompress(stream.read(size)), np.uint8).reshape(width, -1)
+        arrays.append(np.stack(planes, axis=1).ravel().view(f"<u{width}"))
+    return arrays
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

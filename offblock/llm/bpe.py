@@ -1,42 +1,126 @@
-"""BPE encoding through a table of distinct words, and decoding through a table of pieces.
+"""BPE encoding through a distributed table of distinct words, and decoding through a join with the pieces.
 
-Spark splits the texts into words (see `tokens`), the tokenizer sees each distinct word once, and joins bring the
-ids back to every position. A few words make up most of any corpus, so a shuffle by word would be huge and badly
-skewed. The most frequent words, up to a measured size, are therefore broadcast, and only the rare ones are
-shuffled. Decoding joins each id to its bytes.
+1. Spark splits every text into words (see `tokens`).
+2. A block of documents is reduced to its distinct words and a layout: the word at each position.
+3. The words are shuffled by hash. Each task holds one part of the corpus's distinct-word table, encodes each of
+   its words once, and answers every block that asked for them.
+4. The answers are joined with their block's layout, which puts the ids back at every position.
+
+A few words make up most of any corpus. Here such a word is shuffled once per block, so it is no hot key, and words
+and ids travel as compressed lists, which take a fraction of the space and time of a row for each. Decoding reduces
+a block to its distinct ids in the same way, and joins those with the table of pieces.
 """
 
+import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offblock.llm.batches import Batches, as_lists, gathered, list_parts, offsets_of
-from offblock.llm.tables import evaluated, row_key, spread, staged
-from offblock.llm.tokens import Encoder, load_tokenizer, split_words, token_bytes
-from offblock.operators.skew import BROADCAST_BYTES, setting
+from offblock.llm.batches import Batches, as_lists, list_parts, offsets_of, packed, runs, unpacked
+from offblock.llm.tables import spread
+from offblock.llm.tokens import Encoder, as_strings, load_tokenizer, split_words, token_bytes, utf8_parts
+from offblock.operators.skew import shuffle_partitions
+
+# A parcel belongs to a block. It holds words or ids for one part of the word table, or else the block's layout.
+_PARCELS = "block bigint, part int, payload binary, doc_ids array<bigint>"
+_LAYOUT = -1
+
+_ENCODED = "doc_id bigint, ids array<int>"
+_ID_BLOCKS = "place bigint, id int, payload binary, doc_ids array<bigint>"
+_VALUES_AT_ONCE = 2**19
+
+
+def _runs_of_lists(batch: pa.RecordBatch, column: str, limit: int) -> Batches:
+    sizes = pc.list_value_length(batch[column]).fill_null(0).to_numpy()
+    return (batch[run] for run in runs(sizes, limit))
+
+
+def _parcels(block: int, docs: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """A block's layout, and its distinct words for each part of the word table."""
+    numbered = docs["words"].flatten().dictionary_encode()
+    # Giving the frequent words the small numbers lets the layout compress well.
+    by_frequency = np.argsort(-np.bincount(numbered.indices), kind="stable")
+    words = numbered.dictionary.take(by_frequency)
+    positions = pa.array(np.argsort(by_frequency), pa.uint32()).take(numbered.indices).to_numpy()
+    hashes = map(zlib.crc32, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    part_of = np.fromiter(hashes, np.int64, len(words)) % parts
+
+    payloads = {_LAYOUT: packed(pc.list_value_length(docs["words"]).fill_null(0).to_numpy(), positions, part_of)}
+    data, offsets = utf8_parts(words.take(np.argsort(part_of, kind="stable")))
+    edges = offsets_of(np.bincount(part_of))
+    for part in np.flatnonzero(np.diff(edges)).tolist():
+        own = offsets[edges[part] : edges[part + 1] + 1]
+        payloads[part] = packed(data[own[0] : own[-1]], np.diff(own))
+    doc_ids = as_lists(docs["doc_id"], [0] + [len(docs)] * len(payloads))
+    columns = [[block] * len(payloads), pa.array(list(payloads), pa.int32()), list(payloads.values()), doc_ids]
+    return pa.record_batch(columns, ["block", "part", "payload", "doc_ids"])
+
+
+def _answered(parcels: pa.RecordBatch, table: Encoder) -> pa.RecordBatch:
+    """The parcels with the ids of their words in place of the words."""
+    asked = [as_strings(data, offsets_of(sizes)) for data, sizes in map(unpacked, parcels["payload"].to_pylist())]
+    ids, edges = table.look_up(pa.concat_arrays(asked)), offsets_of([len(words) for words in asked])
+    answers = (list_parts(ids[start:stop]) for start, stop in zip(edges, edges[1:]))
+    return parcels.set_column(2, "payload", pa.array([packed(own, np.diff(offsets)) for own, offsets in answers]))
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a block's answers with its layout: the ids of each document, word by word."""
+    parcels = pa.Table.from_batches(list(batches)).sort_by("part")
+    (counts, positions, part_of), *answers = map(unpacked, parcels["payload"].to_pylist())
+    by_part = [as_lists(ids.astype(np.int32), offsets_of(sizes)) for ids, sizes in answers]
+    word_ids = pa.chunked_array(by_part, pa.list_(pa.int32())).combine_chunks()
+    word_ids = word_ids.take(np.argsort(np.argsort(part_of, kind="stable")))
+    doc_ids, offsets = parcels["doc_ids"][0].values, offsets_of(counts)
+    for run in runs(counts, _VALUES_AT_ONCE):
+        edges = offsets[run.start : run.stop + 1]
+        ids, id_offsets = list_parts(word_ids.take(positions[edges[0] : edges[-1]]))
+        yield pa.record_batch({"doc_id": doc_ids[run], "ids": as_lists(ids, id_offsets[edges - edges[0]])})
+
+
+def _answered_blocks(docs: DataFrame, tokenizer: str | None, block_words: int) -> GroupedData:
+    spec, parts = load_tokenizer(tokenizer), shuffle_partitions(docs)
+
+    def ask(batches: Batches) -> Batches:
+        blocks = (block for batch in batches for block in _runs_of_lists(batch, "words", block_words))
+        for number, block in zip(count(TaskContext.get().partitionId() << 32), blocks):
+            yield _parcels(number, block, parts)
+
+    def answer(batches: Batches) -> Batches:
+        table = None
+        for batch in batches:
+            is_layout = pc.equal(batch["part"], _LAYOUT)
+            yield batch.filter(is_layout)
+            asking = batch.filter(pc.invert(is_layout))
+            for run in runs(pc.binary_length(asking["payload"]).to_numpy(), 8 * _VALUES_AT_ONCE):
+                table = table or Encoder(spec)
+                yield _answered(asking[run], table)
 
-_ROWS_AT_ONCE = 2**18
-# A row of the word table takes this many bytes in a broadcast, besides its word and ids.
-_ROW_BYTES = 48
+    # Sorting makes a task that is run again cut the same blocks.
+    texts = spread(docs.select(F.col("doc_id").cast("long"), "text")).sortWithinPartitions("doc_id", "text")
+    parcels = texts.select("doc_id", split_words(F.col("text")).alias("words")).mapInArrow(ask, _PARCELS)
+    task = F.when(F.col("part") == _LAYOUT, F.pmod(F.hash("block"), F.lit(parts))).otherwise(F.col("part"))
+    return parcels.repartitionById(parts, task).mapInArrow(answer, _PARCELS).groupBy("block")
 
 
-def word_table(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Each distinct ``word`` of all texts, with its ``count`` and its ``ids``."""
-    spec = load_tokenizer(tokenizer)
+def encode(docs: DataFrame, tokenizer: str | None = None, block_words: int = 2**23) -> DataFrame:
+    """For each row: ``doc_id``, and the ``ids`` that the tokenizer gives for its whole ``text``.
 
-    def encode_words(batches: Batches) -> Batches:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(spec)
-            yield batch.append_column("ids", encoder.encode_words(batch["word"]))
+    The word table has one part per shuffle partition. Allow one for every million distinct words; a part that
+    grows larger forgets some, and encodes them again when they are asked for.
 
-    words = docs.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
-    return words.mapInArrow(encode_words, "word string, count bigint, ids array<int>")
+    Nothing is added, truncated or padded; the text of a special token gets that token's id. A null or empty text
+    has no ids. Repeated rows come back repeated, ids may be null or repeated, and other columns are ignored.
+    No rows give no rows.
+    """
+    return _answered_blocks(docs, tokenizer, block_words).applyInArrow(_placed, _ENCODED)
 
 
 def piece_table(spark: SparkSession, tokenizer: str | None = None) -> DataFrame:
@@ -45,88 +129,50 @@ def piece_table(spark: SparkSession, tokenizer: str | None = None) -> DataFrame:
     return spark.createDataFrame(pa.table({"id": np.arange(len(pieces), dtype=np.int32), "piece": pieces}))
 
 
-def _lowest_frequent_count(words: DataFrame) -> int:
-    """The least count such that all words which reach it fit into a broadcast."""
-    size = F.sum(F.octet_length("word") + 4 * F.size("ids") + _ROW_BYTES)
-    # Four bands per doubling of a 64-bit count, so 256 rows at most.
-    bands = words.groupBy(F.floor(4 * F.log2("count"))).agg(F.max("count").alias("top"), size.alias("size")).collect()
-    room = setting(words, BROADCAST_BYTES)
-    for band in sorted(bands, reverse=True):
-        room -= band.size
-        if room < 0:
-            return band.top + 1
-    return 1
-
-
-def _whole_documents(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup exploded rows: batches of whole documents, each with the offsets of its documents.
-
-    Exploding and broadcast joins keep a document's rows together and in order, so this needs no shuffle. The
-    ``position`` of every row is checked all the same. It is null in the one row of an empty document.
-    """
-
-    def checked(rows: pa.RecordBatch, positions: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-        if positions[0] or ((positions[1:] != positions[:-1] + 1) & (positions[1:] != 0)).any():
-            raise RuntimeError("the rows of a document arrived out of order")
-        return rows, np.append(np.flatnonzero(positions == 0), len(positions))
-
+def _id_blocks(batches: Batches) -> Batches:
+    """Reduce each block of encoded documents to a row with its layout, and then one row per distinct id."""
+    for block in (block for batch in batches for block in _runs_of_lists(batch, "ids", 4 * _VALUES_AT_ONCE)):
+        numbered = block["ids"].flatten().dictionary_encode(null_encoding="encode")
+        layout = packed(pc.list_value_length(block["ids"]).fill_null(0).to_numpy(), numbered.indices.to_numpy())
+        ids = pa.concat_arrays([pa.nulls(1, pa.int32()), numbered.dictionary])
+        yield pa.record_batch(
+            {
+                "place": np.arange(len(ids)),
+                "id": ids,
+                "payload": [layout] + [None] * len(numbered.dictionary),
+                "doc_ids": as_lists(block["doc_id"], [0] + [len(block)] * len(ids)),
+            }
+        )
+
+
+def _spelled(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The documents of one block of `_id_blocks`, whose ids have been joined with their pieces."""
+    if (rows["place"].to_numpy() != np.arange(len(rows))).any():
+        raise RuntimeError("the rows of a block arrived out of order")
+    sizes, positions = unpacked(rows["payload"][0].as_py())
+    distinct = rows["id"][1:], rows["piece"][1:].cast(pa.binary()).fill_null(b"")
+    ids, pieces = (as_lists(values.take(positions), offsets_of(sizes)) for values in distinct)
+    texts = [text.decode(errors="replace") for text in pc.binary_join(pieces, b"").to_pylist()]
+    return pa.record_batch({"doc_id": rows["doc_ids"][0].values, "ids": ids, "text": texts})
+
+
+def _spell(batches: Batches) -> Batches:
+    # A broadcast join keeps a block's rows together and in order, so regrouping needs no shuffle.
     held = []
-    for group in gathered(batches, len, _ROWS_AT_ONCE):
-        rows = pa.concat_batches(held + group)
-        positions = rows["position"].fill_null(0).to_numpy()
-        last_start = len(rows) - 1 - int(positions[-1])
-        if last_start:
-            yield checked(rows[:last_start], positions[:last_start])
-        held, positions = [rows[last_start:]], positions[last_start:]
+    for batch in batches:
+        starts = np.flatnonzero(batch["payload"].is_valid()).tolist()
+        for start, stop in zip([0, *starts], [*starts, None]):
+            held += filter(len, [batch[start:stop]])
+            if held and stop is not None:
+                yield _spelled(pa.concat_batches(held))
+                held = []
     if held:
-        yield checked(held[0], positions)
-
+        yield _spelled(pa.concat_batches(held))
 
-def _join_ids(batches: Batches) -> Batches:
-    for rows, offsets in _whole_documents(batches):
-        # The n-th word that the broadcast did not know has the n-th entry of its document's rare words.
-        missing = pc.and_(rows["ids"].is_null(), rows["position"].is_valid()).to_numpy(zero_copy_only=False)
-        source = np.arange(len(rows))
-        source[missing] = len(rows) + np.arange(missing.sum())
-        parts = [part.cast(pa.list_(pa.int32())) for part in (rows["ids"], rows["rare"].flatten())]
-        ids, id_offsets = list_parts(pa.concat_arrays(parts).take(source))
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(offsets[:-1]), "ids": as_lists(ids, id_offsets[offsets])})
 
-
-def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """For each row: ``doc_id``, and the ``ids`` that the tokenizer gives for its whole ``text``.
-
-    Nothing is added, truncated or padded; the text of a special token gets that token's id. A null or empty text
-    has no ids. Repeated rows come back repeated, ids may be null or repeated, and other columns are ignored.
-    No rows give no rows.
-    """
-    docs = spread(docs.select(F.col("doc_id").cast("long"), "text"))
-    words = staged(word_table(docs, tokenizer), "words")
-    lowest = _lowest_frequent_count(words)
-    frequent = F.broadcast(words.where(F.col("count") >= lowest).select("word", "ids"))
-    texts = evaluated(docs.select(row_key().alias("key"), "text"))
-    each_word = F.posexplode_outer(split_words(F.col("text"))).alias("position", "word")
-
-    if lowest == 1:
-        texts = texts.withColumn("rare", F.lit(None).cast("array<array<int>>"))
-    else:
-        missed = texts.select("key", each_word).join(frequent, "word", "left_anti")
-        found = missed.join(words.where(F.col("count") < lowest).hint("shuffle_hash"), "word")
-        rare = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("rare"))
-        texts = texts.join(staged(rare, "rare-words").hint("shuffle_hash"), "key", "left")
-
-    placed = texts.select("key.doc_id", "rare", each_word).join(frequent, "word", "left")
-    once = F.when(F.col("position") == 0, F.col("rare")).alias("rare")
-    return placed.select("doc_id", "position", "ids", once).mapInArrow(_join_ids, "doc_id bigint, ids array<int>")
-
-
-def _join_pieces(batches: Batches) -> Batches:
-    for rows, offsets in _whole_documents(batches):
-        joined = pc.binary_join(as_lists(rows["piece"].cast(pa.binary()).fill_null(b""), offsets), b"")
-        texts = pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
-        filled = rows["position"].is_valid()
-        ids = as_lists(rows["id"].filter(filled), offsets_of(filled.to_numpy(zero_copy_only=False))[offsets])
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(offsets[:-1]), "ids": ids, "text": texts})
+def _joined_with_pieces(blocks: DataFrame, tokenizer: str | None) -> DataFrame:
+    joined = blocks.join(F.broadcast(piece_table(blocks.sparkSession, tokenizer)), "id", "left")
+    return joined.mapInArrow(_spell, f"{_ENCODED}, text string")
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -135,7 +181,15 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD. A null list counts as empty.
     Repeated rows come back repeated, and other columns are ignored. No rows give no rows.
     """
-    each_id = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
-    pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer))
-    placed = encoded.select(F.col("doc_id").cast("long"), each_id).join(pieces, "id", "left")
-    return placed.mapInArrow(_join_pieces, "doc_id bigint, ids array<int>, text string")
+    typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return _joined_with_pieces(typed.mapInArrow(_id_blocks, _ID_BLOCKS), tokenizer)
+
+
+def round_trip(docs: DataFrame, tokenizer: str | None = None, block_words: int = 2**23) -> DataFrame:
+    """``decode(encode(docs))``, with one Python worker less in each task."""
+
+    def placed_and_reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _id_blocks(_placed(batches))
+
+    blocks = _answered_blocks(docs, tokenizer, block_words).applyInArrow(placed_and_reduced, _ID_BLOCKS)
+    return _joined_with_pieces(blocks, tokenizer)

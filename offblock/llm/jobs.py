@@ -89,7 +89,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of ids with digests of the ids and the decoded text."""
-    return bpe.decode(bpe.encode(read_corpus_table(spark, data_dir, "documents"))).select(
+    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

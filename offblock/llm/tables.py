@@ -14,7 +14,7 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-_SMALL_BYTES = 64 * 2**20
+_SMALL_BYTES = 2**24
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

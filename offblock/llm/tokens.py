@@ -60,14 +60,16 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and their offsets. Null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `utf8_parts`."""
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
@@ -86,7 +88,7 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """A task's tokenizer. It adds no special tokens, truncates and pads nothing, and reads null as empty."""
+    """A task's table of distinct words and their ids. It adds no special tokens, and truncates and pads nothing."""
 
     def __init__(self, spec: str, special_tokens: tuple[str, ...] = ()):
         self._tokenizer = Tokenizer.from_str(spec)
@@ -96,9 +98,9 @@ class Encoder:
         self._widths = np.array([len(piece) for piece in token_bytes(self._tokenizer)])
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, from the tokenizer itself."""
-        data, offsets = _utf8(words)
+        data, offsets = utf8_parts(words)
         found = [np.empty(0, np.int32)]
         for run in runs(np.diff(offsets), _CALL_BYTES):
             edges = offsets[run.start : run.stop + 1] - offsets[run.start]
@@ -106,21 +108,25 @@ class Encoder:
             # The tokenizer is faster on long strings, so words stay joined wherever it would cut them apart itself.
             needed = np.setdiff1d(edges, _word_offsets(joined, edges[:0]))
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [_strings(joined, needed).to_pylist()], is_pretokenized=True, add_special_tokens=False
+                [as_strings(joined, needed).to_pylist()], is_pretokenized=True, add_special_tokens=False
             )
             found.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(found)
         return as_lists(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
 
-    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Only words that this encoder does not remember reach the tokenizer."""
+    def look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Only words that are not yet in the table reach the tokenizer, once each."""
         if len(self._words) > _CACHED_WORDS:
             # The words met first are mostly the frequent ones.
             self._words, self._word_ids = self._words[: _CACHED_WORDS // 2], self._word_ids[: _CACHED_WORDS // 2]
-        data, text_offsets = _utf8(texts)
-        cuts, known = _word_offsets(data, text_offsets), len(self._words)
-        numbered = pa.concat_arrays([self._words, _strings(data, cuts)]).dictionary_encode()
+        numbered, known = pa.concat_arrays([self._words, words]).dictionary_encode(), len(self._words)
         self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self.encode_words(self._words[known:])])
-        ids = self._word_ids.take(numbered.indices[known:])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[known:])])
+        return self._word_ids.take(numbered.indices[known:])
+
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each whole text. Null counts as empty."""
+        data, text_offsets = utf8_parts(texts)
+        cuts = _word_offsets(data, text_offsets)
+        ids = self.look_up(as_strings(data, cuts))
         return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offblock.llm.bpe import decode, encode, word_table
+from offblock.llm.bpe import decode, encode, round_trip
 from offblock.llm.jobs import bpe_round_trip
 from offblock.llm.tokens import Encoder, load_tokenizer
 from tests.llm.corpus import awkward_rows, documents, in_order, library_ids, library_tokenizer, prose, table
@@ -30,21 +30,22 @@ def test_the_remembering_encoder_equals_the_tokenizer(encoder, texts):
     assert encoder.encode_texts(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, 20_000, 2**25])
-def test_odd_rows_round_trip_however_many_words_are_broadcast(spark, broadcast_bytes):
-    session = spark.newSession()
-    session.conf.set("spark.offblock.broadcastBytes", broadcast_bytes)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+@pytest.mark.parametrize("block_words", [300, 2**22])
+def test_odd_rows_round_trip_in_blocks_of_any_size(spark, block_words):
     triples = [f"x{a}{b}{c}" for a in FRAGMENTS for b in FRAGMENTS for c in FRAGMENTS]
-    rows = [*awkward_rows(), (50, "".join(triples)), (51, "a b " * 150_000), *enumerate(triples[::7], start=100)]
-    found = decode(encode(documents(session, rows))).toArrow().to_pylist()
-    assert in_order(row.values() for row in found) == in_order((key, library_ids(text), text or "") for key, text in rows)
+    rows = [*awkward_rows(), (50, "".join(triples)), *enumerate(triples[::7], start=100)]
+    expected = [(doc_id, library_ids(text), text or "") for doc_id, text in rows]
+    assert in_order(decode(encode(documents(spark, rows), block_words=block_words)).collect()) == in_order(expected)
 
 
-def test_each_word_is_in_the_table_once(spark):
-    words = word_table(documents(spark, [(1, "to be, or not to be"), (2, "to")])).collect()
-    counts = {"to": 2, " be": 2, ",": 1, " or": 1, " not": 1, " to": 1}
-    assert in_order(words) == in_order((word, count, library_ids(word)) for word, count in counts.items())
+def test_a_block_with_more_distinct_ids_than_one_batch_holds(spark):
+    ids = list(range(50257))
+    (row,) = decode(table(spark, [(1, ids)], doc_id=pa.int64(), ids=pa.list_(pa.int32()))).collect()
+    assert row.text == library_tokenizer().decode(ids, skip_special_tokens=False)
+
+
+def test_a_corpus_without_any_word(spark):
+    assert in_order(round_trip(documents(spark, [(1, None), (2, "")])).collect()) == [(1, [], ""), (2, [], "")]
 
 
 def test_decoding_ids_that_no_text_gave(spark):
