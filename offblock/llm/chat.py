@@ -79,7 +79,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "speaker", max_turns: i
     order, crowded = ["turn", "speaker", "text"], bool(hot_keys(turns, ["dialogue"]))
     numbered = Sequences.of(turns.distinct(), ["dialogue"], order, split=crowded).running_count("place", F.lit(True))
     segment = F.floor((F.col("place") - 1) / max_turns).alias("segment")
-    segments = numbered.rows.groupBy("dialogue", segment).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
+    segments = numbered.rows.groupBy("dialogue", segment).agg(in_order)
 
     participants = F.array_distinct(F.filter("turns.speaker", lambda who: who != SYSTEM))
     rotated = segments.select("dialogue.conv_id", "segment", "turns", F.explode(participants).alias("assistant"))

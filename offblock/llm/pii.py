@@ -73,7 +73,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 def _trusted_patterns(edges: DataFrame, known: Lookup, settings: Bootstrap) -> DataFrame:
     scored = known.join(edges, spread_by="pattern", how="left").groupBy("pattern")
-    scored = scored.agg(F.count("confidence").alias("support"), (F.sum("confidence") / (F.count("*") + 1)).alias("trust"))
+    trust = F.sum("confidence") / (F.count("*") + 1)
+    scored = scored.agg(F.count("confidence").alias("support"), trust.alias("trust"))
     return scored.where((F.col("support") >= settings.min_support) & (F.round("trust", 9) >= settings.min_confidence))
 
 

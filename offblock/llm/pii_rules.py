@@ -68,6 +68,5 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
         _CONTEXT_WORD.findall(_NUMBERED_WORD.sub("0", side.lower()))
         for side in (text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + _CONTEXT_CHARS])
     )
-    frames = [(before[-2:], []), (before[-1:], after[:1]), ([], after[:2])]
-    lexical = [(left, right) for left, right in frames if len(left + right) == 2 and any(map(str.isalpha, left + right))]
-    return [" ".join([*left, "<>", *right]) for left, right in lexical]
+    frames = [[*before[-2:], "<>"], [*before[-1:], "<>", *after[:1]], ["<>", *after[:2]]]
+    return [" ".join(frame) for frame in frames if len(frame) == 3 and any(map(str.isalpha, frame))]

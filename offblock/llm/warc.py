@@ -179,7 +179,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(verdict, F.col("source.key")).otherwise(F.col("key")).alias("key"),
     )
 
-    sources = first_per_key(records.where(is_source).select(key.alias("key"), "headers", "payload"), ["key"], ["payload"])
+    responses = records.where(is_source).select(key.alias("key"), "headers", "payload")
+    sources = first_per_key(responses, ["key"], ["payload"])
     hot = hot_keys(revisits, ["key"]) if crowded else []
     joined = salted_join(revisits, sources, ["key"], hot, F.struct("record_id", "date"), "left")
     resolved = F.col("outcome") == "resolved"

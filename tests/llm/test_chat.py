@@ -39,7 +39,8 @@ def test_odd_rows(spark):
     rows = [(1, 1, "b", "tie"), (1, 1, "a", None), (1, 1, "a", None), (1, None, None, "first"), (1, 2, " ", forged)]
     rows += [(None, 0, "a", long_text), (2, 0, "system", "alone"), (2, 1, None, "unheard")]
     examples = {(row.conv_id, row.assistant): row for row in rotate_perspectives(turns(spark, rows)).collect()}
-    assert {key: trained(row) for key, row in examples.items()} == {(1, "a"): [""], (1, "b"): ["tie"], (None, "a"): [long_text]}
+    spoken = {key: trained(row) for key, row in examples.items()}
+    assert spoken == {(1, "a"): [""], (1, "b"): ["tie"], (None, "a"): [long_text]}
     assert [message["name"] for message in examples[1, "b"].messages] == ["anonymous", "a", None, "anonymous"]
     assert examples[1, "b"].text.count(START) == examples[1, "b"].text.count(END) == 4
 

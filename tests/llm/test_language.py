@@ -48,7 +48,8 @@ def test_unseen_and_odd_texts(spark, model):
 
 
 def test_the_filter_rejects_foreign_scripts_and_keeps_columns(spark, model):
-    rows = [(1, prose(7, 3)), (1, prose(7, 3)), (None, prose(8, 50, "south")), (2, "αβγδ εζηθ ικλμ"), (3, None), (4, "!")]
+    rows = [(1, prose(7, 3)), (1, prose(7, 3)), (None, prose(8, 50, "south"))]
+    rows += [(2, "αβγδ εζηθ ικλμ"), (3, None), (4, "!")]
     kept = keep_known_languages(documents(spark, rows), model)
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert Counter(row.doc_id for row in kept.collect()) == {1: 2, None: 1}

@@ -83,7 +83,8 @@ def test_redaction_changes_only_the_spans(spark):
     rows = awkward_rows() + [(key, text) for text in changes for key in (70, 70, None)]
     redacted = redact_pii(documents(spark, rows).selectExpr("*", "1 AS spans"))
     assert redacted.columns == ["doc_id", "text", *CLASHING, "spans"]
-    assert in_order(row[:2] for row in redacted.collect()) == in_order((key, changes.get(text, text)) for key, text in rows)
+    expected = [(doc_id, changes.get(text, text)) for doc_id, text in rows]
+    assert in_order(row[:2] for row in redacted.collect()) == in_order(expected)
 
 
 def test_the_job_keeps_every_base_span(spark, sample_dir, sample_documents):

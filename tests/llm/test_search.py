@@ -40,7 +40,8 @@ def test_bounds_hold_and_tighten_from_coarse_to_fine():
 def test_many_blocks_with_many_ties_equal_brute_force(spark, width):
     rows = list(enumerate(np.random.default_rng(width).integers(-2, 3, (400, width)).tolist(), start=-9))
     rows += [(1000 + copy, rows[0][1]) for copy in range(200)]
-    found = top_k(vectors(spark, rows[::9]), vectors(spark, rows), 5, query_block=30 * width, candidate_block=200 * width)
+    blocks = {"query_block": 30 * width, "candidate_block": 200 * width}
+    found = top_k(vectors(spark, rows[::9]), vectors(spark, rows), 5, **blocks)
     assert in_order(found.collect()) == in_order(brute_force(rows[::9], rows, 5))
 
 

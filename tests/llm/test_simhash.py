@@ -78,7 +78,8 @@ def test_odd_rows_and_many_copies(any_scale):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (3, other), (None, "alone"), (8, None), (9, "")]
+    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text)]
+    rows += [(3, other), (None, "alone"), (8, None), (9, "")]
     kept = drop_near_duplicates(documents(spark, rows))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert in_order(row[:2] for row in kept.collect()) == in_order([rows[1], (3, other), (None, "alone"), (8, None)])

@@ -63,7 +63,9 @@ def test_damage_is_found_in_the_bytes_and_in_the_ids():
 def test_the_job_reads_back_the_tokenizers_ids_from_smaller_files(spark, sample_dir, sample_documents, out):
     ids = [packed(doc["text"]) for doc in sample_documents]
     starts = accumulate((len(own) // 4 for own in ids), initial=0)
-    expected = [(doc["doc_id"], at, len(own) // 4, zlib.crc32(own)) for doc, at, own in zip(sample_documents, starts, ids)]
+    expected = [
+        (doc["doc_id"], start, len(own) // 4, zlib.crc32(own)) for doc, start, own in zip(sample_documents, starts, ids)
+    ]
     assert sorted(map(tuple, token_store_round_trip(spark, sample_dir, out=out).collect())) == expected
     files = sorted(Path(out).glob("*.parquet"))
     stored = [doc_id for file in files for own in pq.read_table(file)["doc_ids"].to_pylist() for doc_id in own]
@@ -76,7 +78,7 @@ def test_odd_rows_and_documents_of_many_blocks(spark, out):
     write_token_store(documents(spark, rows[::-1]), out, end_id=2, block_ids=100)
     stored = read_token_store(spark, out).toArrow().sort_by("start").to_pylist()
     assert [(row["doc_id"], row["ids"]) for row in stored] == [(doc_id, packed(text)) for doc_id, text in rows]
-    assert [row["start"] for row in stored] == list(accumulate((len(row["ids"]) // 4 for row in stored[:-1]), initial=0))
+    assert [row["start"] for row in stored] == [0, *accumulate(len(row["ids"]) // 4 for row in stored[:-1])]
 
 
 def test_a_damaged_store_fails_the_read(spark, out, tmp_path):

@@ -84,7 +84,8 @@ def test_outcomes_of_ordinary_and_odd_records(spark):
 
 def test_only_permitted_headers_are_merged_and_the_payload_is_whole(spark):
     stored = ['ETag: "1"', "Content-Length: 9", "Link: a", "link: b", "Server: one", "\ttwo", "Keep-Alive: 5"]
-    fresh = ['etag: "1"', "Content-Length: 0", "Content-Encoding: br", "LINK: c", "Link: d", "Connection: X-Hop", "X-Hop: 1"]
+    fresh = ['etag: "1"', "Content-Length: 0", "Content-Encoding: br", "LINK: c", "Link: d"]
+    fresh += ["Connection: X-Hop", "X-Hop: 1"]
     payload = bytes(range(256)) * 4000 + b"\r\n\r\nend\r\n\r\n"
     (row,) = resolved(spark, [response("page", 1, *stored, "X-Name: é", payload=payload), revisit("again", 2, *fresh)])
     merged = ["Content-Length: 9", "Server: one two", "X-Name: é", 'etag: "1"', "LINK: c", "Link: d"]
@@ -94,7 +95,9 @@ def test_only_permitted_headers_are_merged_and_the_payload_is_whole(spark):
 
 def test_a_hot_url_equals_brute_force(any_scale):
     draw = random.Random(1)
-    visits = [(draw.choice([0, draw.randrange(30)]), draw.randrange(300), f"{n:04}", draw.random() < 0.05) for n in range(900)]
+    visits = [
+        (draw.choice([0, draw.randrange(30)]), draw.randrange(300), f"{n:04}", draw.random() < 0.05) for n in range(900)
+    ]
     records = [
         (response if full else revisit)(name, minute, 'ETag: "1"', url=f"http://a.example/{page}")
         for page, minute, name, full in visits
