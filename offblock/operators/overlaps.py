@@ -2,130 +2,49 @@
 
 Spark cuts each place's timeline into cells, one per day and one per midnight. Two overlapping periods
 share one more day than midnights, so adding the counts of the days and subtracting those of the
-midnights counts each pair once. A crowded cell is cut further into tiles of bounded size. Inside a
-task the counting is done by sorting, in close to linear time.
+midnights counts each pair once. Periods with equal bounds are handled as one, with a weight.
 """
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.columns import or_false
+from offblock.functions.columns import or_false, or_zero
 from offblock.functions.times import SECONDS_PER_DAY, epoch_seconds
-from offblock.operators.skew import HOT_KEY_ROWS, Lookup, setting
+from offblock.operators.dominance import weight_below
+from offblock.operators.skew import Lookup
 from offblock.sources.workspace import checkpointed
 
-# The task-side functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BOUNDS = ("_start", "_end", "_planned_start", "_planned_end")
-_ROWS_PER_CHUNK = 50_000
 
 
-def _weight_below(group: np.ndarray, ranks: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """For each asking row (weight 0), the weight in its group that ranks lower on every axis.
+def _cell_of(second: Column) -> Column:
+    """Days have even numbers, which leaves the odd ones for the midnights between them."""
+    return 2 * F.floor(second / SECONDS_PER_DAY)
 
-    The first axis is halved again and again. All of a lower half ranks below all of its upper half,
-    which leaves the same question with one axis fewer.
-    """
-    order = np.argsort(group * (ranks[0].max() + 1) + ranks[0])
-    group, others, weight = group[order], ranks[1:, order], weight[order]
-    firsts = np.flatnonzero(np.diff(group, prepend=-1))
-    sizes = np.diff(firsts, append=len(group))
-    first, size = np.repeat(firsts, sizes), np.repeat(sizes, sizes)
-
-    found = np.zeros_like(weight)
-    if len(others) == 0:
-        before = np.cumsum(weight) - weight
-        found[order] = before - before[first]
-        return found
-    place, asks = np.arange(len(group)) - first, weight == 0
-    for level in range(int(place.max()).bit_length()):
-        involved = np.flatnonzero((((place >> level) & 1) == asks) & (size > (1 << level)))
-        if 0 < np.count_nonzero(asks[involved]) < len(involved):
-            halves = first[involved] + (place[involved] >> (level + 1))
-            found[order[involved]] += _weight_below(halves, others[:, involved], weight[involved])
-    return found
-
-
-def _overlapping_weight(tile: np.ndarray, weight: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The weight in each asking row's tile that overlaps it in every (start, end) pair of `bounds`."""
-    if len(tile) == 0:
-        return weight
-    asks = weight == 0
-    axes = []
-    for start, end in zip(bounds[::2], bounds[1::2]):
-        axes += [np.where(asks, end, start), np.where(asks, -start, -end)]
-    # An asking row ranks below a counted row with the same value: periods that touch don't overlap.
-    ranks = np.array([np.unique(2 * axis + ~asks, return_inverse=True)[1] for axis in axes])
-    return _weight_below(tile, ranks, weight)
-
-
-def _tile_numbers(rows: pa.Table, tile_keys: Sequence[str]) -> np.ndarray:
-    """Number the tiles of rows that are sorted by tile."""
-    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy() for key in tile_keys]
-    return np.concatenate([[0], np.cumsum(np.any(changes, axis=0))]).astype(np.int64)
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch], tile_keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Regroup sorted batches into chunks that never cut a tile."""
-    held = None
-    for batch in batches:
-        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-        if held.num_rows >= _ROWS_PER_CHUNK:
-            tile = _tile_numbers(held, tile_keys)
-            if complete := int(np.searchsorted(tile, tile[-1])):
-                yield held.slice(0, complete)
-                held = held.slice(complete)
-    if held:
-        yield held
-
-
-def _count_in_tiles(rows: pa.Table, tile_keys: Sequence[str], carried: Sequence[str]) -> pa.Table:
-    tile, weight = _tile_numbers(rows, tile_keys), rows["_weight"].to_numpy()
-    bounds = np.array([rows[name].fill_null(0).to_numpy() for name in _BOUNDS])
-    planned = pc.and_(*[rows[name].is_valid() for name in _BOUNDS[2:]]).to_numpy()
-
-    overlaps = _overlapping_weight(tile, weight, bounds[:2])
-    clashes = np.zeros_like(weight)
-    clashes[planned] = _overlapping_weight(tile[planned], weight[planned], bounds[:, planned])
-
-    sign = np.where(rows["_cell"].to_numpy() % 2 == 0, 1, -1)
-    counted = rows.select(carried).append_column("overlaps", pa.array(sign * overlaps))
-    return counted.append_column("planned_overlaps", pa.array(sign * clashes)).filter(weight == 0)
-
-
-def _tiled(cells: DataFrame, cell_keys: list[str], unique: str) -> DataFrame:
-    """Each period as an asking row, and each distinct set of bounds as a counted row with a weight.
-
-    Both kinds are dealt into bounded parts per cell, and each asking part meets each counted part in
-    one tile. All but crowded cells have a single tile.
-    """
-    asking = cells.withColumns({"_weight": F.lit(0).cast("long"), "_lot": F.hash(unique)})
-    counted = cells.groupBy(*cell_keys, *_BOUNDS).agg(F.count("*").alias("_weight"))
-    rows = checkpointed(asking.unionByName(counted.withColumn("_lot", F.hash(*_BOUNDS)), allowMissingColumns=True))
 
-    sides = {"_asking_part": F.col("_weight") == 0, "_counted_part": F.col("_weight") > 0}
-    limit = setting(rows, HOT_KEY_ROWS)
-    parts = [F.ceil(F.count_if(on_side) / limit).cast("int").alias(name) for name, on_side in sides.items()]
-    crowded = rows.groupBy(*cell_keys).agg(*parts).where(F.greatest(*sides) > 1)
+def _actual_terms(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two terms of ``overlaps`` per period and cell: the starts before its end, less the ends up to its start.
 
-    rows = Lookup(crowded, on=cell_keys).join(rows, spread_by="_lot", how="left").fillna(1, list(sides))
-    for name, on_side in sides.items():
-        own_part, every_part = F.array(F.pmod("_lot", name)), F.sequence(F.lit(0), F.col(name) - 1)
-        rows = rows.withColumn(name, F.explode(F.when(on_side, own_part).otherwise(every_part)))
-    return rows
+    The running counts go over tallies per second, so a window is bounded by time and not by traffic.
+    """
+    events = cells.selectExpr("*", "stack(2, _start, true, _end, false) AS (_second, _starts)")
+    starts, ends = (or_zero(F.sum(F.when(F.col("_starts") == side, F.col("weight")))) for side in (True, False))
+    tallies = events.groupBy(*keys, "_second").agg(starts.alias("starts"), ends.alias("ends"))
+    so_far = Window.partitionBy(*keys).orderBy("_second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {"starts": F.sum("starts").over(so_far) - F.col("starts"), "ends": F.sum("ends").over(so_far)}
+    counted = Lookup(tallies.withColumns(running), [*keys, "_second"]).join(events, F.struct(*_BOUNDS))
+    return counted.selectExpr(*keys, *_BOUNDS, "IF(_starts, -ends, starts) AS overlaps")
 
 
-def _cell_of(second: Column) -> Column:
-    """Days have even numbers, which leaves the odd ones for the midnights between them."""
-    return 2 * F.floor(second / SECONDS_PER_DAY)
+def _planned_terms(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``planned_overlaps`` per period and cell: those that start before its ends and end after its starts."""
+    planned, axes = cells.dropna(subset=list(_BOUNDS)), ["a", "b", "c", "d"]
+    counted = planned.selectExpr(*keys, "_start", "-_end", "_planned_start", "-_planned_end", "weight")
+    asking = planned.selectExpr(*keys, "_end", "-_start", "_planned_end", "-_planned_start", "0L")
+    answers = weight_below(counted.union(asking).toDF(*keys, *axes, "weight"), keys, axes)
+    return answers.selectExpr(*keys, "-b", "a", "-d", "c", "below").toDF(*keys, *_BOUNDS, "planned_overlaps")
 
 
 def count_overlaps(
@@ -138,21 +57,17 @@ def count_overlaps(
     those among them where each one's `planned` start is also before the other's planned end. Planned
     times may be null or reversed.
     """
-    carried = periods.columns
-    cell_keys = [*place, "_cell"]
-    tile_keys = ["_cell", "_asking_part", "_counted_part", *place]
-    cells = periods.withColumns(dict(zip(_BOUNDS, map(epoch_seconds, (*actual, *planned))))).withColumn(
-        "_cell", F.explode(F.sequence(_cell_of(F.col("_start")), _cell_of(F.col("_end") - 1)))
-    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_tiles(batches, tile_keys):
-            yield from _count_in_tiles(chunk, tile_keys, carried).to_batches()
-
-    tiles = _tiled(cells, cell_keys, unique).repartition(*tile_keys).sortWithinPartitions(*tile_keys)
-    schema = tiles.select(*carried).schema.add("overlaps", "long").add("planned_overlaps", "long")
-    meets_itself = or_false(F.col(planned[0]) < F.col(planned[1])).cast("long")
-    return tiles.mapInArrow(count, schema).groupBy(*carried).agg(
-        (F.sum("overlaps") - 1).alias("overlaps"),
-        (F.sum("planned_overlaps") - meets_itself).alias("planned_overlaps"),
+    bounded = checkpointed(periods.withColumns(dict(zip(_BOUNDS, map(epoch_seconds, (*actual, *planned))))))
+    distinct = checkpointed(bounded.groupBy(*place, *_BOUNDS).agg(F.count("*").alias("weight")))
+    cells = distinct.withColumn("_cell", F.explode(F.sequence(_cell_of(F.col("_start")), _cell_of(F.col("_end") - 1))))
+
+    keys, bounds = [*place, "_cell"], F.struct(*_BOUNDS).alias("_bounds")
+    terms = _actual_terms(cells, keys).unionByName(_planned_terms(cells, keys), allowMissingColumns=True)
+    sign = F.when(F.col("_cell") % 2 == 0, 1).otherwise(-1)
+    meets_itself = or_false(F.col("_bounds._planned_start") < F.col("_bounds._planned_end")).cast("long")
+    counts = terms.withColumn("_bounds", bounds).groupBy(*place, "_bounds").agg(
+        (F.sum(sign * F.col("overlaps")) - 1).alias("overlaps"),
+        (or_zero(F.sum(sign * F.col("planned_overlaps"))) - meets_itself).alias("planned_overlaps"),
     )
+    counted = Lookup(counts, [*place, "_bounds"]).join(bounded.select("*", bounds), spread_by=unique)
+    return counted.select(*periods.columns, "overlaps", "planned_overlaps")

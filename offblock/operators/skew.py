@@ -5,7 +5,9 @@ so when one side has just been aggregated on the join key, which is the usual ca
 joined to their id's months, their station's median, their aircraft's usual model.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,12 +18,15 @@ from offblock.sources.workspace import checkpointed
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.offblock.broadcastBytes", 32 * 2**20)
+BLOOM_WORDS = ("spark.offblock.bloomWords", 2**22)
 HOT_KEY_ROWS = ("spark.offblock.hotKeyRows", 100_000)
 
 # The sample that looks for hot keys is sized to see such a key about this many times.
 _SIGHTINGS = 100
 # No key beyond the most frequent thousand can hold more than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+# A Bloom filter sets this many bits per key, all in one word. Four keys per word let about 0.5% of the others pass.
+_BLOOM_BITS, _BLOOM_KEYS_PER_WORD = 5, 4
 
 
 def setting(rows: DataFrame, name_and_default: tuple[str, int]) -> int:
@@ -35,16 +40,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return setting(rows, ("spark.sql.shuffle.partitions", 200))
 
 
+def sample_fraction(rows: DataFrame) -> float:
+    """The share of the rows that is enough to tell their hot keys."""
+    return min(1.0, _SIGHTINGS / setting(rows, HOT_KEY_ROWS))
+
+
+def hot_in_sample(sample: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
+    """Like `hot_keys`, from a sample of `sample_fraction` that the caller has drawn."""
+    enough = setting(sample, HOT_KEY_ROWS) * sample_fraction(sample)
+    seen = sample.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") >= enough)
+    return [row.key for row in seen.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
     """The ``xxhash64`` of the keys that have too many rows for one task, judged from a sample.
 
     Callers use this only to choose how work is spread, never to change a result.
     """
-    limit = setting(rows, HOT_KEY_ROWS)
-    fraction = min(1.0, _SIGHTINGS / limit)
-    seen = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = seen.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row.key for row in hottest.collect()]
+    return hot_in_sample(rows.sample(sample_fraction(rows), seed=0), keys)
 
 
 def salted_join(
@@ -64,6 +77,29 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice.
+
+    The pairs of such a key are dealt over a square grid of tasks: a left row goes to one row of the grid, and a
+    right row to one column.
+    """
+    key, limit = F.xxhash64(*on), setting(left, HOT_KEY_ROWS)
+    sides = left.select(key.alias("key"), F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    sizes = sides.groupBy("key").agg((F.count_if("is_left") * 1.0 * F.count_if(~F.col("is_left"))).alias("pairs"))
+    hot = sizes.where(F.col("pairs") > limit).orderBy(F.desc("pairs")).limit(_MAX_HOT_KEYS).collect()
+    if not hot:
+        return left.join(right, list(on))
+
+    tasks = min(hot[0].pairs / limit, 4 * shuffle_partitions(left))
+    edge = F.when(key.isin([row.key for row in hot]), math.ceil(math.sqrt(tasks))).otherwise(1)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.withColumns({own: F.pmod(F.hash("*"), edge), other: F.explode(F.sequence(F.lit(0), edge - 1))})
+
+    grid = ["_row", "_column"]
+    return dealt(left, *grid).join(dealt(right, *reversed(grid)), [*on, *grid]).drop(*grid)
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(8 * (len(schema) + 1)).cast("long")
     for field in schema:
@@ -100,6 +136,21 @@ class Lookup:
         """The table, marked for broadcast if it is small."""
         return F.broadcast(self.table) if self.is_small else self.table
 
+    def likely_matches(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is in the table and a few others, chosen by a Bloom filter without a shuffle.
+
+        The filter is a broadcast of at most ``spark.offblock.bloomWords`` 64-bit words. A table with far more keys
+        than that only lets more of the other rows through.
+        """
+        words = min(self.count // _BLOOM_KEYS_PER_WORD + 1, setting(rows, BLOOM_WORDS))
+        word, lots = F.pmod(F.xxhash64(*self.on), F.lit(words)), F.hash(*self.on)
+        # A shift looks only at the lowest six bits of its distance.
+        bits = [F.call_function("shiftleft", F.expr("1L"), F.shiftright(lots, 6 * n)) for n in range(_BLOOM_BITS)]
+        mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+        bloom = self.table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+        return rows.join(F.broadcast(bloom), passes, "left_semi")
+
     def join(self, rows: DataFrame, spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 

@@ -11,7 +11,7 @@ from offblock.operators.graphs import connected_components, earliest_reach, page
 from offblock.operators.overlaps import count_overlaps
 from offblock.operators.quantiles import quantiles, value_counts
 from offblock.operators.sequences import Sequences, numbered
-from offblock.operators.skew import Lookup
+from offblock.operators.skew import Lookup, grid_join
 from tests.builders import NOON, frame, minutes, values
 
 
@@ -109,6 +109,15 @@ def test_overlaps_of_a_crowded_place_need_no_pairs(spark):
     ]
 
 
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_several_tasks(large_scale):
+    left = large_scale.range(60).selectExpr("id AS a", "greatest(id, 49) AS key")
+    right = large_scale.range(55).selectExpr("id AS b", "greatest(id, 49) AS key")
+    joined = grid_join(left, right, ["key"])
+    assert values(joined, "a", "b") == values(left.join(right, "key"), "a", "b")
+    tasks = values(joined.selectExpr("key", "spark_partition_id() AS task"), "key", "task")
+    assert len({task for key, task in tasks if key == 49}) > 2
+
+
 def test_components_follow_long_chains_and_wide_stars(session, pick):
     chain = pick.sample(range(1000, 1100), 100)
     edges = [*zip(chain, chain[1:]), *[(500, n) for n in range(100, 160)], (1, 2), (2, 1), (1, 2)]
