@@ -1,11 +1,13 @@
 """Parquet tables that change in numbered versions, for merges and streaming sinks.
 
-A version is one folder, and it counts once Spark has marked it ``_SUCCESS``. A failed write therefore
-leaves the table as it was, and writing a version again does nothing, which makes a replayed
-micro-batch harmless. A table has one writer at a time.
+A version counts only once it is complete. A failed write therefore leaves the table as it was, and writing
+a version again does nothing, which makes a replayed micro-batch harmless. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,10 @@ from pyspark.sql.types import StructType
 from offblock.operators.ranking import first_per_key
 from offblock.sources import files
 
-_CHANGES = "changes"
-_SNAPSHOTS = "snapshots"
-_DELETED = "_deleted"
+_DELETED, _LAYER, _SPLIT = "_deleted", "layer", "split"
+
+# For each split, the number and the size in rows of each of its layers, oldest first.
+Stacks = dict[int, list[tuple[int, int]]]
 
 
 class _VersionedTable:
@@ -25,84 +28,114 @@ class _VersionedTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        markers = files.matching(self.spark, f"{self.path}/{kind}", "version=*/_SUCCESS")
-        versions = (int(marker.removeprefix("version=").removesuffix("/_SUCCESS")) for marker in markers)
-        return sorted(version for version in versions if before is None or version < before)
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = f"{self.path}/{kind}/version={version}"
-        if not files.matching(self.spark, folder, "_SUCCESS"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(folder, mode="overwrite")
-
-    def _read(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add("version", "long")
-        root = f"{self.path}/{kind}"
-        return files.read_folders(self.spark, root, [f"{root}/version={number}" for number in versions], schema)
-
 
 class AppendTable(_VersionedTable):
-    """A table that only grows."""
+    """A table that only grows. A version is a folder that Spark has marked ``_SUCCESS``."""
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add the rows, unless this version has been added before."""
-        self._write(_CHANGES, version, rows.select(*self.schema.names))
+        folder = f"{self.path}/version={version}"
+        if not files.matching(self.spark, folder, "_SUCCESS"):
+            writer = rows.select(*self.schema.names).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those added before a version."""
-        return self._read(_CHANGES, self._versions(_CHANGES, before)).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """All rows."""
+        markers = files.matching(self.spark, self.path, "version=*/_SUCCESS")
+        folders = [f"{self.path}/{marker.removesuffix('/_SUCCESS')}" for marker in markers]
+        return files.read_folders(self.spark, self.path, folders, self.schema).select(*self.schema.names)
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per non-null key.
+    """A table with one row per non-null key, optionally split by `split_by`, an integer that the key decides.
 
-    A merge writes only the rows that change, so its cost does not depend on the size of the table.
-    Readers lay the changes over the last snapshot, and every `compact_after` merges are folded into
-    a new one. Nothing is deleted; folders older than the second-newest snapshot are never read again.
+    A merge lays the rows that change over the splits they fall in, and leaves all other splits alone. When a
+    split has `compact_after` layers, its newest ones are folded into one, together with an older one only once
+    they are half its size. A row is thus rewritten a logarithmic number of times. Versions count from 0 without
+    gaps, and each is a note in ``_log`` that lists its layers. Nothing is deleted.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        compact_after: int = 24,
+        split_by: Column | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.split_by = split_by
 
-    def _layers(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the changes made since."""
-        snapshot = self._versions(_SNAPSHOTS, before)[-1:]
-        folded = max(snapshot, default=-1)
-        return snapshot, [version for version in self._versions(_CHANGES, before) if version > folded]
+    def _note(self, version: int) -> Stacks | None:
+        try:
+            return dict(json.loads(files.read_note(self.spark, f"{self.path}/_log/{version}.json") or ""))
+        except json.JSONDecodeError:
+            return None
+
+    def _stacks(self, before: int) -> Stacks:
+        stacks = self._note(before - 1) if before else {}
+        if stacks is None:
+            raise ValueError(f"{self.path} has no version {before - 1}")
+        return stacks
 
     def next_version(self) -> int:
         """The number that the next write will get; 0 for a table that was never written."""
-        snapshot, changes = self._layers()
-        return max(snapshot + changes, default=-1) + 1
+        bound = next(2**power for power in count() if self._note(2**power) is None)
+        return bisect_left(range(bound), True, key=lambda version: self._note(version) is None)
+
+    def _write(self, rows: DataFrame, layer: int) -> dict[int, int]:
+        """Store a layer, and return its number of rows in each split that it has."""
+        folder = f"{self.path}/{_LAYER}={layer}"
+        if self.split_by is None:
+            rows = rows.withColumn(_SPLIT, F.lit(0))
+        else:
+            rows = rows.withColumn(_SPLIT, self.split_by).hint("rebalance", _SPLIT)
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=_SPLIT)
+        return dict(self.spark.read.schema(rows.schema).parquet(folder).groupBy(_SPLIT).count().collect())
+
+    def _newest(self, stacks: Stacks) -> DataFrame:
+        """The newest row or deletion of each key in these layers."""
+        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_LAYER, "long").add(_SPLIT, "long")
+        folders = [f"{self.path}/{_LAYER}={layer}/{_SPLIT}={split}" for split in stacks for layer, _ in stacks[split]]
+        rows = files.read_folders(self.spark, self.path, folders, schema)
+        if len(folders) > len(stacks):
+            rows = first_per_key(rows, self.keys, [F.desc(_LAYER)])
+        return rows.drop(_LAYER, _SPLIT)
+
+    def _commit(self, rows: DataFrame, deleted: Column, version: int | None, afresh: bool) -> None:
+        version = self.next_version() if version is None else version
+        if self._note(version) is not None:
+            return
+        stacks, folded = {} if afresh else self._stacks(version), {}
+        for split, size in self._write(rows.select(*self.schema.names, deleted.alias(_DELETED)), 2 * version).items():
+            stack = stacks[split] = [*stacks.get(split, []), (2 * version, size)]
+            if len(stack) >= max(self.compact_after, 2):
+                top = folded[split] = [stack.pop(), stack.pop()]
+                while stack and stack[-1][1] <= 2 * sum(held for _, held in top):
+                    top.append(stack.pop())
+        if folded:
+            for split, size in self._write(self._newest(folded), 2 * version + 1).items():
+                stacks[split].append((2 * version + 1, size))
+        files.write_note(self.spark, f"{self.path}/_log/{version}.json", json.dumps(list(stacks.items())))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the table's whole content."""
-        version = self.next_version() if version is None else version
-        self._write(_SNAPSHOTS, version, rows.select(*self.schema.names))
+        self._commit(rows, F.lit(False), version, afresh=True)
 
     def merge(self, changes: DataFrame, version: int | None = None, delete_when: Column | None = None) -> None:
         """Insert or replace one row per key, or delete the key where `delete_when` holds."""
-        version = self.next_version() if version is None else version
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        self._write(_CHANGES, version, changes.select(*self.schema.names, deleted.alias(_DELETED)))
-        _, pending = self._layers()
-        if len(pending) >= self.compact_after:
-            self._write(_SNAPSHOTS, pending[-1], self.read())
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before a version."""
-        snapshot, pending = self._layers(before)
-        if not pending:
-            return self._read(_SNAPSHOTS, snapshot).select(*self.schema.names)
-        changes = self._read(_CHANGES, pending)
-        if len(pending) > 1:
-            changes = first_per_key(changes, self.keys, [F.desc("version")])
-        rows = changes.where(~F.col(_DELETED))
-        if snapshot:
-            rows = rows.unionByName(self._read(_SNAPSHOTS, snapshot).join(changes, self.keys, "left_anti"))
-        return rows.select(*self.schema.names)
+        self._commit(changes, deleted, version, afresh=False)
+
+    def splits_of(self, rows: DataFrame) -> set[int]:
+        """The splits that these rows would fall in."""
+        return {split for (split,) in rows.select(self.split_by).distinct().collect()}
+
+    def read(self, before: int | None = None, splits: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before a version; of all splits, or only of some."""
+        stacks = self._stacks(self.next_version() if before is None else before)
+        chosen = {split: stack for split, stack in stacks.items() if splits is None or split in splits}
+        return self._newest(chosen).where(~F.col(_DELETED)).select(*self.schema.names)

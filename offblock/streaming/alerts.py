@@ -1,6 +1,6 @@
 """Standing alerts, raised from the message feed and withdrawn when a correction removes their cause."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import or_false
@@ -16,6 +16,12 @@ from offblock.streaming.job import StreamJob
 GRACE_SECONDS = SECONDS_PER_HOUR
 
 
+def _update(alerts: KeyedTable, verdicts: DataFrame, version: int, raised: Column) -> None:
+    """Raise or revise the alerts of these ids, and record a withdrawal only where an alert stands."""
+    withdrawn = verdicts.where(~raised).join(alerts.read(before=version), "id", "left_semi")
+    alerts.merge(verdicts.where(raised).unionByName(withdrawn), version, delete_when=~raised)
+
+
 class SurchargeAlerts(StreamJob):
     """Holds one alert for each rotation whose live legs owe a surcharge."""
 
@@ -39,7 +45,7 @@ class SurchargeAlerts(StreamJob):
         return priced.select(*self.alerts.schema.names)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.alerts.merge(batch, version, delete_when=F.expr("pct_in = 0 AND pct_out = 0"))
+        _update(self.alerts, batch, version, raised=F.expr("pct_in > 0 OR pct_out > 0"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -96,7 +102,7 @@ class OverdueDepartures(StreamJob):
         )
         unmet = ~or_false(F.col("resolved_at") <= F.col("deadline"))
         self.waiting.replace(plans.where(unmet & ~F.col("passed")), version)
-        self.alerts.merge(plans, version, delete_when=~(unmet & or_false("passed")))
+        _update(self.alerts, plans, version, raised=unmet & or_false("passed"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.times import SECONDS_PER_DAY, epoch_seconds, seconds_between
+from offblock.functions.vocabulary import ARRIVAL, DEPARTURE
 from offblock.operators.legs import PLACEHOLDER_ID, is_arrival, is_departure, to_legs
 from offblock.operators.messages import LEG_KEY, is_set, is_usable, message_order, usable_messages
 from offblock.operators.rotations import LONGEST_STAY_SECONDS
+from offblock.operators.skew import grid_join
 from offblock.sources.tables import SCHEMAS, stream_table
 from offblock.sources.versioned import AppendTable, KeyedTable
-from offblock.streaming.job import StreamJob, once_per_key
+from offblock.streaming.job import StreamJob, first_sightings
 
 # A message that took longer than this to arrive is marked late, but kept.
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
+_PERIODS_PER_SPLIT = 8
 
 
 class FeedIntake(StreamJob):
     """Stores each message once, as delivered: usable ones in `messages`, the others in `quarantine`."""
 
     name = "feed_intake"
+    output_mode = "update"
     _VERDICT = "msg_id bigint, id string, ad string, lag_seconds bigint, status string"
 
     def __init__(self, spark: SparkSession, out: str | None = None):
@@ -30,7 +34,7 @@ class FeedIntake(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         lag = seconds_between("sent_at", "received_at")
         status = F.when(~is_usable(), "rejected").when(lag > LATE_AFTER_SECONDS, "late").otherwise("accepted")
-        messages = to_legs(once_per_key(stream, "msg_id").withColumn("message", F.struct(*stream.columns)))
+        messages = to_legs(first_sightings(stream).withColumn("message", F.struct(*stream.columns)))
         return messages.select("msg_id", *LEG_KEY, lag.alias("lag_seconds"), status.alias("status"), "message")
 
     def store(self, batch: DataFrame, version: int) -> None:
@@ -83,9 +87,13 @@ def stream_live_legs(spark: SparkSession, data_dir: str, *, out: str | None = No
 
 
 class RotationPairs(StreamJob):
-    """Pairs every report of an arrival with every report of its id's departure within 48 hours after it."""
+    """Pairs every report of an arrival with every report of its id's departure within 48 hours after it.
+
+    Earlier reports wait in a table that is split by time, of which a batch reads only the splits near its own.
+    """
 
     name = "rotation_pairs"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, out: str | None = None):
         super().__init__(spark, out)
@@ -95,33 +103,42 @@ class RotationPairs(StreamJob):
             "arrival_msg_id bigint, departure_msg_id bigint, id string, carrier string, "
             "ata timestamp_ntz, atd timestamp_ntz, ground_seconds bigint, adv_in bigint, dly_real bigint",
         )
+        self.reports = KeyedTable(
+            spark,
+            f"{self.folder}/reports",
+            "msg_id bigint, period bigint, id string, ad string, carrier string, "
+            "atd timestamp_ntz, adv_in bigint, dly_real bigint",
+            ["msg_id", "period"],
+            split_by=F.floor(F.col("period") / _PERIODS_PER_SPLIT),
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = usable_messages(stream).where(is_set() & (F.col("id") != PLACEHOLDER_ID)).dropna(subset="atd")
-        # A partner lies in the same 48-hour period or the next, so an id in long use is not one group.
         period = F.floor(epoch_seconds("atd") / LONGEST_STAY_SECONDS)
-        arrivals = (
-            reports.where(is_arrival())
-            .select("msg_id", "id", "atd", "adv_in")
-            .transform(once_per_key, "msg_id")
-            .withColumn("period", F.explode(F.array(period, period + 1)))
-            .withColumnsRenamed({"msg_id": "arrival_msg_id", "atd": "ata"})
+        return first_sightings(reports.withColumn("period", period).select(*self.reports.schema.names))
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        # A partner lies in the same 48-hour period or the adjoining one, so an id in long use is not one group.
+        period, report = F.col("period"), F.struct(*self.reports.schema.names)
+        seeking = batch.select(
+            "id",
+            F.explode(F.array(period, period + F.when(is_arrival(), 1).otherwise(-1))).alias("period"),
+            F.when(is_arrival(), DEPARTURE).otherwise(ARRIVAL).alias("ad"),
+            report.alias("own"),
         )
-        departures = (
-            reports.where(is_departure())
-            .select("msg_id", "id", "carrier", "atd", "dly_real")
-            .transform(once_per_key, "msg_id")
-            .withColumn("period", period)
-            .withColumnRenamed("msg_id", "departure_msg_id")
+        # Two new reports meet only from the arrival's side, so that they pair once.
+        stored = self.reports.read(before=version, splits=self.reports.splits_of(seeking))
+        partners = stored.unionByName(batch.where(is_departure())).select("id", "period", "ad", report.alias("partner"))
+        pairs = grid_join(seeking, partners, ["id", "period", "ad"]).selectExpr(
+            "id", f"IF(ad = '{ARRIVAL}', partner, own) AS inbound", f"IF(ad = '{ARRIVAL}', own, partner) AS outbound"
         )
-        return (
-            arrivals.join(departures, ["id", "period"])
-            .withColumn("ground_seconds", seconds_between("ata", "atd"))
-            .where(F.col("ground_seconds").between(0, LONGEST_STAY_SECONDS))
+        pairs = pairs.selectExpr(
+            "inbound.msg_id AS arrival_msg_id", "outbound.msg_id AS departure_msg_id", "id", "outbound.carrier",
+            "inbound.atd AS ata", "outbound.atd", "inbound.adv_in", "outbound.dly_real",
         )
-
-    def store(self, batch: DataFrame, version: int) -> None:
-        self.pairs.append(batch, version)
+        timed = pairs.withColumn("ground_seconds", seconds_between("ata", "atd"))
+        self.pairs.append(timed.where(F.col("ground_seconds").between(0, LONGEST_STAY_SECONDS)), version)
+        self.reports.merge(batch, version)
 
     def read(self) -> DataFrame:
         return self.pairs.read()

@@ -6,23 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.sources.workspace import output_folder
-
-
-def once_per_key(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key, with only the keys held as state.
-
-    The copies that each task reads are folded first, so a flood of one key is not all sent to one task.
-    """
-    per_task = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([key, "_task"])
-    return per_task.drop("_task").dropDuplicates([key])
+from offblock.sources.workspace import checkpointed, output_folder
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first holds it. Needs the ``update`` output mode.
 
-    For narrow rows this is cheaper than `once_per_key`, as an aggregation folds the copies before its
-    only shuffle. A row is new if the first and the last batch to see it have the same start time.
+    An aggregation folds the copies that each task reads before its only shuffle and state store, so a flood of
+    one row does not swamp a task. A row is new if the first and the last batch to see it have the same start time.
     """
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
@@ -36,6 +27,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    # A job that keeps state uses "update".
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, out: str | None = None):
@@ -66,9 +58,5 @@ class StreamJob(ABC):
         return self.read()
 
     def _on_batch(self, batch: DataFrame, version: int) -> None:
-        # State is saved only when the whole batch is evaluated, even if the tables will skip it.
-        batch.persist().write.format("noop").mode("append").save()
-        try:
-            self.store(batch, version)
-        finally:
-            batch.unpersist()
+        # State is saved when the whole batch is evaluated. That must happen once, however often the tables read it.
+        self.store(checkpointed(batch) if self.output_mode == "update" else batch, version)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offblock.functions.columns import or_zero
 from offblock.functions.delays import is_late
 from offblock.functions.flags import reaches
+from offblock.functions.times import month_index, plus_seconds
 from offblock.operators.episodes import episodes, spans
 from offblock.operators.legs import is_arrival, is_departure, to_legs, where_parsed
 from offblock.operators.skew import Lookup
@@ -89,6 +90,7 @@ class SlidingDelays(StreamJob):
             "station string, window_start timestamp_ntz, "
             "departures bigint, late bigint, delay_minutes bigint, max_delay bigint",
             ["station", "window_start"],
+            split_by=month_index("window_start"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ class SlidingDelays(StreamJob):
         keys, totals = self.windows.keys, [*_totals(), F.sum("late").alias("late")]
         windowed = batch.withColumn("window_start", F.window("atd", "3 hours", "1 hour")["start"])
         fresh = windowed.select(*self.windows.schema.names)
-        stored = self.windows.read(before=version).join(fresh.select(*keys).distinct(), keys, "left_semi")
+        months = self.windows.read(before=version, splits=self.windows.splits_of(fresh))
+        stored = months.join(fresh.select(*keys).distinct(), keys, "left_semi")
         self.windows.merge(stored.unionByName(fresh).groupBy(*keys).agg(*totals), version)
 
     def read(self) -> DataFrame:
@@ -110,11 +113,18 @@ def stream_sliding_delays(spark: SparkSession, data_dir: str, *, out: str | None
     return SlidingDelays(spark, out).catch_up(stream_table(spark, data_dir, "movements"))
 
 
+def _per_month(stretches: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    """Each stretch of time once for every ``month`` that it reaches into, or comes within a margin of."""
+    first, last = plus_seconds("first", -margin_seconds), plus_seconds("last", margin_seconds)
+    return stretches.withColumn("month", F.explode(F.sequence(month_index(first), month_index(last))))
+
+
 class DisruptionSessions(StreamJob):
     """Keeps each station's episodes of badly delayed departures.
 
     Spark's session windows close for good at a watermark. Here each batch is merged with the stored
-    episodes of its stations instead, so a departure recorded weeks late can still join two of them.
+    episodes around it instead, so a departure recorded weeks late can still join two of them. An episode is
+    stored under every month that it reaches into, so a batch finds those it can join in its own months.
     """
 
     name = "disruption_sessions"
@@ -125,9 +135,10 @@ class DisruptionSessions(StreamJob):
         self.episodes = KeyedTable(
             spark,
             f"{self.folder}/episodes",
-            "station string, first_atd timestamp_ntz, last_atd timestamp_ntz, "
-            "departures bigint, delay_minutes bigint, max_delay bigint",
-            ["station", "first_atd"],
+            "station string, first timestamp_ntz, last timestamp_ntz, "
+            "departures bigint, delay_minutes bigint, max_delay bigint, month int",
+            ["station", "first", "month"],
+            split_by=F.col("month"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -136,17 +147,20 @@ class DisruptionSessions(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         totals = _totals()
         fresh = spans(batch, ["station"], "atd", DISRUPTION_PAUSE_SECONDS, *totals)
-        stored = self.episodes.read(before=version).join(fresh, "station", "left_semi")
-        merged = episodes(stored.toDF(*fresh.columns).union(fresh), ["station"], DISRUPTION_PAUSE_SECONDS, *totals)
+        reach = _per_month(fresh, DISRUPTION_PAUSE_SECONDS)
+        nearby = self.episodes.read(before=version, splits=self.episodes.splits_of(reach))
+        stored = nearby.join(reach, ["station", "month"], "left_semi").select(*fresh.columns).distinct()
+        merged = episodes(stored.union(fresh), ["station"], DISRUPTION_PAUSE_SECONDS, *totals)
 
         # An episode whose start is no longer any episode's start has been absorbed by another.
-        before = stored.select(*self.episodes.keys, F.col("departures").alias("before"))
-        changes = merged.drop("episode").toDF(*stored.columns).join(before, self.episodes.keys, "full")
+        before = _per_month(stored).select(*self.episodes.keys, F.col("departures").alias("before"))
+        changes = _per_month(merged).join(before, self.episodes.keys, "full")
         changed = changes.where("departures IS DISTINCT FROM before")
         self.episodes.merge(changed, version, delete_when=F.col("departures").isNull())
 
     def read(self) -> DataFrame:
-        return self.episodes.read()
+        once = self.episodes.read().where(F.col("month") == month_index("first")).drop("month")
+        return once.withColumnsRenamed({"first": "first_atd", "last": "last_atd"})
 
 
 def stream_disruption_sessions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

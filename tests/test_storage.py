@@ -112,3 +112,19 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_lasting_results_have_a_fixed_place_under_the_output_root(spark):
+    session = spark.newSession()
+    session.conf.set("spark.offblock.outputDir", "/results/")
+    assert output_folder(session, None, "reports") == "/results/reports"
+
+
+def test_compaction_leaves_other_splits_and_a_large_old_layer_alone(spark, out):
+    table = KeyedTable(spark, out, "key bigint, value int", ["key"], compact_after=3, split_by=F.col("key") % 2)
+    table.replace(spark.range(100).selectExpr("id AS key", "0 AS value"))
+    for value in (1, 2):
+        table.merge(frame(spark, [(4, value)], "key bigint, value int"))
+    (folded,) = Path(out, "layer=5").glob("split=*")
+    assert [row["value"] for row in stored_rows(folded)] == [2]
+    assert values(table.read(splits=[0]), "value") == [0] * 49 + [2]
