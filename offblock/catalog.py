@@ -21,6 +21,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming, models):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            if listed.name.endswith("_sql"):
+                continue
             functions = inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction)
             found |= {name: function for name, function in functions if _is_job(name, function)}
     return dict(sorted(found.items()))

@@ -9,24 +9,43 @@ from pyspark.sql import SparkSession
 
 from offblock.catalog import jobs
 from offblock.operators.master import ALL_MONTHS
-from offblock.plans.history import load_exports
-from offblock.plans.monthly import publish_history, run_month, store_reports
+from offblock.plans import reports
+from offblock.plans.loading import load_movements, load_sorted
+from offblock.plans.monthly import publish_history, publish_reports, report_from_exports, run_month
 from offblock.plans.presets import KINDS
 from offblock.plans.publishing import deliver_as_text, inventory
 from offblock.session import build_session
+from offblock.sources import files
+from offblock.sources.exports import RefusedFile
 from offblock.sources.report_store import ReportStore
 from offblock.sources.sinks import store
+from offblock.sources.tables import FIELD_POSITIONS, read_movements
 from offblock.streaming.exports import ExportIngest, stream_exports
 
 # Enough for the master and all reports of twelve months.
 _LISTED_OUTPUTS = 200
+_CONTRACTS = {
+    "DL": reports.daytime_report,
+    "EY": reports.gross_delay_report,
+    "UA": reports.turn_rate_report,
+    "IZ": reports.tiered_report,
+}
+
+
+def _field(text: str) -> tuple[str, int]:
+    name, position = text.rsplit("=", 1)
+    return name, int(position)
+
+
+def _name_refused(refused: Sequence[RefusedFile]) -> None:
+    for file in refused:
+        print(f"refused: {file}")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result = run_month(spark, args.exports, args.month, args.out, encoding=args.encoding)
     result.outputs.orderBy("output_name").show(_LISTED_OUTPUTS, truncate=False)
-    for file in result.refused:
-        print(f"refused: {file}")
+    _name_refused(result.refused)
     if args.csv:
         print("\n".join(deliver_as_text(ReportStore(spark, args.out, [args.month]), args.csv)))
 
@@ -37,19 +56,38 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = KINDS[args.kind].report(args.carrier, args.minutes, args.name)
-    rows = store_reports(spark, args.data_dir, [report], args.month, args.out)
-    print(f"{report.name}: {rows.count()} rows, {rows.where('flagged').count()} flagged")
+    if args.contract:
+        report = _CONTRACTS[args.contract](*filter(None, [args.name]))
+    elif args.minutes is None:
+        raise SystemExit("--carrier needs --minutes")
+    else:
+        report = KINDS[args.kind].report(args.carrier, args.minutes, args.name)
+    if files.matching(spark, args.source, "movements.parquet"):
+        if args.field:
+            raise SystemExit("--field needs export files")
+        stored = publish_reports(read_movements(spark, args.source), [report], args.month, args.out)
+    else:
+        stored = report_from_exports(spark, args.source, args.month, report, args.out, dict(args.field), args.encoding)
+    _name_refused(stored.refused)
+    print(f"{report.name}: {stored.rows.count()} rows", *[f"in {path}" for path in stored.paths])
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    loaded = load_exports(spark, args.exports, args.out, encoding=args.encoding)
-    print(f"{loaded.rows.count()} rows loaded, {len(loaded.refused)} files refused")
+    loaded = load_movements(spark, args.exports, args.out, args.encoding)
+    _name_refused(loaded.refused)
+    print(f"the table movements in {args.out} now has {loaded.rows.count()} rows")
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    fields = dict(args.field) or FIELD_POSITIONS
+    loaded = load_sorted(spark, args.exports, args.out, list(fields.values()), list(fields), args.encoding)
+    _name_refused(loaded.refused)
+    print(f"{loaded.rows.count()} rows are in {args.out}/sorted_exports")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     job = ExportIngest(spark, args.out)
-    job.start(stream_exports(spark, args.exports), args.every).awaitTermination()
+    job.start(stream_exports(spark, args.exports, encoding=args.encoding), args.every).awaitTermination()
     print(f"{job.read().count()} legs stored, {job.refused.read().count()} files refused")
 
 
@@ -68,32 +106,44 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offblock", description="Airport delay and surcharge reporting on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    inputs = {"exports": "an export file or a folder of them", "data_dir": "the folder of the input tables"}
+    inputs = {
+        "exports": "an export file or a folder of them",
+        "data_dir": "the folder of the input tables",
+        "source": "the folder of the input tables, or else export files",
+    }
 
     def command(name: str, action, source: str, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
         added.add_argument(source, help=inputs[source])
         added.add_argument("--out", required=True, help="the folder to write to")
+        if source != "data_dir":
+            added.add_argument("--encoding", default="UTF-8", help="UTF-8, or a one-byte encoding such as cp1252")
         return added
 
+    def add_fields(added: argparse.ArgumentParser, summary: str) -> None:
+        added.add_argument("--field", type=_field, action="append", default=[], metavar="NAME=POSITION", help=summary)
+
     run = command("run", _run, "exports", "make a month's master and nine reports from export files")
     run.add_argument("--month", type=int, choices=ALL_MONTHS, required=True)
-    run.add_argument("--encoding", default="UTF-8")
     run.add_argument("--csv", metavar="FOLDER", help="also write each output there as CSV, for spreadsheets")
 
     publish = command("publish", _publish, "data_dir", "make the masters and reports of several months")
     publish.add_argument("--months", type=int, choices=ALL_MONTHS, nargs="+", default=ALL_MONTHS)
 
-    report = command("report", _report, "data_dir", "make a threshold report for any carrier")
+    report = command("report", _report, "source", "make one report: a contract's, or a threshold for any carrier")
     report.add_argument("--month", type=int, choices=ALL_MONTHS, required=True)
+    subject = report.add_mutually_exclusive_group(required=True)
+    subject.add_argument("--contract", type=str.upper, choices=_CONTRACTS)
+    subject.add_argument("--carrier")
     report.add_argument("--kind", choices=KINDS, default="delay")
-    report.add_argument("--carrier", required=True)
-    report.add_argument("--minutes", type=int, required=True)
-    report.add_argument("--name", help="by default like Delays_CZ_120")
+    report.add_argument("--minutes", type=int)
+    report.add_argument("--name", help="by default the contract's usual one, or like Delays_CZ_120")
+    add_fields(report, "a further export field to show in the EY report")
 
-    load = command("load", _load, "exports", "load export files into a table")
-    load.add_argument("--encoding", default="UTF-8")
+    command("load", _load, "exports", "add the new export files to the table movements in a data folder")
+    extract = command("extract", _extract, "exports", "store fields of export files in schedule order")
+    add_fields(extract, "a field to pick; by default those of a movement")
 
     ingest = command("ingest", _ingest, "exports", "take in the export files that are new in a folder")
     ingest.add_argument("--every", help="keep watching at this interval, such as '1 minute'")

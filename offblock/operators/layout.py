@@ -38,7 +38,9 @@ def with_times(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def with_schedule(table: DataFrame) -> DataFrame:
-    """Give the table a typed ``std``, from its own ``std`` or else from ``std_1`` and ``std_2``."""
+    """Give the table a typed ``std``: from its own ``std``, else from ``std_1`` and ``std_2``, else null."""
     if "std" in table.columns:
         return with_times(table, ["std"])
-    return require_columns(table, ["std_1", "std_2"]).withColumn("std", scheduled_time("std_1", "std_2"))
+    if {"std_1", "std_2"} <= set(table.columns):
+        return table.withColumn("std", scheduled_time("std_1", "std_2"))
+    return table.withColumn("std", F.lit(None).cast("timestamp_ntz"))

@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.vocabulary import ARRIVAL
+from offblock.functions.vocabulary import ARRIVAL, DEPARTURE
 from offblock.operators.legs import is_arrival, is_departure, leg_field, to_legs, where_parsed
-from offblock.operators.skew import Lookup
+from offblock.operators.skew import Lookup, hot_in_sample, salted_join, sample_fraction
 from offblock.sources.report_store import MONTH
+from offblock.sources.workspace import checkpointed
 
 MASTER_COLUMNS = (
     "id", "ad", "transport", "flt_type", "reg", "model", "mtow", "seats", "stand", "iata", "flt_n",
     "origin", "dest", "std", "atd", "dly_real", "dly_1", "dly_1_t", "dly_2", "dly_2_t", "atot",
 )
+# A struct of the caller's own columns. Packed like this, they cannot clash with the columns of a leg.
+EXTRAS = "_extras"
 ALL_MONTHS = tuple(range(1, 13))
 DEFAULT_MONTH = 3
 
@@ -30,12 +33,11 @@ def departures_in(movements: DataFrame, months: Sequence[int]) -> DataFrame:
     return where_parsed(to_legs(movements).where(is_departure()), F.month("std").isin(list(months)))
 
 
-def months_of_ids(movements: DataFrame, months: Sequence[int]) -> DataFrame:
-    """Each id that departs in the months, of any year, with those of the ``months`` in which it does."""
-    chosen = departures_in(movements, months).where(F.col("id").isNotNull())
+def months_of_ids(departures: DataFrame) -> DataFrame:
+    """Each id of some dated departures, with the numbers of the ``months`` in which it departs."""
     # One bit per month keeps the aggregate at a fixed width, which Spark hashes instead of sorting.
-    masks = chosen.groupBy("id").agg(F.expr("bit_or(shiftleft(1, month(std))) AS mask"))
-    unpacked = F.filter(F.lit(list(months)), lambda month: F.bit_get("mask", month) == 1)
+    masks = departures.dropna(subset="id").groupBy("id").agg(F.expr("bit_or(shiftleft(1, month(std))) AS mask"))
+    unpacked = F.filter(F.lit(list(ALL_MONTHS)), lambda month: F.bit_get("mask", month) == 1)
     return masks.select("id", unpacked.alias("months"))
 
 
@@ -43,20 +45,27 @@ def masters(movements: DataFrame, months: Sequence[int]) -> DataFrame:
     """The masters of the given month numbers, told apart by ``month_no``. Repeated legs stay.
 
     An arrival belongs to the month of its departure, whatever its own date, and so can be in several
-    masters. Only the movements that are kept get parsed in full. ``src_order`` stays beside the
-    master's columns to tell which of two legs is later.
+    masters. ``src_order`` stays beside the master's columns to tell which of two legs is later, and so does a
+    column `EXTRAS`. The history is scanned twice, for the departures and for their arrivals. Little more than the
+    rows that are kept gets shuffled or parsed in full.
     """
-    departing = Lookup(months_of_ids(movements, months), on=["id"])
-    linked = departing.join(movements, spread_by="src_order", how="left")
-    if not departing.is_small:
-        # The join shuffles, so it pays to parse each schedule once more and leave other months behind.
-        linked = linked.where((leg_field("ad") == ARRIVAL) | F.month(leg_field("std")).isin(list(months)))
-    legs = to_legs(linked).where(F.col("months").isNotNull() | F.col("id").isNull())
-    own_month = F.month("std")
-    months_of_leg = F.when(is_arrival(), F.col("months")).when(
-        is_departure() & own_month.isin(list(months)), F.array(own_month)
-    )
-    return legs.select(*MASTER_COLUMNS, "src_order", F.explode(months_of_leg).alias(MONTH))
+    check_months(months)
+    columns = [*MASTER_COLUMNS, "src_order", *({EXTRAS} & set(movements.columns))]
+    arrives = leg_field("ad") == ARRIVAL
+    departs = (leg_field("ad") == DEPARTURE) & F.month(leg_field("std")).isin(list(months))
+    # The first scan also draws the sample of arrivals that tells which ids are hot.
+    sampled = arrives & (F.pmod(F.xxhash64("src_order"), F.lit(round(1 / sample_fraction(movements)))) == 0)
+    first_scan = checkpointed(to_legs(movements.where(departs | sampled)).select(*columns))
+    departures = first_scan.where(is_departure())
+
+    departing, arrivals = Lookup(months_of_ids(departures), on=["id"]), movements.where(arrives)
+    if departing.is_small:
+        linked = arrivals.join(departing.hinted, "id")
+    else:
+        hot = hot_in_sample(first_scan.where(is_arrival()), ["id"])
+        linked = salted_join(departing.likely_matches(arrivals), departing.table, ["id"], hot, "src_order")
+    own_arrivals = to_legs(linked).select(*columns, F.explode("months").alias(MONTH))
+    return departures.withColumn(MONTH, F.month("std")).unionByName(own_arrivals)
 
 
 def master_order() -> list[Column]:

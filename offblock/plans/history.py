@@ -1,4 +1,4 @@
-"""Tables over the whole history, with no month chosen: loaded, typed, ordered and paired movements."""
+"""Tables over the whole history, with no month chosen: typed, ordered and paired movements."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +23,11 @@ from offblock.operators.rotations import (
 )
 from offblock.operators.sequences import numbered
 from offblock.operators.skew import Lookup
-from offblock.sources.exports import Exports, read_exports
 from offblock.sources.sinks import store, store_split
 from offblock.sources.tables import read_movements
 from offblock.sources.workspace import output_folder
 
 
-def load_exports(spark: SparkSession, exports: str, out: str, **selection) -> Exports:
-    """Load export files into the table ``<out>/loaded_exports``, naming the files that were refused.
-
-    `selection` is passed to `read_exports`; by default the fields of a movement are loaded.
-    """
-    loaded = read_exports(spark, exports, **selection)
-    return Exports(store(loaded.rows, f"{out}/loaded_exports"), loaded.refused)
-
-
 def in_schedule_order(movements: DataFrame) -> DataFrame:
     """The rows sorted by scheduled time, undated ones last, with their place in ``seq_no``."""
     return numbered(with_schedule(movements), [F.asc_nulls_last("std"), F.asc("src_order")], "seq_no")

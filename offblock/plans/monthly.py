@@ -1,8 +1,7 @@
 """The monthly jobs: a month's master table, its carrier reports, and the run that makes them all."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +12,21 @@ from offblock.functions.tariffs import DL_DAYTIME
 from offblock.operators.layout import require_columns
 from offblock.operators.master import ALL_MONTHS, DEFAULT_MONTH, MASTER_COLUMNS, check_months, master_order, masters
 from offblock.plans import reports
-from offblock.plans.publishing import MASTER_NAME, inventory, publish, report_outputs, text_folder, write_master
+from offblock.plans.publishing import (
+    MASTER_NAME,
+    check_names,
+    inventory,
+    master_outputs,
+    publish,
+    report_outputs,
+    text_folder,
+)
 from offblock.plans.reports import SUITE, Report
 from offblock.sources import files
-from offblock.sources.exports import RefusedFile, read_exports
-from offblock.sources.report_store import MONTH, OUTPUT, ReportStore
+from offblock.sources.exports import POSITIONS, RefusedFile, read_exports
+from offblock.sources.report_store import MONTH, OUTPUT, ReportStore, new_run_name
 from offblock.sources.sinks import store_delimited
-from offblock.sources.tables import read_movements, table_path
+from offblock.sources.tables import FIELDS, read_movements, table_path
 from offblock.sources.workspace import checkpointed, output_folder
 
 # The columns by which the rows of different reports can be compared.
@@ -37,6 +44,15 @@ class RunResult:
     refused: list[RefusedFile]
 
 
+@dataclass(frozen=True)
+class StoredReports:
+    """The stored rows of some reports, the folders of those that have rows, and any export files refused."""
+
+    rows: DataFrame
+    paths: list[str]
+    refused: Sequence[RefusedFile] = ()
+
+
 def run_month(
     spark: SparkSession,
     exports: str,
@@ -51,10 +67,10 @@ def run_month(
     replaces the month's outputs.
     """
     check_months([month])
-    run_key = files.fingerprint(spark, exports)
+    input_key = files.fingerprint(spark, exports)
     loaded = read_exports(spark, exports, encoding=encoding)
     store = ReportStore(spark, out, [month])
-    publish(loaded.rows, store, suite, f"{run_key}:{encoding}")
+    publish(loaded.rows, store, suite, f"{input_key}:{encoding}")
     return RunResult(inventory(store, suite).drop(MONTH), loaded.refused)
 
 
@@ -63,8 +79,8 @@ def publish_history(
 ) -> ReportStore:
     """Like `run_month`, but from the ``movements`` table and for any number of months in one job."""
     store = ReportStore(spark, out, months)
-    run_key = files.fingerprint(spark, table_path(data_dir, "movements"))
-    publish(read_movements(spark, data_dir), store, suite, run_key)
+    input_key = files.fingerprint(spark, table_path(data_dir, "movements"))
+    publish(read_movements(spark, data_dir), store, suite, input_key)
     return store
 
 
@@ -77,23 +93,55 @@ def monthly_movements(
     spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH, out: str | None = None
 ) -> DataFrame:
     """Store a month's master table: its departures and their arrivals, normalised, with their delay."""
-    store = ReportStore(spark, output_folder(spark, out, "reports"), [month])
-    return write_master(read_movements(spark, data_dir), store).select(*MASTER_COLUMNS)
+    return _store_masters(spark, data_dir, [month], out).select(*MASTER_COLUMNS)
 
 
 def master_sink(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store the masters of all twelve months in one write, without any report."""
-    store = ReportStore(spark, output_folder(spark, out, "reports"), ALL_MONTHS)
-    return write_master(read_movements(spark, data_dir), store).select(MONTH, *MASTER_COLUMNS)
+    return _store_masters(spark, data_dir, ALL_MONTHS, out).select(MONTH, *MASTER_COLUMNS)
+
+
+def _store_masters(spark: SparkSession, data_dir: str, months: Sequence[int], out: str | None) -> DataFrame:
+    outputs = master_outputs(read_movements(spark, data_dir), months)
+    return ReportStore(spark, output_folder(spark, out, "reports"), months, MASTER_NAME).replace(outputs)
+
+
+def publish_reports(movements: DataFrame, alike: Sequence[Report], month: int, out: str) -> StoredReports:
+    """Store one report, or several of one kind, without storing the master.
+
+    Equal reports count once, and different ones need different names. They are a series of their own, so a
+    rerun replaces them and leaves the month's suite alone.
+    """
+    alike = list({(report.name, report.terms()): report for report in alike}.values())
+    check_names(alike)
+    legs = reports.report_legs(require_columns(masters(movements, [month]), alike[0].required))
+    outputs = report_outputs(checkpointed(reports.pair(legs, alike)), alike)
+    store = ReportStore(movements.sparkSession, out, [month], series="+".join(sorted(outputs.names)))
+    return StoredReports(store.replace(outputs).drop(MONTH, OUTPUT), list(store.folders(outputs.names).values()))
+
+
+def report_from_exports(
+    spark: SparkSession,
+    exports: str,
+    month: int,
+    report: Report,
+    out: str,
+    extra_fields: Mapping[str, int] | None = None,
+    encoding: str = "UTF-8",
+) -> StoredReports:
+    """Go from export files straight to one report. The EY report also shows `extra_fields`, given by position."""
+    check_months([month])
+    extras = dict(extra_fields or {})
+    loaded = read_exports(spark, exports, [*POSITIONS, *extras.values()], [*FIELDS, *extras], encoding)
+    stored = publish_reports(reports.with_extras(loaded.rows, list(extras)), [report], month, out)
+    return replace(stored, refused=loaded.refused)
 
 
 def store_reports(
     spark: SparkSession, data_dir: str, alike: Sequence[Report], month: int, out: str | None = None
 ) -> DataFrame:
-    """Store one report, or several of one kind, without storing the master. Returns the stored rows."""
-    legs = reports.report_legs(require_columns(read_master(spark, data_dir, month), alike[0].required))
-    store = ReportStore(spark, output_folder(spark, out, "reports"), [month])
-    return store.replace(report_outputs(checkpointed(reports.pair(legs, alike)), alike)).select(*alike[0].layout)
+    """The rows that `publish_reports` stores from the ``movements`` table."""
+    return publish_reports(read_movements(spark, data_dir), alike, month, output_folder(spark, out, "reports")).rows
 
 
 def dl_surcharges(
@@ -173,17 +221,22 @@ def skip_empty_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    suite: Sequence[Report] = SUITE,
+    prospects: Sequence[tuple] = (("NEW", 60),),
     month: int = DEFAULT_MONTH,
+    out: str | None = None,
 ) -> DataFrame:
-    """Tell, without writing anything, which of a month's reports would be skipped for having no rows."""
-    keys = checkpointed(read_master(spark, data_dir, month).select("src_order", "id", "ad", "iata", "std"))
-    legs = reports.report_legs(reports.conformed(keys))
-    counts = [
-        reports.pair(legs, [report]).agg(F.lit(report.name).alias(OUTPUT), F.count("*").alias("row_count"))
-        for report in suite
-    ]
-    return reduce(DataFrame.union, counts).withColumn("skipped", F.col("row_count") == 0)
+    """Publish a month with reports for carriers that may not fly yet, and tell which were skipped as empty.
+
+    Each of the `prospects` is a carrier and its minutes of net delay.
+    """
+    suite = [*SUITE, *[reports.LATE_DEPARTURES.report(*terms) for terms in prospects]]
+    stored = inventory(publish_history(spark, data_dir, [month], output_folder(spark, out, "reports"), suite), suite)
+    return stored.where(F.col(OUTPUT) != MASTER_NAME).select(OUTPUT, "row_count", (~F.col("written")).alias("skipped"))
+
+
+def _deliver(rows: DataFrame, name: str, month: int, out: str | None) -> DataFrame:
+    path = text_folder(output_folder(rows.sparkSession, out, "text"), new_run_name(), month, name)
+    return store_delimited(rows, path)
 
 
 def report_text_export(
@@ -191,15 +244,14 @@ def report_text_export(
 ) -> DataFrame:
     """Deliver a month's master as comma-separated text with day-first times, for spreadsheet users."""
     master = checkpointed(read_master(spark, data_dir, month)).orderBy(*master_order()).select(*MASTER_COLUMNS)
-    return store_delimited(master, text_folder(output_folder(spark, out, "text"), month, MASTER_NAME))
+    return _deliver(master, MASTER_NAME, month, out)
 
 
 def report_sink(
     spark: SparkSession, data_dir: str, *, report: Report = SUITE[0], month: int = DEFAULT_MONTH, out: str | None = None
 ) -> DataFrame:
-    """Deliver a carrier report, by default DL's, as comma-separated text that the carrier can open."""
-    rows = report.build(read_master(spark, data_dir, month))
-    return store_delimited(rows, text_folder(output_folder(spark, out, "text"), month, report.name))
+    """Deliver a carrier report, by default DL's, as comma-separated text; nothing if it has no rows."""
+    return _deliver(report.build(checkpointed(read_master(spark, data_dir, month))), report.name, month, out)
 
 
 def station_flags() -> dict[str, Column]:

@@ -112,9 +112,9 @@ ALL_MONTHS_BACKFILL = statement(
 MASTER_SINK = statement(
     " UNION ALL ".join(f"SELECT {month} AS month_no, {_MASTER} FROM {sql.master_of(month)}" for month in range(1, 13))
 )
-SKIP_EMPTY_REPORT = statement(
-    f"SELECT output_name, row_count, row_count = 0 AS skipped FROM ({output_counts()}) WHERE output_name <> 'output'"
-)
+SKIP_EMPTY_REPORT = statement(f"""
+    SELECT output_name, row_count, row_count = 0 AS skipped FROM ({output_counts()}) WHERE output_name <> 'output'
+    UNION ALL SELECT 'Delays_NEW_60', count(*), count(*) = 0 FROM ({_delays('master', 'NEW', 60)})""")
 
 DELTA_SURCHARGES = statement(_dl("legs"))
 ETIHAD_DELAYS = statement(_ey("legs"))

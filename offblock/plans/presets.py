@@ -50,7 +50,7 @@ def preset_reports(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_M
 
 def publish_presets(master: DataFrame, presets: DataFrame, store: ReportStore) -> DataFrame:
     """Store each distinct preset's report under its default name, and tell what was written where."""
-    master, published = checkpointed(master), []
+    master, outputs = checkpointed(master), []
     for report_kind, kind in KINDS.items():
         name = F.concat_ws("_", F.lit(kind.prefix), "carrier", F.col("min_minutes").cast("string"))
         distinct = (
@@ -61,9 +61,9 @@ def publish_presets(master: DataFrame, presets: DataFrame, store: ReportStore) -
         # One name per folder to be written: a list that grows with the configuration, not the flights.
         names = [row[OUTPUT] for row in distinct.select(OUTPUT).collect()]
         order = [F.asc_nulls_last(column) for column in kind.sort_by]
-        store.replace(Outputs.sorted_by(preset_rows(master, distinct, report_kind), names, kind.layout, order))
-        published += names
-    return store.inventory(published, ["flagged"])
+        outputs.append(Outputs(preset_rows(master, distinct, report_kind), names, kind.layout, order))
+    store.replace(*outputs)
+    return store.inventory([name for some in outputs for name in some.names], ["flagged"])
 
 
 def preset_report_folders(
@@ -73,6 +73,6 @@ def preset_report_folders(
 
     With `paths`, the list also tells where each report was written.
     """
-    store = ReportStore(spark, output_folder(spark, out, "reports"), [month])
+    store = ReportStore(spark, output_folder(spark, out, "reports"), [month], series="presets")
     stored = publish_presets(read_master(spark, data_dir, month), read_presets(spark, data_dir), store)
     return stored.withColumnRenamed(OUTPUT, "report_name").drop(MONTH, *([] if paths else ["path"]))

@@ -1,8 +1,7 @@
 """Storing the master and the reports of one or more months, so that a failed run can be resumed."""
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
@@ -14,59 +13,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.legs import to_legs
-from offblock.operators.master import MASTER_COLUMNS, check_months, master_order, masters
+from offblock.operators.master import EXTRAS, MASTER_COLUMNS, check_months, master_order, masters
 from offblock.plans.reports import SUITE, Pairing, Report, pair, report_legs
 from offblock.sources import files
-from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore, RunLog
+from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore, folder_name
 from offblock.sources.sinks import store_delimited
 from offblock.sources.workspace import checkpointed
 
-logger = logging.getLogger(__name__)
-
 MASTER_NAME = "output"
 _STORED_MASTER = (*MASTER_COLUMNS, "src_order")
 _SIDE_BY_SIDE = 8
 
 
-def write_master(movements: DataFrame, store: ReportStore) -> DataFrame:
-    """Replace the master of each of the store's months, and return the stored rows."""
-    # Sorting samples its input before it reads it, which would parse the whole history twice.
-    master = checkpointed(masters(movements, store.months)).withColumn(OUTPUT, F.lit(MASTER_NAME))
-    return store.replace(Outputs.sorted_by(master, [MASTER_NAME], _STORED_MASTER, master_order())).drop(OUTPUT)
+def check_names(reports: Sequence[Report]) -> None:
+    """Raise `ValueError` if two outputs would share a folder."""
+    names = [MASTER_NAME, *[report.name for report in reports]]
+    if len(set(names)) < len(names):
+        raise ValueError(f"each output needs a name of its own, got {names}")
+
+
+def master_outputs(movements: DataFrame, months: Sequence[int]) -> Outputs:
+    """The master of each month, ready to be stored."""
+    # Sorting samples its input before it reads it, which would scan the history once more.
+    master = checkpointed(masters(movements, months)).withColumn(OUTPUT, F.lit(MASTER_NAME))
+    return Outputs(master, [MASTER_NAME], _STORED_MASTER, master_order())
 
 
 def report_outputs(paired: DataFrame, alike: Sequence[Report]) -> Outputs:
     """Reports with the same pairing, layout and order, ready to be stored in a single write."""
     first = alike[0]
-    needed = dict.fromkeys([*first.layout, *first.sort_by, MONTH])
+    needed = dict.fromkeys([*first.layout, *first.sort_by, *({MONTH, EXTRAS} & set(paired.columns))])
     rows = [report.assess(paired).select(*needed, F.lit(report.name).alias(OUTPUT)) for report in alike]
     names = [report.name for report in alike]
-    return Outputs.sorted_by(reduce(DataFrame.union, rows), names, first.layout, first.order())
+    return Outputs(reduce(DataFrame.union, rows), names, first.columns(paired), first.order())
 
 
 @contextmanager
-def _computing(legs: DataFrame, reports: Sequence[Report]) -> Iterator[Iterator[Outputs]]:
-    """Compute the reports side by side and hand them over in order; an error is raised in its turn.
-
-    Reports that pair their legs in the same way share that work.
-    """
-    groups = [list(alike) for _, alike in groupby(reports, key=attrgetter("pairing", "layout", "sort_by"))]
+def _prepared(legs: DataFrame, reports: Sequence[Report]) -> Iterator[Iterator[Outputs]]:
+    """Make each pairing once, side by side, and hand the reports over in order; an error is raised in its turn."""
+    likeness = attrgetter("pairing", "layout", "sort_by", "keeps_extras")
+    groups = [list(alike) for _, alike in groupby(reports, key=likeness)]
     pool = ThreadPoolExecutor(_SIDE_BY_SIDE)
 
-    def submit(work: Callable, *arguments) -> Future:
-        # Each thread gets its own copy of the caller's job group and other local properties.
-        return pool.submit(inheritable_thread_target(legs.sparkSession)(work), *arguments)
-
     def pair_once(pairing: Pairing) -> DataFrame:
         return checkpointed(pair(legs, [report for report in reports if report.pairing is pairing]))
 
-    def compute(paired: Future, alike: list[Report]) -> Outputs:
-        return report_outputs(paired.result(), alike).computed()
-
     try:
-        paired = {pairing: submit(pair_once, pairing) for pairing in dict.fromkeys(r.pairing for r in reports)}
-        outputs = [submit(compute, paired[alike[0].pairing], alike) for alike in groups]
-        yield map(Future.result, outputs)
+        # Each thread gets its own copy of the caller's job group and other local properties.
+        paired = {
+            pairing: pool.submit(inheritable_thread_target(legs.sparkSession)(pair_once), pairing)
+            for pairing in dict.fromkeys(report.pairing for report in reports)
+        }
+        yield (report_outputs(paired[alike[0].pairing].result(), alike) for alike in groups)
     finally:
         pool.shutdown(cancel_futures=True)
 
@@ -77,54 +75,49 @@ def inventory(store: ReportStore, reports: Sequence[Report] = SUITE) -> DataFram
     return store.inventory([MASTER_NAME, *[report.name for report in reports]], flags)
 
 
-def text_folder(folder: str, month: int, name: str) -> str:
-    """Where the CSV files of a month's output go."""
-    return f"{folder}/{quote(name, safe='')}_{month:02}"
+def text_folder(folder: str, run: str, month: int, name: str) -> str:
+    """Where a run puts the CSV files of a month's output."""
+    return f"{folder}/{run}/{quote(folder_name(name), safe='')}_{month:02}"
 
 
 def deliver_as_text(store: ReportStore, folder: str, reports: Sequence[Report] = SUITE) -> list[str]:
-    """Copy the stored outputs to `folder` as CSV for spreadsheets, and return the paths written."""
-    layouts = {MASTER_NAME: (MASTER_COLUMNS, master_order())}
-    layouts |= {report.name: (report.layout, report.order()) for report in reports}
-    paths = []
-    for (month, name), stored in store.folders(list(layouts)).items():
-        columns, order = layouts[name]
-        paths.append(text_folder(folder, month, name))
-        store_delimited(store.spark.read.parquet(files.literal(stored)).orderBy(*order).select(*columns), paths[-1])
+    """Copy a run's outputs to a folder of its own under `folder`, as CSV for spreadsheets; returns the paths."""
+    by_name, paths = {report.name: report for report in reports}, []
+    for (month, name), stored in store.folders([MASTER_NAME, *by_name]).items():
+        rows = store.spark.read.parquet(files.literal(stored))
+        if name == MASTER_NAME:
+            rows = rows.orderBy(*master_order()).select(*MASTER_COLUMNS)
+        else:
+            # A report may break its ties by a column that it does not show.
+            rows = rows.orderBy(*[F.asc_nulls_last(key) for key in by_name[name].sort_by if key in rows.columns])
+        paths.append(text_folder(folder, store.runs[month], month, name))
+        store_delimited(rows, paths[-1])
     return paths
 
 
 def publish(
-    movements: DataFrame, store: ReportStore, reports: Sequence[Report] = SUITE, run_key: str | None = None
+    movements: DataFrame, store: ReportStore, reports: Sequence[Report] = SUITE, input_key: str | None = None
 ) -> None:
     """Write the master and then the reports, in order, for all of the store's months at once.
 
-    An error stops the run and reaches the caller; what was complete stays in place. `run_key`
-    identifies the input. If the last run had the same key and did not finish, its complete
-    outputs are not redone. In every other case all outputs are replaced.
+    An error stops the run and reaches the caller. What was complete stays in place, and the last finished run
+    still counts. `input_key` identifies the movements. If the newest run had the same key, did not finish, and
+    stored nothing under terms that have changed since, it is resumed. In every other case all is made afresh.
     """
     check_months(store.months)
-    names = [MASTER_NAME, *[report.name for report in reports]]
-    if len(set(names)) < len(names):
-        raise ValueError(f"each output needs a name of its own, got {names}")
-
-    log = RunLog(store)
-    completed = log.resumable(run_key)
-    log.record(run_key, completed)
+    check_names(reports)
+    by_name = {report.name: report for report in reports}
 
-    def complete(outputs: Sequence[str]) -> None:
-        completed.extend(outputs)
-        log.record(run_key, completed)
-        logger.info("completed %s for months %s under %s", outputs, store.months, store.root)
+    def terms_of(name: str) -> str | None:
+        return by_name[name].terms() if name in by_name else {MASTER_NAME: str(store.months)}.get(name)
 
+    completed = store.begin(input_key, terms_of)
     if MASTER_NAME not in completed:
-        write_master(movements, store)
-        complete([MASTER_NAME])
+        store.write(master_outputs(movements, store.months), terms_of)
     schema = to_legs(movements).select(*_STORED_MASTER).schema
     master = report_legs(store.read([MASTER_NAME], schema).drop(OUTPUT))
 
-    with _computing(master, [report for report in reports if report.name not in completed]) as pending:
+    with _prepared(master, [report for report in reports if report.name not in completed]) as pending:
         for outputs in pending:
-            store.replace(outputs)
-            complete(outputs.names)
-    log.record(run_key, completed, finished=True)
+            store.write(outputs, terms_of)
+    store.finish()

@@ -4,6 +4,8 @@ A report is a value. ``report.build(master)`` gives its rows, and `offblock.plan
 any list of reports together. Thresholds only set flags; they never remove a row.
 """
 
+import hashlib
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +17,7 @@ from offblock.functions import delays, flags, tariffs
 from offblock.functions.text import cleaned
 from offblock.operators.layout import laid_out, require_columns, with_times
 from offblock.operators.legs import is_departure, with_measures
-from offblock.operators.master import MASTER_COLUMNS
+from offblock.operators.master import EXTRAS, MASTER_COLUMNS
 from offblock.operators.rotations import arrivals_with_any_departure, departures_with_any_arrival, own_rotations
 from offblock.sources.report_store import MONTH
 
@@ -41,7 +43,10 @@ Pairing = Callable[[DataFrame, Column, Sequence[str]], DataFrame]
 
 @dataclass(frozen=True)
 class Report:
-    """One carrier's report. `findings` gives the columns that it adds to the rows of its `pairing`."""
+    """One carrier's report. `findings` gives the columns that it adds to the rows of its `pairing`.
+
+    A report that `keeps_extras` also shows the master's other columns, before its flags.
+    """
 
     name: str
     carriers: tuple[str, ...]
@@ -51,11 +56,27 @@ class Report:
     flags: tuple[str, ...] = ("flagged",)
     sort_by: tuple[str, ...] = ("std", "id")
     required: tuple[str, ...] = REQUIRED_COLUMNS
+    keeps_extras: bool = False
 
     def build(self, master: DataFrame, handling_codes: Collection[int] = delays.HANDLING_CODES) -> DataFrame:
         """The sorted report on any table with the master's columns; `KeyError` if needed ones are absent."""
         legs = report_legs(conformed(require_columns(master, self.required)), handling_codes)
-        return self.assess(pair(legs, [self])).orderBy(*self.order()).select(*self.layout)
+        return self.assess(pair(legs, [self])).orderBy(*self.order()).select(*self.columns(legs))
+
+    def columns(self, rows: DataFrame) -> list[Column]:
+        """What the report shows of these rows."""
+        shown = [F.col(name) for name in self.layout]
+        if self.keeps_extras and EXTRAS in rows.columns:
+            names = [name for name in rows.schema[EXTRAS].dataType.names if name not in self.layout]
+            before_flags = len(shown) - len(self.flags)
+            shown[before_flags:before_flags] = [F.col(EXTRAS)[name].alias(name) for name in names]
+        return shown
+
+    def terms(self) -> str:
+        """A digest of all that decides the report's rows, such as its carriers, thresholds and rates."""
+        rules = (self.carriers, self.pairing.__name__, self.findings(), self.layout, self.sort_by, self.keeps_extras)
+        # Spark numbers the variables of a lambda afresh each time that an expression is built.
+        return hashlib.sha256(re.sub(r"\b([xyz])_\d+", r"\1", repr(rules)).encode()).hexdigest()
 
     def assess(self, paired: DataFrame) -> DataFrame:
         """This report's rows of a pairing, which may also hold other carriers, with its findings."""
@@ -67,11 +88,19 @@ class Report:
         return [F.asc_nulls_last(name) for name in self.sort_by]
 
 
+def with_extras(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pack the named columns for the reports that keep a caller's own."""
+    quoted = [F.col("`" + name.replace("`", "``") + "`") for name in names]
+    return table.withColumn(EXTRAS, F.struct(*quoted)).drop(*names) if names else table
+
+
 def conformed(master: DataFrame) -> DataFrame:
     """Bring a master from elsewhere into the shape of ours: all columns, typed times, clean directions."""
-    extras = [name for name in ("src_order", MONTH) if name in master.columns]
-    master = with_times(laid_out(master, [*MASTER_COLUMNS, *extras]), ["std", "atd"])
-    if "src_order" not in extras:
+    beside = ("src_order", MONTH, EXTRAS)
+    master = with_extras(master, [name for name in master.columns if name not in (*MASTER_COLUMNS, *beside)])
+    kept = [name for name in beside if name in master.columns]
+    master = with_times(laid_out(master, [*MASTER_COLUMNS, *kept]), ["std", "atd"])
+    if "src_order" not in kept:
         master = master.withColumn("src_order", F.struct(*MASTER_COLUMNS))
     if not isinstance(master.schema["dly_real"].dataType, NumericType):
         master = master.withColumn("dly_real", delays.delay("std", "atd"))
@@ -119,6 +148,7 @@ def gross_delay_report(
         (*MASTER_COLUMNS, "flagged"),
         sort_by=("std", "src_order"),
         required=("ad", "iata", "std", "atd"),
+        keeps_extras=True,
     )
 
 

@@ -6,6 +6,7 @@ No master is made first, so undated departures take part, and legs without an id
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.operators.legs import read_legs
+from offblock.operators.master import MASTER_COLUMNS
 from offblock.plans import reports
 
 
@@ -16,7 +17,7 @@ def delta_surcharges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etihad_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review all EY departures against the one-hour threshold."""
-    return reports.gross_delay_report().build(read_legs(spark, data_dir))
+    return reports.gross_delay_report().build(read_legs(spark, data_dir).select(*MASTER_COLUMNS, "src_order"))
 
 
 def united_turn_rates(spark: SparkSession, data_dir: str) -> DataFrame:

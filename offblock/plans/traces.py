@@ -11,6 +11,7 @@ from offblock.functions import delays, flags, tariffs, times
 from offblock.functions.text import cleaned
 from offblock.functions.vocabulary import VOCABULARIES, translated
 from offblock.operators import layout
+from offblock.operators.current import read_rotations
 from offblock.operators.legs import (
     SLOTS,
     has_direction,
@@ -21,7 +22,7 @@ from offblock.operators.legs import (
     without_missing_tokens,
 )
 from offblock.operators.master import DEFAULT_MONTH, departures_in, months_of_ids
-from offblock.operators.rotations import as_arrivals, as_departures, rotations
+from offblock.operators.rotations import as_arrivals, as_departures
 from offblock.plans.monthly import read_master
 from offblock.plans.reports import DELAY_LAYOUT, REQUIRED_COLUMNS, SUITE
 from offblock.sources.tables import read_movements
@@ -86,7 +87,7 @@ def month_departures(spark: SparkSession, data_dir: str, *, month: int = DEFAULT
 
 def distinct_rotation_ids(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH) -> DataFrame:
     """List the rotation ids of a month's departures."""
-    return months_of_ids(read_movements(spark, data_dir), [month]).select("id")
+    return months_of_ids(departures_in(read_movements(spark, data_dir), [month])).select("id")
 
 
 def linked_arrivals(spark: SparkSession, data_dir: str, *, month: int = DEFAULT_MONTH) -> DataFrame:
@@ -157,7 +158,7 @@ def net_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rotation_trace(spark: SparkSession, data_dir: str, inputs: list[str], **results: Column) -> DataFrame:
-    return rotations(read_legs(spark, data_dir)).select("id", "carrier", *inputs).withColumns(results)
+    return read_rotations(spark, data_dir).select("id", "carrier", *inputs).withColumns(results)
 
 
 def turn_rate_tier(spark: SparkSession, data_dir: str) -> DataFrame:

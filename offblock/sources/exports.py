@@ -2,56 +2,54 @@
 
 A file's first line that is not blank is its header. Header names mean nothing, but a header that is
 too narrow shows that the file has another layout, and the file is refused whole. Short lines are
-padded with nulls and surplus fields are ignored, so no data line is dropped or shifted.
+padded with nulls and surplus fields are ignored, however many, so no data line is dropped or shifted.
+
+Batches and streams share this reader. It passes over the text once, and all later work reads Parquet.
 """
 
+import codecs
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import ColumnOrName, as_column
 from offblock.functions.text import is_blank, present
 from offblock.operators.skew import Lookup
+from offblock.sources.sinks import store
 from offblock.sources.tables import FIELD_POSITIONS, FIELDS
+from offblock.sources.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
 POSITIONS = tuple(FIELD_POSITIONS.values())
 REQUIRED_FIELDS = max(POSITIONS) + 1
+# The columns that tell where a row comes from; see `Exports`.
+ORIGIN = ("src_order", "export_id", "export_file", "row_no")
 _FIELD_AT = dict(zip(POSITIONS, FIELDS))
 
-_TAB_SEPARATED = {
-    "sep": "\t",
-    "quote": '"',
-    "escape": '"',
-    # The default is NUL, which would get lost next to a quote.
-    "charToEscapeQuoteEscaping": '"',
-    # When the parser skips an unwanted "" that is followed by a quoted tab, it shifts the rest of the line.
-    "columnPruning": "false",
-    "mode": "PERMISSIVE",
-}
-# The column in which the reader leaves the text of a line that has more or fewer fields than asked for.
-_RAGGED_LINE = "_ragged_line"
-_QUOTED_FIELD = r'(?<![^\t])"(?:[^"]++|"")*+"'
-# What Spark's reader takes for a sign that a line is not blank.
-_ASCII_INK = r"[^\x00-\x20]"
+# A field that starts with a quote runs to the closing one, may hold tabs, and has "" for one quote.
+_QUOTED = r'"(?:[^"]++|"")*+"'
 # A file's delivery number: that of its folder `export_id=7`, or else the last number in its name.
 _FOLDER_NUMBER = r".*/export_id=(-?\d+)/"
 _NAME_NUMBER = r"(\d+)[^/\d]*$"
+_UTF16_MARKS = (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
 
 
 @dataclass(frozen=True)
 class RefusedFile:
-    """A file whose header lacks some of the positions asked for."""
+    """A file whose header lacks some of the positions asked for. A UTF-16 file has no readable field."""
 
     path: str
+    export_id: int | None
     header_fields: int
     missing_positions: tuple[int, ...]
 
     def __str__(self) -> str:
+        if not self.header_fields:
+            return f"{self.path} is in UTF-16; convert it to UTF-8"
         return f"{self.path} has {self.header_fields} header fields, so none at {list(self.missing_positions)}"
 
 
@@ -59,8 +57,8 @@ class RefusedFile:
 class Exports:
     """The data lines of the accepted files, and the files that were refused.
 
-    Besides the fields asked for, `rows` has ``export_id`` and ``src_order``, which sorts the lines by
-    delivery and then by their place in the file.
+    Before the fields asked for, `rows` has ``src_order``, which rises with the delivery and then the line;
+    the file's ``export_id`` and its identity ``export_file``; and ``row_no``, the place among its data lines.
     """
 
     rows: DataFrame
@@ -70,18 +68,30 @@ class Exports:
 def field_count(line: ColumnOrName) -> Column:
     """The number of fields in a line. A tab inside a quoted field separates nothing."""
     line = as_column(line)
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, rf"(?<![^\t]){_QUOTED}", "")).otherwise(line)
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit("\t"))) + 1
 
 
-def _text_schema(width: int) -> str:
-    return ", ".join(f"_c{position} string" for position in range(width))
+def split_fields(line: Column, width: int) -> Column:
+    """An array that starts with the line's first `width` fields, without their quoting."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
+        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(rf"\t((?:{_QUOTED})?[^\t]*+)"), 1)
+    with_quotes = F.transform(F.slice(as_written, 1, width), unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, "\t", width + 1))
 
 
-def _origin() -> list[Column]:
-    """A scanned row's file, and its place in that file however the file is split among tasks."""
-    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("row"))
-    return [F.col("_metadata.file_path").alias("path"), place.alias("place")]
+def _decoded(raw: Column, encoding: str) -> Column:
+    """Lines are cut at single bytes, so only UTF-8 and the one-byte extensions of ASCII can be read."""
+    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+        return F.make_valid_utf8(raw)
+    latin, own = (bytes(range(256)).decode(codec, errors="replace") for codec in ("latin-1", encoding))
+    if len(own) != len(latin) or own[:128] != latin[:128]:
+        raise ValueError(f"exports in {encoding} cannot be read; convert them to UTF-8")
+    return F.translate(F.decode(raw.cast("binary"), "ISO-8859-1"), latin[128:], own[128:])
 
 
 def _export_id(path: str) -> Column:
@@ -90,32 +100,67 @@ def _export_id(path: str) -> Column:
     return F.coalesce(*[digits.try_cast("long") for digits in numbers])
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file that has a header, from rows of ``path``, ``place`` and ``line``."""
-    ink = ~is_blank("line")
-    first = lines.where(F.col("line").rlike(_ASCII_INK)).groupBy("path").agg(
-        F.min(F.when(ink, F.struct("place", "line"))).alias("header"),
-        F.min(F.when(~ink, F.col("place"))).alias("blank_place"),
+def _export_file(path: str) -> Column:
+    """A numbered file is known by its number and name, wherever it lies; any other by its whole path."""
+    return F.coalesce(F.concat(_export_id(path).cast("string"), F.lit("/"), F.substring_index(path, "/", -1)), path)
+
+
+def export_lines(text: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+    """The lines that are not blank in a text source, each with its file's ``path`` and the ``block`` it lies in."""
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.substring(F.col("value").cast("binary"), 1, 2).isin(*_UTF16_MARKS).alias("utf16"),
+        _decoded(F.col("value"), encoding).alias("line"),
+    )
+    return lines.where(~is_blank("line"))
+
+
+def _blocks(parsed: DataFrame) -> DataFrame:
+    """For each block of a file: its header's width, and what to add to a line's ``serial`` to number it.
+
+    There is one row per input split, so these windows see no more than the listing from which Spark plans a scan.
+    """
+    blocks = parsed.groupBy("path", "block").agg(
+        F.count("*").alias("lines"), F.min("serial").alias("first"), F.min_by("width", "serial").alias("width")
     )
-    return first.where(F.col("header").isNotNull()).select(
-        "path",
-        _export_id("path").alias("export_id"),
-        field_count("header.line").alias("header_fields"),
-        F.col("header.place").alias("header_place"),
-        F.col("blank_place").isNotNull().alias("has_unicode_blank"),
-        F.when(F.col("blank_place") < F.col("header.place"), F.col("header.line")).alias("stray_header"),
+    in_file, overall = Window.partitionBy("path").orderBy("block"), Window.orderBy("export_id", "path", "block")
+    own = F.col("lines") + F.col("first")
+    return blocks.withColumn("export_id", _export_id("path")).select(
+        *["path", "block", "export_id"],
+        _export_file("path").alias("export_file"),
+        F.first("width").over(in_file).alias("header_fields"),
+        (F.sum("lines").over(in_file) - own).alias("row_no"),
+        (F.sum("lines").over(overall) - own).alias("src_order"),
     )
 
 
-def _picked(positions: Sequence[int], names: Sequence[str]) -> list[Column]:
-    return [present(f"_c{position}").alias(name) for position, name in zip(positions, names)]
+def parse_lines(lines: DataFrame, positions: Sequence[int] = POSITIONS, names: Sequence[str] = FIELDS) -> Exports:
+    """Split the `export_lines` of whole files in one pass, check the headers, and number the data lines."""
+    width = max(positions, default=0) + 1
+    # Once a column that is not deterministic stands beside it, Spark keeps the split instead of redoing it per field.
+    split = lines.select(
+        *["path", "block"],
+        F.monotonically_increasing_id().alias("serial"),
+        F.when(F.col("utf16"), 0).otherwise(field_count("line")).alias("width"),
+        split_fields(F.col("line"), width).alias("fields"),
+    )
+    picked = split.withColumns({f"c{position}": F.get("fields", position) for position in positions}).drop("fields")
+    parsed = store(picked, scratch_folder(lines.sparkSession, "parsed-exports"))
+    blocks = Lookup(_blocks(parsed), on=["path", "block"], narrowest=F.min("header_fields"))
 
+    refused, narrowest = [], blocks.measured["narrowest"]
+    if narrowest is not None and narrowest < width:
+        narrow = blocks.table.where(F.col("header_fields") < width).select("path", "export_id", "header_fields")
+        for file in sorted(narrow.distinct().collect()):
+            refused.append(RefusedFile(*file, tuple(at for at in positions if at >= file.header_fields)))
+            logger.warning("refused: %s", refused[-1])
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Replace the ``line`` column of data lines by the fields of a movement."""
-    others = [name for name in lines.columns if name != "line"]
-    parsed = lines.withColumn("line", F.from_csv("line", _text_schema(REQUIRED_FIELDS), _TAB_SEPARATED))
-    return parsed.select(*others, "line.*").select(*others, *_picked(POSITIONS, FIELDS))
+    numbers = {name: F.col(name) + F.col("serial") for name in ("row_no", "src_order")}
+    numbered = blocks.join(parsed, spread_by="serial").withColumns(numbers)
+    data = numbered.where((F.col("header_fields") >= width) & (F.col("row_no") > 0))
+    fields = [present(f"c{position}").alias(name) for position, name in zip(positions, names)]
+    return Exports(data.select(*ORIGIN, *fields), refused)
 
 
 def _check_selection(positions: Sequence[int], names: Sequence[str]) -> None:
@@ -123,26 +168,8 @@ def _check_selection(positions: Sequence[int], names: Sequence[str]) -> None:
         raise IndexError(f"positions count from 0, got {negative}")
     if len(names) != len(positions):
         raise ValueError(f"{len(names)} names were given for {len(positions)} positions")
-
-
-def _refused_files(headers: DataFrame, positions: Sequence[int], width: int) -> list[RefusedFile]:
-    """At most one entry per file, so no more than the listing that Spark holds to plan the scan."""
-    narrow = headers.where(F.col("header_fields") < width).select("path", "header_fields")
-    return [
-        RefusedFile(path, fields, tuple(position for position in positions if position >= fields))
-        for path, fields in sorted(narrow.collect())
-    ]
-
-
-def _is_data_line(width: int) -> Column:
-    """False for the rows that Spark's reader lets through because it knows only ASCII white space.
-
-    These are lines of no-break spaces and the like, and the real header where such a line precedes it.
-    """
-    fields = [f"_c{position}" for position in range(width)]
-    text = F.coalesce(_RAGGED_LINE, F.concat_ws("", *fields))
-    header = F.from_csv("stray_header", _text_schema(width), _TAB_SEPARATED)
-    return ~(is_blank(text) & text.rlike(_ASCII_INK)) & ~header.eqNullSafe(F.struct(*fields))
+    if len({name.lower() for name in (*ORIGIN, *names)}) < len(ORIGIN) + len(names):
+        raise ValueError(f"the names must differ from each other and from {ORIGIN}, got {list(names)}")
 
 
 def read_exports(
@@ -152,32 +179,20 @@ def read_exports(
     names: Sequence[str] | None = None,
     encoding: str = "UTF-8",
     strict: bool = False,
+    skip: Collection[str] = (),
 ) -> Exports:
     """Read the fields at `positions` under `names` from one export file or a folder of them.
 
     Without `names`, a movement's fields get their usual names and the others are called like ``c45``.
     Values stay text as written, except that missing tokens become null. Files whose header lacks a
-    position are logged and left out, or raise `IndexError` if `strict`. Large files are split among
-    tasks, and their lines are not shuffled.
+    position are logged and left out, or raise `IndexError` if `strict`. Files whose ``export_file`` is in
+    `skip` are not opened. Large files are split among tasks.
     """
     if names is None:
         names = [_FIELD_AT.get(position, f"c{position}") for position in positions]
     _check_selection(positions, names)
-    width = max(positions, default=0) + 1
-    lines = spark.read.text(path, recursiveFileLookup=True).select(*_origin(), F.col("value").alias("line"))
-    headers = Lookup(file_headers(lines), on=["path"], unicode_blanks=F.bool_or("has_unicode_blank"))
-
-    refused = _refused_files(headers.table, positions, width)
-    if refused and strict:
-        raise IndexError("; ".join(map(str, refused)))
-    for file in refused:
-        logger.warning("refused: %s", file)
-
-    reader = spark.read.schema(f"{_text_schema(width)}, {_RAGGED_LINE} string")
-    reader = reader.options(**_TAB_SEPARATED, encoding=encoding, columnNameOfCorruptRecord=_RAGGED_LINE)
-    fields = reader.csv(path, header=True, recursiveFileLookup=True).select("*", *_origin())
-    rows = headers.join(fields, spread_by="place").where(F.col("header_fields") >= width)
-    if headers.measured["unicode_blanks"]:
-        rows = rows.where(_is_data_line(width))
-    src_order = F.struct("export_id", "path", "place").alias("src_order")
-    return Exports(rows.select("export_id", src_order, *_picked(positions, names)), refused)
+    lines = export_lines(spark.read.text(path, recursiveFileLookup=True), encoding)
+    exports = parse_lines(lines.where(~_export_file("path").isin(list(skip))), positions, names)
+    if exports.refused and strict:
+        raise IndexError("; ".join(map(str, exports.refused)))
+    return exports

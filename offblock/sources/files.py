@@ -34,6 +34,12 @@ def read_folders(spark: SparkSession, root: str, folders: Iterable[str], schema:
     return spark.read.schema(schema).option("basePath", root).parquet(*patterns)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that a folder exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

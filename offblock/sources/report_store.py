@@ -1,17 +1,20 @@
 """The folder tree that monthly outputs are published in.
 
-Each output is a Parquet table in ``<root>/month_no=<month>/output_name=<name>``. Spark stages a write
-and moves each folder into place only when all of it has succeeded, so a failed write leaves what was
-there before, and an output without rows gets no folder.
+Every run writes into a new folder, ``<root>/month_no=<month>/run=<run>``, with one Parquet table
+``output_name=<name>`` per output that has rows. A run therefore never holds an empty or a stale report. The note
+``<root>/_runs/<series>-<month>.json`` names the last run that finished, which is the one that counts.
 """
 
+import hashlib
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,15 +23,29 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from offblock.functions.columns import or_zero
 from offblock.sources import files
-from offblock.sources.sinks import overwrite_folders
-from offblock.sources.workspace import checkpointed
+from offblock.sources.sinks import write_folders
 
 logger = logging.getLogger(__name__)
 
 MONTH = "month_no"
 OUTPUT = "output_name"
+_RUN = "run"
 
 _EXPECTED = pa.schema([(MONTH, pa.int32()), (OUTPUT, pa.string()), ("path", pa.string())])
+# File systems allow 255 bytes in a name.
+_LONGEST_NAME = 160
+
+
+def folder_name(name: str) -> str:
+    """The name itself if it is short enough for a folder, else its beginning and a digest."""
+    if len(quote(name, safe="")) <= _LONGEST_NAME:
+        return name
+    return f"{name[:10]}-{hashlib.sha256(name.encode()).hexdigest()[:32]}"
+
+
+def new_run_name() -> str:
+    """A name that no other run has, and that sorts by the time of its start."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
@@ -37,59 +54,113 @@ class Outputs:
 
     rows: DataFrame
     names: Sequence[str]
-    columns: Sequence[str]
+    columns: Sequence[Column | str]
     order: Sequence[Column]
 
-    @classmethod
-    def sorted_by(
-        cls, rows: DataFrame, names: Sequence[str], columns: Sequence[str], order: Sequence[Column]
-    ) -> "Outputs":
-        """Outputs whose files, taken by name, will hold the rows in `order`."""
-        order = [F.asc(MONTH), F.asc(OUTPUT), *order]
-        return cls(rows.repartitionByRange(*order), names, columns, order)
 
-    def computed(self) -> "Outputs":
-        """The same outputs with all work done but the writing."""
-        return replace(self, rows=checkpointed(self.rows))
+@dataclass(frozen=True)
+class RunNote:
+    """A month's last finished run, and how far its newest run has come: the terms of each completed output."""
+
+    published: str | None = None
+    newest: str | None = None
+    input_key: str | None = None
+    completed: dict[str, str] = field(default_factory=dict)
 
 
 class ReportStore:
-    """The published outputs of some months. Other months under the same root are never touched."""
+    """The outputs of some months in one `series` of runs. Other months and series are never touched.
 
-    def __init__(self, spark: SparkSession, root: str, months: Sequence[int]):
+    A store shows the last finished run, until `begin` turns it to a new one. There is one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, months: Sequence[int], series: str = "suite"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.months = sorted(set(months))
+        self._prefix = f"{self.root}/_runs/{quote(folder_name(series), safe='')}"
+        self.notes = {month: self._read_note(month) for month in self.months}
+        self.runs = {month: note.published for month, note in self.notes.items() if note.published}
 
-    def folders(self, names: Sequence[str]) -> dict[tuple[int, str], str]:
-        """The existing folder of each month and named output."""
-        found = {}
-        months = ",".join(map(str, self.months))
-        for folder in files.matching(self.spark, self.root, f"{MONTH}={{{months}}}/{OUTPUT}=*"):
-            month, name = (unquote(part.partition("=")[2]) for part in folder.split("/"))
-            if name in names:
-                found[int(month), name] = f"{self.root}/{folder}"
-        return found
-
-    def replace(self, outputs: Outputs) -> DataFrame:
-        """Store the outputs in place of earlier ones, and return their rows as stored.
-
-        An output that had rows earlier and has none now becomes an empty table, so that no stale row
-        survives a rerun.
+    def _read_note(self, month: int) -> RunNote:
+        try:
+            return RunNote(**json.loads(files.read_note(self.spark, f"{self._prefix}-{month:02}.json") or "{}"))
+        except json.JSONDecodeError:
+            logger.warning("the note of month %s under %s is torn, and counts as no run", month, self.root)
+            return RunNote()
+
+    def _note(self, **changes) -> None:
+        for month, note in self.notes.items():
+            self.notes[month] = replace(note, **changes)
+            files.write_note(self.spark, f"{self._prefix}-{month:02}.json", json.dumps(asdict(self.notes[month])))
+
+    def newest(self) -> "ReportStore":
+        """Turn to the newest run, even if it has not finished."""
+        self.runs = {month: note.newest for month, note in self.notes.items() if note.newest}
+        return self
+
+    def begin(self, input_key: str | None = None, terms_of: Callable[[str], str | None] | None = None) -> set[str]:
+        """Start a run, or resume an unfinished one with the same `input_key`. Returns the outputs it already has.
+
+        A run is resumed only if all that it has stored was made under the terms that `terms_of` gives now.
         """
-        rows = outputs.rows.sortWithinPartitions(*outputs.order).select(*outputs.columns, MONTH, OUTPUT)
-        overwrite_folders(rows, self.root, [MONTH, OUTPUT], self.folders(outputs.names).values())
+        note, *others = self.newest().notes.values()
+        shared = all(other.newest == note.newest for other in others)
+        if input_key and shared and note.input_key == input_key and note.newest != note.published:
+            valid = {name: terms for name, terms in note.completed.items() if terms_of(name) == terms}
+            if {name for _, name in self._stored()} <= set(map(folder_name, valid)):
+                self._note(completed=valid)
+                return set(valid)
+        self._note(newest=new_run_name(), input_key=input_key, completed={})
+        self.newest()
+        return set()
+
+    def write(self, outputs: Outputs, terms_of: Callable[[str], str] | None = None) -> DataFrame:
+        """Add outputs to the run, sorted, and return their rows as stored. A failed write adds nothing."""
+        note, place = self.notes[self.months[0]], [MONTH, _RUN, OUTPUT]
+        rows = outputs.rows.replace(_shortened(outputs.names), subset=OUTPUT)
+        rows = rows.repartitionByRange(MONTH, OUTPUT, *outputs.order)
+        # Spark drops a constant from a sort order, and would then sort the rows anew by their folder alone.
+        rows = rows.withColumn(_RUN, F.explode(F.lit([note.newest]))).sortWithinPartitions(*place, *outputs.order)
+        write_folders(rows.select(*outputs.columns, *place), self.root, place)
+        if terms_of:
+            self._note(completed=note.completed | {name: terms_of(name) for name in outputs.names})
         for folder in self.folders(outputs.names).values():
             logger.info("wrote %s", folder)
-        return self.read(outputs.names, rows.drop(MONTH, OUTPUT).schema)
+        return self.read(outputs.names, rows.select(*outputs.columns).schema)
+
+    def finish(self) -> None:
+        """Publish the run in place of the one before."""
+        self._note(published=self.notes[self.months[0]].newest)
+
+    def replace(self, *outputs: Outputs) -> DataFrame:
+        """Publish a whole run of these outputs, and return the stored rows of the last."""
+        self.begin()
+        stored = [self.write(some) for some in outputs]
+        self.finish()
+        return stored[-1]
+
+    def _stored(self) -> dict[tuple[int, str], str]:
+        runs = {month: f"{self.root}/{MONTH}={month}/{_RUN}={run}" for month, run in self.runs.items()}
+        return {
+            (month, unquote(folder.partition("=")[2])): f"{run}/{folder}"
+            for month, run in runs.items()
+            for folder in files.matching(self.spark, run, f"{OUTPUT}=*")
+        }
+
+    def folders(self, names: Sequence[str]) -> dict[tuple[int, str], str]:
+        """The existing folder of each month and named output."""
+        named = {folder_name(name): name for name in names}
+        return {(month, named[name]): path for (month, name), path in self._stored().items() if name in named}
 
     def read(self, names: Sequence[str], schema: StructType) -> DataFrame:
         """The stored rows of the named outputs. Columns of `schema` that an output lacks are null."""
-        schema = StructType(list(schema)).add(MONTH, "integer").add(OUTPUT, "string")
-        return files.read_folders(self.spark, self.root, self.folders(names).values(), schema)
+        schema = StructType(list(schema)).add(MONTH, "integer").add(_RUN, "string").add(OUTPUT, "string")
+        rows = files.read_folders(self.spark, self.root, self.folders(names).values(), schema).drop(_RUN)
+        return rows.replace({short: name for name, short in _shortened(names).items()}, subset=OUTPUT)
 
     def inventory(self, names: Sequence[str], flags: Sequence[str]) -> DataFrame:
-        """For every month and name: the rows stored, those with any of `flags` true, and the path."""
+        """For every month and name: the rows stored, those with any of `flags` true, and the folder if it exists."""
         flagged = reduce(or_, map(F.col, flags))
         counts = (
             self.read(names, StructType([StructField(flag, BooleanType()) for flag in flags]))
@@ -102,7 +173,6 @@ class ReportStore:
             for month in self.months
             for name in names
         ]
-        written = F.col("row_count").isNotNull()
         return (
             self.spark.createDataFrame(pa.Table.from_pylist(expected, _EXPECTED))
             .join(counts, [MONTH, OUTPUT], "left")
@@ -111,39 +181,11 @@ class ReportStore:
                 OUTPUT,
                 or_zero("row_count").alias("row_count"),
                 or_zero("flagged_rows").alias("flagged_rows"),
-                written.alias("written"),
-                F.when(written, F.col("path")).alias("path"),
+                F.col("path").isNotNull().alias("written"),
+                "path",
             )
         )
 
 
-class RunLog:
-    """Which outputs the newest run of each month has completed, kept in ``<root>/_runs``."""
-
-    def __init__(self, store: ReportStore):
-        self._spark = store.spark
-        self._paths = [f"{store.root}/_runs/month-{month:02}.json" for month in store.months]
-
-    def _entry(self) -> dict:
-        """The entry that all the months share. A missing, torn or differing one counts as no run."""
-        texts = {files.read_note(self._spark, path) or "" for path in self._paths}
-        try:
-            return json.loads(texts.pop()) if len(texts) == 1 else {}
-        except json.JSONDecodeError:
-            return {}
-
-    def completed(self) -> list[str]:
-        """The outputs that the newest run has completed so far, with or without rows."""
-        return self._entry().get("completed", [])
-
-    def resumable(self, run_key: str | None) -> list[str]:
-        """The outputs that need no redoing: those of an unfinished run with the same key."""
-        entry = self._entry()
-        same_run = run_key is not None and entry.get("run_key") == run_key
-        return entry["completed"] if same_run and not entry["finished"] else []
-
-    def record(self, run_key: str | None, completed: Sequence[str], finished: bool = False) -> None:
-        """Note the state of the current run."""
-        text = json.dumps({"run_key": run_key, "completed": list(completed), "finished": finished})
-        for path in self._paths:
-            files.write_note(self._spark, path, text)
+def _shortened(names: Sequence[str]) -> dict[str, str]:
+    return {name: folder_name(name) for name in names if folder_name(name) != name}

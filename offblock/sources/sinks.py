@@ -38,19 +38,22 @@ def store_split(rows: DataFrame, path: str, split_by: str) -> DataFrame:
     return store(rows.hint("rebalance", split_by), path, split_by)
 
 
+def write_folders(rows: DataFrame, path: str, split_by: Sequence[str]) -> None:
+    """Write the folders that the rows belong in. Each is moved into place only when all tasks have succeeded."""
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(split_by))
+
+
 def overwrite_folders(rows: DataFrame, path: str, split_by: Sequence[str], folders: Iterable[str]) -> None:
     """Make the rows the whole content of some `folders` of a split table, leaving the others alone.
 
-    Spark stages the write and swaps a folder in only when all tasks have succeeded. It skips folders
-    that get no rows, so those that held some before are then rewritten as empty tables.
+    Spark skips folders that get no rows, so those that held some before are then rewritten as empty tables.
     """
 
     def data_files(folder: str) -> list[str]:
         return files.matching(rows.sparkSession, folder, "part-*")
 
     earlier = {folder: data_files(folder) for folder in folders}
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(split_by))
+    write_folders(rows, path, split_by)
     for folder, held in earlier.items():
         if held and data_files(folder) == held:
             rows.drop(*split_by).limit(0).write.parquet(folder, mode="overwrite")
@@ -72,8 +75,10 @@ def store_delimited(
 ) -> DataFrame:
     """Write delimited UTF-8 files with headers, and return what they hold with every column as text.
 
-    If the rows are sorted, the files hold them in that order when taken by name.
+    If the rows are sorted, the files hold them in that order when taken by name. Without rows, nothing is written.
     """
+    if rows.isEmpty():
+        return rows.select(*[rows[name].cast("string") for name in rows.columns]).limit(0)
     options = _DELIMITED | {"sep": separator}
     writer = rows.write.options(**options, emptyValue="", timestampNTZFormat=time_format, dateFormat=date_format)
     writer.csv(path, mode="overwrite")

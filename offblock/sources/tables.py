@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 # The fields of a movement, each with its zero-based position in a line of an export file.
 FIELD_POSITIONS = {
@@ -45,7 +46,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def read_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +66,4 @@ def stream_table(
     """A table as a stream with its declared schema: the files it has now, then those added later."""
     # A file stream takes a folder or a pattern but not one file. This pattern matches either.
     pattern = re.sub(r"parquet$", "{parquet}", table_path(data_dir, name))
-    return file_stream(spark, bytes_per_batch).schema(SCHEMAS[name]).parquet(pattern)
+    return file_stream(spark, bytes_per_batch).schema(SCHEMAS[name]).parquet(pattern, recursiveFileLookup=True)

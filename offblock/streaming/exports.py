@@ -1,27 +1,28 @@
 """Taking in export files as they land in a folder.
 
-The stream carries whole lines, so that each micro-batch can check its files' headers before it splits
-the data lines into their tab-separated text fields.
+The stream carries whole lines, so that each micro-batch can check its files' headers as it splits the
+data lines into their tab-separated text fields.
 """
 
+from dataclasses import asdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from offblock.functions.text import is_blank
 from offblock.operators.legs import to_legs
-from offblock.operators.skew import Lookup
-from offblock.sources.exports import REQUIRED_FIELDS, file_headers, split_lines
+from offblock.sources.exports import export_lines, parse_lines
 from offblock.sources.tables import BYTES_PER_BATCH, file_stream
 from offblock.sources.versioned import AppendTable
 from offblock.streaming.job import StreamJob
 
 
-def stream_exports(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_exports(
+    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH, encoding: str = "UTF-8"
+) -> DataFrame:
     """The lines of the files that appear under a folder. A file must be complete when it appears."""
     reader = file_stream(spark, bytes_per_batch).schema("value string")
-    return reader.text(folder, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line"
-    )
+    return export_lines(reader.text(folder, recursiveFileLookup=True), encoding)
 
 
 class ExportIngest(StreamJob):
@@ -40,16 +41,14 @@ class ExportIngest(StreamJob):
         self.refused = AppendTable(spark, f"{self.folder}/refused", "export_id bigint, path string, header_fields int")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(~is_blank("line"))
+        return stream
 
     def store(self, batch: DataFrame, version: int) -> None:
         # A file is never split between micro-batches, so its header is in the batch that holds its lines.
-        lines = batch.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
-        headers = Lookup(file_headers(lines), on=["path"])
-        accepted = F.col("header_fields") >= REQUIRED_FIELDS
-        self.refused.append(headers.table.where(~accepted), version)
-        data = headers.join(lines, spread_by="place").where(accepted & (F.col("place") > F.col("header_place")))
-        self.legs.append(to_legs(split_lines(data.select("export_id", "line"))), version)
+        exports = parse_lines(batch)
+        refused = pa.Table.from_pylist(list(map(asdict, exports.refused)), to_arrow_schema(self.refused.schema))
+        self.refused.append(self.spark.createDataFrame(refused), version)
+        self.legs.append(to_legs(exports.rows), version)
 
     def read(self) -> DataFrame:
         return self.legs.read()

@@ -1,5 +1,6 @@
 """Building small inputs. All flights, aircraft and messages in the tests are made up."""
 
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -109,3 +110,10 @@ def write_export(path: Path, *lines: str, encoding: str = "utf-8") -> str:
 def stored_rows(folder: str | Path) -> list[dict]:
     """The rows of a Parquet folder, with its files taken by name."""
     return [row for file in sorted(Path(folder).glob("part-*")) for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+def published(out: str | Path, month: int = 3) -> dict[str, Path]:
+    """The folder of each output of the month's last finished run, where only one series has been published."""
+    (note,) = Path(out, "_runs").glob(f"[!.]*-{month:02}.json")
+    run = Path(out, f"month_no={month}", f"run={json.loads(note.read_text())['published']}")
+    return {folder.name.partition("=")[2]: folder for folder in sorted(run.glob("*"))}

@@ -1,29 +1,62 @@
 """The command line."""
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from offblock.cli import main
-from tests.builders import arrival, departure, export_line, header, stored_rows, write_export
+from tests.builders import NOON, arrival, departure, export_line, header, minutes, published, stored_rows, write_export
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_run_prints_the_paths_written_and_the_files_refused(tmp_path, out, capsys):
-    write_export(tmp_path / "in" / "1.txt", header(), export_line(arrival()), export_line(departure()))
+@pytest.fixture
+def exports(tmp_path):
+    """Three rotations, the latest first, for every carrier that gets a report; and a file that is too narrow."""
+    legs = [
+        leg(f"{carrier}{day}", iata=carrier, at=NOON - minutes(1440 * day), late=200)
+        for carrier in ("DL", "EY", "UA", "IZ", "3U", "CZ", "MU", "AR", "CI")
+        for day in range(3)
+        for leg in (arrival, departure)
+    ]
+    write_export(tmp_path / "in" / "1.txt", header(), *(f"XXX{export_line(leg)}" for leg in legs))
     write_export(tmp_path / "in" / "2.txt", header(3))
-    main(["run", str(tmp_path / "in"), "--month", "3", "--out", out, "--csv", str(tmp_path / "text")])
-    printed = capsys.readouterr().out
-    assert f"{out}/month_no=3/output_name=Delays_DELTA" in printed
+    return str(tmp_path / "in")
+
+
+def test_run_delivers_all_ten_outputs_as_sorted_text_and_names_refused_files(exports, tmp_path, out, capsys):
+    main(["run", exports, "--month", "3", "--out", out, "--csv", str(tmp_path / "text")])
+    printed, outputs = capsys.readouterr().out, published(out)
     assert "2.txt has 3 header fields" in printed
-    (report,) = (tmp_path / "text" / "Delays_DELTA_03").glob("*.csv")
-    assert ",10-03-2024 12:00," in report.read_text()
+    assert len(outputs) == len(list(tmp_path.glob("text/*/*"))) == 10
+    for name, folder in outputs.items():
+        parts = sorted(tmp_path.glob(f"text/*/{name}_03/*.csv"))
+        rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+        order = [(row.get("ad") == "A", row["std"]) for row in rows]
+        assert str(folder) in printed and len(rows) == len(stored_rows(folder))
+        assert order == sorted(order) and order[-1][1] == "10-03-2024 12:00"
+
+
+def test_loaded_exports_feed_reports_and_table_jobs(exports, tmp_path, out):
+    tables = str(tmp_path / "tables")
+    main(["load", exports, "--out", tables])
+    main(["report", tables, "--month", "3", "--carrier", "CZ", "--minutes", "120", "--out", out])
+    main(["job", tables, "surcharge_ledger", "--out", out])
+    assert [row["flagged"] for row in stored_rows(published(out)["Delays_CZ_120"])] == [True] * 3
+    due = {(row["carrier"], row["pct_out"]) for row in stored_rows(Path(out, "results", "surcharge_ledger"))}
+    assert due == {("DL", 30), ("UA", 50), ("IZ", 45)}
+
+
+def test_one_report_straight_from_exports_keeps_extra_fields(exports, out):
+    main(["report", exports, "--month", "3", "--contract", "ey", "--field", "station=0", "--out", out])
+    (folder,) = published(out).values()
+    assert [list(row.items())[-2:] for row in stored_rows(folder)] == [[("station", "XXX"), ("flagged", True)]] * 3
 
 
 def test_report_uses_the_default_name(awkward_dir, out):
     main(["report", awkward_dir, "--month", "3", "--kind", "early", "--carrier", "ua", "--minutes", "45", "--out", out])
-    assert stored_rows(Path(out, "month_no=3", "output_name=Early_UA_45"))
+    assert stored_rows(published(out)["Early_UA_45"])
 
 
 def test_any_listed_job_can_be_run_by_name(awkward_dir, out, capsys):

@@ -1,13 +1,14 @@
 """Loading export files. Their ragged and badly quoted lines are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pytest
 
-from offblock.plans.history import load_exports
-from offblock.sources.exports import POSITIONS, field_count, read_exports, split_lines
-from offblock.sources.tables import FIELDS
-from tests.builders import departure, evaluate, export_line, frame, header, values, write_export
+from offblock.plans.loading import load_exports, load_movements, load_sorted
+from offblock.sources.exports import POSITIONS, field_count, read_exports
+from offblock.sources.tables import FIELDS, read_movements
+from tests.builders import departure, evaluate, export_line, frame, header, stored_rows, values, write_export
 
 
 def in_file_order(exports, *columns):
@@ -48,8 +49,6 @@ def test_any_well_quoted_text_round_trips(spark, tmp_path):
     exports = read_exports(spark, write_export(tmp_path / "x.tsv", header(), *lines))
     assert in_file_order(exports, *FIELDS) == expected
     as_table = frame(spark, [(line,) for line in lines], "line string")
-    assert [tuple(row) for row in split_lines(as_table).collect()] == expected
-    assert values(split_lines(as_table.repartition(2)), "id") == sorted((row[0] for row in expected), key=repr)
     assert set(values(as_table.select(field_count("line").alias("fields")), "fields")) == {64}
 
 
@@ -101,3 +100,45 @@ def test_order_holds_across_files_and_splits(large_scale, tmp_path):
 def test_field_count_respects_quotes(spark):
     cases = {"a": 1, "a\t\t": 3, '"a\tb"\tc': 2, 'a"\tb"\tc': 3, '"a""\t""b"\tc': 2, '"' + 'x""' * 9000 + '"\t': 2}
     assert evaluate(spark, [(case,) for case in cases], "line string", field_count("line")) == list(cases.values())
+
+
+def test_very_wide_lines_and_lines_of_control_characters_give_one_row_each(spark, tmp_path):
+    lines = ["wide" + "\tx" * 21_000, '"quoted\twide"' + '\t"x"' * 21_000, "\x1a"]
+    exports = read_exports(spark, write_export(tmp_path / "x.tsv", header(2), *lines), [0, 1], ["x", "y"])
+    assert in_file_order(exports, "x", "y") == [("wide", "x"), ("quoted\twide", "x"), ("\x1a", None)]
+
+
+def test_utf_16_is_rejected_whether_or_not_it_is_declared(spark, tmp_path):
+    path = write_export(tmp_path / "x.tsv", header(), export_line(departure()), encoding="utf-16")
+    with pytest.raises(ValueError, match="UTF-16"):
+        read_exports(spark, path, encoding="UTF-16")
+    exports = read_exports(spark, path)
+    assert exports.rows.isEmpty() and "UTF-16" in str(*exports.refused)
+
+
+@pytest.mark.parametrize(
+    ("names", "order"), [(["std_1", "std_2"], "cbad"), (["std", "clock"], "bcad"), (["std_1", "clock"], "abcd")]
+)
+def test_a_sorted_load_follows_the_schedule_fields_that_were_picked(spark, tmp_path, out, names, order):
+    lines = ["a\t1/4/24\t06:00", "b\t31.03.2024\t23:00", "c\t2024-3-31\t9:00", "d\tnever"]
+    load_sorted(spark, write_export(tmp_path / "x.tsv", header(3), *lines), out, [0, 1, 2], ["id", *names])
+    stored = stored_rows(Path(out, "sorted_exports"))
+    assert [(row["seq_no"], row["id"]) for row in stored] == list(enumerate(order, start=1))
+    assert isinstance(stored[0].get("std"), str) == ("std" in names)
+
+
+def test_the_movements_table_takes_each_file_once_and_keeps_its_rows(spark, tmp_path, out):
+    inbox, line = tmp_path / "inbox", export_line(departure())
+    write_export(inbox / "9.tsv", header(), line, "", line)
+    first = sorted(load_movements(spark, str(inbox), out).rows.collect())
+
+    write_export(inbox / "10.tsv", header(), line)
+    # Deliberately corrupted: not the gzip file that its name claims.
+    write_export(tmp_path / "broken" / "11.tsv.gz", header(), line)
+    with pytest.raises(Exception, match="11.tsv.gz"):
+        load_movements(spark, str(tmp_path / "broken"), out)
+    for _ in range(2):
+        rows = sorted(load_movements(spark, str(inbox), out).rows.collect())
+        assert rows[:2] == first and [(row.export_id, row.row_no) for row in rows] == [(9, 1), (9, 2), (10, 1)]
+    assert read_movements(spark, out).columns == ["src_order", *FIELDS]
+    assert len(set(values(read_movements(spark, out), "src_order"))) == 3

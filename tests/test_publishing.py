@@ -8,19 +8,34 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from offblock.functions.tariffs import DL_DAYTIME
 from offblock.plans.monthly import (
+    carrier_delays,
     carrier_early_arrivals,
     dl_surcharges,
     monthly_movements,
     monthly_suite,
+    report_sink,
     report_text_export,
     run_month,
 )
 from offblock.plans.presets import preset_report_folders
 from offblock.plans.publishing import inventory, publish
-from offblock.plans.reports import SUITE
-from offblock.sources.report_store import Outputs, ReportStore, RunLog
-from tests.builders import arrival, departure, export_line, header, movements, stored_rows, values, write_export
+from offblock.plans.reports import LATE_DEPARTURES, SUITE, daytime_report
+from offblock.sources.report_store import Outputs, ReportStore
+from tests.builders import (
+    arrival,
+    departure,
+    export_line,
+    header,
+    movements,
+    published,
+    recorded,
+    stored_rows,
+    values,
+    write_export,
+    write_tables,
+)
 
 LEGS = [leg(carrier, iata=carrier, late=200) for carrier in ("DL", "EY", "IZ", "CZ") for leg in (arrival, departure)]
 
@@ -29,10 +44,6 @@ def deliver(folder, *legs):
     return write_export(folder / "exports" / "1.tsv", header(), *map(export_line, legs))
 
 
-def folders(out, month=3):
-    return sorted(path.name.partition("=")[2] for path in Path(out).glob(f"month_no={month}/*"))
-
-
 def data_files(folder):
     return sorted(Path(folder).rglob("part-*"))
 
@@ -54,7 +65,7 @@ def test_a_run_pairs_across_files_and_writes_only_outputs_with_rows(spark, tmp_p
     assert result.outputs.count() == 10
     assert values(written, "output_name", "row_count", "flagged_rows") == [("Delays_DELTA", 1, 1), ("output", 3, 0)]
     assert [len(stored_rows(path)) for path in values(written, "path")] == [1, 3]
-    assert folders(out) == ["Delays_DELTA", "output"]
+    assert list(published(out)) == ["Delays_DELTA", "output"]
     assert [file.header_fields for file in result.refused] == [63]
 
 
@@ -70,7 +81,7 @@ def test_a_rerun_leaves_no_stale_rows_and_other_months_alone(spark, out):
     store = ReportStore(spark, out, [3])
     publish(movements(spark, *LEGS[:2]), store)
     assert values(inventory(store).where("written"), "output_name", "row_count") == [("Delays_DELTA", 1), ("output", 2)]
-    assert not stored_rows(Path(out, "month_no=3", "output_name=Delays_ETHIAD"))
+    assert list(published(out)) == ["Delays_DELTA", "output"]
     assert april and data_files(Path(out, "month_no=4")) == april
 
 
@@ -78,14 +89,16 @@ def test_a_restart_finishes_a_failed_run_without_redoing_it(spark, tmp_path, out
     exports = deliver(tmp_path, *LEGS)
     with pytest.raises(PySparkException, match="made-up failure"):
         run_month(spark, exports, 3, out, failing_at("Delays_ARKIA"))
-    assert folders(out) == ["Delays_DELTA", "Delays_ETHIAD", "output"]
-    assert RunLog(ReportStore(spark, out, [3])).completed() == ["output", *[report.name for report in SUITE[:3]]]
+    stopped, names = ReportStore(spark, out, [3]), ["output", *[report.name for report in SUITE]]
+    assert not stopped.folders(names)
+    assert [name for _, name in stopped.newest().folders(names)] == ["Delays_DELTA", "Delays_ETHIAD", "output"]
+    assert list(stopped.notes[3].completed) == names[:4]
     finished_before = data_files(out)
 
     restarted = run_month(spark, exports, 3, out).outputs.drop("path")
     undisturbed = run_month(spark, exports, 3, str(tmp_path / "other")).outputs.drop("path")
     assert sorted(restarted.collect()) == sorted(undisturbed.collect())
-    assert set(finished_before) < set(data_files(out))
+    assert set(finished_before) < set(data_files(published(out)["output"].parent))
 
 
 def test_a_restart_on_changed_input_starts_over(spark, tmp_path, out):
@@ -104,12 +117,12 @@ def test_a_write_that_fails_halfway_leaves_the_earlier_output(spark, out):
     schema = store.replace(numbers("id")).select("n").schema
     with pytest.raises(Exception, match="made-up failure"):
         store.replace(numbers("IF(id < 99, -id, raise_error('made-up failure'))"))
-    assert sorted(values(store.read(["numbers"], schema), "n")) == list(range(100))
+    assert sorted(values(ReportStore(spark, out, [3]).read(["numbers"], schema), "n")) == list(range(100))
 
 
 def test_files_hold_the_master_in_order(large_scale, awkward_dir, out):
     monthly_movements(large_scale, awkward_dir, out=out)
-    folder = Path(out, "month_no=3", "output_name=output")
+    folder = published(out)["output"]
     order = [(row["ad"] == "A", row["std"] or datetime.max, row["src_order"]) for row in stored_rows(folder)]
     assert len(data_files(folder)) > 1
     assert order == sorted(order)
@@ -118,11 +131,11 @@ def test_files_hold_the_master_in_order(large_scale, awkward_dir, out):
 @pytest.mark.parametrize("job", [dl_surcharges, carrier_early_arrivals, monthly_suite])
 def test_files_hold_each_report_in_order(large_scale, awkward_dir, out, job):
     job(large_scale, awkward_dir, out=out)
-    reports = [name for name in folders(out) if name != "output"]
+    reports = [name for name in published(out) if name != "output"]
     assert reports
     for name in reports:
         column = "sta" if name.startswith("Advance") else "std"
-        order = [row[column] or datetime.max for row in stored_rows(Path(out, "month_no=3", f"output_name={name}"))]
+        order = [row[column] or datetime.max for row in stored_rows(published(out)[name])]
         assert len(order) > 10 and order == sorted(order)
 
 
@@ -140,5 +153,38 @@ def test_text_files_have_headers_and_keep_the_order(large_scale, awkward_dir, ou
 def test_a_preset_has_a_folder_exactly_if_it_has_rows(spark, awkward_dir, out):
     listed = preset_report_folders(spark, awkward_dir, out=out, paths=True).collect()
     assert {row.report_name for row in listed if not row.written} >= {"Early_0Z_5"}
-    assert len(folders(out)) == sum(row.written for row in listed)
+    assert len(published(out)) == sum(row.written for row in listed)
     assert all(len(stored_rows(row.path)) == row.row_count for row in listed if row.written)
+
+
+def test_a_rerun_of_presets_holds_exactly_the_reports_that_have_rows_now(spark, tmp_path, out):
+    long_code = "É" * 150
+    legs = [departure(code, iata=code) for code in ("CZ", "MU", long_code)]
+    presets = [(1, "CZ", "delay", 120), (2, long_code, "delay", 5)]
+    for name, flown, limit in (("before", legs, 120), ("after", legs[1:], 90)):
+        tables = {"movements": recorded(flown), "report_presets": [*presets, (3, "MU", "delay", limit)]}
+        listed = preset_report_folders(spark, write_tables(tmp_path / name, **tables), out=out)
+    assert values(listed, "report_name", "row_count", "written") == [
+        ("Delays_CZ_120", 0, False), ("Delays_MU_90", 1, True), (f"Delays_{long_code}_5", 1, True),
+    ]
+    assert len(published(out)) == 2 and "Delays_MU_90" in published(out)
+
+
+def test_a_restart_redoes_a_report_whose_terms_have_changed(spark, tmp_path, out):
+    exports = deliver(tmp_path, *LEGS)
+    with pytest.raises(PySparkException):
+        run_month(spark, exports, 3, out, failing_at("Delays_ETHIAD")[:2])
+    run_month(spark, exports, 3, out, [daytime_report(tariff=replace(DL_DAYTIME, full_percent=40))])
+    assert [row["surcharge"] for row in stored_rows(published(out)["Delays_DELTA"])] == ["40%"]
+
+
+def test_equal_thresholds_make_one_report_and_unequal_ones_need_their_own_name(spark, tmp_path):
+    tables = write_tables(tmp_path, movements=recorded(LEGS))
+    assert carrier_delays(spark, tables, thresholds=[("CZ", 120), (" cz", 120)]).count() == 1
+    with pytest.raises(ValueError, match="name of its own"):
+        carrier_delays(spark, tables, thresholds=[("CZ", 120, "same"), ("CZ", 60, "same")])
+
+
+def test_no_text_is_delivered_for_an_absent_carrier(spark, awkward_dir, out):
+    assert report_sink(spark, awkward_dir, report=LATE_DEPARTURES.report("NEW", 60), out=out).isEmpty()
+    assert not Path(out).exists()

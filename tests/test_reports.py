@@ -110,3 +110,10 @@ def test_reports_are_sorted_with_undated_rows_last(spark):
     report = EARLY_ARRIVALS.report("DL", 60)
     assert report.name == "Early_DL_60"
     assert [row.id for row in report.build(march(spark, *legs)).collect()] == ["c", "b", "a"]
+
+
+def test_only_the_ey_report_keeps_a_callers_own_columns(spark):
+    master = march(spark, departure(iata="EY")).selectExpr("*", "'mine' AS station", "7 AS `gate.no`")
+    report = reports.gross_delay_report().build(master)
+    assert dict(list(report.first().asDict().items())[-3:]) == {"station": "mine", "gate.no": 7, "flagged": False}
+    assert LATE_DEPARTURES.report("EY", 60).build(master).columns == list(reports.DELAY_LAYOUT)

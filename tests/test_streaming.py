@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut up, and survive stops and crashes."""
 
 import os
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 
@@ -138,10 +139,40 @@ def test_exports_are_ingested_once_and_narrow_files_recorded(spark, tmp_path, ou
         crash_after_storing(ExportIngest(spark, out)).catch_up(stream_exports(spark, str(inbox)))
 
     stamped_long_ago = write_export(inbox / "3.tsv", header(), export_line(departure("short"), 27))
+    write_export(inbox / "5.tsv", header(), export_line(departure("wide"), 21_000), "\x1a")
     os.utime(stamped_long_ago, (10**9, 10**9))
     write_export(inbox / "4.tsv", header(5))
     job = ExportIngest(spark, out)
     legs = job.catch_up(stream_exports(spark, str(inbox)))
     found = values(legs, "export_id", "id", "carrier", "dly_real")
-    assert found == [(1, "twice", "DL", 5)] * 2 + [(3, "short", "DL", None)]
+    assert found == [(1, "twice", "DL", 5)] * 2 + [
+        (3, "short", "DL", None), (5, "wide", "DL", None), (5, None, None, None),
+    ]
     assert values(job.refused.read(), "export_id", "header_fields") == [(2, 63), (4, 5)]
+
+
+@pytest.mark.parametrize(("kind", "table"), [(SlidingDelays, "windows"), (DisruptionSessions, "episodes")])
+def test_a_small_batch_reads_and_writes_only_the_month_it_touches(spark, deliver, out, kind, table):
+    history = [departure(at=datetime(2023, month, 10), late=70) for month in range(1, 13)]
+    job = kind(spark, out)
+    job.catch_up(deliver("movements", recorded([*history, departure(late=70)])))
+    *others, march = sorted(Path(job.folder, table).glob("layer=*/split=*"))
+    # Deliberately corrupted, so that reading another month would fail the batch.
+    for file in (file for split in others for file in split.glob("part-*")):
+        file.write_bytes(b"unreadable")
+    job.catch_up(deliver("movements", recorded([departure(late=80)])))
+    assert [split.name for split in Path(job.folder, table).glob("layer=[1-9]/split=*")] == [march.name]
+
+
+def test_an_episode_grows_across_the_end_of_a_month(spark, deliver, out):
+    for late in (60, 200, 130, 280):
+        legs = recorded([departure(at=datetime(2024, 3, 31, 22), late=late)])
+        found = DisruptionSessions(spark, out).catch_up(deliver("movements", legs))
+    assert values(found, "first_atd", "departures") == [(datetime(2024, 3, 31, 23), 4)]
+
+
+@pytest.mark.parametrize("kind", [FeedIntake, RotationPairs])
+def test_dropping_redeliveries_takes_one_state_row_per_message(spark, deliver, out, kind):
+    query = kind(spark, out).start(deliver("movement_feed", [message(n % 5, NOON, departure()) for n in range(50)]))
+    query.awaitTermination()
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [5]
