@@ -30,6 +30,11 @@ def whole_minutes(minutes: Column) -> Column:
     return F.rint(bounded).cast("long")
 
 
+def saturated(total: Column) -> Column:
+    """A sum of non-negative ``decimal(38,0)`` minutes as a 64-bit integer; the largest one if it does not fit."""
+    return F.coalesce(total.try_cast("long"), F.lit(2**63 - 1))
+
+
 def delay(scheduled: ColumnOrName, actual: ColumnOrName) -> Column:
     """Minutes late. Null unless the actual time is after the scheduled one; 30 seconds late gives 0."""
     is_behind = as_column(actual) > as_column(scheduled)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from offblock.functions.columns import or_zero
 from offblock.functions.text import cleaned
 from offblock.models.features import LEARN_BEFORE, fit_and_store, is_history, size_class, slack_class
-from offblock.operators.legs import read_legs
-from offblock.operators.rotations import rotations
+from offblock.operators.current import read_rotations
 from offblock.sources.workspace import checkpointed, output_folder
 
 LONG_DELAY_MINUTES = 60
@@ -55,7 +54,7 @@ def long_delay_risk_model(
     spark: SparkSession, data_dir: str, *, before: date = LEARN_BEFORE, out: str | None = None
 ) -> DataFrame:
     """Learn the risk of a long delay from earlier rotations, store the model, and score the later ones."""
-    timed = rotations(read_legs(spark, data_dir)).dropna(subset=["sta", "ata", "std", "atd"])
+    timed = read_rotations(spark, data_dir).dropna(subset=["sta", "ata", "std", "atd"])
     examples = checkpointed(risk_examples(timed))
     history, later = examples.where(is_history(before)), examples.where(~is_history(before))
 

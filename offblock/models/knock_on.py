@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.columns import or_zero
 from offblock.functions.times import MINUTES_PER_DAY, SECONDS_PER_DAY, seconds_between
-from offblock.operators.legs import read_legs
-from offblock.operators.rotations import rotations
+from offblock.operators.current import read_rotations
 
 # Below this relative size, a determinant is only the rounding error of an exact zero.
 _SINGULAR = 1e-15
@@ -57,4 +56,4 @@ def fit_per_carrier(paired: DataFrame, min_rotations: int = 30) -> DataFrame:
 
 def knock_on_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each carrier how late arrivals and ground time bear on the departure's delay."""
-    return fit_per_carrier(rotations(read_legs(spark, data_dir)))
+    return fit_per_carrier(read_rotations(spark, data_dir))

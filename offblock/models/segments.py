@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.delays import is_late
-from offblock.operators.legs import flown_departures, read_legs
+from offblock.operators.current import read_flown_departures
 from offblock.sources.workspace import checkpointed
 
 SEVERE_MINUTES = 60
@@ -45,4 +45,4 @@ def with_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> Data
 
 def flight_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the recurring flights into four segments by their delay behaviour."""
-    return with_clusters(flight_profiles(flown_departures(read_legs(spark, data_dir))))
+    return with_clusters(flight_profiles(read_flown_departures(spark, data_dir)))

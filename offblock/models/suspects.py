@@ -13,8 +13,7 @@ from offblock.functions import times
 from offblock.functions.columns import or_zero
 from offblock.functions.text import cleaned, number
 from offblock.models.features import size_class
-from offblock.operators.legs import read_legs
-from offblock.operators.rotations import rotations
+from offblock.operators.current import read_rotations
 from offblock.operators.skew import Lookup
 from offblock.sources.workspace import checkpointed
 
@@ -68,4 +67,4 @@ def score_rotations(paired: DataFrame) -> DataFrame:
 
 def suspect_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal rotations look like, and score each one for likely entry errors."""
-    return score_rotations(rotations(read_legs(spark, data_dir)))
+    return score_rotations(read_rotations(spark, data_dir))

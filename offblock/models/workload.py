@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import or_zero
 from offblock.functions.times import date_of
-from offblock.operators.legs import current_departures, read_legs
+from offblock.operators.current import read_current_departures
 from offblock.sources.workspace import checkpointed
 
 FORECAST_FROM = date(2024, 4, 1)
@@ -17,6 +17,21 @@ _DECAY = 0.96
 _LAST_WEEK_SHARE = 0.3
 # A station's own weekday pattern counts as much as the network's once it rests on this many departures.
 _PATTERN_EVIDENCE = 500
+# A week with less than this share of a station's usual departures holds only strays, such as mistyped years.
+_STRAY_SHARE = 0.1
+
+
+def _weeks_in_service(weekly: DataFrame) -> DataFrame:
+    """Each station's ``age``: the weeks back to the start of its sustained traffic.
+
+    That is the earliest busy week since which at least half of all weeks were busy; without one, the first flight.
+    """
+    station, count, back = Window.partitionBy("station"), F.col("count").cast("double"), F.col("weeks_back") + 1
+    usual = F.sum(count * count).over(station) / F.sum(count).over(station)
+    busy = weekly.withColumn("usual", usual).where(count >= _STRAY_SHARE * F.col("usual"))
+    sustained = busy.withColumn("sustained", 2 * F.row_number().over(station.orderBy("weeks_back")) >= back)
+    age = F.coalesce(F.max(F.when(F.col("sustained"), back)), F.max(back))
+    return sustained.groupBy("station").agg(age.alias("age"))
 
 
 def forecast_departures(departures: DataFrame, start: date = FORECAST_FROM, days: int = 28) -> DataFrame:
@@ -35,12 +50,12 @@ def forecast_departures(departures: DataFrame, start: date = FORECAST_FROM, days
     weeks_back = F.floor((-day - 1) / 7)
     history = daily.where(day < 0).groupBy("station", weekday).agg(
         F.sum(F.col("count") * F.pow(_DECAY, weeks_back)).alias("volume"),
-        F.max(weeks_back + 1).alias("weeks"),
         F.sum(F.when(day >= -7, F.col("count"))).alias("baseline"),
     )
     network_share = F.try_divide(F.sum("volume"), F.lit(history.agg(F.sum("volume")).first()[0]).cast("double"))
     network = history.groupBy("weekday").agg(network_share.alias("network_share"))
-    stations = history.groupBy("station").agg(F.sum("volume").alias("total"), F.max("weeks").alias("age"))
+    weekly = daily.where(day < 0).groupBy("station", weeks_back.alias("weeks_back")).agg(F.sum("count").alias("count"))
+    stations = history.groupBy("station").agg(F.sum("volume").alias("total")).join(_weeks_in_service(weekly), "station")
 
     # Weeks without a flight have no row, so the weights of all weeks come from the geometric series.
     per_week = F.col("total") * (1 - _DECAY) / (1 - F.pow(_DECAY, "age"))
@@ -63,4 +78,4 @@ def forecast_departures(departures: DataFrame, start: date = FORECAST_FROM, days
 
 def station_workload_forecast(spark: SparkSession, data_dir: str, *, start: date = FORECAST_FROM) -> DataFrame:
     """Forecast each station's daily departures four weeks ahead."""
-    return forecast_departures(current_departures(read_legs(spark, data_dir)), start)
+    return forecast_departures(read_current_departures(spark, data_dir), start)

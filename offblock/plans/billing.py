@@ -1,6 +1,6 @@
-"""From surcharges due to money: the ledger, the monthly statement, invoice checks and dispute files."""
+"""From surcharges due to money: the ledger, the monthly statement, invoice checks, the books and disputes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import or_zero
@@ -12,7 +12,7 @@ from offblock.operators.rotations import has_arrival, rotations
 from offblock.operators.skew import Lookup
 from offblock.sources.sinks import store_split
 from offblock.sources.tables import read_movements, read_table
-from offblock.sources.workspace import output_folder
+from offblock.sources.workspace import checkpointed, output_folder
 
 LEDGER_KEY = ["carrier", "id"]
 MONEY = "decimal(20,2)"
@@ -70,20 +70,28 @@ def _invoiced(invoices: DataFrame) -> DataFrame:
     """Totals per carrier and id, so that credit notes offset and double billing adds up."""
     return with_carrier(invoices).groupBy(present("id").alias("id"), "carrier").agg(
         F.count("*").alias("invoice_lines"),
-        or_zero(F.sum("base_fee")).cast(MONEY).alias("base_fee"),
-        or_zero(F.sum("surcharge_fee")).cast(MONEY).alias("billed"),
+        _total("base_fee").alias("base_fee"),
+        _total("surcharge_fee").alias("billed"),
     )
 
 
+def _share_of_fee(points: str) -> Column:
+    """So many percent of ``base_fee``, rounded to cents with halves away from zero."""
+    return F.round(F.expr(f"base_fee * {points} * 0.01BD"), 2).cast(MONEY)
+
+
+def _total(amounts: Column | str) -> Column:
+    return or_zero(F.sum(amounts)).cast(MONEY)
+
+
 def check_invoices(invoices: DataFrame, entries: DataFrame) -> DataFrame:
     """What was billed and what is due for each invoiced rotation, in exact amounts."""
-    due = F.round(F.expr("base_fee * pct_due * 0.01BD"), 2).cast(MONEY)
     difference = F.col("difference")
     status = F.when(difference == 0, "ok").when(difference > 0, "over").when(difference < 0, "under")
     return (
         _invoiced(invoices)
         .join(total_due(entries).drop("std"), LEDGER_KEY, "left")
-        .withColumn("due", due)
+        .withColumn("due", _share_of_fee("pct_due"))
         .withColumn("difference", (F.col("billed") - F.col("due")).cast(MONEY))
         .withColumn("status", status.otherwise("unknown"))
     )
@@ -94,6 +102,78 @@ def invoice_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_invoices(read_table(spark, data_dir, "handling_invoices"), ledger(read_legs(spark, data_dir)))
 
 
+def forfeited(legs: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The surcharge money that the deduction of handling minutes cost, per carrier, station and month.
+
+    Only UA and IZ pay by net delay. A ledger entry loses the points that its gross delay would have earned on top,
+    valued at its invoiced base fees; it is ``unpriced`` if it has no invoice line.
+    """
+    pct_out = percentages_due(has_arrival())["pct_out"]
+    entries = (
+        _billable_rotations(legs.where(F.col("carrier").isin("UA", "IZ")))
+        .withColumns({"pct_net": pct_out, "dly_wo_hndlg": or_zero("dly_real")})
+        .withColumn("lost_points", pct_out - F.col("pct_net"))
+    )
+    lowered = F.col("lost_points") > 0
+    return (
+        entries.join(_invoiced(invoices), LEDGER_KEY, "left")
+        .groupBy("carrier", "station", "month_start")
+        .agg(
+            F.count("*").alias("departures"),
+            F.count_if(lowered).alias("lowered"),
+            F.count_if(lowered & F.col("invoice_lines").isNull()).alias("unpriced"),
+            _total(F.when(lowered, F.col("base_fee"))).alias("fees_affected"),
+            _total(F.when(lowered, _share_of_fee("lost_points"))).alias("forfeited"),
+        )
+    )
+
+
+def forfeited_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much surcharge money each station lost to delays that ground handling caused."""
+    return forfeited(read_legs(spark, data_dir), read_table(spark, data_dir, "handling_invoices"))
+
+
+def close_books(entries: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per carrier and month: surcharges ``earned`` and ``billed``, and the balance from ``opening`` to ``closing``.
+
+    An entry earns in the month of its departure, and a line bills in the month of its invoice. Lines without a
+    ledger entry are ``unmatched`` and stay out of the balance. A surcharge without any line is ``unpriced``.
+    """
+    lines = with_carrier(invoices).where(F.col("carrier").isin(*SURCHARGED_CARRIERS))
+    billing_month = F.trunc("billed_on", "month").alias("month_start")
+    monthly = lines.groupBy(present("id").alias("id"), "carrier", billing_month).agg(
+        _total("base_fee").alias("base_fee"), _total("surcharge_fee").alias("fee")
+    )
+    # After that sum a rotation has one row per month at most, however many lines name it.
+    billings = F.collect_list(F.struct("month_start", "fee")).alias("billings")
+    invoiced = monthly.groupBy("id", "carrier").agg(_total("base_fee").alias("base_fee"), billings)
+    matched = checkpointed(total_due(entries).join(invoiced, LEDGER_KEY, "full"))
+
+    in_ledger = F.col("pct_due").isNotNull()
+    earnings = matched.where(in_ledger).select(
+        "carrier",
+        month_start("std").alias("month_start"),
+        _share_of_fee("pct_due").alias("due"),
+        ((F.col("pct_due") > 0) & F.col("billings").isNull()).alias("unpriced"),
+    )
+    postings = matched.select("carrier", "pct_due", F.inline("billings"))
+    months = postings.unionByName(earnings, allowMissingColumns=True).groupBy("carrier", "month_start").agg(
+        _total("due").alias("earned"),
+        _total(F.when(in_ledger, F.col("fee"))).alias("billed"),
+        _total(F.when(~in_ledger, F.col("fee"))).alias("unmatched"),
+        F.count_if("unpriced").alias("unpriced"),
+    )
+    change = F.col("earned") - F.col("billed")
+    closing = F.sum(change).over(Window.partitionBy("carrier").orderBy("month_start"))
+    balanced = months.withColumns({"opening": (closing - change).cast(MONEY), "closing": closing.cast(MONEY)})
+    return balanced.select("carrier", "month_start", "opening", "earned", "billed", "closing", "unmatched", "unpriced")
+
+
+def surcharge_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the surcharge books per carrier and month, carrying the unbilled balance forward."""
+    return close_books(ledger(read_legs(spark, data_dir)), read_table(spark, data_dir, "handling_invoices"))
+
+
 def unbilled(entries: DataFrame, invoices: DataFrame) -> DataFrame:
     """Entries with a surcharge due and none billed, aged up to the newest invoice of all."""
     age = F.col("age_days")

@@ -1,6 +1,6 @@
 """What the billing jobs return, in DuckDB SQL."""
 
-from offblock.operators.legs_sql import cleaned, ledger_of, present, statement
+from offblock.operators.legs_sql import cleaned, count_where, latest, ledger_of, present, statement
 
 _LEDGER = ledger_of("legs")
 _DUE = f"(SELECT carrier, id, std, pct_in + pct_out AS pct_due FROM {_LEDGER})"
@@ -45,3 +45,38 @@ DISPUTE_DOSSIERS = statement(f"""
             AS evidence
     FROM {_DUE} due JOIN legs ON legs.id = due.id
     WHERE pct_due > 0 AND due.id <> '0' GROUP BY ALL""")
+
+_GROSS_LEDGER = ledger_of("(SELECT * REPLACE (coalesce(dly_real, 0) AS dly_wo_hndlg) FROM legs)")
+_DATED_DEPARTURES = latest("legs", "carrier, id", "ad = 'D' AND std IS NOT NULL")
+
+FORFEITED_REVENUE = statement(f"""
+    SELECT carrier, station, month_start, count(*) AS departures, {count_where('lost > 0')} AS lowered,
+        {count_where('lost > 0 AND invoice_lines IS NULL')} AS unpriced,
+        coalesce(sum(base_fee) FILTER (lost > 0), 0)::DECIMAL(20, 2) AS fees_affected,
+        coalesce(sum(round(base_fee * lost * 0.01, 2)), 0)::DECIMAL(20, 2) AS forfeited
+    FROM (SELECT carrier, id, greatest(gross.pct_out - net.pct_out, 0) AS lost
+          FROM {_LEDGER} net JOIN {_GROSS_LEDGER} gross USING (carrier, id) WHERE carrier <> 'DL')
+    JOIN {_DATED_DEPARTURES} USING (carrier, id) LEFT JOIN {_INVOICED} USING (carrier, id)
+    GROUP BY ALL""")
+
+SURCHARGE_MONTH_CLOSE = statement(f"""
+    WITH lines AS (
+        SELECT {cleaned(present('iata'))} AS carrier, {present('id')} AS id, billed_on, surcharge_fee
+        FROM handling_invoices),
+    postings AS (
+        SELECT carrier, std::DATE AS day, round(base_fee * pct_due * 0.01, 2) AS due,
+            pct_due > 0 AND invoice_lines IS NULL AS lacks_line
+        FROM {_DUE} LEFT JOIN {_INVOICED} USING (carrier, id)
+        UNION ALL BY NAME
+        SELECT carrier, billed_on AS day, surcharge_fee AS fee, pct_due IS NOT NULL AS matches
+        FROM lines LEFT JOIN {_DUE} USING (carrier, id) WHERE carrier IN ('DL', 'UA', 'IZ')),
+    months AS (
+        SELECT carrier, date_trunc('month', day)::DATE AS month_start,
+            coalesce(sum(due), 0)::DECIMAL(20, 2) AS earned,
+            coalesce(sum(fee) FILTER (matches), 0)::DECIMAL(20, 2) AS billed,
+            coalesce(sum(fee) FILTER (NOT matches), 0)::DECIMAL(20, 2) AS unmatched,
+            {count_where('lacks_line')} AS unpriced
+        FROM postings GROUP BY ALL)
+    SELECT carrier, month_start, (sum(earned - billed) OVER so_far - earned + billed)::DECIMAL(20, 2) AS opening,
+        earned, billed, (sum(earned - billed) OVER so_far)::DECIMAL(20, 2) AS closing, unmatched, unpriced
+    FROM months WINDOW so_far AS (PARTITION BY carrier ORDER BY month_start)""")

@@ -8,7 +8,8 @@ from offblock.functions.columns import or_zero
 from offblock.functions.delays import HANDLING_CODES, CodeSet, is_one_of
 from offblock.functions.flags import looks_like_handling
 from offblock.functions.text import cleaned, first_integer, number
-from offblock.operators.legs import SLOTS, current_departures, flown_departures, is_departure, per_slot, read_legs
+from offblock.operators.current import read_current_departures, read_flown_departures
+from offblock.operators.legs import SLOTS, is_departure, per_slot, read_legs
 from offblock.operators.skew import Lookup
 from offblock.sources.tables import read_table
 from offblock.sources.workspace import checkpointed
@@ -67,7 +68,7 @@ def unexplained_delays(departures: DataFrame) -> DataFrame:
 
 def delay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List departures whose coded minutes don't explain the delay, for the stations to complete."""
-    return unexplained_delays(current_departures(read_legs(spark, data_dir)))
+    return unexplained_delays(read_current_departures(spark, data_dir))
 
 
 def undeducted_slots(departures: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def undeducted_slots(departures: DataFrame) -> DataFrame:
 
 def undeducted_handling_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List slots that reports flag as handling without deducting them, a likely cause of disputes."""
-    return undeducted_slots(current_departures(read_legs(spark, data_dir)))
+    return undeducted_slots(read_current_departures(spark, data_dir))
 
 
 def handling_shares(flown: DataFrame) -> DataFrame:
@@ -104,34 +105,43 @@ def handling_shares(flown: DataFrame) -> DataFrame:
 
 def handling_share_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute departure delay to ground handling, as the basis for allocating its cost."""
-    return handling_shares(flown_departures(read_legs(spark, data_dir)))
+    return handling_shares(read_flown_departures(spark, data_dir))
 
 
 def rank_codes(departures: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each carrier's codes from most to fewest minutes, with the share that they add up to."""
+    """Each carrier's codes from most to fewest minutes, with the share that they add up to.
+
+    Totals are exact up to 38 digits and approximate beyond. Only the column ``minutes`` saturates at 64 bits, so a
+    mistyped ``1e30`` still ranks first and has its share.
+    """
+    # Scaling by a power of two loses nothing, and keeps a sum of the largest doubles finite.
+    rounded, scale = F.rint("minutes"), 2.0**-64
+    as_decimal = rounded.try_cast("decimal(38,0)")
+    exact = F.when(F.count(as_decimal) == F.count("*"), F.try_sum(as_decimal))
+    weight = F.coalesce(exact.cast("double") * scale, F.sum(rounded * scale))
     totals = (
         per_slot(departures)
         .where("code IS NOT NULL AND minutes > 0")
         .groupBy("carrier", "code")
-        .agg(F.count("*").alias("slots"), F.try_sum(delays.whole_minutes(F.col("minutes"))).alias("minutes"))
+        .agg(F.count("*").alias("slots"), exact.alias("exact"), weight.alias("weight"))
     )
     carrier = Window.partitionBy("carrier")
-    ranked = carrier.orderBy(F.desc("minutes"), "code")
+    ranked = carrier.orderBy(F.desc("weight"), F.desc("exact"), "code")
     return totals.join(groups, "code", "left").select(
         "carrier",
         "code",
         "cause_group",
         is_one_of("code", HANDLING_CODES).alias("handling"),
         "slots",
-        "minutes",
+        delays.saturated(F.col("exact")).alias("minutes"),
         F.row_number().over(ranked).alias("place"),
-        F.try_divide(F.try_sum("minutes").over(ranked), F.try_sum("minutes").over(carrier)).alias("cumulative_share"),
+        F.try_divide(F.sum("weight").over(ranked), F.sum("weight").over(carrier)).alias("cumulative_share"),
     )
 
 
 def delay_cause_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each carrier's delay codes by their minutes, to show the few that cause most of the delay."""
-    return rank_codes(current_departures(read_legs(spark, data_dir)), read_cause_groups(spark, data_dir))
+    return rank_codes(read_current_departures(spark, data_dir), read_cause_groups(spark, data_dir))
 
 
 def minutes_by_group(flown: DataFrame, groups: DataFrame) -> DataFrame:
@@ -152,7 +162,7 @@ def minutes_by_group(flown: DataFrame, groups: DataFrame) -> DataFrame:
 
 def delay_group_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each station's coded delay minutes by month and cause group."""
-    return minutes_by_group(flown_departures(read_legs(spark, data_dir)), read_cause_groups(spark, data_dir))
+    return minutes_by_group(read_flown_departures(spark, data_dir), read_cause_groups(spark, data_dir))
 
 
 def cause_rules(
@@ -199,4 +209,4 @@ def cause_rules(
 
 def delay_cause_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the circumstances that go with a cause of delay at least twice as often as usual."""
-    return cause_rules(flown_departures(read_legs(spark, data_dir)), read_cause_groups(spark, data_dir))
+    return cause_rules(read_flown_departures(spark, data_dir), read_cause_groups(spark, data_dir))

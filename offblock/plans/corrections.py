@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import or_zero
-from offblock.operators.legs import current_departures, current_legs, is_departure, latest, read_legs, to_legs
+from offblock.functions.delays import saturated
+from offblock.operators.current import read_current_departures
+from offblock.operators.legs import current_legs, is_departure, latest, read_legs, to_legs
 from offblock.operators.master import MASTER_COLUMNS
 from offblock.operators.messages import LEG_KEY, is_set, message_order, newest_messages, read_messages
 from offblock.operators.ranking import first_per_key
@@ -125,7 +127,7 @@ def monthly_totals(departures: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("departures"),
             or_zero(F.sum("dly_real")).alias("delay_minutes"),
-            F.try_sum("dly_wo_hndlg").alias("net_minutes"),
+            saturated(F.sum(F.col("dly_wo_hndlg").cast("decimal(38,0)"))).alias("net_minutes"),
         )
     )
 
@@ -153,6 +155,6 @@ def refresh_totals(path: str, departures: DataFrame, messages: DataFrame) -> Dat
 def monthly_totals_refresh(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store monthly delay totals, and bring them up to date by rewriting only the corrected months."""
     path = f"{output_folder(spark, out, 'corrections')}/monthly_totals"
-    departures = checkpointed(current_departures(read_legs(spark, data_dir)).select(*_TOTALLED))
+    departures = checkpointed(read_current_departures(spark, data_dir).select(*_TOTALLED))
     store_split(monthly_totals(departures), path, "month_start")
     return refresh_totals(path, departures, read_messages(spark, data_dir))

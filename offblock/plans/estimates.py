@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from offblock.functions.delays import is_late
 from offblock.functions.text import cleaned
-from offblock.operators.legs import flown_departures, is_departure, read_legs, where_parsed
+from offblock.operators.current import read_flown_departures
+from offblock.operators.legs import is_departure, read_legs, where_parsed
 from offblock.operators.ranking import top_per_key
 from offblock.operators.skew import Lookup
 from offblock.sources.sinks import store
@@ -102,4 +103,4 @@ def draw_for_audit(flown: DataFrame, size: int = 5, min_minutes: int = 60, seed:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of long delays from every carrier and month, to audit their codes."""
-    return draw_for_audit(flown_departures(read_legs(spark, data_dir)))
+    return draw_for_audit(read_flown_departures(spark, data_dir))

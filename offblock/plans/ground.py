@@ -7,10 +7,10 @@ from offblock.functions import times
 from offblock.functions.delays import is_late
 from offblock.functions.text import cleaned
 from offblock.functions.times import SECONDS_PER_DAY
-from offblock.operators.legs import flown_departures, read_legs
+from offblock.operators.current import read_flown_departures, read_rotations
 from offblock.operators.overlaps import count_overlaps
 from offblock.operators.quantiles import quantiles, value_counts
-from offblock.operators.rotations import LONGEST_STAY_SECONDS, rotations
+from offblock.operators.rotations import LONGEST_STAY_SECONDS
 from offblock.operators.skew import Lookup
 from offblock.sources.workspace import checkpointed
 
@@ -43,7 +43,7 @@ def turnaround_times(paired: DataFrame) -> DataFrame:
 
 def ground_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare scheduled and actual turnaround times, and count the late arrivals that were made up for."""
-    return turnaround_times(rotations(read_legs(spark, data_dir)))
+    return turnaround_times(read_rotations(spark, data_dir))
 
 
 def shared_stands(paired: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def shared_stands(paired: DataFrame) -> DataFrame:
 
 def stand_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rotations that are recorded on the same parking stand at the same time."""
-    return shared_stands(rotations(read_legs(spark, data_dir)))
+    return shared_stands(read_rotations(spark, data_dir))
 
 
 def daily_load(paired: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def daily_load(paired: DataFrame) -> DataFrame:
 
 def peak_ground_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the greatest number of aircraft on the ground at once, per station and day."""
-    return daily_load(rotations(read_legs(spark, data_dir)))
+    return daily_load(read_rotations(spark, data_dir))
 
 
 def slow_taxis(flown: DataFrame, deviations: float = 5) -> DataFrame:
@@ -119,4 +119,4 @@ def slow_taxis(flown: DataFrame, deviations: float = 5) -> DataFrame:
 
 def taxi_out_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot departures that took far longer from stand to take-off than is usual at their station."""
-    return slow_taxis(flown_departures(read_legs(spark, data_dir)))
+    return slow_taxis(read_flown_departures(spark, data_dir))

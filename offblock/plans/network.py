@@ -9,6 +9,7 @@ from offblock.functions.columns import or_false
 from offblock.functions.delays import HANDLING_CODES, LATE_INBOUND_CODE, CodeSet, is_late, is_one_of
 from offblock.functions.text import cleaned
 from offblock.functions.times import SECONDS_PER_DAY, seconds_between
+from offblock.operators.current import read_flown_departures
 from offblock.operators.graphs import earliest_reach, page_rank
 from offblock.operators.legs import flown_departures, read_legs
 from offblock.operators.sequences import Sequences
@@ -76,7 +77,7 @@ def delay_sources(flown: DataFrame) -> DataFrame:
 
 def airport_delay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score airports by the delay they feed into the network, directly and through other airports."""
-    return delay_sources(flown_departures(read_legs(spark, data_dir)))
+    return delay_sources(read_flown_departures(spark, data_dir))
 
 
 def spread_from_busiest(flown: DataFrame, start: datetime = DISRUPTION_START, gap_minutes: int = 60) -> DataFrame:
@@ -94,4 +95,4 @@ def spread_from_busiest(flown: DataFrame, start: datetime = DISRUPTION_START, ga
 
 def disruption_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which airports a disruption at the busiest station could reach, and how soon."""
-    return spread_from_busiest(flown_departures(read_legs(spark, data_dir)))
+    return spread_from_busiest(read_flown_departures(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offblock.functions.columns import names_that_apply
 from offblock.functions.text import cleaned
 from offblock.functions.times import SECONDS_PER_DAY, date_of, seconds_between
+from offblock.operators.current import read_rotations
 from offblock.operators.episodes import episodes, spans
 from offblock.operators.graphs import connected_components
 from offblock.operators.legs import (
@@ -20,7 +21,6 @@ from offblock.operators.legs import (
     to_legs,
     without_missing_tokens,
 )
-from offblock.operators.rotations import rotations
 from offblock.operators.skew import Lookup
 from offblock.sources.tables import FIELDS, read_movements
 from offblock.sources.workspace import checkpointed
@@ -92,7 +92,7 @@ def contradictions(paired: DataFrame) -> DataFrame:
 
 def rotation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect rotations whose arrival and departure contradict each other."""
-    return contradictions(rotations(read_legs(spark, data_dir)))
+    return contradictions(read_rotations(spark, data_dir))
 
 
 def separate_visits(legs: DataFrame, days_apart: int = 7) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from offblock.functions.columns import or_zero
 from offblock.functions.delays import ON_TIME_MINUTES, is_late
 from offblock.functions.times import date_of, month_index
-from offblock.operators.legs import current_legs, flown_departures, is_arrival, is_departure, read_legs
+from offblock.operators.current import read_current_legs, read_flown_departures
+from offblock.operators.legs import flown_departures, is_arrival, is_departure, read_legs
 from offblock.operators.quantiles import quantiles, value_counts
 from offblock.operators.ranking import top_per_key
 from offblock.operators.sequences import Sequences
@@ -48,7 +49,7 @@ def with_subtotals(flown: DataFrame) -> DataFrame:
 
 def punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give departure punctuality with subtotals per carrier, station and month."""
-    return with_subtotals(flown_departures(read_legs(spark, data_dir)))
+    return with_subtotals(read_flown_departures(spark, data_dir))
 
 
 def weekly_profile(current: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def weekly_profile(current: DataFrame) -> DataFrame:
 
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which hours of the week each station's flights run off schedule, for planning shifts."""
-    return weekly_profile(current_legs(read_legs(spark, data_dir)))
+    return weekly_profile(read_current_legs(spark, data_dir))
 
 
 def longest_net_delays(flown: DataFrame, count: int = 10) -> DataFrame:
@@ -100,7 +101,7 @@ def longest_net_delays(flown: DataFrame, count: int = 10) -> DataFrame:
 
 def worst_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each carrier's ten worst departures of every month by delay net of handling."""
-    return longest_net_delays(flown_departures(read_legs(spark, data_dir)))
+    return longest_net_delays(read_flown_departures(spark, data_dir))
 
 
 def route_percentiles(flown: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def route_percentiles(flown: DataFrame) -> DataFrame:
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact median and tail departure delays of every route."""
-    return route_percentiles(flown_departures(read_legs(spark, data_dir)))
+    return route_percentiles(read_flown_departures(spark, data_dir))
 
 
 def trailing_punctuality(flown: DataFrame, days: int = 28) -> DataFrame:
@@ -137,7 +138,7 @@ def trailing_punctuality(flown: DataFrame, days: int = 28) -> DataFrame:
 
 def rolling_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each carrier's punctuality at each station over a trailing four weeks."""
-    return trailing_punctuality(flown_departures(read_legs(spark, data_dir)))
+    return trailing_punctuality(read_flown_departures(spark, data_dir))
 
 
 def league_table(flown: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def league_table(flown: DataFrame) -> DataFrame:
 
 def carrier_month_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank carriers by punctuality each month, against the month before and the year before."""
-    return league_table(flown_departures(read_legs(spark, data_dir)))
+    return league_table(read_flown_departures(spark, data_dir))
 
 
 def late_streaks(legs: DataFrame, min_length: int = 3) -> DataFrame:

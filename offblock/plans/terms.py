@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from offblock.functions.columns import or_zero
 from offblock.functions.tariffs import IZ_SURCHARGES, UA_TURN_RATES
 from offblock.functions.times import date_of
-from offblock.operators.legs import current_legs, flown_departures, is_arrival, is_departure, read_legs, with_carrier
+from offblock.operators.current import read_current_legs, read_flown_departures
+from offblock.operators.legs import current_legs, is_arrival, is_departure, read_legs, with_carrier
 from offblock.operators.skew import Lookup
 from offblock.sources.tables import read_table
 
@@ -70,7 +71,7 @@ def forfeited_points(flown: DataFrame) -> DataFrame:
 
 def surcharges_lost_to_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many surcharge points each station forfeited because handling caused part of the delay."""
-    return forfeited_points(flown_departures(read_legs(spark, data_dir)))
+    return forfeited_points(read_flown_departures(spark, data_dir))
 
 
 def flagged_by_threshold(current: DataFrame, step: int = 15, steps: int = 16) -> DataFrame:
@@ -97,4 +98,4 @@ def flagged_by_threshold(current: DataFrame, step: int = 15, steps: int = 16) ->
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For contract talks, count the legs that each carrier would have flagged from 15 to 240 minutes."""
-    return flagged_by_threshold(current_legs(read_legs(spark, data_dir)))
+    return flagged_by_threshold(read_current_legs(spark, data_dir))

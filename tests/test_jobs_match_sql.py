@@ -20,6 +20,7 @@ from offblock.plans import (
     pairing_checks_sql,
     punctuality_sql,
     quality_sql,
+    sectors_sql,
     terms_sql,
     traces_sql,
 )
@@ -31,7 +32,7 @@ STATEMENTS = {
     name.lower(): statement
     for module in (
         billing_sql, causes_sql, corrections_sql, estimates_sql, ground_sql, history_sql, monthly_sql, network_sql,
-        pairing_checks_sql, punctuality_sql, quality_sql, terms_sql, traces_sql, results_sql,
+        pairing_checks_sql, punctuality_sql, quality_sql, sectors_sql, terms_sql, traces_sql, results_sql,
     )
     for name, statement in vars(module).items()
     if name.isupper() and name.lower() in JOBS

@@ -142,6 +142,22 @@ def test_the_forecast_follows_a_steady_history_and_ignores_the_future(spark):
     assert values(workload.forecast_departures(departures), "forecast") == pytest.approx([3] * 28)
 
 
+def test_stray_years_do_not_bias_the_forecast_of_a_busy_station(spark):
+    counts = np.random.default_rng(0).poisson(2000, (3, 69 * 7))
+    days = [(str(station), day - 65 * 7, int(count)) for (station, day), count in np.ndenumerate(counts)]
+    strays = [(station, day, 1) for station in "012" for day in (-3650, -800, -700, -600)]
+
+    def forecast_of(rows):
+        noon = "TIMESTAMP_NTZ '2024-04-01 12:00:00' + make_dt_interval(day) AS std"
+        daily = frame(spark, rows, "station string, day int, count int")
+        found = workload.forecast_departures(daily.selectExpr("station", noon, "explode(sequence(1, count))"))
+        return np.array(values(found, "actual", "baseline", "forecast")).T
+
+    actual, baseline, forecast = forecast_of(days + strays)
+    assert forecast == pytest.approx(forecast_of(days)[2], rel=1e-4)
+    assert ((forecast - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
+
+
 def test_planted_entry_errors_get_the_highest_scores(spark):
     # Made-up slips: a weight in kilograms, a wrong month and a take-off before leaving the stand.
     slips = {"0": {"mtow": "78000"}, "1": {"atd": "10/04/2024 12:05"}, "2": {"atot": "11:20"}}

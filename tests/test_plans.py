@@ -1,14 +1,30 @@
 """Properties of the physical plans that matter at scale but not to the results."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from offblock.catalog import jobs
-from offblock.operators.legs import flown_departures, read_legs
+from offblock.operators.legs import read_legs
+from offblock.operators.master import masters
+from offblock.operators.overlaps import count_overlaps
 from offblock.operators.rotations import rotations
-from offblock.plans.causes import handling_shares
 from offblock.plans.history import current_leg_table
+from offblock.plans.monthly import run_month
+from offblock.plans.reports import SUITE
+from offblock.sources.tables import read_movements
+from tests.builders import arrival, departure, export_line, header, recorded, write_export, write_tables
+from tests.event_log import stages_run
+
+
+@pytest.fixture
+def unbroadcast(spark):
+    """A session that takes every table for too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.offblock.broadcastBytes", -1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
 
 
 @pytest.fixture
@@ -45,15 +61,58 @@ def test_a_job_reads_only_the_fields_it_needs(spark, awkward_dir, plan_of):
     assert re.findall(r"(\w+):", schema) == ["src_order", "id", "ad", "iata", "std_1", "std_2", "atd"]
 
 
-def test_the_stored_current_legs_spare_a_job_its_parsing(spark, awkward_dir, plan_of):
-    def march_shares(flown):
-        return handling_shares(flown.where("month_start = '2024-03-01' AND carrier = 'DL'"))
+@pytest.fixture(scope="module")
+def from_stored_legs(spark, awkward_dir, tmp_path_factory):
+    """A session whose jobs read the stored current legs."""
+    out, session = tmp_path_factory.mktemp("history"), spark.newSession()
+    current_leg_table(spark, awkward_dir, out=str(out))
+    session.conf.set("spark.offblock.currentLegs", str(out / "current_leg_table"))
+    return session
 
-    stored = march_shares(current_leg_table(spark, awkward_dir).where("ad = 'D'").dropna(subset=["std", "atd"]))
-    plan = plan_of(stored, "formatted")
+
+def test_the_stored_current_legs_spare_a_job_its_parsing(from_stored_legs, plan_of):
+    shares = jobs()["handling_share_by_station"](from_stored_legs, "unread")
+    plan = plan_of(shares.where("month_start = '2024-03-01' AND carrier = 'DL'"), "formatted")
     assert re.search(r"PartitionFilters: .*2024-03-01", plan) and "EqualTo(carrier,DL)" in plan
     assert "regexp" not in plan and "Window" not in plan
-    assert set(stored.collect()) == set(march_shares(flown_departures(read_legs(spark, awkward_dir))).collect())
+
+
+@pytest.mark.parametrize("name", ["handling_share_by_station", "peak_ground_load", "threshold_sensitivity"])
+def test_jobs_give_the_same_rows_from_the_stored_current_legs(spark, from_stored_legs, awkward_dir, name):
+    assert set(jobs()[name](from_stored_legs, "unread").collect()) == set(jobs()[name](spark, awkward_dir).collect())
+
+
+def test_the_master_scans_twice_and_shuffles_little_more_than_it_keeps(unbroadcast, tmp_path):
+    legs = [leg(f"R{n}", at=datetime(2024, n % 12 + 1, 5)) for n in range(6000) for leg in (arrival, departure)]
+    history = read_movements(unbroadcast, write_tables(tmp_path, movements=recorded(legs)))
+    with stages_run(unbroadcast) as stages:
+        assert len(masters(history, [3]).collect()) == 1000
+    scans = [stage for stage in stages if stage.rows_read >= len(legs)]
+    assert len(scans) == 2
+    assert 500 <= sum(stage.rows_shuffled for stage in scans) < 600
+
+
+def test_the_monthly_run_reads_the_text_once(unbroadcast, tmp_path, out):
+    exports = write_export(tmp_path / "1.tsv", header(), export_line(arrival()), export_line(departure()))
+    with stages_run(unbroadcast) as stages:
+        run_month(unbroadcast, exports, 3, out, SUITE[:1])
+    assert sum(stage.rows_read for stage in stages if "Scan text" in stage.operators) == 3
+
+
+def test_eight_times_the_stays_on_one_stand_shuffle_about_eight_times_the_rows(unbroadcast):
+    def rows_shuffled(stays):
+        def moment(salt, offset, spread):
+            seconds = f"{offset} + pmod(hash(id), 70000) + pmod(hash(id, {salt}), {spread})"
+            return f"TIMESTAMP_NTZ '2024-03-01 00:00:00' + INTERVAL '1' SECOND * ({seconds})"
+
+        bounds = [f"{moment(salt, 3000 * (salt % 2), 2000)} AS {name}" for salt, name in enumerate("abcd")]
+        periods = unbroadcast.range(stays).selectExpr("id", "'APRON' AS place", *bounds)
+        with stages_run(unbroadcast) as stages:
+            count_overlaps(periods, "id", ["place"], ("a", "b"), ("c", "d")).toArrow()
+        return sum(stage.rows_shuffled for stage in stages)
+
+    unbroadcast.conf.set("spark.offblock.hotKeyRows", 2000)
+    assert rows_shuffled(16_000) < 9 * rows_shuffled(2000)
 
 
 def test_generated_methods_stay_small_enough_for_the_jit(spark, awkward_dir, plan_of):
