@@ -23,6 +23,8 @@ TRIGGER = "[0-9@]"
 _NOT_DIGIT = re.compile("[^0-9]")
 _TOKEN = regex.compile(r"\+?[\p{L}\p{N}]++(?:[-_./@+]++[\p{L}\p{N}]++|(?<=[0-9]) [0-9]{2,}+(?!\p{L}))*+")
 _MIN_IDENTIFIER_CHARS, _MIN_IDENTIFIER_DIGITS = 7, 4
+# The numbers of words that a pattern takes from before and after an identifier.
+_FRAMES = ((2, 0), (1, 0), (1, 1), (0, 1), (0, 2))
 _CONTEXT_CHARS = 48
 _CONTEXT_WORD = re.compile(r"\w+|[^\w\s]")
 _NUMBERED_WORD = re.compile(r"\w*\d\w*")
@@ -60,7 +62,7 @@ def identifiers(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[
 
 
 def context_patterns(text: str, start: int, end: int) -> list[str]:
-    """The lexical patterns around a span: its two words before, one on each side, and its two words after.
+    """The lexical patterns around a span: one or two of the words next to it, like ``call me <>``.
 
     A punctuation mark counts as a word, case is ignored, and all words with a digit are alike.
     """
@@ -68,5 +70,5 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
         _CONTEXT_WORD.findall(_NUMBERED_WORD.sub("0", side.lower()))
         for side in (text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + _CONTEXT_CHARS])
     )
-    frames = [[*before[-2:], "<>"], [*before[-1:], "<>", *after[:1]], ["<>", *after[:2]]]
-    return [" ".join(frame) for frame in frames if len(frame) == 3 and any(map(str.isalpha, frame))]
+    frames = [[*before[max(len(before) - left, 0) :], "<>", *after[:right]] for left, right in _FRAMES]
+    return sorted({" ".join(frame) for frame in frames if any(map(str.isalpha, frame))})

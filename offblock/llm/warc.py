@@ -2,13 +2,20 @@
 
 When a server answers "304 Not Modified", a crawler stores only the headers. The page is the latest earlier full
 response for the same URL, provided that the validators agree; its headers are then freshened from the 304, as a
-cache would do (RFC 9111, sections 3.2 and 4.3.4). Everything here runs in the JVM.
+cache would do (RFC 9111, sections 3.2 and 4.3.4).
 """
 
-from pyspark.sql import Column, DataFrame
+import gzip
+import io
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import let, or_false
+from offblock.llm.batches import Batches
 from offblock.llm.tables import staged
 from offblock.operators.ranking import first_per_key
 from offblock.operators.sequences import Sequences
@@ -24,11 +31,44 @@ PAYLOAD_FIELDS = (
     "content-encoding", "content-length", "content-md5", "content-range", "content-type", "transfer-encoding",
 )
 
+_BATCH_BYTES = 2**24
 _BLANK_LINE = "\r\n\r\n"
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*).*"
 _TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|fbclid|gclid)(?:=|$)|^$"
 
 
+def _records_in(content: bytes) -> Iterator[bytes]:
+    stream = io.BytesIO(content)
+    stream = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+    for line in stream:
+        if line.startswith(b"WARC/"):
+            head = [line]
+            while head[-1].strip():
+                head.append(stream.readline())
+            length = re.search(rb"(?im)^content-length:[ \t]*([0-9]{1,10})\s", b"".join(head))
+            yield b"".join([*head, stream.read(int(length[1]) if length else 0)])
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """One ``record`` per row from plain or gzipped WARC files, of under 2 GB each. A task reads whole files.
+
+    Bytes between records are skipped, a record that is cut off is kept, and broken compression fails the read.
+    """
+
+    def split(files: Batches) -> Batches:
+        held, size = [], 0
+        for record in (one for batch in files for content in batch["content"] for one in _records_in(content.as_py())):
+            held.append(record)
+            size += len(record)
+            if size >= _BATCH_BYTES:
+                yield pa.record_batch({"record": held})
+                held, size = [], 0
+        yield pa.record_batch({"record": pa.array(held, pa.binary())})
+
+    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return archives.select("content").mapInArrow(split, "record binary")
+
+
 def _header_fields(head: Column) -> Column:
     """The ``name`` and ``value`` of each field after a message's first line, with folded lines joined."""
     lines = F.regexp_extract_all(F.regexp_replace(head, r"\r\n[ \t]+", " "), F.lit(r"\n([^:\r\n]+:[^\r\n]*)"), 1)

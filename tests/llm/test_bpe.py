@@ -52,7 +52,8 @@ def test_decoding_ids_that_no_text_gave(spark):
     half_a_character = library_ids("🙂")[:1]
     rows = [(1, None), (2, []), (3, [None, 64, 10**6, -1, 65]), (4, half_a_character + [64]), (5, [50256])]
     decoded = decode(table(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int32()))).collect()
-    assert [row.text for row in sorted(decoded)] == ["", "", "ab", library_tokenizer().decode(rows[3][1]), "<|endoftext|>"]
+    expected = ["", "", "ab", library_tokenizer().decode(rows[3][1]), "<|endoftext|>"]
+    assert [row.text for row in sorted(decoded)] == expected
 
 
 def test_the_job_equals_the_tokenizer(spark, sample_dir, sample_documents):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from offblock.llm.jobs import personal_data_spans
 from offblock.llm.pii import Bootstrap, find_pii, redact_pii
 from offblock.llm.pii_rules import rule_spans
-from tests.llm.corpus import CLASHING, awkward_rows, documents, in_order, table
+from tests.llm.corpus import CLASHING, awkward_rows, documents, in_order, prose, table
 
 PLAIN_FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -66,6 +66,13 @@ def test_discoveries_seed_the_next_iteration(any_scale):
     assert learned(find_pii(docs).collect()) == sorted(STAFF * 2 + ["Z/778899"] * 2)
 
 
+def test_one_cue_word_in_changing_surroundings_is_enough(spark):
+    values = [f"user{number}@example.org" for number in range(9)] + ["kim@intranet"]
+    texts = [f"{prose(number, 20)} Contact {value} {prose(-number, 5, 'south')}" for number, value in enumerate(values)]
+    found = find_pii(documents(spark, list(enumerate(texts))), settings=Bootstrap(iterations=1))
+    assert learned(found.collect()) == ["kim@intranet"]
+
+
 def test_callers_seeds_teach_too_and_copies_are_no_evidence(spark):
     texts = [f"my passport P{number}" for number in range(1234560, 1234567)]
     texts += ["write to a@example.org"] * 50 + ["write to box-123456"]

@@ -1,11 +1,12 @@
 """All records, hosts and pages in these tests are made up."""
 
+import gzip
 import random
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from offblock.llm.warc import canonical_url, parse_records, resolve_revisits
+from offblock.llm.warc import canonical_url, parse_records, read_warc, resolve_revisits
 from tests.llm.corpus import in_order, table, with_clashes
 
 PROFILES = "http://netpreserve.org/warc/1.1/revisit/"
@@ -111,5 +112,14 @@ def test_a_hot_url_equals_brute_force(any_scale):
     assert in_order((row.record_id, row.payload) for row in resolved(any_scale, records)) == in_order(expected)
 
 
+def test_a_revisit_finds_its_page_in_another_file(spark, tmp_path):
+    nested = response("quoted inside a page", 1, 'ETag: "1"')
+    crawl = [record("warcinfo", "info", 0, None, []), response("page", 1, 'ETag: "1"', payload=b"\n" + nested)]
+    (tmp_path / "first.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl)))
+    (tmp_path / "second.warc").write_bytes(revisit("again", 2, 'ETag: "1"'))
+    (row,) = resolve_revisits(parse_records(read_warc(spark, str(tmp_path)))).collect()
+    assert (row.source_id, row.payload) == ("page", b"\n" + nested)
+
+
 def test_no_records(spark):
     assert resolved(spark, []) == []
