@@ -87,7 +87,8 @@ def test_the_newest_then_highest_tier_applies_until_the_day_before_it_ends(run):
 def test_a_stay_that_ends_at_midnight_does_not_count_on_the_next_day(run):
     midnight = datetime(2024, 3, 11)
     stays = {"until": (-60, 0), "across": (-30, 30), "from": (0, 10), "after": (30, 40)}
-    legs = [leg(name, at=midnight + minutes(at)) for name in stays for leg, at in zip((arrival, departure), stays[name])]
+    legs = [arrival(name, at=midnight + minutes(comes)) for name, (comes, _) in stays.items()]
+    legs += [departure(name, at=midnight + minutes(goes)) for name, (_, goes) in stays.items()]
     assert values(run(ground.peak_ground_load, legs), "ground_date", "stays", "peak", "peak_at", "ground_seconds") == [
         (date(2024, 3, 10), 2, 2, midnight - minutes(30), 90 * 60),
         (date(2024, 3, 11), 3, 2, midnight, 50 * 60),
