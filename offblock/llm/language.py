@@ -83,8 +83,8 @@ class LanguageModel:
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang_pred`` and ``score``, the cosine with its prototype cut to the range 0 to 1.
 
-        A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
-        learned. A tie goes to the language that sorts first.
+        The whole text counts, however long. One that is null, empty or has no letter gets ``und`` and 0, as does
+        every text if no language was learned. A tie goes to the language that sorts first.
         """
         names, prototypes = pa.array([*self.languages, UNDETERMINED]), self.prototypes
 

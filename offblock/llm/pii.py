@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from offblock.llm.pii_rules import KINDS, TRIGGER, context_patterns, identifiers, rule_spans
-from offblock.llm.tables import evaluated, row_key, spread, staged
+from offblock.llm.tables import evaluated, row_key, spread, staged, unwrapped
 from offblock.operators.skew import Lookup
 
 LEARNED = "learned"
@@ -125,8 +125,7 @@ def find_pii(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstra
     A null or empty text has no spans. Repeated rows each get theirs, but add no evidence for a pattern. Ids may
     be null or repeated. A column ``spans`` is replaced and all others are kept. No rows give no rows.
     """
-    row = F.col("row").withField("spans", F.col("spans"))
-    return _with_spans(docs, seeds, settings).select(row.alias("row")).select("row.*")
+    return unwrapped(_with_spans(docs, seeds, settings), spans=F.col("spans"))
 
 
 def _redacted(text: str, spans: list[dict]) -> str:
@@ -150,5 +149,4 @@ def redact_pii(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootst
         redacted = map(_redacted, texts.filter(changed).to_pylist(), spans.filter(changed).to_pylist())
         return pc.replace_with_mask(texts, changed, pa.array(redacted, texts.type))
 
-    row = F.col("row").withField("text", redact("row.text", "spans"))
-    return _with_spans(docs, seeds, settings).select(row.alias("row")).select("row.*")
+    return unwrapped(_with_spans(docs, seeds, settings), text=redact("row.text", "spans"))

@@ -10,13 +10,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from offblock.llm.batches import list_parts
 from offblock.llm.tables import staged
 from offblock.operators.ranking import first_per_key, top_per_key
+from offblock.operators.skew import shuffle_partitions
 
 # Covers the rounding error of a bound, relative to the product of the two norms.
 _SLACK = 1e-9
@@ -121,10 +122,11 @@ def top_k(
     width = max(asked.width or 1, offered.width or 1)
     counts = {"row": asked.rows * width // query_block + 1, "column": offered.rows * width // candidate_block + 1}
 
-    def tiled(vectors: DataFrame, own: str, other: str):
+    def tiled(vectors: DataFrame, own: str, other: str) -> GroupedData:
         own_block = F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int")
         copies = vectors.withColumns({own: own_block, other: F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))})
-        return copies.repartition(math.prod(counts.values()), *counts).groupBy(*counts)
+        # A tile is far more work than its bytes suggest, so Spark must not merge these partitions.
+        return copies.repartition(shuffle_partitions(copies), *counts).groupBy(*counts)
 
     def search(asking: pa.Table, vectors: pa.Table) -> pa.Table:
         score = pa.int64() if kind == "bigint" else pa.float64()

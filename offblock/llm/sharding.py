@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.tables import staged
+from offblock.llm.tables import staged, unwrapped
 from offblock.operators.sequences import Sequences
 from offblock.operators.skew import Lookup, hot_keys, salted_join
 
@@ -81,8 +81,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column, ord
 
     sharded = salted_join(items, homes, ["group"], hot_keys(items, ["group"]), "order")
     slotted = Sequences.of(sharded, ["shard"], ["order"], split=True).running_count("place", F.lit(True)).rows
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("place") - 1)
-    return slotted.select(row.alias("row")).select("row.*")
+    return unwrapped(slotted, shard=F.col("shard"), slot=F.col("place") - 1)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -33,6 +33,14 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
+    """The caller's columns, which travelled in the struct ``row`` to avoid name clashes, with `results` set."""
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def evaluated(rows: DataFrame) -> DataFrame:
     """The same rows, with each column computed once, and not again per exploded element or in a later filter."""
     return rows.select(F.inline(F.array(F.struct("*"))))
