@@ -31,7 +31,7 @@ from offblock.llm.batches import offsets_of
 MAX_BLOCK_IDS = 2**16
 
 # At most this many ids and blocks advance in step. More would be faster, at 10 to 20 bytes of memory per id.
-_ENCODED_IDS, _DECODED_IDS, _STEPPED_BLOCKS = 6_000_000, 16_000_000, 4096
+_ENCODED_IDS, _DECODED_IDS, _STEPPED_BLOCKS = 6_000_000, 18_000_000, 4096
 _MODELLED_BLOCKS = 24
 
 _MAGIC = b"OBR1"
@@ -74,6 +74,7 @@ class _Mixer:
         self._order0[:, 1] = offsets_of(counts)[:-1] - np.repeat(self._origin, self._sizes)
         # Two orders that agree together earn their odds of being right. Alone, each earns half of its own.
         earned = self._total * (self._outcomes[:2] + 1) // (2 * self._outcomes[2] + 16)
+        # Kept as the weight of a lone guess and the bonus for agreeing, which is cheaper to apply than a choice.
         self._weights = np.diff(np.minimum(earned, _MAX_WEIGHT), axis=1, prepend=0).astype(np.int32)
 
     def learn(self, symbols: np.ndarray, guesses: np.ndarray) -> None:
@@ -246,7 +247,8 @@ def _decode(blocks: Sequence[_Unframed]) -> Iterator[np.ndarray]:
         learns, guessed = epoch.stop < len(symbols), []
         for symbol in symbols[epoch]:
             guesses = successors.take(contexts)
-            guessed += [guesses] * learns
+            if learns:
+                guessed.append(guesses)
             boosts, total = mixer.mix(guesses)
             span = np.floor(span / total)
             # A lane that has passed the end of its block decodes noise, which must stay inside the tables.
