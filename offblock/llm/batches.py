@@ -34,13 +34,26 @@ def text_runs(texts: pa.Array, limit: int, max_rows: int = 4096) -> Iterator[sli
     return runs(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), limit // max_rows), limit)
 
 
+def releasing[T](pieces: Iterable[T]) -> Iterator[T]:
+    """The same pieces, with Arrow's spare memory handed back after each.
+
+    Arrow keeps what it has freed, and Spark keeps idle workers, so each would go on holding its greatest need.
+    """
+    for piece in pieces:
+        yield piece
+        del piece
+        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+
+
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays of non-negative integers, compressed byte plane by byte plane."""
     fields = []
     for array in arrays:
         width = np.min_scalar_type(array.max(initial=0)).itemsize
-        planes = array.astype(f"<u{width}").view(np.uint8).reshape(-1, width)
-        frame = zstandard.compress(b"".join(plane.copy() for plane in planes.T), 1)
+        planes = np.ascontiguousarray(array, f"<u{width}").view(np.uint8).reshape(-1, width)
+        stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+        frame = b"".join([*(stream.compress(plane.copy()) for plane in planes.T), stream.flush()])
         fields += [struct.pack("<BI", width, len(frame)), frame]
     return b"".join(fields)
 

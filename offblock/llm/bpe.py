@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offblock.llm.batches import Batches, as_lists, list_parts, offsets_of, packed, runs, unpacked
+from offblock.llm.batches import Batches, as_lists, list_parts, offsets_of, packed, releasing, runs, unpacked
 from offblock.llm.tables import spread
 from offblock.llm.tokens import Encoder, as_strings, load_tokenizer, split_words, token_bytes, utf8_parts
 from offblock.operators.skew import shuffle_partitions
@@ -34,19 +34,19 @@ _LAYOUT = -1
 
 _ENCODED = "doc_id bigint, ids array<int>"
 _ID_BLOCKS = "place bigint, id int, payload binary, doc_ids array<bigint>"
-_VALUES_AT_ONCE = 2**19
+_VALUES_AT_ONCE = 2**18
 
 
 def _runs_of_lists(batch: pa.RecordBatch, column: str, limit: int) -> Batches:
     sizes = pc.list_value_length(batch[column]).fill_null(0).to_numpy()
-    return (batch[run] for run in runs(sizes, limit))
+    return releasing(batch[run] for run in runs(sizes, limit))
 
 
 def _parcels(block: int, docs: pa.RecordBatch, parts: int) -> pa.RecordBatch:
     """A block's layout, and its distinct words for each part of the word table."""
     numbered = docs["words"].flatten().dictionary_encode()
     # Giving the frequent words the small numbers lets the layout compress well.
-    by_frequency = np.argsort(-np.bincount(numbered.indices), kind="stable")
+    by_frequency = np.argsort(-pc.value_counts(numbered.indices).field("counts").to_numpy(), kind="stable")
     words = numbered.dictionary.take(by_frequency)
     positions = pa.array(np.argsort(by_frequency), pa.uint32()).take(numbered.indices).to_numpy()
     hashes = map(zlib.crc32, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
@@ -95,7 +95,7 @@ def _answered_blocks(docs: DataFrame, tokenizer: str | None, block_words: int) -
 
     def answer(batches: Batches) -> Batches:
         table = None
-        for batch in batches:
+        for batch in releasing(batches):
             is_layout = pc.equal(batch["part"], _LAYOUT)
             yield batch.filter(is_layout)
             asking = batch.filter(pc.invert(is_layout))
@@ -159,7 +159,7 @@ def _spelled(rows: pa.RecordBatch) -> pa.RecordBatch:
 def _spell(batches: Batches) -> Batches:
     # A broadcast join keeps a block's rows together and in order, so regrouping needs no shuffle.
     held = []
-    for batch in batches:
+    for batch in releasing(batches):
         starts = np.flatnonzero(batch["payload"].is_valid()).tolist()
         for start, stop in zip([0, *starts], [*starts, None]):
             held += filter(len, [batch[start:stop]])
