@@ -31,7 +31,7 @@ from offblock.llm.batches import offsets_of
 MAX_BLOCK_IDS = 2**16
 
 # At most this many ids and blocks advance in step. More would be faster, at 10 to 20 bytes of memory per id.
-_ENCODED_IDS, _DECODED_IDS, _STEPPED_BLOCKS = 6_000_000, 18_000_000, 4096
+_ENCODED_IDS, _DECODED_IDS, _STEPPED_BLOCKS = 4_500_000, 18_000_000, 4096
 _MODELLED_BLOCKS = 24
 
 _MAGIC = b"OBR1"
@@ -79,7 +79,7 @@ class _Mixer:
 
     def learn(self, symbols: np.ndarray, guesses: np.ndarray) -> None:
         """Adapt the counts and the weights to a run of steps."""
-        places = (self.first + symbols).ravel(order="F")
+        places = np.add(self.first, symbols, order="F").ravel(order="F")
         self._order0[:, 0] += 2 * np.bincount(places, minlength=len(self._order0))
         hits, agree = guesses == symbols, guesses[0] == guesses[1]
         for tally, outcome in zip(self._outcomes, [*hits, ~(hits[0] | hits[1])]):
@@ -217,12 +217,12 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
         low += span * start
         span *= width
         (narrow,) = (span < 2**_LOW_BITS).nonzero()
-        emitters.append(narrow)
+        emitters.append(narrow.astype(np.uint16))
         emitted.append(low[narrow].astype(np.int64))
         low[narrow] = (emitted[-1] & (1 << _LOW_BITS) - 1) << _WORD_BITS
         span[narrow] *= 2**_WORD_BITS
 
-    emitters, emitted = np.concatenate(emitters).astype(np.uint16), np.concatenate(emitted) >> _LOW_BITS
+    emitters, emitted = np.concatenate(emitters), np.concatenate(emitted) >> _LOW_BITS
     emitted, ends = emitted[np.argsort(emitters, kind="stable")], np.bincount(emitters, minlength=len(blocks)).cumsum()
     coded = []
     for ids, alphabet, words, rest in zip(blocks, alphabets, np.split(emitted, ends), map(int, low)):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from offblock.llm.batches import Batches, list_parts, offsets_of, runs, text_runs
+from offblock.llm.batches import Batches, list_parts, offsets_of, releasing, runs, text_runs
 from offblock.llm.range_coder import MAX_BLOCK_IDS, decode_blocks, encode_blocks
 from offblock.llm.tokens import Encoder, load_tokenizer
 
@@ -33,7 +33,7 @@ _SEGMENT = pa.schema(
     }
 )
 
-_TEXT_BYTES = 2**24
+_TEXT_BYTES = 2**23
 _SEGMENT_BLOCKS = 64
 # Segments are large rows, so the writer must check the size of its row group after every one.
 _WRITE_OPTIONS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
@@ -54,6 +54,13 @@ def _recoded(segments: Iterator[dict], code: Callable[[Iterator], Iterator]) ->
         yield segment | {"blocks": [first, *islice(coded, count - 1)]}
 
 
+def _ended(encoded: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids with `end_id` after each document's, in the narrowest type, and the documents' offsets."""
+    ids, offsets = list_parts(encoded)
+    narrow = ids.astype(np.min_scalar_type(max(int(ids.max(initial=0)), end_id)))
+    return np.insert(narrow, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+
 def write_token_store(
     docs: DataFrame,
     path: str,
@@ -76,9 +83,9 @@ def write_token_store(
         encoder, written = None, 0
         for piece in (batch[run] for batch in batches for run in text_runs(batch["text"], _TEXT_BYTES, len(batch))):
             encoder = encoder or Encoder(spec)
-            ids, offsets = list_parts(encoder.encode_texts(piece["text"]))
-            ids = np.insert(ids.astype(np.min_scalar_type(max(ids.max(initial=0), end_id))), offsets[1:], end_id)
-            offsets += np.arange(len(offsets))
+            ids, offsets = _ended(encoder.encode_texts(piece["text"]), end_id)
+            # The coder is about to need the memory that Arrow keeps in reserve after tokenizing.
+            pa.default_memory_pool().release_unused()
             lengths = np.diff(offsets)
             for run in runs(lengths, _SEGMENT_BLOCKS * block_ids):
                 own = ids[offsets[run.start] : offsets[run.stop]]
@@ -112,7 +119,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def stored(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
+        for batch in releasing(batches):
             for row in range(len(batch)):
                 yield from batch.slice(row, 1).to_pylist()
 

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,10 +120,15 @@ class Encoder:
         if len(self._words) > _CACHED_WORDS:
             # The words met first are mostly the frequent ones.
             self._words, self._word_ids = self._words[: _CACHED_WORDS // 2], self._word_ids[: _CACHED_WORDS // 2]
-        numbered, known = pa.concat_arrays([self._words, words]).dictionary_encode(), len(self._words)
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[known:])])
-        return self._word_ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        # Searching the table's words among those asked for keeps the hash table small.
+        places, rows = pc.index_in(self._words, numbered.dictionary), np.full(len(numbered.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = numbered.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        return self._word_ids.take(rows).take(numbered.indices)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text. Null counts as empty."""
