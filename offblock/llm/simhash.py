@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.hamming_trie import spanning_links
-from offblock.llm.tables import row_key, spread, staged
+from offblock.llm.tables import evaluated, row_key, spread, staged
 from offblock.operators.graphs import connected_components
 from offblock.operators.ranking import first_per_key
 from offblock.operators.skew import Lookup
@@ -79,5 +79,6 @@ def drop_near_duplicates(
     Null ids rank last. Among rows with equal ids, a hash of their values decides.
     """
     leaders = _with_leaders(docs, shingle_words, max_distance, task_keys).where("key = leader").select("key")
-    kept = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(leaders, "key", "left_semi")
+    # With the key as a plain column, the join and the choice among repeats share one shuffle of the texts.
+    kept = evaluated(docs.select(row_key().alias("key"), F.struct("*").alias("row"))).join(leaders, "key", "left_semi")
     return first_per_key(kept, ["key"], [F.xxhash64(F.col("row").cast("string"))]).select("row.*")
