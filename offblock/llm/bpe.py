@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from offblock.llm.batches import Batches, as_lists, list_parts, offsets_of, packed, releasing, runs, unpacked
-from offblock.llm.tables import spread
+from offblock.llm.tables import spread, staged
 from offblock.llm.tokens import Encoder, as_strings, load_tokenizer, split_words, token_bytes, utf8_parts
 from offblock.operators.skew import shuffle_partitions
 
@@ -33,7 +33,7 @@ _PARCELS = "block bigint, part int, payload binary, doc_ids array<bigint>"
 _LAYOUT = -1
 
 _ENCODED = "doc_id bigint, ids array<int>"
-_ID_BLOCKS = "place bigint, id int, payload binary, doc_ids array<bigint>"
+_ID_BLOCKS = "distinct_ids array<int>, payload binary, doc_ids array<bigint>"
 _VALUES_AT_ONCE = 2**18
 
 
@@ -130,23 +130,16 @@ def piece_table(spark: SparkSession, tokenizer: str | None = None) -> DataFrame:
 
 
 def _id_blocks(batches: Batches) -> Batches:
-    """Reduce each block of encoded documents to a row with its layout, and then one row per distinct id."""
+    """Reduce each block of encoded documents to its distinct ids and a layout: the id at each position."""
     for block in (block for batch in batches for block in _runs_of_lists(batch, "ids", 4 * _VALUES_AT_ONCE)):
         numbered = block["ids"].flatten().dictionary_encode(null_encoding="encode")
         layout = packed(pc.list_value_length(block["ids"]).fill_null(0).to_numpy(), numbered.indices.to_numpy())
-        ids = pa.concat_arrays([pa.nulls(1, pa.int32()), numbered.dictionary])
-        yield pa.record_batch(
-            {
-                "place": np.arange(len(ids)),
-                "id": ids,
-                "payload": [layout] + [None] * len(numbered.dictionary),
-                "doc_ids": as_lists(block["doc_id"], [0] + [len(block)] * len(ids)),
-            }
-        )
+        ids, doc_ids = (as_lists(values, [0, len(values)]) for values in (numbered.dictionary, block["doc_id"]))
+        yield pa.record_batch({"distinct_ids": ids, "payload": [layout], "doc_ids": doc_ids})
 
 
 def _spelled(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The documents of one block of `_id_blocks`, whose ids have been joined with their pieces."""
+    """The documents of one block, from a row with its layout and then a row for each id with its piece."""
     if (rows["place"].to_numpy() != np.arange(len(rows))).any():
         raise RuntimeError("the rows of a block arrived out of order")
     sizes, positions = unpacked(rows["payload"][0].as_py())
@@ -171,7 +164,13 @@ def _spell(batches: Batches) -> Batches:
 
 
 def _joined_with_pieces(blocks: DataFrame, tokenizer: str | None) -> DataFrame:
-    joined = blocks.join(F.broadcast(piece_table(blocks.sparkSession, tokenizer)), "id", "left")
+    rows = blocks.selectExpr(
+        """posexplode(concat(
+            array(struct(NULL::int AS id, payload, doc_ids)),
+            transform(distinct_ids, id -> struct(id AS id, NULL::binary AS payload, NULL::array<bigint> AS doc_ids))
+        )) AS (place, row)"""
+    ).select("place", "row.*")
+    joined = rows.join(F.broadcast(piece_table(blocks.sparkSession, tokenizer)), "id", "left")
     return joined.mapInArrow(_spell, f"{_ENCODED}, text string")
 
 
@@ -185,11 +184,16 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return _joined_with_pieces(typed.mapInArrow(_id_blocks, _ID_BLOCKS), tokenizer)
 
 
-def round_trip(docs: DataFrame, tokenizer: str | None = None, block_words: int = 2**23) -> DataFrame:
-    """``decode(encode(docs))``, with one Python worker less in each task."""
+def round_trip(
+    docs: DataFrame, tokenizer: str | None = None, block_words: int = 2**23, store_ids: bool = False
+) -> DataFrame:
+    """``decode(encode(docs))``, with fewer Python workers.
+
+    A task needs two, or only one if `store_ids` lets the ids wait in the shared folder until they are decoded.
+    """
 
     def placed_and_reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _id_blocks(_placed(batches))
 
     blocks = _answered_blocks(docs, tokenizer, block_words).applyInArrow(placed_and_reduced, _ID_BLOCKS)
-    return _joined_with_pieces(blocks, tokenizer)
+    return _joined_with_pieces(staged(blocks, "id-blocks") if store_ids else blocks, tokenizer)
