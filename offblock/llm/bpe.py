@@ -114,7 +114,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, block_words: int = 2**
     """For each row: ``doc_id``, and the ``ids`` that the tokenizer gives for its whole ``text``.
 
     The word table has one part per shuffle partition. Allow one for every million distinct words; a part that
-    grows larger forgets some, and encodes them again when they are asked for.
+    grows much larger forgets some, and encodes them again when they are asked for.
 
     Nothing is added, truncated or padded; the text of a special token gets that token's id. A null or empty text
     has no ids. Repeated rows come back repeated, ids may be null or repeated, and other columns are ignored.

@@ -75,7 +75,7 @@ class _Mixer:
         # Two orders that agree together earn their odds of being right. Alone, each earns half of its own.
         earned = self._total * (self._outcomes[:2] + 1) // (2 * self._outcomes[2] + 16)
         # Kept as the weight of a lone guess and the bonus for agreeing, which is cheaper to apply than a choice.
-        self._weights = np.diff(np.minimum(earned, _MAX_WEIGHT), axis=1, prepend=0).astype(np.int32)
+        self._weights = np.diff(np.minimum(earned, _MAX_WEIGHT), axis=1, prepend=0).swapaxes(0, 1).astype(np.int32, "C")
 
     def learn(self, symbols: np.ndarray, guesses: np.ndarray) -> None:
         """Adapt the counts and the weights to a run of steps."""
@@ -86,20 +86,20 @@ class _Mixer:
             tally += [(outcome & case).sum(axis=0, dtype=np.uint16) for case in (~agree, agree)]
         self._reweigh()
 
-    def mix(self, guesses: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    def mix(self, guesses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The boosts of the guesses, and the sum of all frequencies."""
         agree = guesses[0] == guesses[1]
-        boosts = [alone + bonus * agree for alone, bonus in self._weights]
+        alone, bonus = self._weights if agree.ndim == 1 else self._weights[:, :, None]
+        boosts = alone + bonus * agree
         return boosts, self._total + boosts[0] + boosts[1]
 
-    def interval(self, symbols: np.ndarray, guesses: np.ndarray, boosts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    def interval(self, symbols: np.ndarray, guesses: np.ndarray, boosts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start and the width of each symbol's share of the frequencies."""
         own = self._order0.take(self.first + symbols, axis=0)
-        is_lower, is_hit = guesses < symbols, guesses == symbols
-        start = own[..., 1] + boosts[0] * is_lower[0] + boosts[1] * is_lower[1]
-        return start, own[..., 0] + boosts[0] * is_hit[0] + boosts[1] * is_hit[1]
+        passed, won = boosts * (guesses < symbols), boosts * (guesses == symbols)
+        return own[..., 1] + passed[0] + passed[1], own[..., 0] + won[0] + won[1]
 
-    def locate(self, target: np.ndarray, guesses: np.ndarray, boosts: list[np.ndarray]) -> np.ndarray:
+    def locate(self, target: np.ndarray, guesses: np.ndarray, boosts: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds the target."""
         if self._symbol_at is None:
             symbols = np.arange(len(self._order0)) - np.repeat(self.first, self._sizes)
@@ -109,9 +109,8 @@ class _Mixer:
         order2_is_lower = guesses[1] < guesses[0]
         into[0] -= boosts[1] * order2_is_lower
         into[1] -= boosts[0] * ~order2_is_lower
-        np.maximum(into, 0, out=into)
-        position = target - np.minimum(into[0], boosts[0]) - np.minimum(into[1], boosts[1])
-        return self._symbol_at.take(self._origin + position)
+        passed = np.minimum(np.maximum(into, np.zeros_like(into)), boosts)
+        return self._symbol_at.take(self._origin + (target - passed[0] - passed[1]))
 
 
 def _epochs(steps: int) -> list[slice]:

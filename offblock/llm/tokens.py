@@ -22,8 +22,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[ ,.])|\S*+)|\S++)|\s++"
 
-_CALL_BYTES = 2**14
-_CACHED_WORDS = 1_000_000
+_CALL_BYTES = 2**16
+_CACHED_WORDS = 1_500_000
 
 
 def load_tokenizer(path: str | None = None) -> str:
