@@ -30,7 +30,8 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """What joins results back to a document. It also tells apart documents whose id is null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Nullable like a stored key. Otherwise a join would cast it, and later steps could not reuse its shuffle.
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
