@@ -31,8 +31,8 @@ from offblock.llm.batches import offsets_of
 MAX_BLOCK_IDS = 2**16
 
 # At most this many ids and blocks advance in step. More would be faster, at 10 to 20 bytes of memory per id.
-_ENCODED_IDS, _DECODED_IDS, _STEPPED_BLOCKS = 4_500_000, 18_000_000, 4096
-_MODELLED_BLOCKS = 24
+_ENCODED_IDS, _DECODED_IDS, _STEPPED_BLOCKS = 3_000_000, 18_000_000, 4096
+_MODELLED_BLOCKS, _STEPS_AT_ONCE = 24, 32
 
 _MAGIC = b"OBR1"
 _FRAME, _HEADER = "<4sI", "<III"
@@ -41,6 +41,7 @@ _FRAME_BYTES, _HEADER_BYTES = struct.calcsize(_FRAME), struct.calcsize(_HEADER)
 # A range that falls below 2 ** _LOW_BITS is widened by one word. It stays within 52 bits, so doubles hold the
 # coder's integers exactly, and they divide many times faster.
 _LOW_BITS, _WORD_BITS = 20, 32
+_WIDENING = np.array([1.0, 2.0**_WORD_BITS])
 
 _ORDER2_SLOTS, _ORDER2_MULTIPLIER = 2**11, 1267
 # This keeps the sum of all frequencies below the narrowest range.
@@ -210,25 +211,24 @@ def _encode(blocks: Sequence[np.ndarray]) -> list[bytes]:
     for lanes in (slice(first, first + _MODELLED_BLOCKS) for first in range(0, len(blocks), _MODELLED_BLOCKS)):
         alphabets += _intervals(blocks[lanes], intervals[:, :, lanes])
 
-    low, span, emitters, emitted = np.zeros(len(blocks)), np.full(len(blocks), 2.0**_LOW_BITS), [], []
-    for start, width, total in zip(*intervals):
-        span = np.floor(span / total)
-        low += span * start
-        span *= width
-        (narrow,) = (span < 2**_LOW_BITS).nonzero()
-        emitters.append(narrow.astype(np.uint16))
-        emitted.append(low[narrow].astype(np.int64))
-        low[narrow] = (emitted[-1] & (1 << _LOW_BITS) - 1) << _WORD_BITS
-        span[narrow] *= 2**_WORD_BITS
-
-    emitters, emitted = np.concatenate(emitters), np.concatenate(emitted) >> _LOW_BITS
-    emitted, ends = emitted[np.argsort(emitters, kind="stable")], np.bincount(emitters, minlength=len(blocks)).cumsum()
+    # Only the range depends on the step before. The rises of its lower end are noted, and added up afterwards.
+    span, steps = np.full(len(blocks), 2.0**_LOW_BITS), intervals.shape[1]
+    rises, opens_word = np.zeros((len(blocks), steps + 1)), np.ones((len(blocks), steps + 1), bool)
+    for run in (slice(first, min(first + _STEPS_AT_ONCE, steps)) for first in range(0, steps, _STEPS_AT_ONCE)):
+        starts, widths, units = intervals[:, run].astype(float)
+        narrowed = np.empty(starts.shape, bool)
+        for width, unit, narrow in zip(widths, units, narrowed):
+            np.floor(span / unit, out=unit)
+            span = unit * width
+            span *= _WIDENING.take(np.less(span, 2.0**_LOW_BITS, out=narrow))
+        rises[:, run], opens_word[:, 1:][:, run] = (starts * units).T, narrowed.T
+
     coded = []
-    for ids, alphabet, words, rest in zip(blocks, alphabets, np.split(emitted, ends), map(int, low)):
-        # A word may have a 33rd bit, which is a carry into the words before it.
-        number = _number(words) + (_number(words >> _WORD_BITS) << _WORD_BITS)
-        payload = ((number << _LOW_BITS + _WORD_BITS) + rest).to_bytes(4 * len(words) + 4)
-        coded.append(_framed(ids, alphabet, payload))
+    for ids, alphabet, own, opens in zip(blocks, alphabets, rises, opens_word):
+        # The sum of a word's rises has up to 52 bits; the upper ones are a carry into the words before it.
+        sums = np.bincount(opens.cumsum(), own)[1:].astype(np.int64)
+        number = _number(sums) + (_number(sums >> _WORD_BITS) << _WORD_BITS)
+        coded.append(_framed(ids, alphabet, number.to_bytes(4 * len(sums))))
     return coded
 
 

@@ -7,6 +7,7 @@ space before it, and encoding the words of a text one by one gives the ids of th
 
 import json
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from offblock.llm.batches import as_lists, offsets_of, runs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[ ,.])|\S*+)|\S++)|\s++"
+# A space and Latin, Greek or Cyrillic letters: a word that the tokenizer's own pattern leaves in one piece.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-џ]+$"
 
-_CALL_BYTES = 2**16
+_CALL_BYTES, _JOINED_WORDS = 2**16, 32
 _CACHED_WORDS = 1_500_000
 
 
@@ -88,6 +93,15 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _unseen_edges(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The edges of joined words at which the tokenizer's pattern might not cut them apart itself."""
+    return edges[~np.isin(edges, _word_offsets(data, edges[:0]), kind="table")]
+
+
+def _sparse_edges(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.append(edges[:-1:_JOINED_WORDS], len(data))
+
+
 class Encoder:
     """A task's table of distinct words and their ids. It adds no special tokens, and truncates and pads nothing."""
 
@@ -96,25 +110,39 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.add_special_tokens(list(special_tokens))
-        self._widths = np.array([len(piece) for piece in token_bytes(self._tokenizer)])
+        pieces, model = token_bytes(self._tokenizer), self._tokenizer.model
+        self._widths = np.array([len(piece) for piece in pieces])
+        merges_only = isinstance(model, BPE) and not model.ignore_merges
+        self._stops_at_spaces = merges_only and not any(b" " in piece.lstrip(b" ") for piece in pieces)
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word, from the tokenizer itself."""
+    def _encode_joined(self, words: pa.Array, kept_edges: Callable, use_pattern: bool) -> pa.ListArray:
+        """The ids of each word. The tokenizer is faster on long strings, so it gets them cut only at `kept_edges`."""
+        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=use_pattern)
         data, offsets = utf8_parts(words)
         found = [np.empty(0, np.int32)]
         for run in runs(np.diff(offsets), _CALL_BYTES):
-            edges = offsets[run.start : run.stop + 1] - offsets[run.start]
             joined = data[offsets[run.start] : offsets[run.stop]]
-            # The tokenizer is faster on long strings, so words stay joined wherever it would cut them apart itself.
-            needed = np.setdiff1d(edges, _word_offsets(joined, edges[:0]))
+            edges = kept_edges(joined, offsets[run.start : run.stop + 1] - offsets[run.start])
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [as_strings(joined, needed).to_pylist()], is_pretokenized=True, add_special_tokens=False
+                [as_strings(joined, edges).to_pylist()], is_pretokenized=True, add_special_tokens=False
             )
             found.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(found)
         return as_lists(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, from the tokenizer itself.
+
+        If no merge reaches across a space, plain words come apart without the pattern, in half the time.
+        """
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._stops_at_spaces
+        by_kind = [
+            self._encode_joined(words.filter(plain), _sparse_edges, use_pattern=False),
+            self._encode_joined(words.filter(~plain), _unseen_edges, use_pattern=True),
+        ]
+        return pa.concat_arrays(by_kind).take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
     def look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Only words that are not yet in the table reach the tokenizer, once each."""
         if len(self._words) > _CACHED_WORDS:
