@@ -2,7 +2,8 @@
 
 Spark cuts each place's timeline into cells, one per day and one per midnight. Two overlapping periods
 share one more day than midnights, so adding the counts of the days and subtracting those of the
-midnights counts each pair once. Periods with equal bounds are handled as one, with a weight.
+midnights counts each pair once. Planned times are dearer to compare, so that is done only for the
+periods that overlap another.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.columns import or_false, or_zero
+from offblock.functions.columns import or_zero
 from offblock.functions.times import SECONDS_PER_DAY, epoch_seconds
 from offblock.operators.dominance import weight_below
 from offblock.operators.skew import Lookup
@@ -24,33 +25,41 @@ def _cell_of(second: Column) -> Column:
     return 2 * F.floor(second / SECONDS_PER_DAY)
 
 
-def _actual_terms(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Two terms of ``overlaps`` per period and cell: the starts before its end, less the ends up to its start.
+def _cells(periods: DataFrame) -> DataFrame:
+    return periods.withColumn("_cell", F.explode(F.sequence(_cell_of(F.col("_start")), _cell_of(F.col("_end") - 1))))
+
+
+def _days_less_midnights() -> Column:
+    return F.sum(F.when(F.col("_cell") % 2 == 0, F.col("_term")).otherwise(-F.col("_term")))
+
+
+def _actual_terms(cells: DataFrame, keys: Sequence[str], unique: str) -> DataFrame:
+    """Two rows with a ``_term`` per period and cell: the starts before its end, less the ends up to its start.
 
     The running counts go over tallies per second, so a window is bounded by time and not by traffic.
     """
     events = cells.selectExpr("*", "stack(2, _start, true, _end, false) AS (_second, _starts)")
-    starts, ends = (or_zero(F.sum(F.when(F.col("_starts") == side, F.col("weight")))) for side in (True, False))
-    tallies = events.groupBy(*keys, "_second").agg(starts.alias("starts"), ends.alias("ends"))
+    starts, ends = F.count_if("_starts").alias("starts"), F.count_if(~F.col("_starts")).alias("ends")
+    tallies = events.groupBy(*keys, "_second").agg(starts, ends)
     so_far = Window.partitionBy(*keys).orderBy("_second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {"starts": F.sum("starts").over(so_far) - F.col("starts"), "ends": F.sum("ends").over(so_far)}
-    counted = Lookup(tallies.withColumns(running), [*keys, "_second"]).join(events, F.struct(*_BOUNDS))
-    return counted.selectExpr(*keys, *_BOUNDS, "IF(_starts, -ends, starts) AS overlaps")
+    counted = Lookup(tallies.withColumns(running), [*keys, "_second"]).join(events, spread_by=unique)
+    return counted.select(*cells.columns, F.expr("IF(_starts, -ends, starts) AS _term"))
 
 
 def _planned_terms(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``planned_overlaps`` per period and cell: those that start before its ends and end after its starts."""
+    """A ``_term`` per set of bounds and cell: the periods that start before its ends and end after its starts."""
     planned, axes = cells.dropna(subset=list(_BOUNDS)), ["a", "b", "c", "d"]
-    counted = planned.selectExpr(*keys, "_start", "-_end", "_planned_start", "-_planned_end", "weight")
+    counted = planned.selectExpr(*keys, "_start", "-_end", "_planned_start", "-_planned_end", "1L")
     asking = planned.selectExpr(*keys, "_end", "-_start", "_planned_end", "-_planned_start", "0L")
     answers = weight_below(counted.union(asking).toDF(*keys, *axes, "weight"), keys, axes)
-    return answers.selectExpr(*keys, "-b", "a", "-d", "c", "below").toDF(*keys, *_BOUNDS, "planned_overlaps")
+    return answers.selectExpr(*keys, "-b", "a", "-d", "c", "below").toDF(*keys, *_BOUNDS, "_term")
 
 
 def count_overlaps(
     periods: DataFrame, unique: str, place: Sequence[str], actual: tuple[str, str], planned: tuple[str, str]
 ) -> DataFrame:
-    """Add ``overlaps`` and ``planned_overlaps`` to periods that are told apart by the column `unique`.
+    """Add ``overlaps`` and ``planned_overlaps`` to periods that are told apart by the non-null column `unique`.
 
     ``overlaps`` counts the other periods at the same non-null `place` whose `actual` times overlap;
     these must end after they start, in whole seconds, the end excluded. ``planned_overlaps`` counts
@@ -58,16 +67,15 @@ def count_overlaps(
     times may be null or reversed.
     """
     bounded = checkpointed(periods.withColumns(dict(zip(_BOUNDS, map(epoch_seconds, (*actual, *planned))))))
-    distinct = checkpointed(bounded.groupBy(*place, *_BOUNDS).agg(F.count("*").alias("weight")))
-    cells = distinct.withColumn("_cell", F.explode(F.sequence(_cell_of(F.col("_start")), _cell_of(F.col("_end") - 1))))
-
-    keys, bounds = [*place, "_cell"], F.struct(*_BOUNDS).alias("_bounds")
-    terms = _actual_terms(cells, keys).unionByName(_planned_terms(cells, keys), allowMissingColumns=True)
-    sign = F.when(F.col("_cell") % 2 == 0, 1).otherwise(-1)
-    meets_itself = or_false(F.col("_bounds._planned_start") < F.col("_bounds._planned_end")).cast("long")
-    counts = terms.withColumn("_bounds", bounds).groupBy(*place, "_bounds").agg(
-        (F.sum(sign * F.col("overlaps")) - 1).alias("overlaps"),
-        (or_zero(F.sum(sign * F.col("planned_overlaps"))) - meets_itself).alias("planned_overlaps"),
-    )
-    counted = Lookup(counts, [*place, "_bounds"]).join(bounded.select("*", bounds), spread_by=unique)
-    return counted.select(*periods.columns, "overlaps", "planned_overlaps")
+    keys, known_by = [*place, "_cell"], [*place, *_BOUNDS]
+
+    terms = _actual_terms(_cells(bounded.select(unique, *known_by)), keys, unique)
+    others = terms.groupBy(unique, *known_by).agg((_days_less_midnights() - 1).alias("overlaps"))
+    meeting = checkpointed(others.where(F.col("overlaps") > 0))
+
+    meets_itself = (F.col("_planned_start") < F.col("_planned_end")).cast("long")
+    terms = _planned_terms(_cells(meeting), keys)
+    by_plan = terms.groupBy(*known_by).agg((_days_less_midnights() - meets_itself).alias("planned_overlaps"))
+    counts = Lookup(by_plan, known_by).join(meeting, spread_by=unique, how="left").drop(*known_by)
+    results = [or_zero(name).alias(name) for name in ("overlaps", "planned_overlaps")]
+    return bounded.join(counts, unique, "left").select(*periods.columns, *results)
