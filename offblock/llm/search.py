@@ -4,6 +4,9 @@ Cut two vectors into segments of length ``l``, with means ``m`` and standard dev
 distance is at least the sum of ``l * ((m1 - m2) ** 2 + (s1 - s2) ** 2)`` (Hwang, Han and Ahn, 2012). As
 ``2 * <a, b> = |a|² + |b|² - |a - b|²``, that caps their inner product. Shorter segments give a tighter bound at a
 higher price, so candidates face the bounds from coarse to fine, and only the survivors are scored exactly.
+
+A bound prunes only against a score that is known to be reachable. So a few blocks of candidates are searched
+first, and each query's k-th score among those is its floor in all other blocks.
 """
 
 import math
@@ -71,13 +74,13 @@ class _Block:
         rows, places = alive.nonzero()
         return rows, columns[places]
 
-    def best(self, queries: "_Block", k: int) -> pa.Table:
-        """Each query's top `k` in this block. The k-th best score so far is the floor for the next part."""
+    def best(self, queries: "_Block", floor: np.ndarray, k: int) -> pa.Table:
+        """Each query's top `k` in this block that reach its `floor`, which rises to the k-th best score so far."""
         left, right = queries.vectors, self.vectors
         if left.dtype.kind == "i" and queries.norms.max() * self.norms.max() >= 2**62:
             left, right = left.astype(object), right.astype(object)
         rows, columns, scores = np.empty(0, int), np.empty(0, int), np.empty(0, self.vectors.dtype)
-        floor, start = np.full(len(queries.ids), -np.inf), 0
+        floor, start = floor.copy(), 0
         while start < len(self.ids):
             stop = start + min(start + k + 1, _CANDIDATES_AT_ONCE)
             new_rows, new_columns = self.survivors(queries, floor, slice(start, stop))
@@ -107,7 +110,8 @@ def top_k(
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``. Each task meets one block of queries with one block of candidates, of
-    about `query_block` and `candidate_block` components, and Spark merges the blocks' winners.
+    about `query_block` and `candidate_block` components, and Spark merges the blocks' winners. Of n candidate
+    blocks, sqrt(n) set the floors, so a query has about ``2 * k * sqrt(n)`` winners to merge, barring ties.
 
     Integer vectors get exact integer scores, which saturate at 64 bits. A query never finds its own id, and
     gets all candidates if there are fewer than `k`. Rows with a null id, a null vector, or a null or non-finite
@@ -122,9 +126,11 @@ def top_k(
     width = max(asked.width or 1, offered.width or 1)
     counts = {"row": asked.rows * width // query_block + 1, "column": offered.rows * width // candidate_block + 1}
 
-    def tiled(vectors: DataFrame, own: str, other: str) -> GroupedData:
+    def tiled(vectors: DataFrame, own: str, other: str, blocks: dict[str, range]) -> GroupedData:
         own_block = F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int")
-        copies = vectors.withColumns({own: own_block, other: F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))})
+        other_block = F.explode(F.sequence(F.lit(blocks[other][0]), F.lit(blocks[other][-1])))
+        chosen = vectors.where(own_block.between(blocks[own][0], blocks[own][-1]))
+        copies = chosen.withColumns({own: own_block, other: other_block})
         # A tile is far more work than its bytes suggest, so Spark must not merge these partitions.
         return copies.repartition(shuffle_partitions(copies), *counts).groupBy(*counts)
 
@@ -132,12 +138,25 @@ def top_k(
         score = pa.int64() if kind == "bigint" else pa.float64()
         found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score}).empty_table()]
         if len(vectors):
-            block = _Block(vectors, width)
-            for start in range(0, len(asking), _QUERIES_AT_ONCE):
-                found.append(block.best(_Block(asking.slice(start, _QUERIES_AT_ONCE), width), k))
+            block, asking = _Block(vectors, width), asking.sort_by("vec_id")
+            for some in (asking.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(asking), _QUERIES_AT_ONCE)):
+                found.append(block.best(_Block(some, width), some["floor"].fill_null(-math.inf).to_numpy(), k))
         return pa.concat_tables(found)
 
-    tiles = tiled(queries, "row", "column").cogroup(tiled(candidates, "column", "row"))
-    winners = tiles.applyInArrow(search, f"query_id bigint, vec_id bigint, score {kind}")
-    ranked = top_per_key(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    def winners(asking: DataFrame, columns: range) -> DataFrame:
+        blocks = {"row": range(counts["row"]), "column": columns}
+        tiles = tiled(asking, "row", "column", blocks).cogroup(tiled(candidates, "column", "row", blocks))
+        return tiles.applyInArrow(search, f"query_id bigint, vec_id bigint, score {kind}")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    scouted = math.isqrt(counts["column"])
+    early = ranked(winners(queries.withColumn("floor", F.lit(None).cast("double")), range(scouted)))
+    if scouted == counts["column"]:
+        return early
+    early = staged(early, "early-winners")
+    floors = early.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
+    late = winners(queries.join(floors, "vec_id", "left"), range(scouted, counts["column"]))
+    return ranked(early.drop("rank").union(late))

@@ -7,6 +7,7 @@ from offblock.llm.jobs import embedding_neighbours
 from offblock.llm.search import segment_statistics, top_k
 from offblock.llm.search_sql import EMBEDDING_NEIGHBOURS
 from tests.compare import assert_same_table
+from tests.event_log import stages_run
 from tests.llm.corpus import in_order, table, with_clashes
 
 
@@ -45,6 +46,23 @@ def test_many_blocks_with_many_ties_equal_brute_force(spark, width):
     assert in_order(found.collect()) == in_order(brute_force(rows[::9], rows, 5))
 
 
+def test_queries_that_the_first_blocks_give_no_floor(spark):
+    rows = list(enumerate(np.random.default_rng(1).integers(-9, 10, (30, 4)).tolist()))
+    found = top_k(vectors(spark, rows), vectors(spark, rows), 25, candidate_block=8)
+    assert in_order(found.collect()) == in_order(brute_force(rows, rows, 25))
+
+
+def test_floors_keep_most_blocks_from_sending_winners(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    rows = list(enumerate(np.random.default_rng(2).integers(-99, 100, (2000, 8)).tolist()))
+    with stages_run(session) as stages:
+        found = top_k(vectors(session, rows[:200]), vectors(session, rows), 10, candidate_block=8 * 32).collect()
+    assert in_order(found) == in_order(brute_force(rows[:200], rows, 10))
+    # Without floors, nearly all 32 tasks would send 10 winners per query.
+    assert max(stage.rows_shuffled for stage in stages) < 200 * 10 * 16
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [-1.0, -1.0, 5.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")]), (None, [9.0]), (2, [0.5])]
