@@ -1,6 +1,6 @@
 """BPE encoding through a distributed table of distinct words, and decoding through a join with the pieces.
 
-1. Spark splits every text into words (see `tokens`).
+1. Every text is split into words (see `tokens`) by the task that reads it.
 2. A block of documents is reduced to its distinct words and a layout: the word at each position.
 3. The words are shuffled by hash. Each task holds one part of the corpus's distinct-word table, encodes each of
    its words once, and answers every block that asked for them.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offblock.llm.batches import Batches, as_lists, list_parts, offsets_of, packed, releasing, runs, unpacked
+from offblock.llm.batches import Batches, as_lists, list_parts, offsets_of, packed, releasing, runs, text_runs, unpacked
 from offblock.llm.tables import spread, staged
 from offblock.llm.tokens import Encoder, as_strings, load_tokenizer, split_words, token_bytes, utf8_parts
 from offblock.operators.skew import shuffle_partitions
@@ -31,10 +31,14 @@ from offblock.operators.skew import shuffle_partitions
 # A parcel belongs to a block. It holds words or ids for one part of the word table, or else the block's layout.
 _PARCELS = "block bigint, part int, payload binary, doc_ids array<bigint>"
 _LAYOUT = -1
+# Every block sends a parcel to every part. If the parts grew with the corpus, the parcels would grow as its square.
+_PARTS = 64
 
 _ENCODED = "doc_id bigint, ids array<int>"
 _ID_BLOCKS = "distinct_ids array<int>, payload binary, doc_ids array<bigint>"
 _VALUES_AT_ONCE = 2**18
+# A text counts as one word per this many bytes at least, which also bounds a block of texts without spaces.
+_WORD_BYTES = 8
 
 
 def _runs_of_lists(batch: pa.RecordBatch, column: str, limit: int) -> Batches:
@@ -42,23 +46,47 @@ def _runs_of_lists(batch: pa.RecordBatch, column: str, limit: int) -> Batches:
     return releasing(batch[run] for run in runs(sizes, limit))
 
 
-def _parcels(block: int, docs: pa.RecordBatch, parts: int) -> pa.RecordBatch:
-    """A block's layout, and its distinct words for each part of the word table."""
-    numbered = docs["words"].flatten().dictionary_encode()
+def _blocks(batches: Batches, block_words: int) -> Iterator[pa.Table]:
+    """The documents with their ``words``, in blocks whose size does not depend on that of the batches."""
+    held, total = [], 0
+    for docs in (batch[run] for batch in batches for run in text_runs(batch["text"], _VALUES_AT_ONCE)):
+        words = split_words(docs["text"])
+        least = pc.binary_length(docs["text"]).fill_null(0).to_numpy() // _WORD_BYTES + 1
+        sizes = np.maximum(pc.list_value_length(words).to_numpy(), least)
+        for run in runs(sizes, block_words):
+            size = sizes[run].sum()
+            if held and total + size > block_words:
+                yield pa.Table.from_batches(held)
+                held, total = [], 0
+            held.append(pa.record_batch({"doc_id": docs["doc_id"][run], "words": words[run]}))
+            total += size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _numbered(words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and the number among them of the word at each position."""
+    chunks = words.dictionary_encode().chunks or [pa.array([], pa.string()).dictionary_encode()]
+    numbers = pa.chunked_array([chunk.indices for chunk in chunks])
     # Giving the frequent words the small numbers lets the layout compress well.
-    by_frequency = np.argsort(-pc.value_counts(numbered.indices).field("counts").to_numpy(), kind="stable")
-    words = numbered.dictionary.take(by_frequency)
-    positions = pa.array(np.argsort(by_frequency), pa.uint32()).take(numbered.indices).to_numpy()
+    by_frequency = np.argsort(-pc.value_counts(numbers).field("counts").to_numpy(), kind="stable")
+    positions = pa.array(np.argsort(by_frequency), pa.uint32()).take(numbers).to_numpy()
+    return chunks[-1].dictionary.take(by_frequency), positions
+
+
+def _parcels(block: int, docs: pa.Table, parts: int) -> pa.RecordBatch:
+    """A block's layout, and its distinct words for each part of the word table."""
+    words, positions = _numbered(pc.list_flatten(docs["words"]))
     hashes = map(zlib.crc32, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-    part_of = np.fromiter(hashes, np.int64, len(words)) % parts
+    part_of = (np.fromiter(hashes, np.int64, len(words)) % parts).astype(np.min_scalar_type(parts))
 
-    payloads = {_LAYOUT: packed(pc.list_value_length(docs["words"]).fill_null(0).to_numpy(), positions, part_of)}
+    payloads = {_LAYOUT: packed(pc.list_value_length(docs["words"]).to_numpy(), positions, part_of)}
     data, offsets = utf8_parts(words.take(np.argsort(part_of, kind="stable")))
     edges = offsets_of(np.bincount(part_of))
     for part in np.flatnonzero(np.diff(edges)).tolist():
         own = offsets[edges[part] : edges[part + 1] + 1]
         payloads[part] = packed(data[own[0] : own[-1]], np.diff(own))
-    doc_ids = as_lists(docs["doc_id"], [0] + [len(docs)] * len(payloads))
+    doc_ids = as_lists(docs["doc_id"].combine_chunks(), [0] + [len(docs)] * len(payloads))
     columns = [[block] * len(payloads), pa.array(list(payloads), pa.int32()), list(payloads.values()), doc_ids]
     return pa.record_batch(columns, ["block", "part", "payload", "doc_ids"])
 
@@ -86,10 +114,11 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _answered_blocks(docs: DataFrame, tokenizer: str | None, block_words: int) -> GroupedData:
-    spec, parts = load_tokenizer(tokenizer), shuffle_partitions(docs)
+    spec = load_tokenizer(tokenizer)
+    parts = min(shuffle_partitions(docs), max(_PARTS, docs.sparkSession.sparkContext.defaultParallelism))
 
     def ask(batches: Batches) -> Batches:
-        blocks = (block for batch in batches for block in _runs_of_lists(batch, "words", block_words))
+        blocks = releasing(_blocks(batches, block_words))
         for number, block in zip(count(TaskContext.get().partitionId() << 32), blocks):
             yield _parcels(number, block, parts)
 
@@ -105,7 +134,7 @@ def _answered_blocks(docs: DataFrame, tokenizer: str | None, block_words: int) -
 
     # Sorting makes a task that is run again cut the same blocks.
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text")).sortWithinPartitions("doc_id", "text")
-    parcels = texts.select("doc_id", split_words(F.col("text")).alias("words")).mapInArrow(ask, _PARCELS)
+    parcels = texts.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(ask, _PARCELS)
     task = F.when(F.col("part") == _LAYOUT, F.pmod(F.hash("block"), F.lit(parts))).otherwise(F.col("part"))
     return parcels.repartitionById(parts, task).mapInArrow(answer, _PARCELS).groupBy("block")
 
@@ -113,8 +142,8 @@ def _answered_blocks(docs: DataFrame, tokenizer: str | None, block_words: int) -
 def encode(docs: DataFrame, tokenizer: str | None = None, block_words: int = 2**23) -> DataFrame:
     """For each row: ``doc_id``, and the ``ids`` that the tokenizer gives for its whole ``text``.
 
-    The word table has one part per shuffle partition. Allow one for every million distinct words; a part that
-    grows much larger forgets some, and encodes them again when they are asked for.
+    The word table has one part per shuffle partition, up to 64 or the number of cores if that is greater. A part of
+    well over a million distinct words forgets some, and encodes them again when they are asked for.
 
     Nothing is added, truncated or padded; the text of a special token gets that token's id. A null or empty text
     has no ids. Repeated rows come back repeated, ids may be null or repeated, and other columns are ignored.
@@ -164,10 +193,11 @@ def _spell(batches: Batches) -> Batches:
 
 
 def _joined_with_pieces(blocks: DataFrame, tokenizer: str | None) -> DataFrame:
+    # Empty lists, not nulls: Spark takes quadratic time to write a run of null lists into an Arrow batch.
     rows = blocks.selectExpr(
         """posexplode(concat(
             array(struct(NULL::int AS id, payload, doc_ids)),
-            transform(distinct_ids, id -> struct(id AS id, NULL::binary AS payload, NULL::array<bigint> AS doc_ids))
+            transform(distinct_ids, id -> struct(id AS id, NULL::binary AS payload, array()::array<long> AS doc_ids))
         )) AS (place, row)"""
     ).select("place", "row.*")
     joined = rows.join(F.broadcast(piece_table(blocks.sparkSession, tokenizer)), "id", "left")

@@ -13,8 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -23,7 +21,6 @@ from offblock.llm.batches import as_lists, offsets_of, runs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_WORD = r"(?U)\s*+(?:\p{L}++(?:(?=[ ,.])|\S*+)|\S++)|\s++"
 # A space and Latin, Greek or Cyrillic letters: a word that the tokenizer's own pattern leaves in one piece.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-џ]+$"
 
@@ -61,11 +58,6 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return pieces
 
 
-def split_words(text: Column) -> Column:
-    """The words of a text. Joined, they give the text back."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
 def utf8_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and their offsets. Null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
@@ -93,6 +85,13 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text. Joined, they give the text back. Null counts as empty."""
+    data, text_offsets = utf8_parts(texts)
+    cuts = _word_offsets(data, text_offsets)
+    return as_lists(as_strings(data, cuts), np.searchsorted(cuts, text_offsets))
+
+
 def _unseen_edges(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The edges of joined words at which the tokenizer's pattern might not cut them apart itself."""
     return edges[~np.isin(edges, _word_offsets(data, edges[:0]), kind="table")]
@@ -160,7 +159,6 @@ class Encoder:
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text. Null counts as empty."""
-        data, text_offsets = utf8_parts(texts)
-        cuts = _word_offsets(data, text_offsets)
-        ids = self.look_up(as_strings(data, cuts))
-        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
+        words = split_words(texts)
+        ids = self.look_up(words.values)
+        return as_lists(ids.values, ids.offsets.to_numpy()[words.offsets.to_numpy()])

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from offblock.llm.bpe import decode, encode, round_trip
 from offblock.llm.jobs import bpe_round_trip
 from offblock.llm.tokens import Encoder, load_tokenizer
+from tests.event_log import stages_run
 from tests.llm.corpus import awkward_rows, documents, in_order, library_ids, library_tokenizer, prose, table
 
 FRAGMENTS = [*" \n\t\r,.'sé9日\x1c\x85\xa0  　🙂", "ab", "'ll", "  ", "<|endoftext|>"]
@@ -69,3 +70,20 @@ def test_a_lossy_tokenizer_is_refused(spark):
 
 def test_no_documents(spark):
     assert decode(encode(documents(spark, []))).collect() == []
+
+
+def test_more_partitions_and_smaller_batches_do_not_multiply_the_parcels(spark):
+    rows = [(n, prose(n, 1500)) for n in range(32)]
+
+    def rows_shuffled(partitions, batch_rows):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        with stages_run(session) as stages:
+            encoded = encode(documents(session, rows)).collect()
+        assert in_order(encoded) == in_order((n, library_ids(text)) for n, text in rows)
+        return sum(stage.rows_shuffled for stage in stages)
+
+    tasks = spark.sparkContext.defaultParallelism
+    parts = max(64, tasks)
+    assert rows_shuffled(3 * parts, 2) <= len(rows) + 2 * tasks * (parts + 1)
