@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.operators.ranking import first_per_key
+from offblock.operators.skew import shuffle_partitions
 from offblock.sources import files
 
 _DELETED, _LAYER, _SPLIT = "_deleted", "layer", "split"
+_ROWS_PER_TASK = 1_000_000
 
 # For each split, the number and the size in rows of each of its layers, oldest first.
 Stacks = dict[int, list[tuple[int, int]]]
@@ -90,10 +92,12 @@ class KeyedTable(_VersionedTable):
         """Store a layer, and return its number of rows in each split that it has."""
         folder = f"{self.path}/{_LAYER}={layer}"
         if self.split_by is None:
+            # Straight into the one folder, because Spark sorts all rows of a task before it writes them by a column.
+            rows.write.parquet(f"{folder}/{_SPLIT}=0", mode="overwrite")
             rows = rows.withColumn(_SPLIT, F.lit(0))
         else:
             rows = rows.withColumn(_SPLIT, self.split_by).hint("rebalance", _SPLIT)
-        rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=_SPLIT)
+            rows.write.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", partitionBy=_SPLIT)
         return dict(self.spark.read.schema(rows.schema).parquet(folder).groupBy(_SPLIT).count().collect())
 
     def _newest(self, stacks: Stacks) -> DataFrame:
@@ -102,7 +106,10 @@ class KeyedTable(_VersionedTable):
         folders = [f"{self.path}/{_LAYER}={layer}/{_SPLIT}={split}" for split in stacks for layer, _ in stacks[split]]
         rows = files.read_folders(self.spark, self.path, folders, schema)
         if len(folders) > len(stacks):
-            rows = first_per_key(rows, self.keys, [F.desc(_LAYER)])
+            # A layer holds each key once, so sorting whole files ahead of the shuffle would drop next to nothing.
+            tasks = sum(size for stack in stacks.values() for _, size in stack) // _ROWS_PER_TASK + 1
+            by_key = [tasks, *self.keys] if tasks > shuffle_partitions(rows) else self.keys
+            rows = first_per_key(rows.repartition(*by_key), self.keys, [F.desc(_LAYER)])
         return rows.drop(_LAYER, _SPLIT)
 
     def _commit(self, rows: DataFrame, deleted: Column, version: int | None, afresh: bool) -> None:

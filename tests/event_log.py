@@ -13,12 +13,14 @@ class Stage(NamedTuple):
     operators: str
     rows_read: int
     rows_shuffled: int
+    memory_bytes: int
 
 
 def _stage(info: dict) -> Stage:
     figures = {entry["Name"].removeprefix("internal.metrics."): entry["Value"] for entry in info["Accumulables"]}
     operators = " ".join(rdd.get("Scope", "") for rdd in info["RDD Info"])
-    return Stage(operators, figures.get("input.recordsRead", 0), figures.get("shuffle.write.recordsWritten", 0))
+    names = ("input.recordsRead", "shuffle.write.recordsWritten", "peakExecutionMemory")
+    return Stage(operators, *[figures.get(name, 0) for name in names])
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from offblock.plans.history import current_leg_table
 from offblock.plans.monthly import run_month
 from offblock.plans.reports import SUITE
 from offblock.sources.tables import read_movements
+from offblock.sources.versioned import KeyedTable
 from tests.builders import arrival, departure, export_line, header, recorded, write_export, write_tables
 from tests.event_log import stages_run
 
@@ -120,3 +121,14 @@ def test_generated_methods_stay_small_enough_for_the_jit(spark, awkward_dir, pla
     session.conf.set("spark.sql.adaptive.enabled", "false")
     plan = plan_of(rotations(read_legs(session, awkward_dir)), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
+
+
+def test_a_keyed_table_sorts_only_what_has_been_shuffled(unbroadcast, out):
+    table = KeyedTable(unbroadcast, out, "key bigint, value int", ["key"])
+    with stages_run(unbroadcast) as stages:
+        table.replace(unbroadcast.range(100).selectExpr("id AS key", "0 AS value"))
+        table.merge(unbroadcast.range(90, 110).selectExpr("id AS key", "1 AS value"))
+    assert [stage.memory_bytes for stage in stages if "WriteFiles" in stage.operators] == [0, 0]
+    with stages_run(unbroadcast) as stages:
+        assert sorted(table.read().collect()) == [(key, int(key >= 90)) for key in range(110)]
+    assert [stage.memory_bytes for stage in stages if stage.rows_read] == [0]
