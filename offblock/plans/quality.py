@@ -9,7 +9,7 @@ from offblock.functions.vocabulary import VOCABULARIES
 from offblock.operators.legs import leg_field, read_legs
 from offblock.operators.skew import Lookup
 from offblock.sources.exports import REQUIRED_FIELDS, field_count
-from offblock.sources.sinks import store
+from offblock.sources.sinks import store_side_by_side
 from offblock.sources.tables import FIELDS, read_movements, read_table
 from offblock.sources.workspace import output_folder
 
@@ -85,7 +85,8 @@ def movement_quarantine(spark: SparkSession, data_dir: str, *, out: str | None =
     """
     screened = with_faults(read_movements(spark, data_dir))
     screened = screened.withColumn("table", F.when(F.size("reasons") > 0, "quarantine").otherwise("accepted"))
-    stored = store(screened, f"{output_folder(spark, out, 'quality')}/screened_movements", split_by="table")
+    path = f"{output_folder(spark, out, 'quality')}/screened_movements"
+    stored = store_side_by_side(screened, path, "table", folders=2)
     return stored.where(F.col("table") == "quarantine").select("src_order", present("id").alias("id"), "reasons")
 
 

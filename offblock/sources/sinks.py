@@ -22,6 +22,8 @@ _DELIMITED = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -33,6 +35,18 @@ def store(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     return _stored(rows, path)
 
 
+def store_side_by_side(rows: DataFrame, path: str, split_by: str, folders: int) -> DataFrame:
+    """Like `store`, into a few `folders`. A task keeps a file open in each, instead of sorting its rows by folder."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES)
+    # Spark falls back to sorting as soon as the limit is reached.
+    settings.set(_OPEN_FILES, max(int(before), folders + 1))
+    try:
+        return store(rows, path, split_by)
+    finally:
+        settings.set(_OPEN_FILES, before)
+
+
 def store_split(rows: DataFrame, path: str, split_by: str) -> DataFrame:
     """Write one folder per value in well-sized files: small values share a task, large ones get many."""
     return store(rows.hint("rebalance", split_by), path, split_by)

@@ -12,6 +12,7 @@ from offblock.operators.overlaps import count_overlaps
 from offblock.operators.rotations import rotations
 from offblock.plans.history import current_leg_table
 from offblock.plans.monthly import run_month
+from offblock.plans.quality import movement_quarantine
 from offblock.plans.reports import SUITE
 from offblock.sources.tables import read_movements
 from offblock.sources.versioned import KeyedTable
@@ -132,3 +133,12 @@ def test_a_keyed_table_sorts_only_what_has_been_shuffled(unbroadcast, out):
     with stages_run(unbroadcast) as stages:
         assert sorted(table.read().collect()) == [(key, int(key >= 90)) for key in range(110)]
     assert [stage.memory_bytes for stage in stages if stage.rows_read] == [0]
+
+
+def test_the_quarantine_fills_both_tables_in_one_pass_without_holding_rows(unbroadcast, tmp_path, out):
+    data_dir = write_tables(tmp_path, movements=recorded([departure(), departure(None)] * 50))
+    with stages_run(unbroadcast) as stages:
+        faulty = movement_quarantine(unbroadcast, data_dir, out=out)
+    assert [(stage.rows_read, stage.memory_bytes) for stage in stages] == [(100, 0)]
+    assert faulty.count() == 50
+    assert unbroadcast.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
