@@ -16,6 +16,7 @@ from offblock.functions.columns import or_zero
 from offblock.functions.text import cleaned, number, present, whole_number
 from offblock.functions.vocabulary import ARRIVAL, DEPARTURE, VOCABULARIES, translated
 from offblock.operators.ranking import first_per_key
+from offblock.operators.skew import BROADCAST_BYTES, Lookup, setting
 from offblock.sources.tables import FIELDS, read_movements
 
 # The id that stations enter when they do not know the real one.
@@ -125,8 +126,17 @@ def identified(legs: DataFrame) -> DataFrame:
 
 
 def current_legs(legs: DataFrame) -> DataFrame:
-    """The latest arrival and the latest departure of each id."""
-    return latest(identified(legs), ["id", "ad"])
+    """The latest arrival and the latest departure of each id.
+
+    A first job counts each id's legs. A Bloom filter then lets the legs without a rival skip the sorts and the
+    shuffle, unless the session allows no broadcast.
+    """
+    legs, keys = identified(legs), ["id", "ad"]
+    if setting(legs, BROADCAST_BYTES) < 0:
+        return latest(legs, keys)
+    counts = legs.groupBy("id").agg(F.greatest(F.count_if(is_arrival()), F.count_if(is_departure())).alias("most"))
+    contested = Lookup(counts.where(F.col("most") > 1).select("id"), on=["id"])
+    return contested.likely_matches(legs, "left_anti").unionByName(latest(contested.likely_matches(legs), keys))
 
 
 def current_departures(legs: DataFrame) -> DataFrame:

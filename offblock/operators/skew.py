@@ -136,11 +136,11 @@ class Lookup:
         """The table, marked for broadcast if it is small."""
         return F.broadcast(self.table) if self.is_small else self.table
 
-    def likely_matches(self, rows: DataFrame) -> DataFrame:
+    def likely_matches(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
         """All rows whose key is in the table and a few others, chosen by a Bloom filter without a shuffle.
 
         The filter is a broadcast of at most ``spark.offblock.bloomWords`` 64-bit words. A table with far more keys
-        than that only lets more of the other rows through.
+        than that only lets more of the other rows through. ``left_anti`` gives exactly the remaining rows.
         """
         words = min(self.count // _BLOOM_KEYS_PER_WORD + 1, setting(rows, BLOOM_WORDS))
         word, lots = F.pmod(F.xxhash64(*self.on), F.lit(words)), F.hash(*self.on)
@@ -149,7 +149,7 @@ class Lookup:
         mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
         bloom = self.table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
         passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-        return rows.join(F.broadcast(bloom), passes, "left_semi")
+        return rows.join(F.broadcast(bloom), passes, how)
 
     def join(self, rows: DataFrame, spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.

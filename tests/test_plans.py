@@ -142,3 +142,13 @@ def test_the_quarantine_fills_both_tables_in_one_pass_without_holding_rows(unbro
     assert [(stage.rows_read, stage.memory_bytes) for stage in stages] == [(100, 0)]
     assert faulty.count() == 50
     assert unbroadcast.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_only_legs_with_a_rival_are_shuffled_to_find_the_current_ones(spark, tmp_path, out):
+    legs = [leg(f"R{n}") for n in range(3000) for leg in (arrival, departure)] + [departure(f"R{n}") for n in range(50)]
+    with stages_run(spark) as stages:
+        stored = current_leg_table(spark, write_tables(tmp_path, movements=recorded(legs)), out=out)
+    # A count for each id, and each current leg once on its way to its month.
+    assert sum(stage.rows_shuffled for stage in stages) < 3000 + 6000 + 400
+    superseded = range(2, 101, 2)
+    assert sorted(row.src_order for row in stored.collect()) == [n for n in range(1, 6051) if n not in superseded]
