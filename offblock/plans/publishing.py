@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.legs import to_legs
 from offblock.operators.master import EXTRAS, MASTER_COLUMNS, check_months, master_order, masters
-from offblock.plans.reports import SUITE, Pairing, Report, pair, report_legs
+from offblock.plans.reports import SUITE, Pairing, Report, pair, pairable, report_legs
 from offblock.sources import files
 from offblock.sources.report_store import MONTH, OUTPUT, Outputs, ReportStore, folder_name
 from offblock.sources.sinks import store_delimited
@@ -56,7 +56,8 @@ def _prepared(legs: DataFrame, reports: Sequence[Report]) -> Iterator[Iterator[O
     pool = ThreadPoolExecutor(_SIDE_BY_SIDE)
 
     def pair_once(pairing: Pairing) -> DataFrame:
-        return checkpointed(pair(legs, [report for report in reports if report.pairing is pairing]))
+        sharing = [report for report in reports if report.pairing is pairing]
+        return checkpointed(pair(pairable(legs, sharing), sharing))
 
     try:
         # Each thread gets its own copy of the caller's job group and other local properties.

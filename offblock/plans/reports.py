@@ -16,9 +16,10 @@ from pyspark.sql.types import NumericType
 from offblock.functions import delays, flags, tariffs
 from offblock.functions.text import cleaned
 from offblock.operators.layout import laid_out, require_columns, with_times
-from offblock.operators.legs import is_departure, with_measures
+from offblock.operators.legs import is_arrival, is_departure, with_measures
 from offblock.operators.master import EXTRAS, MASTER_COLUMNS
 from offblock.operators.rotations import arrivals_with_any_departure, departures_with_any_arrival, own_rotations
+from offblock.operators.skew import Lookup
 from offblock.sources.report_store import MONTH
 
 REQUIRED_COLUMNS = tuple(name for name in MASTER_COLUMNS if name not in ("seats", "dly_real", "atot"))
@@ -112,11 +113,27 @@ def report_legs(master: DataFrame, handling_codes: Collection[int] = delays.HAND
     return with_measures(master.withColumnRenamed("dly_real", "dly_recorded"), handling_codes)
 
 
+def _of_carriers(reports: Sequence[Report]) -> Column:
+    return F.col("carrier").isin(sorted({carrier for report in reports for carrier in report.carriers}))
+
+
+def pairable(legs: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """All the legs that `pair` needs for these reports, without most of the others.
+
+    Where a partner may be of any carrier, a first job gathers the ids that need one, so that the legs of other ids
+    are neither sorted nor shuffled. A missing id must be null, as in a stored master.
+    """
+    (pairing,) = {report.pairing for report in reports}
+    leads = {departures_with_any_arrival: is_departure, arrivals_with_any_departure: is_arrival}.get(pairing)
+    if not leads:
+        return legs
+    return Lookup(legs.where(leads() & _of_carriers(reports)).select("id"), on=["id"]).likely_matches(legs)
+
+
 def pair(legs: DataFrame, reports: Sequence[Report]) -> DataFrame:
     """The rows for reports that share one pairing, made in a single pass. Months are kept apart."""
     (pairing,) = {report.pairing for report in reports}
-    carriers = sorted({carrier for report in reports for carrier in report.carriers})
-    return pairing(legs, F.col("carrier").isin(carriers), [MONTH] if MONTH in legs.columns else [])
+    return pairing(legs, _of_carriers(reports), [MONTH] if MONTH in legs.columns else [])
 
 
 def _every_departure(legs: DataFrame, chosen: Column, scope: Sequence[str]) -> DataFrame:

@@ -11,12 +11,22 @@ from offblock.operators.master import masters
 from offblock.operators.overlaps import count_overlaps
 from offblock.operators.rotations import rotations
 from offblock.plans.history import current_leg_table
-from offblock.plans.monthly import run_month
+from offblock.plans.monthly import all_months_backfill, run_month
 from offblock.plans.quality import movement_quarantine
 from offblock.plans.reports import SUITE
 from offblock.sources.tables import read_movements
 from offblock.sources.versioned import KeyedTable
-from tests.builders import arrival, departure, export_line, header, recorded, write_export, write_tables
+from tests.builders import (
+    arrival,
+    departure,
+    export_line,
+    header,
+    published,
+    recorded,
+    stored_rows,
+    write_export,
+    write_tables,
+)
 from tests.event_log import stages_run
 
 
@@ -152,3 +162,15 @@ def test_only_legs_with_a_rival_are_shuffled_to_find_the_current_ones(spark, tmp
     assert sum(stage.rows_shuffled for stage in stages) < 3000 + 6000 + 400
     superseded = range(2, 101, 2)
     assert sorted(row.src_order for row in stored.collect()) == [n for n in range(1, 6051) if n not in superseded]
+
+
+def test_the_reports_shuffle_few_legs_beyond_their_carriers_partners(spark, tmp_path, out):
+    legs = [leg(f"R{n}", iata="ZZ") for n in range(3000) for leg in (arrival, departure)]
+    legs += [departure("R1", iata="CZ"), arrival("R2", iata="AR"), departure(None, iata="CZ"), arrival(None, iata="ZZ")]
+    with stages_run(spark) as stages:
+        all_months_backfill(spark, write_tables(tmp_path, movements=recorded(legs)), out=out)
+    assert sum(stage.rows_shuffled for stage in stages if "WindowGroupLimit" in stage.operators) < 200
+    reports = {name: stored_rows(folder) for name, folder in published(out).items()}
+    paired = reports["Delays_CHINA_SOUTHERN"] + reports["Advance_AEROLINAS_ARGENTINAS"]
+    complete = [(row["id"], bool(row["sta"] and row["std"])) for row in paired]
+    assert complete == [("R1", True), (None, False), ("R2", True)]
