@@ -1,16 +1,17 @@
 """Finding benchmark items in a corpus by latent semantic retrieval, even where they have been reworded.
 
 1. Documents and items are cut into overlapping passages, weighted by TF-IDF over all of them.
-2. A distributed randomised SVD of the passages gives a latent space over the benchmark's terms.
+2. A distributed randomised SVD of all those passages gives a latent space over the benchmark's terms.
 3. Every passage of every document is projected into that space and compared with the benchmark's by cosine.
 4. A candidate counts if its longest common subsequence of words is long, or fairly long with the answer nearby.
 
-The benchmark is sent to the tasks in blocks of bounded size, and the documents are scanned once per block.
+The benchmark is sent to the tasks in blocks of bounded size. For each block, the documents are scanned twice to fit
+the space and once to search it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from offblock.llm.passages import (
     inverse_frequencies,
     typical_square,
 )
-from offblock.llm.svd import SPARSE_ROW, randomized_svd
+from offblock.llm.svd import randomized_svd
 from offblock.llm.tables import row_key, spread, staged, unwrapped
 from offblock.operators.skew import Lookup
 
@@ -47,8 +48,8 @@ class Retrieval:
     """How candidates are found and judged.
 
     rank: dimensions of the latent space.
-    fit_passages: the space is fitted on all benchmark passages and a sample of about this many of the corpus,
-        or all if None. Weights and search always cover every passage.
+    fit_passages: None fits the space on every passage. A caller who gives a number trades that for speed: only
+        about that many of the corpus's passages are then fitted on. Weights and search always cover all.
     min_cosine: the share that a candidate must reach of the cosine that a verbatim copy would have.
     min_overlap: the share of a benchmark passage's words that a match has in the same order.
     min_answered_overlap: the share that is enough where the item's answer stands nearby.
@@ -56,7 +57,7 @@ class Retrieval:
     """
 
     rank: int = 128
-    fit_passages: int | None = 50_000
+    fit_passages: int | None = None
     min_cosine: float = 0.35
     min_overlap: float = 0.6
     min_answered_overlap: float = 0.4
@@ -91,19 +92,17 @@ def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
 
 
-def _tf_idf_rows(texts: DataFrame, idf: np.ndarray, column_of: np.ndarray) -> DataFrame:
+def _tf_idf_rows(texts: pa.RecordBatch, idf: np.ndarray, column_of: np.ndarray) -> Batches:
     """The passages of each ``text`` as TF-IDF vectors of length ``weight``, less the terms that have no column."""
-
-    def vectors(batches: Batches) -> Batches:
-        for piece in (batch[run] for batch in batches for run in text_runs(batch["text"], TEXT_BYTES)):
-            passages = Passages(piece["text"])
-            values = idf[passages.terms] * piece["weight"].to_numpy()[passages.text] / passages.norms(idf)
-            columns = column_of[passages.terms].T
-            offsets = offsets_of((columns > 0).sum(axis=1))
-            lists = [as_lists(part[columns > 0], offsets) for part in (columns, values.T.astype(np.float32))]
-            yield pa.record_batch(lists, ["columns", "values"])
-
-    return texts.mapInArrow(vectors, SPARSE_ROW)
+    for piece in (texts[run] for run in text_runs(texts["text"], TEXT_BYTES)):
+        passages = Passages(piece["text"])
+        scales = (piece["weight"].to_numpy()[passages.text] / passages.norms(idf)).astype(np.float32)
+        terms = passages.terms.T.ravel()
+        places = np.flatnonzero((column_of > 0).take(terms))
+        terms, passage = terms.take(places), places // PASSAGE_WORDS
+        offsets = offsets_of(np.bincount(passage, minlength=len(passages)))
+        parts = column_of.take(terms), idf.take(terms) * scales.take(passage)
+        yield pa.record_batch([as_lists(part, offsets) for part in parts], ["columns", "values"])
 
 
 class _Index:
@@ -170,18 +169,18 @@ class _Index:
         return benchmark_matches.asNondeterministic()("text")
 
 
-def _fitted_index(items: DataFrame, sample: DataFrame, sampled: int, idf: np.ndarray, settings: Retrieval) -> _Index:
-    """Index a block of the benchmark in a space fitted on it and on a `sample` of the corpus."""
+def _fitted_index(items: DataFrame, corpus: DataFrame, count: int, idf: np.ndarray, settings: Retrieval) -> _Index:
+    """Index a block of the benchmark in a space fitted on it and on the `count` passages of the `corpus`."""
     table = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
     passages = Passages(table["text"])
     # A term that no item has cannot support a match. It counts in a passage's length but gets no column.
     terms, column_of = np.setdiff1d(passages.terms, [0]), np.zeros(len(idf), np.int32)
     column_of[terms] = np.arange(len(terms)) % _MAX_COLUMNS + 1
-    # The sample as a whole weighs no more than the benchmark, or the space would describe only the corpus.
-    weight = min(1.0, len(passages) / max(sampled, 1)) ** 0.5
-    texts = items.select("text", F.lit(1.0).alias("weight")).union(sample.select("text", F.lit(weight)))
-    matrix = staged(_tf_idf_rows(texts, idf, column_of), "passage-matrix")
-    _, directions = randomized_svd(matrix, int(column_of.max()) + 1, settings.rank)
+    # The corpus as a whole weighs no more than the benchmark, or the space would describe only the corpus.
+    weight = min(1.0, len(passages) / max(count, 1)) ** 0.5
+    texts = items.select("text", F.lit(1.0).alias("weight")).union(corpus.select("text", F.lit(weight)))
+    vectors = partial(_tf_idf_rows, idf=idf, column_of=column_of)
+    _, directions = randomized_svd(texts, int(column_of.max()) + 1, settings.rank, expand=vectors)
     return _Index(table, idf, column_of, directions, settings)
 
 
@@ -192,17 +191,16 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, settings: Retrieval) ->
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
     texts = docs.select("text")
     idf, total = inverse_frequencies(texts.union(benchmark.select("text")))
-
-    sampled = total if settings.fit_passages is None else min(total, settings.fit_passages)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(max(total, 1))) < sampled
-    sample = texts.where(drawn).distinct()
+    if settings.fit_passages is not None and settings.fit_passages < total:
+        drawn = F.pmod(F.xxhash64("text"), F.lit(total)) < settings.fit_passages
+        texts, total = texts.where(drawn).distinct(), settings.fit_passages
 
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text", "answer")))).first()[0] or 0
     blocks = size // settings.block_bytes + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
 
     def searched(number: int) -> DataFrame:
-        matches = _fitted_index(items.where(block == number), sample, sampled, idf, settings).matches()
+        matches = _fitted_index(items.where(block == number), texts, total, idf, settings).matches()
         return docs.select(F.struct("*").alias("row"), row_key().alias("key"), matches.alias("matches"))
 
     # The finds of each further block are stored, so that only one index is in memory at a time.

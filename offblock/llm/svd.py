@@ -1,44 +1,71 @@
 """Distributed randomised singular value decomposition (Halko, Martinsson and Tropp, 2011)."""
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offblock.llm.batches import list_parts, summed
+from offblock.llm.batches import list_parts, offsets_of, summed
 
 SPARSE_ROW = "columns array<int>, values array<float>"
 
 _OVERSAMPLING = 16
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 8192
+# Few enough for the gathered rows to stay in the processor's cache.
+_GATHERED_ROWS = 768
+
+Expansion = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+
 
+def _sparse_product(offsets: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """A sparse matrix whose rows start at `offsets`, times a dense one. Rows of about equal length go together."""
+    lengths = np.diff(offsets)
+    step = 2 ** np.maximum(np.frexp(lengths)[1] - 3, 0)
+    padded = -(-lengths // step) * step
+    product = np.zeros((len(lengths), dense.shape[1]), np.float32)
+    for length in np.setdiff1d(padded, [0]).tolist():
+        rows = np.flatnonzero(padded == length)
+        places = offsets[rows, None] + np.arange(length)
+        factors = np.where(places < offsets[rows + 1, None], values.take(places, mode="clip"), 0)[:, None]
+        gathered, at_once = columns.take(places, mode="clip"), _GATHERED_ROWS // length + 1
+        for start in range(0, len(rows), at_once):
+            some = slice(start, start + at_once)
+            product[rows[some]] = (factors[some] @ dense.take(gathered[some], axis=0))[:, 0]
+    return product
 
-def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+
+def _gram_product(rows: DataFrame, basis: np.ndarray, expand: Expansion | None) -> np.ndarray:
     """``A.T @ A @ basis``, in one pass over the rows of A."""
-    basis = basis.astype(np.float32)
+    basis = np.ascontiguousarray(basis, np.float32)
 
     def add(batch: pa.RecordBatch, product: np.ndarray) -> None:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            piece = batch.slice(start, _ROWS_AT_ONCE)
-            (columns, offsets), (values, _) = list_parts(piece["columns"]), list_parts(piece["values"])
-            used, places = np.unique(columns, return_inverse=True)
-            dense = np.zeros((len(piece), len(used)), np.float32)
-            np.add.at(dense, (np.repeat(np.arange(len(piece)), np.diff(offsets)), places), values)
-            product[used] += dense.T @ (dense @ basis[used])
+        for sparse in expand(batch) if expand else [batch]:
+            for start in range(0, len(sparse), _ROWS_AT_ONCE):
+                piece = sparse.slice(start, _ROWS_AT_ONCE)
+                (columns, offsets), (values, _) = list_parts(piece["columns"]), list_parts(piece["values"])
+                projected = _sparse_product(offsets, columns, values, basis)
+                by_column = np.argsort(columns.astype(np.min_scalar_type(len(basis))), kind="stable")
+                row_of = np.repeat(np.arange(len(piece)), np.diff(offsets))
+                starts = offsets_of(np.bincount(columns))
+                product[: len(starts) - 1] += _sparse_product(starts, row_of[by_column], values[by_column], projected)
 
     return summed(rows, add, basis.shape)
 
 
 def randomized_svd(
-    rows: DataFrame, width: int, rank: int, power_iterations: int = 1, seed: int = 0
+    rows: DataFrame, width: int, rank: int, power_iterations: int = 1, seed: int = 0, expand: Expansion | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The `rank` largest singular values of a tall sparse matrix, and its right singular vectors as columns.
 
     `rows` has the columns of `SPARSE_ROW`; values at a repeated column add up. The rows stay on the cluster and
     are read ``power_iterations + 1`` times. Only matrices of `width` by about `rank` numbers travel.
+
+    A matrix too large to store can be made in the tasks: `expand` turns each batch of any `rows` into sparse rows.
     """
     basis = np.random.default_rng(seed).standard_normal((width, min(rank + _OVERSAMPLING, width)))
     basis = np.linalg.qr(basis).Q
     for _ in range(power_iterations):
-        basis = np.linalg.qr(_gram_product(rows, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, basis))
+        basis = np.linalg.qr(_gram_product(rows, basis, expand)).Q
+    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, basis, expand))
     return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ rotation[:, ::-1][:, :rank]

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from offblock.llm import decontamination
 from offblock.llm.decontamination import Retrieval, common_subsequence, drop_contaminated, find_contamination
 from offblock.llm.jobs import benchmark_contamination
 from offblock.llm.svd import randomized_svd
@@ -99,3 +100,27 @@ def test_the_job_finds_what_brute_force_finds(spark, sample_dir, sample_document
     shares = [max(len(item & text) / len(item) for item in items) for text in texts]
     flags = [row.contaminated for row in sorted(benchmark_contamination(spark, sample_dir).collect())]
     assert any(flags) and flags == [share >= 0.5 for share in shares]
+
+
+def test_the_svd_of_ragged_rows_with_repeated_columns_is_exact_at_full_rank(spark):
+    draw = np.random.default_rng(1)
+    ragged = [(draw.integers(0, 12, n % 45).tolist(), draw.normal(size=n % 45).tolist()) for n in range(900)]
+    matrix = np.array([np.bincount(np.array(columns, int), values, 14) for columns, values in ragged])
+    rows = table(spark, ragged, columns=pa.list_(pa.int32()), values=pa.list_(pa.float32()))
+    assert np.allclose(randomized_svd(rows, width=14, rank=12)[0], np.linalg.svd(matrix).S[:12], rtol=1e-4)
+
+
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    fits = []
+
+    def recorded_svd(*arguments, **options):
+        fits.append(randomized_svd(*arguments, **options))
+        return fits[-1]
+
+    monkeypatch.setattr(decontamination, "randomized_svd", recorded_svd)
+    words, size = [f"term{n}" for n in range(20)], 120_000
+    docs = documents(spark, list(enumerate(words + ["filler"] * (size - len(words)))))
+    find_contamination(docs, benchmark(spark, [(1, " ".join(words), None)]))
+    # The item spans one direction. Each of the others is there only if every one-word document is.
+    ((values, _),) = fits
+    assert np.allclose(values[1 : len(words)] ** 2, 1 / (size + 1), rtol=0.1)
