@@ -22,6 +22,8 @@ from offblock.llm.tables import read_corpus_table, staged
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The words of about 16 MB of text; see `_in_small_batches`.
+_BLOCK_WORDS = 3_000_000
 
 
 def _in_small_batches(stage: Stage) -> Stage:
@@ -65,7 +67,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 @_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: ``doc_id``, ``ids``, the ``text`` decoded from them, and ``n_tokens``. Null counts as empty."""
-    return bpe.round_trip(docs, store_ids=True).withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = bpe.round_trip(docs, block_words=_BLOCK_WORDS, store_ids=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 import io
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 Batches = Iterator[pa.RecordBatch]
 
 _SLAB_VALUES = 4096
+_HELD_BYTES = 2**25
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:
@@ -46,6 +48,19 @@ def releasing[T](pieces: Iterable[T]) -> Iterator[T]:
     pa.default_memory_pool().release_unused()
 
 
+def held_back(batches: Batches, memory_bytes: int = _HELD_BYTES) -> Batches:
+    """The same batches, but none before the last has arrived. Beyond `memory_bytes` they wait in a temporary file.
+
+    A worker and its executor share one socket. If the worker writes much while unread input fills that socket, the
+    connection can stall for good. A step with large input and large output therefore holds back the smaller one.
+    """
+    with SpooledTemporaryFile(memory_bytes) as spool:
+        written = [(spool.write(batch.serialize()), batch.schema) for batch in batches]
+        spool.seek(0)
+        for size, schema in written:
+            yield pa.ipc.read_record_batch(pa.py_buffer(spool.read(size)), schema)
+
+
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays of non-negative integers, compressed byte plane by byte plane."""
     fields = []

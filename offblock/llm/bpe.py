@@ -9,21 +9,34 @@
 A few words make up most of any corpus. Here such a word is shuffled once per block, so it is no hot key, and words
 and ids travel as compressed lists, which take a fraction of the space and time of a row for each. Decoding reduces
 a block to its distinct ids in the same way, and joins those with the table of pieces.
+
+Every step reads all of its task's input before it gives any output (see `held_back`).
 """
 
 import zlib
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Callable, Iterator
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offblock.llm.batches import Batches, as_lists, list_parts, offsets_of, packed, releasing, runs, text_runs, unpacked
+from offblock.llm.batches import (
+    Batches,
+    as_lists,
+    held_back,
+    list_parts,
+    offsets_of,
+    packed,
+    releasing,
+    runs,
+    text_runs,
+    unpacked,
+)
 from offblock.llm.tables import spread, staged
 from offblock.llm.tokens import Encoder, as_strings, load_tokenizer, split_words, token_bytes, utf8_parts
 from offblock.operators.skew import shuffle_partitions
@@ -46,6 +59,24 @@ def _runs_of_lists(batch: pa.RecordBatch, column: str, limit: int) -> Batches:
     return releasing(batch[run] for run in runs(sizes, limit))
 
 
+def _regrouped(batches: Batches, is_first: Callable[[pa.RecordBatch], pa.Array]) -> Batches:
+    """One batch for each block, from rows that come block by block."""
+    held = []
+    for batch in releasing(batches):
+        starts = np.flatnonzero(is_first(batch)).tolist()
+        for start, stop in zip([0, *starts], [*starts, None]):
+            held += filter(len, [batch[start:stop]])
+            if held and stop is not None:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _is_layout(parcels: pa.RecordBatch) -> pa.Array:
+    return pc.equal(parcels["part"], _LAYOUT)
+
+
 def _blocks(batches: Batches, block_words: int) -> Iterator[pa.Table]:
     """The documents with their ``words``, in blocks whose size does not depend on that of the batches."""
     held, total = [], 0
@@ -99,9 +130,8 @@ def _answered(parcels: pa.RecordBatch, table: Encoder) -> pa.RecordBatch:
     return parcels.set_column(2, "payload", pa.array([packed(own, np.diff(offsets)) for own, offsets in answers]))
 
 
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _placed(parcels: pa.RecordBatch) -> Batches:
     """Join a block's answers with its layout: the ids of each document, word by word."""
-    parcels = pa.Table.from_batches(list(batches)).sort_by("part")
     (counts, positions, part_of), *answers = map(unpacked, parcels["payload"].to_pylist())
     by_part = [as_lists(ids.astype(np.int32), offsets_of(sizes)) for ids, sizes in answers]
     word_ids = pa.chunked_array(by_part, pa.list_(pa.int32())).combine_chunks()
@@ -113,19 +143,23 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": doc_ids[run], "ids": as_lists(ids, id_offsets[edges - edges[0]])})
 
 
-def _answered_blocks(docs: DataFrame, tokenizer: str | None, block_words: int) -> GroupedData:
-    spec = load_tokenizer(tokenizer)
-    parts = min(shuffle_partitions(docs), max(_PARTS, docs.sparkSession.sparkContext.defaultParallelism))
+def _place(batches: Batches) -> Batches:
+    for parcels in _regrouped(held_back(batches), _is_layout):
+        yield from _placed(parcels)
+
+
+def _answered_blocks(docs: DataFrame, tokenizer: str | None, block_words: int) -> DataFrame:
+    spec, tasks = load_tokenizer(tokenizer), shuffle_partitions(docs)
+    parts = min(tasks, max(_PARTS, docs.sparkSession.sparkContext.defaultParallelism))
 
     def ask(batches: Batches) -> Batches:
         blocks = releasing(_blocks(batches, block_words))
-        for number, block in zip(count(TaskContext.get().partitionId() << 32), blocks):
-            yield _parcels(number, block, parts)
+        return held_back(map(_parcels, count(TaskContext.get().partitionId() << 32), blocks, repeat(parts)))
 
     def answer(batches: Batches) -> Batches:
         table = None
-        for batch in releasing(batches):
-            is_layout = pc.equal(batch["part"], _LAYOUT)
+        for batch in releasing(held_back(batches)):
+            is_layout = _is_layout(batch)
             yield batch.filter(is_layout)
             asking = batch.filter(pc.invert(is_layout))
             for run in runs(pc.binary_length(asking["payload"]).to_numpy(), 8 * _VALUES_AT_ONCE):
@@ -135,8 +169,9 @@ def _answered_blocks(docs: DataFrame, tokenizer: str | None, block_words: int) -
     # Sorting makes a task that is run again cut the same blocks.
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text")).sortWithinPartitions("doc_id", "text")
     parcels = texts.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(ask, _PARCELS)
-    task = F.when(F.col("part") == _LAYOUT, F.pmod(F.hash("block"), F.lit(parts))).otherwise(F.col("part"))
-    return parcels.repartitionById(parts, task).mapInArrow(answer, _PARCELS).groupBy("block")
+    task = F.when(F.col("part") == _LAYOUT, F.pmod(F.hash("block"), F.lit(tasks))).otherwise(F.col("part"))
+    answered = parcels.repartitionById(tasks, task).mapInArrow(answer, _PARCELS)
+    return answered.repartition("block").sortWithinPartitions("block", "part")
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None, block_words: int = 2**23) -> DataFrame:
@@ -149,7 +184,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, block_words: int = 2**
     has no ids. Repeated rows come back repeated, ids may be null or repeated, and other columns are ignored.
     No rows give no rows.
     """
-    return _answered_blocks(docs, tokenizer, block_words).applyInArrow(_placed, _ENCODED)
+    return _answered_blocks(docs, tokenizer, block_words).mapInArrow(_place, _ENCODED)
 
 
 def piece_table(spark: SparkSession, tokenizer: str | None = None) -> DataFrame:
@@ -180,16 +215,7 @@ def _spelled(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 def _spell(batches: Batches) -> Batches:
     # A broadcast join keeps a block's rows together and in order, so regrouping needs no shuffle.
-    held = []
-    for batch in releasing(batches):
-        starts = np.flatnonzero(batch["payload"].is_valid()).tolist()
-        for start, stop in zip([0, *starts], [*starts, None]):
-            held += filter(len, [batch[start:stop]])
-            if held and stop is not None:
-                yield _spelled(pa.concat_batches(held))
-                held = []
-    if held:
-        yield _spelled(pa.concat_batches(held))
+    return map(_spelled, _regrouped(held_back(batches), lambda batch: batch["payload"].is_valid()))
 
 
 def _joined_with_pieces(blocks: DataFrame, tokenizer: str | None) -> DataFrame:
@@ -211,7 +237,8 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Repeated rows come back repeated, and other columns are ignored. No rows give no rows.
     """
     typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return _joined_with_pieces(typed.mapInArrow(_id_blocks, _ID_BLOCKS), tokenizer)
+    blocks = typed.mapInArrow(lambda batches: held_back(_id_blocks(batches)), _ID_BLOCKS)
+    return _joined_with_pieces(blocks, tokenizer)
 
 
 def round_trip(
@@ -222,8 +249,8 @@ def round_trip(
     A task needs two, or only one if `store_ids` lets the ids wait in the shared folder until they are decoded.
     """
 
-    def placed_and_reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _id_blocks(_placed(batches))
+    def place_and_reduce(batches: Batches) -> Batches:
+        return _id_blocks(_place(batches))
 
-    blocks = _answered_blocks(docs, tokenizer, block_words).applyInArrow(placed_and_reduced, _ID_BLOCKS)
+    blocks = _answered_blocks(docs, tokenizer, block_words).mapInArrow(place_and_reduce, _ID_BLOCKS)
     return _joined_with_pieces(staged(blocks, "id-blocks") if store_ids else blocks, tokenizer)

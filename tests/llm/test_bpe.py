@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from offblock.llm.batches import held_back
 from offblock.llm.bpe import decode, encode, round_trip
 from offblock.llm.jobs import bpe_round_trip
 from offblock.llm.tokens import Encoder, load_tokenizer
@@ -87,3 +88,35 @@ def test_more_partitions_and_smaller_batches_do_not_multiply_the_parcels(spark):
     tasks = spark.sparkContext.defaultParallelism
     parts = max(64, tasks)
     assert rows_shuffled(3 * parts, 2) <= len(rows) + 2 * tasks * (parts + 1)
+
+
+@pytest.mark.parametrize("memory_bytes", [1, 2**20])
+def test_batches_come_back_unchanged_from_memory_or_disk(memory_bytes):
+    batch = pa.record_batch({"text": ["a", None, "ccc"], "ids": [[1], [], [2, 3]]})
+    batches = [batch, batch[:0], batch[1:]]
+    assert list(held_back(iter(batches), memory_bytes)) == batches
+
+
+def test_no_step_writes_while_input_is_waiting(spark, monkeypatch):
+    rows = [(n, prose(n, 200)) for n in range(16)]
+    docs = documents(spark, rows)
+    map_in_arrow = type(docs).mapInArrow
+
+    def guarded_map(frame, step, schema):
+        def guarded(batches):
+            ended = []
+
+            def watched():
+                yield from batches
+                ended.append(True)
+
+            for batch in step(watched()):
+                if not ended:
+                    raise RuntimeError("output before the end of the input")
+                yield batch
+
+        return map_in_arrow(frame, guarded, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", guarded_map)
+    for result in (round_trip(docs, store_ids=True), decode(encode(docs))):
+        assert in_order(result.collect()) == in_order((n, library_ids(text), text) for n, text in rows)
