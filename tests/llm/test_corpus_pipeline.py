@@ -2,7 +2,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, decontaminate, run
+from offblock.llm import decontamination
+from offblock.llm.svd import randomized_svd
 from offblock.llm.tables import staged
 from tests.llm.corpus import in_order, library_ids, prose, with_clashes
 
@@ -53,3 +55,16 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, planted_dir):
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     result = run(spark, data_folder(tmp_path, [], []))
     assert (result.columns, result.count()) == (["doc_id", "ids", "text", "n_tokens"], 0)
+
+
+def test_decontamination_learns_from_every_document(spark, tmp_path, monkeypatch):
+    fitted_on = []
+
+    def counting_svd(rows, *arguments, **options):
+        fitted_on.append(rows.count())
+        return randomized_svd(rows, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "randomized_svd", counting_svd)
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "concat('vor ', id) AS text")
+    decontaminate(spark, docs, data_folder(tmp_path, [], [prose(500, 20)]))
+    assert fitted_on == [120_001]
