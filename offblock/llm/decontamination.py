@@ -9,6 +9,7 @@ The benchmark is sent to the tasks in blocks of bounded size. For each block, th
 the space and once to search it.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -48,8 +49,7 @@ class Retrieval:
     """How candidates are found and judged.
 
     rank: dimensions of the latent space.
-    fit_passages: None fits the space on every passage. A caller who gives a number trades that for speed: only
-        about that many of the corpus's passages are then fitted on. Weights and search always cover all.
+    fit_passages: deprecated and without effect. The weights, the space and the search always cover every passage.
     min_cosine: the share that a candidate must reach of the cosine that a verbatim copy would have.
     min_overlap: the share of a benchmark passage's words that a match has in the same order.
     min_answered_overlap: the share that is enough where the item's answer stands nearby.
@@ -63,6 +63,10 @@ class Retrieval:
     min_answered_overlap: float = 0.4
     block_bytes: int = 2**23
 
+    def __post_init__(self) -> None:
+        if self.fit_passages is not None:
+            warnings.warn("fit_passages is ignored: the space is fitted on every passage", FutureWarning, stacklevel=3)
+
 
 def common_subsequence(pattern: list[int], words: list[int]) -> int:
     """The length of the longest common subsequence, computed bit-parallel (Hyyrö, 2004)."""
@@ -191,9 +195,6 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, settings: Retrieval) ->
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
     texts = docs.select("text")
     idf, total = inverse_frequencies(texts.union(benchmark.select("text")))
-    if settings.fit_passages is not None and settings.fit_passages < total:
-        drawn = F.pmod(F.xxhash64("text"), F.lit(total)) < settings.fit_passages
-        texts, total = texts.where(drawn).distinct(), settings.fit_passages
 
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text", "answer")))).first()[0] or 0
     blocks = size // settings.block_bytes + 1

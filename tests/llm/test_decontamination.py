@@ -124,3 +124,20 @@ def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypat
     # The item spans one direction. Each of the others is there only if every one-word document is.
     ((values, _),) = fits
     assert np.allclose(values[1 : len(words)] ** 2, 1 / (size + 1), rtol=0.1)
+
+
+def test_a_number_of_fit_passages_warns_and_leaves_no_document_out_of_the_fit(spark, monkeypatch, recwarn):
+    fitted_on = []
+
+    def recorded_svd(rows, *arguments, **options):
+        fitted_on.extend(row.text for row in rows.collect())
+        return randomized_svd(rows, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "randomized_svd", recorded_svd)
+    item = prose(0, 20, "south")
+    texts = [item, *(prose(n % 150, 40) for n in range(200))]
+    docs, wanted = documents(spark, list(enumerate(texts))), benchmark(spark, [(7, item, None)])
+    found = find_contamination(docs, wanted, Retrieval(fit_passages=20))
+    assert sorted(fitted_on) == sorted([item, *texts])
+    assert found_pairs(found) == {(0, 7)}
+    assert any("fit_passages" in str(warning.message) for warning in recwarn)
